@@ -1,0 +1,135 @@
+"""Check JSON records against a declared schema, and turn them into typed rows.
+
+Everything here works inside the row of one file. So accepting or rejecting a whole file takes no
+shuffle, and the same code serves batches and streams.
+"""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from matchlake.functions.binding import with_computed
+from matchlake.functions.json_values import (
+    RECORD, as_struct, fits, is_blank, is_null, json_literal,
+)
+from matchlake.schemas import Fields
+
+_RULES = """struct<
+    fields: map<string,string>, required: array<string>, max_lengths: map<string,int>,
+    strict: boolean, children: map<string,map<string,string>>
+>"""
+_FAULTS = "array<struct<position: int, field: string, rule: string>>"
+
+
+@dataclass(frozen=True)
+class RecordSchema:
+    """What the records of a file must look like.
+
+    ``fields`` are the known fields with their types, of which ``required`` may not be null.
+    A ``strict`` schema allows no other field, not even a null one; otherwise those are ignored.
+    ``children`` are further fields that must be null or an array of objects with the given fields.
+    """
+
+    fields: Fields
+    required: Sequence[str] = ()
+    max_lengths: Mapping[str, int] = field(default_factory=dict)
+    strict: bool = False
+    children: Mapping[str, Fields] = field(default_factory=dict)
+
+
+def with_faults(files: DataFrame, schemas: Mapping[str, RecordSchema], chosen_by: str) -> DataFrame:
+    """Check each file's ``records`` against the schema that its ``chosen_by`` column names.
+
+    Adds ``faults``, an array of (position, field, rule) that is empty for a sound file. The rules
+    are 'unreadable' (``records`` is null), 'unknown_field', 'bad_value', 'required' and 'too_long'.
+    """
+    all_rules = {
+        name: {**vars(schema), "fields": {**schema.fields, **dict.fromkeys(schema.children, "json")}}
+        for name, schema in schemas.items()
+    }
+    rules = json_literal(all_rules, f"map<string,{_RULES}>")[F.col(chosen_by)]
+    has_children = any(schema.children for schema in schemas.values())
+
+    def broken_rule(name: Column, value: Column, kind: Column) -> Column:
+        if_null = F.when(F.array_contains(rules["required"], name), "required")
+        if_fitting = F.when(rules["max_lengths"][name] < _longest_text(value, kind), "too_long")
+        if has_children:
+            if_fitting = if_fitting.when(_has_bad_child(value, rules["children"][name]), "bad_value")
+        return (
+            F.when(kind.isNull(), F.when(rules["strict"], "unknown_field"))
+            .when(is_null(value), if_null)
+            .when(fits(value, kind), if_fitting)
+            .when(is_blank(value, kind), if_null)
+            .otherwise("bad_value")
+        )
+
+    def record_faults(record: Column, position: Column) -> Column:
+        verdicts = F.map_entries(F.map_zip_with(record, rules["fields"], broken_rule))
+        return F.transform(
+            F.filter(verdicts, lambda verdict: verdict["value"].isNotNull()),
+            lambda verdict: F.struct(position, verdict["key"], verdict["value"]),
+        )
+
+    faults = F.flatten(F.transform("records", record_faults)).cast(_FAULTS)
+    unreadable = json_literal([{"rule": "unreadable"}], _FAULTS)
+    return with_computed(files, "faults", F.coalesce(faults, unreadable))
+
+
+def _longest_text(value: Column, kind: Column) -> Column:
+    of_elements = F.array_max(F.transform(value.try_cast("array<string>"), F.length))
+    return F.when(kind == "array<string>", of_elements).otherwise(F.length(value.cast("string")))
+
+
+def _has_bad_child(value: Column, kinds: Column) -> Column:
+    def is_bad_field(entry: Column) -> Column:
+        held, kind = entry["value"], kinds[entry["key"]]
+        return ~(is_null(held) | fits(held, kind) | is_blank(held, kind))
+
+    any_bad = F.exists(
+        value.try_cast(f"array<{RECORD}>"),
+        lambda child: child.isNull() | F.exists(F.map_entries(child), is_bad_field),
+    )
+    return kinds.isNotNull() & F.coalesce(any_bad, F.lit(True))
+
+
+def fault_summary(faults: Column) -> Column:
+    """The distinct faults of a file as one line, like ``required leagueid; unknown_field x``."""
+    described = F.transform(faults, lambda fault: F.concat_ws(" ", fault["rule"], fault["field"]))
+    return F.array_join(F.array_sort(F.array_distinct(described)), "; ")
+
+
+def typed(records: Column, schema: RecordSchema) -> Column:
+    """Sound records as structs of the schema's fields and child arrays."""
+
+    def child_array(value: Column, fields: Fields) -> Column:
+        return F.transform(value.try_cast(f"array<{RECORD}>"), lambda c: as_struct(c, fields))
+
+    def convert(record: Column) -> Column:
+        children = {name: child_array(record[name], of) for name, of in schema.children.items()}
+        return as_struct(record, schema.fields, **children)
+
+    return F.transform(records, convert)
+
+
+def typed_rows(
+    files: DataFrame, fields: Fields, carry: Sequence[str], keep_empty_files: bool = False
+) -> DataFrame:
+    """One row per record of sound ``files``: the ``carry`` columns, ``position`` and ``fields``.
+
+    With ``keep_empty_files``, a file without records gives one row whose position is null.
+    """
+    explode = F.posexplode_outer if keep_empty_files else F.posexplode
+    records = explode(typed(F.col("records"), RecordSchema(fields))).alias("position", "record")
+    return files.select(*carry, records).select(*carry, "position", "record.*")
+
+
+def empty_text_to_null(rows: DataFrame, fields: Fields) -> DataFrame:
+    """Turn the empty string into null, in the ``string`` and ``json`` columns among ``fields``."""
+    empty = {"string": "", "json": '""'}
+    return rows.withColumns({
+        name: F.expr(f"nullif(`{name}`, '{empty[kind]}')")
+        for name, kind in fields.items()
+        if kind in empty
+    })

@@ -1,0 +1,50 @@
+"""The hero table and its bridge to roles, which are replaced together from the newest hero list."""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from matchlake import schemas
+from matchlake.folders import HEROES
+from matchlake.operators.ordered import with_sequence
+from matchlake.plans.batches import checked_batch
+from matchlake.sources.snapshots import current_files
+from matchlake.sources.warehouse import DEFAULT_RUN_TIME, Replace, Warehouse
+
+STEP = "load_heroes"
+
+
+def replace_heroes(warehouse: Warehouse) -> bool:
+    """Replace both tables, and tell whether that happened. A faulty list leaves them as they were."""
+    with checked_batch(current_files(warehouse, [HEROES]), HEROES) as batch:
+        batch.require_a_file()
+        changes = batch.log_entries(warehouse, STEP)
+        is_accepted = batch.rejected().isEmpty()
+        if is_accepted:
+            heroes = batch.records()
+            roles = heroes.selectExpr("position", "id", "posexplode(roles) AS (nth, role)")
+            numbered = with_sequence(roles, ["position", "nth"], "row")
+            changes["hero_stag"] = Replace(heroes.select(*schemas.TABLES["hero_stag"]))
+            changes["hero_role_stag"] = Replace(numbered.selectExpr("row + 1 AS sk", "id", "role"))
+        warehouse.commit(STEP, changes)
+    return is_accepted
+
+
+def _load(warehouse: Warehouse, table: str) -> DataFrame:
+    return warehouse.read(table) if replace_heroes(warehouse) else warehouse.empty(table)
+
+
+def load_heroes(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+) -> DataFrame:
+    """Replace the heroes and their roles. Returns the heroes loaded: none if the list is faulty."""
+    return _load(Warehouse(spark, input_dir, output_dir, run_time), "hero_stag")
+
+
+def load_hero_roles(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+) -> DataFrame:
+    """Replace the heroes and their roles. Returns the roles loaded, numbered in the list's order."""
+    return _load(Warehouse(spark, input_dir, output_dir, run_time), "hero_role_stag")
