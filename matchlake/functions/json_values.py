@@ -81,6 +81,11 @@ def json_type(value: Column) -> Column:
     return F.coalesce(named, F.lit("number"))
 
 
+def is_nested(value: Column) -> Column:
+    """Whether a value is an object or an array."""
+    return json_type(value).isin("object", "array")
+
+
 def is_null(value: Column) -> Column:
     """Whether a field is absent or holds JSON null."""
     return value.isNull() | F.is_variant_null(value)

@@ -1,9 +1,11 @@
 """Expressions over the columns of a match or of a player's row in a match."""
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from matchlake.functions.times import utc_day, utc_month
+from matchlake.functions.times import epoch_seconds, timestamp, utc_day, utc_month
 
 # The account id that the service reports for every player with a hidden profile.
 HIDDEN_ACCOUNT = 4_294_967_295
@@ -17,6 +19,10 @@ def match_month() -> Column:
     return utc_month(F.col("start_time")).alias("month")
 
 
+def starts_before(moment: datetime) -> Column:
+    return F.col("start_time") < F.ceil(epoch_seconds(timestamp(moment))).cast("bigint")
+
+
 def sides() -> Column:
     """A generator of a match's two sides, as (team_id, opponent_id, isradiant, won).
 

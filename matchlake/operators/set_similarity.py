@@ -1,0 +1,190 @@
+"""Nearest neighbours and recommendations for sets of items, given as rows of (id, items).
+
+Spark orders and partitions the sets. Inside a task, a bounded block of them becomes a 0/1 matrix,
+so that comparing them is one matrix product and no pairs are ever emitted but the best.
+"""
+
+import sys
+from collections.abc import Iterator
+from functools import partial
+from itertools import count as counting
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from matchlake.operators.ordered import with_sequence
+from matchlake.operators.ranking import top_per_key
+from matchlake.session import materialize
+
+# Tasks carry this module's code with them, so executors need not have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_PAIRS = "id bigint, other_id bigint, similarity double"
+_BLOCK_ROWS = 512
+_SIGNATURE_LENGTH = 12
+_ORDERS_PER_SWEEP = 4
+_PROBES = 400
+
+
+def nearest_sets(sets: DataFrame, count: int, quality: float = 0.97) -> DataFrame:
+    """For each set, up to ``count`` others that overlap it most: (id, place, other_id, similarity).
+
+    Sorting sets by a MinHash signature brings similar ones close together (Bawa et al., "LSH
+    Forest", 2005), and each is compared with those in its block of that order. Similarities are
+    exact Jaccard values, but a neighbour can be missed. So some probe sets are also compared with
+    all others, and new orders are tried until the search finds ``quality`` of their best sum.
+    """
+    sets = materialize(sets.select(F.col("id").cast("bigint"), "items"))
+    probes = sets.orderBy(F.xxhash64("id")).limit(_PROBES).toArrow()
+    is_probe = F.expr(f"id IN ({', '.join(map(str, probes['id'].to_pylist())) or 'NULL'})")
+    exact = _best(sets.mapInArrow(partial(_compare_with, probes, count), _PAIRS), count)
+    goal = quality * _total(exact)
+
+    found = exact.limit(0)
+    for sweep in counting():
+        candidates = _in_signature_order(sets, sweep).mapInArrow(partial(_compare_blocks, count), _PAIRS)
+        found = materialize(_best(candidates.union(found.drop("place")).distinct(), count))
+        if _total(found.where(is_probe)) >= goal:
+            return found.select("id", "place", "other_id", "similarity")
+
+
+def _best(pairs: DataFrame, count: int) -> DataFrame:
+    return top_per_key(pairs, ["id"], [F.desc("similarity"), "other_id"], count)
+
+
+def _total(pairs: DataFrame) -> float:
+    return round(pairs.agg(F.sum("similarity")).first()[0] or 0, 6)
+
+
+def _in_signature_order(sets: DataFrame, sweep: int) -> DataFrame:
+    first = sweep * _ORDERS_PER_SWEEP
+    signed = sets.selectExpr(
+        "*", f"explode(sequence({first}, {first + _ORDERS_PER_SWEEP - 1})) AS ordering"
+    ).withColumn("signature", F.expr(f"""transform(
+        sequence(1, {_SIGNATURE_LENGTH}), n -> array_min(transform(items, i -> hash(i, n, ordering)))
+    )"""))
+    order = ["ordering", "signature", "id"]
+    return signed.repartitionByRange(*order).sortWithinPartitions(*order).drop("signature")
+
+
+def _blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """``batch`` in equal slices of at most ``_BLOCK_ROWS``."""
+    cuts = np.linspace(0, len(batch), -(-len(batch) // _BLOCK_ROWS) + 1).astype(int)
+    return (batch.slice(start, stop - start) for start, stop in zip(cuts, cuts[1:]))
+
+
+def _items(sets: pa.RecordBatch) -> pa.Array:
+    return pc.unique(pc.list_flatten(sets["items"]))
+
+
+def _matrix(sets: pa.RecordBatch, items: pa.Array) -> np.ndarray:
+    """One row per set and one column per entry of ``items``, with 1 where the set has it."""
+    columns = pc.index_in(pc.list_flatten(sets["items"]), items).fill_null(len(items))
+    matrix = np.zeros((len(sets), len(items) + 1))
+    matrix[pc.list_parent_indices(sets["items"]).to_numpy(), columns.to_numpy()] = 1
+    return matrix[:, :-1]
+
+
+def _closest(sets: pa.RecordBatch, others: pa.RecordBatch, count: int) -> pa.RecordBatch:
+    items = _items(sets)
+    shared = _matrix(sets, items) @ _matrix(others, items).T
+    sizes, other_sizes = (pc.list_value_length(s["items"]).to_numpy() for s in (sets, others))
+    similarity = shared / (sizes[:, None] + other_sizes - shared)
+    ids, other_ids = sets["id"].to_numpy(), others["id"].to_numpy()
+    similarity[ids[:, None] == other_ids] = 0
+
+    kept = min(count, len(others))
+    columns = np.argpartition(-similarity, kept - 1)[:, :kept].ravel()
+    rows = np.repeat(np.arange(len(sets)), kept)
+    pairs = {"id": ids[rows], "other_id": other_ids[columns], "similarity": similarity[rows, columns]}
+    return pa.record_batch(pairs).filter(pairs["similarity"] > 0)
+
+
+def _compare_with(
+    probes: pa.Table, count: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    return (_closest(probes, block, count) for batch in batches for block in _blocks(batch))
+
+
+def _compare_blocks(count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for ordering in pc.unique(batch["ordering"]):
+            for block in _blocks(batch.filter(pc.equal(batch["ordering"], ordering))):
+                yield _closest(block, block, count)
+
+
+def recommend_items(sets: DataFrame, count: int, max_shared_items: int = 2000) -> DataFrame:
+    """For each set, the ``count`` items outside it that go best with it: (id, place, item).
+
+    An item scores the sum of its cosine similarities to the set's items, by the sets that hold both
+    (Deshpande and Karypis, 2004). Ties go to the more common item. Up to ``max_shared_items`` items
+    the similarities are broadcast as a matrix; beyond that they are joined.
+    """
+    sets = materialize(sets.select(F.col("id").cast("bigint"), "items"))
+    kind = sets.schema["items"].dataType.elementType.simpleString()
+    together = materialize(
+        sets.mapInArrow(_count_together, f"held {kind}, item {kind}, sets double")
+        .groupBy("held", "item")
+        .agg(F.sum("sets").alias("sets"))
+    )
+    popularity = together.where("held = item").select("item", "sets")
+    commonest = popularity.orderBy(F.desc("sets"), "item").limit(max_shared_items + 1).toArrow()
+    if len(commonest) > max_shared_items:
+        return _recommend_by_joins(sets, together, popularity, count)
+
+    items, cells = commonest["item"].combine_chunks(), together.toArrow()
+    counts = np.zeros((len(items), len(items)))
+    counts[pc.index_in(cells["held"], items), pc.index_in(cells["item"], items)] = cells["sets"]
+    cosines = counts / np.sqrt(np.outer(counts.diagonal(), counts.diagonal()))
+    model = sets.sparkSession.sparkContext.broadcast((items, cosines))
+    return sets.mapInArrow(partial(_recommend, model, count), f"id bigint, place int, item {kind}")
+
+
+def _count_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in (block for batch in batches for block in _blocks(batch)):
+        items = _items(block)
+        matrix = _matrix(block, items)
+        counts = matrix.T @ matrix
+        held, item = counts.nonzero()
+        yield pa.record_batch(
+            {"held": items.take(held), "item": items.take(item), "sets": counts[held, item]}
+        )
+
+
+def _recommend(model, count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    items, cosines = model.value
+    for block in (block for batch in batches for block in _blocks(batch)):
+        held = _matrix(block, items)
+        scores = np.where(held > 0, -1, (held @ cosines).round(9))
+        best = np.argsort(-scores, kind="stable")[:, :count]
+        rows, places = (np.take_along_axis(scores, best, axis=1) >= 0).nonzero()
+        yield pa.record_batch({
+            "id": block["id"].take(rows),
+            "place": pa.array(places + 1, pa.int32()),
+            "item": items.take(best[rows, places]),
+        })
+
+
+def _recommend_by_joins(
+    sets: DataFrame, together: DataFrame, popularity: DataFrame, count: int
+) -> DataFrame:
+    ranked = with_sequence(popularity, [F.desc("sets"), "item"], "rank")
+    cosines = (
+        together.join(ranked.selectExpr("item AS held", "sets AS held_sets"), "held")
+        .join(ranked.selectExpr("item", "rank", "sets AS item_sets"), "item")
+        .selectExpr("held", "item", "rank", "sets / sqrt(held_sets * item_sets) AS score")
+    )
+    related = sets.selectExpr("id", "explode(items) AS held").join(cosines, "held")
+    # These are enough of the commonest items to fill up a set that has too few related ones.
+    common = sets.selectExpr("id", f"explode(sequence(0, size(items) + {count})) AS rank").join(ranked, "rank")
+    scored = (
+        related.unionByName(common, allowMissingColumns=True)
+        .groupBy("id", "item", "rank")
+        .agg(F.expr("round(nvl(sum(score), 0), 9) AS score"), F.expr("any(held <=> item) AS is_held"))
+        .where("NOT is_held")
+    )
+    return top_per_key(scored, ["id"], [F.desc("score"), "rank"], count).select("id", "place", "item")

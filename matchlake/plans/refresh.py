@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from matchlake.errors import RefreshFailed
 from matchlake.operators.unions import stack
-from matchlake.plans import facts, heroes, loads, match_children
+from matchlake.plans import facts, hero_loads, loads, match_children
 from matchlake.session import in_parallel
 from matchlake.sources.warehouse import DEFAULT_RUN_TIME, Warehouse
 
@@ -44,7 +44,7 @@ DISCOVERY_STEPS = [
 
 ALL_STEPS = [
     *DISCOVERY_STEPS,
-    Step(heroes.STEP, heroes.replace_heroes),
+    Step(hero_loads.STEP, hero_loads.replace_heroes),
     Step(loads.ACCOUNTS.step, loads.ACCOUNTS.merge, [loads.ROSTERS.register_step]),
     Step(loads.MATCH_DETAILS.step, loads.MATCH_DETAILS.merge, [loads.LEAGUE_MATCHES.register_step]),
     Step(match_children.SPLIT_STEP, match_children.split_matches, [loads.LEAGUE_MATCHES.register_step]),

@@ -5,8 +5,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.folders import FOLDERS, FOLDERS_WITH_IDS, Folder
-from matchlake.functions.json_values import as_struct, json_literal, json_type
+from matchlake.folders import FOLDERS, FOLDERS_WITH_IDS, MATCHES, Folder
+from matchlake.functions.canonical_json import canonical_json
+from matchlake.functions.json_values import as_struct, is_nested, json_literal, json_type
 from matchlake.functions.times import timestamp
 from matchlake.operators.ordered import ordered_window
 from matchlake.schemas import scalar_fields
@@ -119,6 +120,20 @@ def batch_key_conflicts(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def canonical_nested_json(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every object or array field of the current match documents, as canonical JSON text.
+
+    Equal values give equal text, whatever their indentation, key order or escaping in the file.
+    """
+    files = snapshots.parsed(snapshots.current_files(Warehouse(spark, input_dir), [MATCHES]))
+    nested = F.transform("records", lambda record: F.transform_values(
+        F.map_filter(record, lambda _, value: is_nested(value)), lambda _, value: canonical_json(value)
+    ))
+    return files.select("path", F.posexplode(nested).alias("position", "fields")).select(
+        "path", "position", F.explode("fields").alias("field", "json_text")
+    )
+
+
 def load_metrics(spark: SparkSession, input_dir: str) -> DataFrame:
     """Measure the next load of each folder: files found and chosen, bytes, records and fields."""
     warehouse = Warehouse(spark, input_dir)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.folders import FOLDERS, Folder
-from matchlake.functions.json_values import json_type, opening_character
+from matchlake.functions.json_values import is_nested, opening_character
 from matchlake.operators.merge import having_keys, without_keys
 from matchlake.operators.ordered import collapse_runs
 from matchlake.operators.records import fault_summary, typed_rows
@@ -36,7 +36,7 @@ def record_shapes(files: DataFrame) -> DataFrame:
     )
     shapes = F.transform("records", lambda record: F.struct(
         F.size(record).alias("fields"),
-        F.size(F.map_filter(record, lambda _, v: json_type(v).isin("object", "array"))).alias("nested"),
+        F.size(F.map_filter(record, lambda _, value: is_nested(value))).alias("nested"),
     ))
     return (
         snapshots.parsed(files)

@@ -44,10 +44,15 @@ def is_well_named(folders: Sequence[Folder] = FOLDERS) -> Column:
     ).otherwise(folder.isin([f.name for f in folders if f.ids]))
 
 
+def in_folders(files: DataFrame, folders: Sequence[Folder]) -> DataFrame:
+    """The files whose path begins with one of ``folders``. This filter reaches the Parquet scan."""
+    prefixes = (F.col("path").startswith(f"{folder.name}/") for folder in folders)
+    return files.where(reduce(operator.or_, prefixes))
+
+
 def well_named(files: DataFrame, folders: Sequence[Folder] = FOLDERS) -> DataFrame:
     """The snapshots among ``files`` that belong to ``folders``, with the parts of their names."""
-    prefixes = (F.col("path").startswith(f"{folder.name}/") for folder in folders)
-    return with_name_parts(files.where(reduce(operator.or_, prefixes))).where(is_well_named(folders))
+    return with_name_parts(in_folders(files, folders)).where(is_well_named(folders))
 
 
 def current_paths(
