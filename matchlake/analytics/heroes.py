@@ -12,9 +12,9 @@ from matchlake.functions.arrays import first_per_value
 from matchlake.functions.json_values import object_elements
 from matchlake.functions.matches import match_month, side_won
 from matchlake.operators.itemsets import frequent_itemsets
-from matchlake.operators.records import typed_rows
 from matchlake.session import materialize
-from matchlake.sources.snapshots import current_files, sound
+from matchlake.sources.payloads import sound_rows
+from matchlake.sources.snapshots import current_files
 from matchlake.sources.warehouse import Warehouse
 
 
@@ -32,9 +32,8 @@ def role_performance(spark: SparkSession, input_dir: str) -> DataFrame:
     A play counts once for each role of its hero, or under a null role if the hero has none.
     """
     warehouse = Warehouse(spark, input_dir)
-    hero_list = sound(current_files(warehouse, [HEROES]), [HEROES])
     roles = (
-        typed_rows(hero_list, schemas.only(schemas.HERO, "id", "roles"), carry=[])
+        sound_rows(current_files(warehouse, [HEROES]), HEROES)
         .selectExpr("id AS hero_id", "explode(array_compact(roles)) AS role")
         .distinct()
     )

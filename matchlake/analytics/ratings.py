@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from matchlake.functions.matches import is_rated, match_month, sides
 from matchlake.operators.graph import connected_components, page_rank
 from matchlake.operators.unions import union_all
-from matchlake.session import materialize, staged
+from matchlake.session import scratch_table, staged
 from matchlake.sources.warehouse import Warehouse
 
 _START_RATING = 1000
@@ -47,7 +47,7 @@ def team_elo_ratings(spark: SparkSession, input_dir: str) -> DataFrame:
     history = [ratings]
     with staged(meetings, partition_by=["month"]) as by_month:
         for (month,) in sorted(by_month.select("month").distinct().collect()):
-            ratings = materialize(_rate_month(ratings, by_month.where(F.col("month") == month)))
+            ratings = scratch_table(_rate_month(ratings, by_month.where(F.col("month") == month)))
             history.append(ratings.where("matches IS NOT NULL"))
     return union_all(history)
 

@@ -32,7 +32,7 @@ def _predict(training: DataFrame, later: DataFrame, prior_rows: float) -> DataFr
     data there is. Newton's method needs only a few passes, and ends at the same weights in whatever
     order the partial sums arrive.
     """
-    labelled = training.select("features", F.col("radiant_win").cast("double").alias("label"))
+    labelled = materialize(training.selectExpr("features", "double(radiant_win) AS label"))
     learner = GeneralizedLinearRegression(
         family="binomial", fitIntercept=False, regParam=prior_rows / labelled.count(),
         predictionCol=_PROBABILITY,

@@ -4,6 +4,7 @@ import argparse
 import inspect
 import os
 from collections.abc import Sequence
+from dataclasses import fields
 from datetime import datetime
 
 from pyspark.sql import SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import SparkSession
 from matchlake.errors import MatchlakeError
 from matchlake.functions.times import utc_now
 from matchlake.jobs import JOBS, JOBS_BY_TOPIC, Job
+from matchlake.plans.fetching import Pacing
 from matchlake.session import build_session
 from matchlake.sources.database import Database
 from matchlake.sources.service import HttpGet, LiveService
@@ -18,38 +20,52 @@ from matchlake.sources.service import HttpGet, LiveService
 _TOKEN_VARIABLE = "MATCHLAKE_API_TOKEN"
 _PASSWORD_VARIABLE = "MATCHLAKE_JDBC_PASSWORD"
 
-_VALUE_PARSERS = {int: int, float: float, datetime: datetime.fromisoformat}
+# The parameters of jobs that do not simply become an option of their own name.
+_SPECIAL_OPTIONS = {
+    "output_dir": ("--output", {
+        "dest": "output_dir", "required": True, "help": "the folder that takes the changes",
+    }),
+    "service": ("--live-lanes", {
+        "type": int,
+        "help": f"call the live service over so many connections, with ${_TOKEN_VARIABLE} if set",
+    }),
+    "database": ("--jdbc-url", {"help": f"the database, with ${_PASSWORD_VARIABLE} if set"}),
+}
+
+_BY_ANNOTATION = {
+    bool: {"action": "store_true"},
+    int: {"type": int},
+    float: {"type": float},
+    datetime: {"type": datetime.fromisoformat},
+    Sequence[int]: {"type": int, "nargs": "+"},
+    Sequence[str]: {"nargs": "+"},
+}
 
 
 def _catalog() -> str:
     lines = []
     for topic, jobs in JOBS_BY_TOPIC.items():
         lines += ["", f"{topic}:"]
-        lines += [f"  {name:28} {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items()]
+        lines += [f"  {name:28} {job.__doc__.splitlines()[0]}" for name, job in jobs.items()]
     return "\n".join(lines)
 
 
-def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    """Offer one parameter of a job as an option."""
-    flag = "--" + parameter.name.replace("_", "-")
-    if parameter.name == "output_dir":
-        parser.add_argument("--output", dest="output_dir", required=True, help="the folder to write to")
-    elif parameter.name == "run_time":
-        parser.add_argument(flag, type=datetime.fromisoformat, default=utc_now(), help="default: now")
-    elif parameter.name == "service":
+def _add_option(parser: argparse.ArgumentParser, name: str, annotation, default) -> None:
+    if name in _SPECIAL_OPTIONS:
+        flag, settings = _SPECIAL_OPTIONS[name]
+        parser.add_argument(flag, **settings)
+    elif annotation is Pacing:
+        for field in fields(Pacing):
+            _add_option(parser, field.name, field.type, getattr(default, field.name))
+    else:
+        is_required = default is inspect.Parameter.empty
         parser.add_argument(
-            "--live-lanes", type=int,
-            help=f"call the live service over this many connections, with the token in {_TOKEN_VARIABLE}",
+            "--" + name.replace("_", "-"),
+            required=is_required,
+            default=utc_now().replace(microsecond=0) if name == "run_time" else default,
+            help=None if is_required else "default: %(default)s",
+            **_BY_ANNOTATION.get(annotation, {}),
         )
-    elif parameter.name == "database":
-        parser.add_argument("--jdbc-url", help=f"the database, with its password in {_PASSWORD_VARIABLE}")
-    elif parameter.annotation is bool:
-        parser.add_argument(flag, action="store_true")
-    elif parameter.default is parameter.empty:
-        parser.add_argument(flag, required=True)
-    else:
-        kind = _VALUE_PARSERS.get(parameter.annotation, str)
-        parser.add_argument(flag, type=kind, default=parameter.default, help="default: %(default)s")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -58,21 +74,25 @@ def _parser() -> argparse.ArgumentParser:
     jobs = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in JOBS.items():
         options = jobs.add_parser(name, description=inspect.getdoc(job), formatter_class=as_written)
-        options.add_argument("--input", dest="input_dir", required=True, help="the folder of tables")
-        options.add_argument("--result", help="write the result to this new Parquet folder, not the screen")
+        options.add_argument("--input", dest="input_dir", required=True, help="a folder of tables")
+        options.add_argument("--result", help="write the result to this new Parquet folder")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            _add_option(options, parameter)
+            _add_option(options, parameter.name, parameter.annotation, parameter.default)
     return parser
 
 
 def _run(spark: SparkSession, job: Job, options: dict) -> None:
     result_dir = options.pop("result")
+    if "pacing" in inspect.signature(job).parameters:
+        options["pacing"] = Pacing(*(options.pop(field.name) for field in fields(Pacing)))
     if lanes := options.pop("live_lanes", None):
         token = os.environ.get(_TOKEN_VARIABLE)
-        options["service"] = LiveService(HttpGet({"Authorization": f"Bearer {token}"} if token else {}), lanes)
+        headers = {"Authorization": f"Bearer {token}"} if token else {}
+        options["service"] = LiveService(HttpGet(headers), lanes)
     if url := options.pop("jdbc_url", None):
         password = os.environ.get(_PASSWORD_VARIABLE)
         options["database"] = Database(spark, url, {"password": password} if password else {})
+
     result = job(spark, **options)
     if result_dir:
         result.write.parquet(result_dir)

@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from matchlake import schemas
 from matchlake.functions.binding import let
 from matchlake.functions.json_values import hoist, resolve_alias, unwrap
-from matchlake.operators.records import RecordSchema
+from matchlake.functions.records import RecordSchema
 
 # The name of the statistics service in the id registry.
 SOURCE = "statsapi"
@@ -46,6 +46,7 @@ class Folder:
         reveals: The ids that its records name.
         reshape: Brings a record from the service's shape into that of ``schema``.
         empty_text_is_null: Whether its empty strings are stored as null.
+        is_bulky: Whether its files are large enough to try ``plainly_sound_records`` on first.
     """
 
     name: str
@@ -58,6 +59,7 @@ class Folder:
     reveals: IdKind | None = None
     reshape: Callable[[Column], Column] | None = None
     empty_text_is_null: bool = False
+    is_bulky: bool = False
 
 
 def _flatten_account(record: Column) -> Column:
@@ -125,6 +127,7 @@ LEAGUE_MATCHES = Folder(
     ids=LEAGUE_IDS,
     reveals=MATCH_IDS,
     empty_text_is_null=True,
+    is_bulky=True,
 )
 MATCHES = Folder(
     "matches",
@@ -133,6 +136,7 @@ MATCHES = Folder(
     key=["match_id"],
     ids=MATCH_IDS,
     empty_text_is_null=True,
+    is_bulky=True,
 )
 
 FOLDERS = (LEAGUES, HEROES, LEAGUE_TEAMS, ROSTERS, ACCOUNTS, LEAGUE_MATCHES, MATCHES)

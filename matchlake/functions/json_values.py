@@ -23,7 +23,7 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 
 # Spark's parsers stop after the first value and ignore what follows. So a text is parsed as the
 # first element of an array, and was exactly one value if this mark is the second element.
-_END_MARK = "end-of-text-6f1d0c52a9b347e8"
+_END_MARK = "end_of_text_6f1d0c52a9b347e8"
 
 
 def json_literal(value: Any, sql_type: str) -> Column:
@@ -42,24 +42,56 @@ def is_valid_json(text: Column) -> Column:
     return F.try_variant_get(parsed, "$[1]", "string").eqNullSafe(_END_MARK)
 
 
-def parse_records(text: Column) -> Column:
-    """The records of a text that is one JSON object or an array of objects; otherwise null."""
-    end = f',[{{"{_END_MARK}":0}}]]'
-    is_object = opening_character(text) == "{"
-    framed = F.when(is_object, F.concat(F.lit("[["), text, F.lit(f"]{end}"))).otherwise(
-        F.concat(F.lit("["), text, F.lit(end))
+def _parse_or_null(text: Column, sql_type: str) -> Column:
+    """Like ``from_json``, but null as a whole if any part does not have its type."""
+    return let(
+        F.from_json(
+            F.concat(F.lit('{"value":'), text, F.lit("}")),
+            f"value {sql_type}, misfit string",
+            {**_STANDARD_JSON, "columnNameOfCorruptRecord": "misfit"},
+        ),
+        lambda parsed: F.when(F.isnull(parsed["misfit"]), parsed["value"]),
     )
 
+
+def _parse_objects(text: Column, array_type: str) -> Column:
+    is_object = opening_character(text) == "{"
+    as_array = F.when(is_object, F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)
+    framed = F.concat(F.lit("["), as_array, F.lit(f',[{{"{_END_MARK}":true}}]]'))
+
     def unframe(parts: Column) -> Column:
-        records = F.get(parts, 0)
+        objects = F.get(parts, 0)
         is_readable = (
-            F.get(F.get(parts, 1), 0)[_END_MARK].isNotNull()
-            & F.forall(records, lambda record: record.isNotNull())
-            & ((F.size(records) == 1) | ~is_object)
+            F.isnotnull(F.get(F.get(parts, 1), 0)[_END_MARK])
+            & F.forall(objects, F.isnotnull)
+            & ((F.size(objects) == 1) | ~is_object)
         )
-        return F.when(is_readable, F.transform(records, _last_value_per_name))
+        return F.when(is_readable, objects)
+
+    return let(_parse_or_null(framed, f"array<{array_type}>"), unframe)
+
+
+def parse_records(text: Column) -> Column:
+    """The records of a text that is one JSON object or an array of objects; otherwise null."""
+    return F.transform(_parse_objects(text, f"array<{RECORD}>"), _last_value_per_name)
+
+
+def field_names(text: Column) -> Column:
+    """The field names of all records of a text, repeats included."""
+    return F.flatten(F.transform(_parse_objects(text, f"array<{RECORD}>"), F.map_keys))
+
+
+def struct_array_type(fields: Fields) -> str:
+    """The type that ``parse_structs`` gives: ``fields``, and one more that the parsing needs."""
+    return f"array<struct<{ddl({**fields, _END_MARK: 'boolean'})}>>"
 
-    return let(F.from_json(framed, f"array<array<{RECORD}>>", _STANDARD_JSON), unframe)
+
+def parse_structs(text: Column, fields: Fields) -> Column:
+    """Like ``parse_records``, as structs of ``fields``. Other fields are skipped.
+
+    The result is also null if a value is not written as its type, as with a quoted number.
+    """
+    return _parse_objects(text, struct_array_type(fields))
 
 
 def parse_object(text: Column) -> Column:
@@ -83,7 +115,7 @@ def json_type(value: Column) -> Column:
 
 def is_nested(value: Column) -> Column:
     """Whether a value is an object or an array."""
-    return json_type(value).isin("object", "array")
+    return value.try_cast("array<variant>").isNotNull() | value.try_cast(RECORD).isNotNull()
 
 
 def is_null(value: Column) -> Column:
@@ -115,52 +147,34 @@ def fits(value: Column, kind: Column) -> Column:
     )
 
 
-def as_type(value: Column, kind: str) -> Column:
-    """Convert a value that is known to fit ``kind``. Null and blank values become null."""
-    if kind == "json":
-        return F.when(~F.is_variant_null(value), F.to_json(value))
-    return value.try_cast(kind)
-
-
 def as_type_or_null(value: Column, kind: str) -> Column:
     """Convert a value if it fits ``kind``, and give null if it does not."""
-    return F.when(fits(value, F.lit(kind)), as_type(value, kind))
-
-
-def as_struct(record: Column, fields: Fields, **more: Column) -> Column:
-    """The given fields of a record whose values fit. Others are dropped; absent ones are null."""
-    columns = {name: as_type(record[name], kind) for name, kind in fields.items()} | more
-    return F.struct(*(column.alias(name) for name, column in columns.items()))
+    return F.when(fits(value, F.lit(kind)), value.try_cast(kind))
 
 
 def scalar_elements(text: Column, kind: str) -> Column:
-    """A stored JSON array of scalars. Elements that do not fit ``kind`` are null."""
+    """A stored JSON array of scalars. Elements that do not fit ``kind`` are null.
+
+    Only a text that does not parse straight into the type is gone through value by value.
+    """
     values = F.try_parse_json(text).try_cast("array<variant>")
-    return _typed_array(text, kind, F.transform(values, lambda v: as_type_or_null(v, kind)))
+    value_by_value = F.transform(values, lambda value: as_type_or_null(value, kind))
+    return F.coalesce(_parse_or_null(text, f"array<{kind}>"), value_by_value)
 
 
 def object_elements(text: Column, fields: Fields) -> Column:
     """A stored JSON array of objects. Other elements, and fields that do not fit, are null."""
     kinds = json_literal(dict(fields), "map<string,string>")
 
+    def as_struct(record: Column) -> Column:
+        return F.struct(*(record[name].try_cast(kind).alias(name) for name, kind in fields.items()))
+
     def convert(record: Column) -> Column:
         fitting = F.map_filter(record, lambda name, value: fits(value, kinds[name]))
-        return F.when(record.isNotNull(), let(fitting, lambda kept: as_struct(kept, fields)))
-
-    records = F.try_parse_json(text).try_cast(f"array<{RECORD}>")
-    return _typed_array(text, f"struct<{ddl(fields)}>", F.transform(records, convert))
-
+        return F.when(record.isNotNull(), let(fitting, as_struct))
 
-def _typed_array(text: Column, element_type: str, value_by_value: Column) -> Column:
-    """Parse straight into the type, and take the slower way only for a text where that fails."""
-    parsed = F.from_json(
-        F.concat(F.lit('{"elements":'), text, F.lit("}")),
-        f"elements array<{element_type}>, misfit string",
-        {**_STANDARD_JSON, "columnNameOfCorruptRecord": "misfit"},
-    )
-    return let(
-        parsed, lambda p: F.when(p["misfit"].isNull(), p["elements"]).otherwise(value_by_value)
-    )
+    value_by_value = F.transform(F.try_parse_json(text).try_cast(f"array<{RECORD}>"), convert)
+    return F.coalesce(_parse_or_null(text, f"array<struct<{ddl(fields)}>>"), value_by_value)
 
 
 def hoist(record: Column, name: str) -> Column:

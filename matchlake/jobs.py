@@ -10,8 +10,8 @@ from matchlake.analytics import (
     chat, heroes, integrity, players, ratings, scouting, sketches, teams, timelines, win_models,
 )
 from matchlake.plans import (
-    crawl, extracts, facts, hero_loads, history, loads, match_children, publish, refresh,
-    snapshot_audits, store_upkeep, table_audits,
+    crawl, extracts, facts, hero_loads, history, loads, maintenance, match_children, publish,
+    refresh, snapshot_audits, store_upkeep, table_audits,
 )
 from matchlake.streaming import api_health, matches, snapshots
 
@@ -39,6 +39,7 @@ JOBS_BY_TOPIC = {
     "Reports": _jobs_in(teams, players, heroes, timelines, chat, sketches),
     "Ratings and models": _jobs_in(ratings, win_models, scouting, integrity),
     "Streams": _jobs_in(snapshots, matches, api_health),
+    "Maintenance": _jobs_in(maintenance),
 }
 
 JOBS = {name: job for jobs in JOBS_BY_TOPIC.values() for name, job in jobs.items()}

@@ -1,9 +1,11 @@
-"""Graph algorithms on a table of edges. Every iteration ends in a checkpoint."""
+"""Graph algorithms on a table of edges. Every iteration ends in the shared checkpoint folder."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.session import materialize
+from matchlake.session import cached, materialize, scratch_table
+
+_NODES_PER_TASK = 1_000_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,7 +20,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
     links = pairs.where("high > low")
     while not _forms_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = scratch_table(_small_star(_large_star(links)))
     nodes = pairs.selectExpr("explode(array(high, low)) AS node").distinct()
     return nodes.join(links.withColumnRenamed("high", "node"), "node", "left").selectExpr(
         "node", "nvl(low, node) AS component"
@@ -52,18 +54,22 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """
     weights = edges.groupBy("source", "target").agg(F.count("*").alias("weight"))
     totals = edges.groupBy("source").agg(F.count("*").alias("total"))
-    links = materialize(weights.join(totals, "source").selectExpr("source", "target", "weight / total AS share"))
-    nodes = links.selectExpr("explode(array(source, target)) AS node").distinct()
+    shares = weights.join(totals, "source").selectExpr("source", "target", "weight / total AS share")
+    shares = materialize(shares)
+    nodes = shares.selectExpr("explode(array(source, target)) AS node").distinct()
     size = max(nodes.count(), 1)
 
     # A score is what a node received over its links, plus a base that is the same for all nodes.
     received = nodes.limit(0).withColumn("received", F.lit(0.0))
     base = 1 / size
-    for _ in range(iterations):
-        received = materialize(
-            links.join(received, F.expr("source = node"), "left")
-            .groupBy(F.expr("target AS node"))
-            .agg(F.expr(f"{damping}D * sum(share * (nvl(received, 0) + {base}D)) AS received"))
-        )
-        base = (1 - (received.agg(F.sum("received")).first()[0] or 0)) / size
+    # The links stay where they are; an iteration moves only the scores.
+    tasks = edges.sparkSession.sparkContext.defaultParallelism
+    with cached(shares.repartition(max(tasks, size // _NODES_PER_TASK), "source")) as links:
+        for _ in range(iterations):
+            received = materialize(
+                links.join(received.hint("shuffle_hash"), F.expr("source = node"), "left")
+                .groupBy(F.expr("target AS node"))
+                .agg(F.expr(f"{damping}D * sum(share * (nvl(received, 0) + {base}D)) AS received"))
+            )
+            base = (1 - (received.agg(F.sum("received")).first()[0] or 0)) / size
     return nodes.join(received, "node", "left").selectExpr("node", f"nvl(received, 0) + {base}D AS score")

@@ -60,7 +60,7 @@ def upserted_rows(
 
 
 def fill_surrogate_keys(
-    rows: DataFrame, column: str, above: int, identity: Sequence[str]
+    rows: DataFrame, column: str, above: Column | int, identity: Sequence[str]
 ) -> DataFrame:
     """Give each row whose ``column`` is null its own number greater than ``above``.
 

@@ -25,7 +25,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _PAIRS = "id bigint, other_id bigint, similarity double"
 _BLOCK_ROWS = 512
-_SIGNATURE_LENGTH = 12
 _ORDERS_PER_SWEEP = 4
 _PROBES = 400
 
@@ -64,9 +63,7 @@ def _in_signature_order(sets: DataFrame, sweep: int) -> DataFrame:
     first = sweep * _ORDERS_PER_SWEEP
     signed = sets.selectExpr(
         "*", f"explode(sequence({first}, {first + _ORDERS_PER_SWEEP - 1})) AS ordering"
-    ).withColumn("signature", F.expr(f"""transform(
-        sequence(1, {_SIGNATURE_LENGTH}), n -> array_min(transform(items, i -> hash(i, n, ordering)))
-    )"""))
+    ).selectExpr("*", "sort_array(transform(items, item -> hash(item, ordering))) AS signature")
     order = ["ordering", "signature", "id"]
     return signed.repartitionByRange(*order).sortWithinPartitions(*order).drop("signature")
 

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from matchlake.errors import LoadCancelled, MissingSnapshot
 from matchlake.folders import Folder
-from matchlake.functions.json_values import json_literal
+from matchlake.functions.records import fault_summary, record_columns
 from matchlake.operators.merge import repeated_keys
 from matchlake.operators.ranking import latest_per_key, latest_per_known_key
-from matchlake.operators.records import empty_text_to_null, fault_summary, typed
 from matchlake.session import staged
-from matchlake.sources.snapshots import RECORD_ORDER, checked, is_sound
+from matchlake.sources.payloads import checked, is_sound, typed_records
+from matchlake.sources.snapshots import RECORD_ORDER
 from matchlake.sources.warehouse import Change, Warehouse
 
 FILE_COLUMNS = ["path", "entity_id", "file_time"]
@@ -32,11 +32,9 @@ class Batch:
 
     def records(self) -> DataFrame:
         """The typed records of the accepted files, each with its file and position."""
-        records = self.rows.where("position IS NOT NULL").select(*FILE_COLUMNS, "position", "record.*")
+        records = self.rows.where("position IS NOT NULL").drop("rejection")
         if self.folder.id_column:
             records = records.withColumn(self.folder.id_column, F.col("entity_id").cast("bigint"))
-        if self.folder.empty_text_is_null:
-            records = empty_text_to_null(records, self.folder.schema.fields)
         return records
 
     def last_records(self) -> DataFrame:
@@ -50,16 +48,13 @@ class Batch:
         return self.rows.where("rejection.reason IS NOT NULL").select("path", "rejection.*")
 
     def report(self) -> DataFrame:
-        """One row with the numbers of files, rejected files, and records and fields accepted."""
-        files = self.rows.where("summary IS NOT NULL").selectExpr(
-            "summary.records", "posexplode_outer(summary.fields) AS (nth, field)"
-        )
-        once_per_file = "FILTER (WHERE nvl(nth, 0) = 0)"
-        return files.selectExpr(
-            f"count(*) {once_per_file} AS files",
-            "count_if(records IS NULL) AS rejected_files",
-            f"nvl(sum(records) {once_per_file}, 0) AS records",
-            "count(DISTINCT field) AS fields",
+        """One row that counts the files, the rejected ones, the records and the fields filled."""
+        filled = ", ".join(f"count(`{name}`)" for name in self.folder.schema.known)
+        return self.rows.selectExpr(
+            "count_if(nvl(position, 0) = 0) AS files",
+            "count(rejection.reason) AS rejected_files",
+            "count(position) AS records",
+            f"size(array_remove(array({filled}), 0L)) AS fields",
         )
 
     def log_entries(self, warehouse: Warehouse, step: str) -> dict[str, Change]:
@@ -84,23 +79,15 @@ class Batch:
 @contextmanager
 def checked_batch(files: DataFrame, folder: Folder) -> Iterator[Batch]:
     """Check ``files``, all of ``folder``, and hold the outcome for the length of a ``with`` block."""
-    known = json_literal([*folder.schema.fields, *folder.schema.children], "array<string>")
-    accepted = F.when(is_sound(), F.col("records"))
     rejection = F.struct(fault_summary(F.col("faults")).alias("reason"), "faults", "payload")
-    summary = F.struct(
-        F.array_size(accepted).alias("records"),
-        F.array_intersect(known, F.flatten(F.transform(accepted, F.map_keys))).alias("fields"),
-    )
+    accepted = F.when(is_sound(), typed_records(folder))
+    fields = record_columns("record", folder.schema, folder.empty_text_is_null)
+    # The payload is left behind before the records are exploded, or each would carry a copy of it.
     rows = (
         checked(files, [folder])
-        .select(
-            *FILE_COLUMNS,
-            F.when(~is_sound(), rejection).alias("rejection"),
-            summary.alias("summary"),
-            typed(accepted, folder.schema).alias("records"),
-        )
-        .selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (position, record)")
-        .withColumn("summary", F.expr("CASE WHEN nvl(position, 0) = 0 THEN summary END"))
+        .withColumn("rejection", F.when(~is_sound(), rejection))
+        .select(*FILE_COLUMNS, "rejection", F.posexplode_outer(accepted).alias("position", "record"))
+        .selectExpr("* EXCEPT (record)", *fields)
     )
     with staged(rows) as stored:
         yield Batch(folder, stored)

@@ -13,9 +13,9 @@ from matchlake.operators.unions import stack
 from matchlake.plans.fetching import (
     REQUEST_COLUMNS, fetch_once, logged_requests, recorded_service, url_templates, with_urls,
 )
+from matchlake.sources.payloads import revealed_ids
 from matchlake.sources.registry import active_ids
 from matchlake.sources.service import THROTTLED, Service
-from matchlake.sources.snapshots import revealed_ids
 from matchlake.sources.warehouse import DEFAULT_RUN_TIME, Append, Warehouse
 
 # The endpoints asked at each depth, with the ids found one level up.

@@ -14,18 +14,26 @@ from pyspark.sql import functions as F
 
 from matchlake import folders
 from matchlake.folders import Folder
+from matchlake.functions.json_values import json_literal
 from matchlake.functions.times import timestamp
 from matchlake.operators.merge import without_keys
-from matchlake.plans.fetching import Pacing, fetch, recorded_service, url_templates, with_urls
+from matchlake.operators.unions import union_all
+from matchlake.plans.fetching import (
+    Pacing, fetch, pass_steps, recorded_service, url_templates, with_urls,
+)
 from matchlake.sources.registry import active_ids
 from matchlake.sources.service import Service
 from matchlake.sources.snapshots import STORE, well_named
 from matchlake.sources.warehouse import DEFAULT_RUN_TIME, Warehouse
 
-# The service allows few calls to its account and match endpoints.
 UNPACED = Pacing()
-ACCOUNT_PACING = Pacing(attempts=3, pause_seconds=40, retry_wait_seconds=60)
-MATCH_PACING = Pacing(pause_seconds=40)
+
+# The service allows few calls to its account and match endpoints.
+PACING = {
+    **dict.fromkeys(folders.FOLDERS, UNPACED),
+    folders.ACCOUNTS: Pacing(attempts=3, pause_seconds=40, retry_wait_seconds=60),
+    folders.MATCHES: Pacing(pause_seconds=40),
+}
 
 _OUTCOME = ["status", "path", "records"]
 
@@ -41,13 +49,41 @@ def _wanted(warehouse: Warehouse, folder: Folder) -> DataFrame:
     return active_ids(warehouse.read("id_registry"), [folder])
 
 
-def _extract(
-    warehouse: Warehouse, folder: Folder, service: Service | None, pacing: Pacing
+def extract(
+    warehouse: Warehouse,
+    folder: Folder,
+    service: Service | None,
+    pacing: Pacing,
+    resume: bool = False,
 ) -> DataFrame:
+    """Fetch and land all files of one folder. Returns the log entry of each last attempt."""
     templates = url_templates(warehouse, [folder])
     requests = with_urls(_wanted(warehouse, folder), templates)
     service = service or recorded_service(warehouse)
-    return fetch(warehouse, f"extract/{folder.name}", requests, service, pacing)
+    return fetch(warehouse, _job_name(folder), requests, service, pacing, resume)
+
+
+def _job_name(folder: Folder) -> str:
+    return f"extract/{folder.name}"
+
+
+def last_step(folder: Folder) -> str:
+    """The step whose commit completes the extract of a folder, at its usual pacing."""
+    return pass_steps(_job_name(folder), PACING[folder])[-1]
+
+
+def plan_requests(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List every request that the next extracts would make, without making any.
+
+    The sum of ``pause_seconds`` tells how long a live run over one connection waits at least.
+    """
+    warehouse = Warehouse(spark, input_dir)
+    templates = url_templates(warehouse, folders.FOLDERS)
+    pauses = {folder.name: pacing.pause_seconds for folder, pacing in PACING.items()}
+    wanted = union_all(_wanted(warehouse, folder) for folder in folders.FOLDERS)
+    return with_urls(wanted, templates).withColumn(
+        "pause_seconds", json_literal(pauses, "map<string,double>")[F.col("folder")]
+    )
 
 
 def extract_leagues(
@@ -57,7 +93,7 @@ def extract_leagues(
 ) -> DataFrame:
     """Fetch and land the list of all leagues."""
     warehouse = Warehouse(spark, input_dir, output_dir, run_time)
-    return _extract(warehouse, folders.LEAGUES, service, pacing).select("url", *_OUTCOME)
+    return extract(warehouse, folders.LEAGUES, service, pacing).select("url", *_OUTCOME)
 
 
 def extract_heroes(
@@ -67,7 +103,7 @@ def extract_heroes(
 ) -> DataFrame:
     """Fetch and land the list of all heroes."""
     warehouse = Warehouse(spark, input_dir, output_dir, run_time)
-    return _extract(warehouse, folders.HEROES, service, pacing).select("url", *_OUTCOME)
+    return extract(warehouse, folders.HEROES, service, pacing).select("url", *_OUTCOME)
 
 
 def extract_league_teams(
@@ -77,7 +113,7 @@ def extract_league_teams(
 ) -> DataFrame:
     """Fetch and land the team list of every league that is switched on in ``league_stag``."""
     warehouse = Warehouse(spark, input_dir, output_dir, run_time)
-    outcomes = _extract(warehouse, folders.LEAGUE_TEAMS, service, pacing)
+    outcomes = extract(warehouse, folders.LEAGUE_TEAMS, service, pacing)
     return outcomes.select("entity_id", "url", *_OUTCOME)
 
 
@@ -88,18 +124,18 @@ def extract_team_players(
 ) -> DataFrame:
     """Fetch and land the roster of every active team."""
     warehouse = Warehouse(spark, input_dir, output_dir, run_time)
-    outcomes = _extract(warehouse, folders.ROSTERS, service, pacing)
+    outcomes = extract(warehouse, folders.ROSTERS, service, pacing)
     return outcomes.select("entity_id", "url", *_OUTCOME)
 
 
 def extract_player_accounts(
     spark: SparkSession, input_dir: str, output_dir: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME, *,
-    service: Service | None = None, pacing: Pacing = ACCOUNT_PACING,
+    service: Service | None = None, pacing: Pacing = PACING[folders.ACCOUNTS],
 ) -> DataFrame:
     """Fetch and land the profile of every active account, slowly and with two retries."""
     warehouse = Warehouse(spark, input_dir, output_dir, run_time)
-    outcomes = _extract(warehouse, folders.ACCOUNTS, service, pacing)
+    outcomes = extract(warehouse, folders.ACCOUNTS, service, pacing)
     return outcomes.select("entity_id", "url", "attempts", *_OUTCOME)
 
 
@@ -110,18 +146,18 @@ def extract_league_matches(
 ) -> DataFrame:
     """Fetch and land the match list of every active league."""
     warehouse = Warehouse(spark, input_dir, output_dir, run_time)
-    outcomes = _extract(warehouse, folders.LEAGUE_MATCHES, service, pacing)
+    outcomes = extract(warehouse, folders.LEAGUE_MATCHES, service, pacing)
     return outcomes.select("entity_id", "url", *_OUTCOME)
 
 
 def extract_match_details(
     spark: SparkSession, input_dir: str, output_dir: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME, *,
-    service: Service | None = None, pacing: Pacing = MATCH_PACING,
+    service: Service | None = None, pacing: Pacing = PACING[folders.MATCHES],
 ) -> DataFrame:
     """Fetch and land the document of every active match, slowly."""
     warehouse = Warehouse(spark, input_dir, output_dir, run_time)
-    outcomes = _extract(warehouse, folders.MATCHES, service, pacing)
+    outcomes = extract(warehouse, folders.MATCHES, service, pacing)
     return outcomes.select("entity_id", "url", *_OUTCOME)
 
 
@@ -141,8 +177,8 @@ def fetch_pending_matches(
 def resume_match_extract(
     spark: SparkSession, input_dir: str, output_dir: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME, *,
-    since: datetime = datetime(2023, 12, 1),
-    service: Service | None = None, pacing: Pacing = replace(MATCH_PACING, attempts=3),
+    since: datetime = datetime(2023, 12, 1), service: Service | None = None,
+    pacing: Pacing = replace(PACING[folders.MATCHES], attempts=3),
 ) -> DataFrame:
     """Finish the match fetching that began at ``since``, without asking again for what has landed.
 

@@ -9,6 +9,10 @@ from matchlake.operators.joins import fan_out_join
 from matchlake.operators.ranking import latest_per_known_key
 from matchlake.sources.warehouse import Append, Merge, Replace, Warehouse
 
+SERIES_FACT_STEP = "build_series_fact"
+PLAY_FACT_STEP = "build_play_fact"
+LEAGUE_SERIES_STEP = "build_league_series"
+
 SERIES_FACT_KEY = ["series_id", "team_id", "date_key"]
 PLAY_FACT_KEY = ["match_id", "account_id"]
 
@@ -84,18 +88,19 @@ def league_series(matches: DataFrame, leagues: DataFrame) -> DataFrame:
 
 
 def merge_series_fact(warehouse: Warehouse) -> None:
-    facts = series_facts(warehouse.read("match_league_stag"), warehouse.read("date_dimension"))
-    warehouse.commit("build_series_fact", {"series_fact": Merge(facts, SERIES_FACT_KEY)})
+    facts = series_facts(*map(warehouse.read, ["match_league_stag", "date_dimension"]))
+    warehouse.commit(SERIES_FACT_STEP, {"series_fact": Merge(facts, SERIES_FACT_KEY)})
 
 
 def merge_play_fact(warehouse: Warehouse) -> None:
     facts = play_facts(*map(warehouse.read, ["match_stage", "match_league_stag", "date_dimension"]))
-    warehouse.commit("build_play_fact", {"play_fact": Merge(facts, PLAY_FACT_KEY)})
+    warehouse.commit(PLAY_FACT_STEP, {"play_fact": Merge(facts, PLAY_FACT_KEY)})
 
 
 def write_league_series(warehouse: Warehouse, append: bool = False) -> None:
     rows = league_series(warehouse.read("match_league_stag"), warehouse.read("league_stag"))
-    warehouse.commit("build_league_series", {"league_series": Append(rows) if append else Replace(rows)})
+    change = Append(rows) if append else Replace(rows)
+    warehouse.commit(LEAGUE_SERIES_STEP, {"league_series": change})
 
 
 def build_series_fact(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -90,6 +90,11 @@ def logged_requests(warehouse: Warehouse, steps: Sequence[str]) -> DataFrame:
     return warehouse.read_or_empty("fetch_log").where(in_run)
 
 
+def pass_steps(job: str, pacing: Pacing) -> list[str]:
+    """The steps under which ``fetch`` commits its passes."""
+    return [f"{job}/pass-{attempt}" for attempt in range(1, pacing.attempts + 1)]
+
+
 def fetch(
     warehouse: Warehouse,
     job: str,
@@ -103,7 +108,7 @@ def fetch(
     Returns the log entry of each request's last attempt. With ``resume``, the passes that this run
     has already committed are not made again.
     """
-    steps = [f"{job}/pass-{attempt}" for attempt in range(1, pacing.attempts + 1)]
+    steps = pass_steps(job, pacing)
     pending = requests
     for attempt, step in enumerate(steps, start=1):
         if not (resume and warehouse.is_done(step)):

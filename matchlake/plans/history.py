@@ -3,21 +3,22 @@
 These jobs read every sound file, of any age and whether its id is active or not.
 """
 
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake import schemas
-from matchlake.folders import ACCOUNTS, LEAGUE_MATCHES, LEAGUE_TEAMS, ROSTERS
+from matchlake.folders import ACCOUNTS, LEAGUE_MATCHES, LEAGUE_TEAMS, ROSTERS, Folder
 from matchlake.functions.matches import sides
 from matchlake.functions.times import epoch_seconds, timestamp
 from matchlake.operators.ordered import as_of_join, collapse_runs, ordered_window
 from matchlake.operators.ranking import latest_per_key
-from matchlake.operators.records import empty_text_to_null, typed_rows
 from matchlake.plans.batches import FILE_COLUMNS, checked_batch
 from matchlake.session import materialize
-from matchlake.sources.snapshots import RECORD_ORDER, all_files, sound
+from matchlake.sources.payloads import sound_rows
+from matchlake.sources.snapshots import RECORD_ORDER, all_files
 from matchlake.sources.warehouse import DEFAULT_RUN_TIME, Replace, Warehouse
 
 
@@ -46,6 +47,12 @@ def backfill_league_matches(
     )
 
 
+def _all_records(warehouse: Warehouse, folder: Folder, fields: Iterable[str]) -> DataFrame:
+    """Some fields of all sound records, parsed once. An empty file has a row without a position."""
+    rows = sound_rows(all_files(warehouse, [folder]), folder, FILE_COLUMNS, keep_empty_files=True)
+    return materialize(rows.select(*FILE_COLUMNS, "position", *fields))
+
+
 def _successors(records: DataFrame, column: str) -> DataFrame:
     """For the ``path`` of each file among ``records``, that ``column`` of its id's next file."""
     files = records.where("nvl(position, 0) = 0").select(*FILE_COLUMNS)
@@ -69,10 +76,7 @@ def match_change_feed(spark: SparkSession, input_dir: str) -> DataFrame:
     empty values are all the same.
     """
     fields = schemas.scalar_fields(schemas.LEAGUE_MATCH)
-    files = sound(all_files(Warehouse(spark, input_dir), [LEAGUE_MATCHES]), [LEAGUE_MATCHES])
-    records = typed_rows(files, fields, FILE_COLUMNS, keep_empty_files=True)
-    records = materialize(empty_text_to_null(records, fields))
-
+    records = _all_records(Warehouse(spark, input_dir), LEAGUE_MATCHES, fields)
     later = _last_per_file(records, "match_id").select("path", "match_id", F.struct(*fields).alias("new"))
     earlier = (
         later.join(_successors(records, "path").dropna(), "path")
@@ -98,9 +102,7 @@ def roster_history(spark: SparkSession, input_dir: str, output_dir: str | None =
     with the first that does not. ``valid_to`` is null while it lasts.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
-    fields = schemas.only(schemas.ROSTER_MEMBER, "account_id", "is_current_team_member")
-    files = sound(all_files(warehouse, [ROSTERS]), [ROSTERS])
-    records = materialize(typed_rows(files, fields, FILE_COLUMNS, keep_empty_files=True))
+    records = _all_records(warehouse, ROSTERS, ["account_id", "is_current_team_member"])
     memberships = (
         _last_per_file(records, "account_id")
         .where("is_current_team_member")
@@ -127,10 +129,9 @@ def accounts_as_of(
     A file counts only if it had been both fetched and landed by then.
     """
     files = all_files(Warehouse(spark, input_dir), [ACCOUNTS])
-    known = files.where((F.col("file_time") <= timestamp(moment)) & (F.col("landed_at") <= timestamp(moment)))
-    records = typed_rows(sound(known, [ACCOUNTS]), schemas.ACCOUNT, FILE_COLUMNS)
-    latest = latest_per_key(records, ["account_id"], RECORD_ORDER)
-    return empty_text_to_null(latest, schemas.ACCOUNT).select(*schemas.ACCOUNT, "file_time")
+    known = files.where(F.greatest("file_time", "landed_at") <= timestamp(moment))
+    latest = latest_per_key(sound_rows(known, ACCOUNTS, FILE_COLUMNS), ["account_id"], RECORD_ORDER)
+    return latest.select(*schemas.ACCOUNT, "file_time")
 
 
 def rating_at_match_time(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -139,8 +140,7 @@ def rating_at_match_time(spark: SparkSession, input_dir: str) -> DataFrame:
     Later snapshots never count, so the ratings are safe to use as inputs of a prediction.
     """
     warehouse = Warehouse(spark, input_dir)
-    files = sound(all_files(warehouse, [LEAGUE_TEAMS]), [LEAGUE_TEAMS])
-    records = typed_rows(files, schemas.only(schemas.TEAM, "team_id", "rating"), FILE_COLUMNS)
+    records = sound_rows(all_files(warehouse, [LEAGUE_TEAMS]), LEAGUE_TEAMS, FILE_COLUMNS)
     ratings = latest_per_key(
         records.where("rating IS NOT NULL"), ["team_id", "file_time"], ["path", "position"]
     ).select(

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from matchlake import folders
 from matchlake.folders import Folder
 from matchlake.operators.merge import fill_surrogate_keys, upserted_rows
+from matchlake.operators.unions import union_all
 from matchlake.plans.batches import Batch, checked_batch
-from matchlake.sources.registry import register_stored_ids
+from matchlake.sources.registry import register_stored_ids, registration
 from matchlake.sources.snapshots import current_files
 from matchlake.sources.warehouse import DEFAULT_RUN_TIME, Merge, Warehouse
 
@@ -46,36 +47,46 @@ class TableLoad:
         rows = batch.last_records().withColumn("modified", warehouse.now)
         return rows.fillna(dict(self.if_null)) if self.if_null else rows
 
-    def merge(self, warehouse: Warehouse, all_or_nothing: bool = False) -> None:
-        """Check the current files and commit the table together with the load's log entries."""
+    def _upsert(self, warehouse: Warehouse, batch: Batch) -> Merge:
+        target = warehouse.read_or_empty(self.table)
+        defaults = {name: F.lit(value) for name, value in self.on_insert.items()}
+        rows = upserted_rows(
+            target,
+            self.incoming_rows(warehouse, batch),
+            self.folder.key,
+            on_insert={**defaults, "created": warehouse.now},
+        )
+        if self.surrogate_key:
+            highest = target.selectExpr(f"nvl(max({self.surrogate_key}), 0)").scalar()
+            rows = fill_surrogate_keys(rows, self.surrogate_key, highest, ["path", "position"])
+        return Merge(rows.selectExpr(*target.columns), self.folder.key, scope=batch.records())
+
+    def merge(
+        self, warehouse: Warehouse, all_or_nothing: bool = False, register: bool = False
+    ) -> None:
+        """Check the current files, and commit the table with the load's log entries.
+
+        With ``register``, the same commit registers the ids of the merged table.
+        """
         with checked_batch(current_files(warehouse, [self.folder]), self.folder) as batch:
             if not self.folder.ids:
                 batch.require_a_file()
             if all_or_nothing:
                 batch.require_clean()
-            target = warehouse.read_or_empty(self.table)
-            on_insert = {name: F.lit(value) for name, value in self.on_insert.items()}
-            rows = upserted_rows(
-                target,
-                self.incoming_rows(warehouse, batch),
-                self.folder.key,
-                on_insert={**on_insert, "created": warehouse.now},
-            )
-            if self.surrogate_key:
-                highest = target.agg(F.max(self.surrogate_key)).first()[0] or 0
-                rows = fill_surrogate_keys(rows, self.surrogate_key, highest, ["path", "position"])
-            merged = Merge(rows.selectExpr(*target.columns), self.folder.key)
-            warehouse.commit(self.step, {self.table: merged, **batch.log_entries(warehouse, self.step)})
+            changes = {self.table: self._upsert(warehouse, batch)}
+            if register and (kind := self.folder.reveals):
+                tables = [warehouse.read_or_empty(self.table), batch.records()]
+                ids = union_all(rows.select(kind.column) for rows in tables)
+                changes |= registration(warehouse, {kind: ids})
+            warehouse.commit(self.step, changes | batch.log_entries(warehouse, self.step))
 
     def register(self, warehouse: Warehouse) -> None:
         """Register every id of the merged table, so that the next extracts fetch them."""
         register_stored_ids(warehouse, self.register_step, [self.folder.reveals])
 
-    def run(self, warehouse: Warehouse, all_or_nothing: bool = False) -> DataFrame:
+    def run(self, warehouse: Warehouse, all_or_nothing: bool) -> DataFrame:
         """Merge, register the ids if the table lists any, and return the whole table."""
-        self.merge(warehouse, all_or_nothing)
-        if self.folder.reveals:
-            self.register(warehouse)
+        self.merge(warehouse, all_or_nothing, register=True)
         return warehouse.read(self.table)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from matchlake import schemas
 from matchlake.folders import MATCHES
 from matchlake.functions.json_values import object_elements, opening_character
-from matchlake.operators.records import RecordSchema
+from matchlake.functions.records import RecordSchema
 from matchlake.operators.unions import stack
 from matchlake.plans.batches import checked_batch
 from matchlake.sources.snapshots import current_files

@@ -6,7 +6,7 @@ run time. So a run that is started again carries on where it stopped.
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
 
@@ -15,49 +15,57 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.errors import RefreshFailed
-from matchlake.operators.unions import stack
-from matchlake.plans import facts, hero_loads, loads, match_children
+from matchlake.folders import HEROES, MATCHES, Folder
+from matchlake.operators.unions import union_all
+from matchlake.plans import extracts, facts, hero_loads, loads
+from matchlake.plans.match_children import (
+    CHILD_ARRAYS, RESTAGE_STEP, SPLIT_STEP, child_table, restage_players, split_matches,
+)
 from matchlake.session import in_parallel
+from matchlake.sources.service import Service
 from matchlake.sources.warehouse import DEFAULT_RUN_TIME, Warehouse
 
 
 @dataclass(frozen=True)
 class Step:
-    """One commit of a run. ``name`` is the one under which ``run`` commits."""
+    """One step of a run: the ``name`` under which it commits, and the folder that it ``reads``."""
 
     name: str
     run: Callable[[Warehouse], object]
     needs: Sequence[str] = ()
+    reads: Folder | None = None
 
 
-def _merge_and_register(load: loads.TableLoad, *needs: str) -> list[Step]:
-    return [Step(load.step, load.merge, needs), Step(load.register_step, load.register, [load.step])]
+def _load_steps(load: loads.TableLoad, *needs: str) -> list[Step]:
+    merge = Step(load.step, load.merge, needs, reads=load.folder)
+    register = Step(load.register_step, load.register, [load.step])
+    return [merge, register] if load.folder.reveals else [merge]
 
 
 # Each of these loads registers the ids that decide which files the following ones take.
 DISCOVERY_STEPS = [
-    *_merge_and_register(loads.LEAGUES),
-    *_merge_and_register(loads.TEAMS, loads.LEAGUES.register_step),
-    *_merge_and_register(loads.ROSTERS, loads.TEAMS.register_step),
-    *_merge_and_register(loads.LEAGUE_MATCHES, loads.LEAGUES.register_step),
+    *_load_steps(loads.LEAGUES),
+    *_load_steps(loads.TEAMS, loads.LEAGUES.register_step),
+    *_load_steps(loads.ROSTERS, loads.TEAMS.register_step),
+    *_load_steps(loads.LEAGUE_MATCHES, loads.LEAGUES.register_step),
 ]
 
 ALL_STEPS = [
     *DISCOVERY_STEPS,
-    Step(hero_loads.STEP, hero_loads.replace_heroes),
-    Step(loads.ACCOUNTS.step, loads.ACCOUNTS.merge, [loads.ROSTERS.register_step]),
-    Step(loads.MATCH_DETAILS.step, loads.MATCH_DETAILS.merge, [loads.LEAGUE_MATCHES.register_step]),
-    Step(match_children.SPLIT_STEP, match_children.split_matches, [loads.LEAGUE_MATCHES.register_step]),
-    Step(match_children.RESTAGE_STEP, match_children.restage_players, [loads.MATCH_DETAILS.step]),
-    Step("build_series_fact", facts.merge_series_fact, [loads.LEAGUE_MATCHES.step]),
-    Step("build_play_fact", facts.merge_play_fact, [match_children.RESTAGE_STEP]),
-    Step("build_league_series", facts.write_league_series, [loads.LEAGUE_MATCHES.step]),
+    *_load_steps(loads.ACCOUNTS, loads.ROSTERS.register_step),
+    *_load_steps(loads.MATCH_DETAILS, loads.LEAGUE_MATCHES.register_step),
+    Step(hero_loads.STEP, hero_loads.replace_heroes, reads=HEROES),
+    Step(SPLIT_STEP, split_matches, [loads.LEAGUE_MATCHES.register_step], reads=MATCHES),
+    Step(RESTAGE_STEP, restage_players, [loads.MATCH_DETAILS.step]),
+    Step(facts.SERIES_FACT_STEP, facts.merge_series_fact, [loads.LEAGUE_MATCHES.step]),
+    Step(facts.PLAY_FACT_STEP, facts.merge_play_fact, [RESTAGE_STEP]),
+    Step(facts.LEAGUE_SERIES_STEP, facts.write_league_series, [loads.LEAGUE_MATCHES.step]),
 ]
 
 TABLES = [
     "id_registry", "league_stag", "hero_stag", "hero_role_stag", "league_team_stag", "player_stag",
     "people_stag", "match_league_stag", "match_details_stag",
-    *map(match_children.child_table, match_children.CHILD_ARRAYS),
+    *map(child_table, CHILD_ARRAYS),
     "match_stage", "series_fact", "play_fact", "league_series",
 ]
 
@@ -81,16 +89,34 @@ def run_steps(warehouse: Warehouse, steps: Sequence[Step]) -> None:
             started[step.name] = pool.submit(in_session, step, [started[n] for n in step.needs])
     failures = {name: step.exception() for name, step in started.items() if step.exception()}
     if failures:
-        raise RefreshFailed(f"Unfinished: {', '.join(failures)}") from next(iter(failures.values()))
+        message = f"The run of {warehouse.run_time.isoformat()} left {', '.join(failures)} undone"
+        raise RefreshFailed(message) from next(iter(failures.values()))
 
 
-def _row_counts(warehouse: Warehouse, column: str) -> DataFrame:
-    """The size of each of ``TABLES`` as it is now; 0 for one that does not exist."""
-    rows = {name: warehouse.read(name).selectExpr("1 AS n") for name in TABLES if warehouse.has(name)}
-    counted = warehouse.spark.range(1).select(F.explode(F.lit(TABLES)).alias("table_name"), F.lit(0).alias("n"))
-    if rows:
-        counted = counted.unionByName(stack(rows, "table_name"))
-    return counted.groupBy("table_name").agg(F.sum("n").alias(column))
+def _with_extracts(steps: Sequence[Step], service: Service | None) -> list[Step]:
+    """Put the extract of each folder in front of the steps that read that folder."""
+    extended: dict[str, Step] = {}
+    for step in steps:
+        if folder := step.reads:
+            name, pacing = extracts.last_step(folder), extracts.PACING[folder]
+            run = partial(extracts.extract, folder=folder, service=service, pacing=pacing, resume=True)
+            extended.setdefault(name, Step(name, run, step.needs))
+            step = replace(step, needs=[name])
+        extended[step.name] = step
+    return list(extended.values())
+
+
+def _run_and_count(warehouse: Warehouse, steps: Sequence[Step]) -> DataFrame:
+    def rows_at(moment: str) -> list[DataFrame]:
+        tables = filter(warehouse.has, TABLES)
+        return [warehouse.read(t).selectExpr(f"'{t}' table_name", f"'{moment}' at") for t in tables]
+
+    before = rows_at("start")
+    run_steps(warehouse, steps)
+    names = warehouse.spark.tvf.explode(F.lit(TABLES)).toDF("table_name")
+    return union_all([*before, *rows_at("end"), names]).groupBy("table_name").agg(
+        F.expr("count_if(at = 'start') AS rows_before"), F.expr("count_if(at = 'end') AS rows_after")
+    )
 
 
 def refresh_warehouse(
@@ -101,10 +127,19 @@ def refresh_warehouse(
 
     Calling it again with the same output folder and run time finishes a run that was stopped.
     """
+    return _run_and_count(Warehouse(spark, input_dir, output_dir, run_time), ALL_STEPS)
+
+
+def extract_and_refresh(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME, *, service: Service | None = None,
+) -> DataFrame:
+    """Like ``refresh_warehouse``, but fetch each folder's files just before they are loaded.
+
+    So ids that one load discovers are fetched in the same run, from leagues down to accounts.
+    """
     warehouse = Warehouse(spark, input_dir, output_dir, run_time)
-    before = _row_counts(warehouse, "rows_before")
-    run_steps(warehouse, ALL_STEPS)
-    return before.join(_row_counts(warehouse, "rows_after"), "table_name")
+    return _run_and_count(warehouse, _with_extracts(ALL_STEPS, service))
 
 
 def resume_stopped_refresh(
@@ -156,6 +191,6 @@ def refresh_play_fact(
         facts.merge_play_fact(warehouse)
     match_loads = [loads.LEAGUE_MATCHES, loads.MATCH_DETAILS]
     in_parallel(spark, [partial(load.merge, warehouse) for load in match_loads])
-    match_children.restage_players(warehouse)
+    restage_players(warehouse)
     facts.merge_play_fact(warehouse)
     return warehouse.read("play_fact")

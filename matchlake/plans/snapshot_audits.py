@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from matchlake.folders import FOLDERS, FOLDERS_WITH_IDS, MATCHES, Folder
 from matchlake.functions.canonical_json import canonical_json
-from matchlake.functions.json_values import as_struct, is_nested, json_literal, json_type
+from matchlake.functions.json_values import is_nested, json_literal, json_type
 from matchlake.functions.times import timestamp
 from matchlake.operators.ordered import ordered_window
 from matchlake.schemas import scalar_fields
-from matchlake.sources import snapshots
+from matchlake.sources import payloads, snapshots
 from matchlake.sources.registry import active_ids
 from matchlake.sources.snapshots import STORE
 from matchlake.sources.warehouse import DEFAULT_RUN_TIME, Warehouse
@@ -44,7 +44,7 @@ def field_census(spark: SparkSession, input_dir: str) -> DataFrame:
 
     Each row tells how many records and files had the field with that type, and over what period.
     """
-    files = snapshots.parsed(snapshots.all_files(Warehouse(spark, input_dir)))
+    files = payloads.parsed(snapshots.all_files(Warehouse(spark, input_dir)))
     typed_names = F.transform(
         "records", lambda record: F.map_entries(F.transform_values(record, lambda _, v: json_type(v)))
     )
@@ -64,7 +64,7 @@ def schema_drift(spark: SparkSession, input_dir: str) -> DataFrame:
 
     ``drift`` is 'unknown' or 'missing'. A field that is present but null is not missing.
     """
-    files = snapshots.reshaped(snapshots.current_files(Warehouse(spark, input_dir)))
+    files = payloads.reshaped(snapshots.current_files(Warehouse(spark, input_dir)))
     known_by_folder = {folder.name: list(folder.schema.fields) for folder in FOLDERS}
     known = json_literal(known_by_folder, "map<string,array<string>>")[F.col("folder")]
 
@@ -85,18 +85,14 @@ def schema_drift(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def _keyed_records(folder: Folder) -> Column:
-    """Each record of a sound file as its key in text, and its typed scalar fields as one string."""
-
-    def describe(record: Column) -> Column:
-        parts = [
-            (F.col("entity_id") if name == folder.id_column else record[name]).try_cast("bigint")
-            for name in folder.key
-        ]
-        content = F.to_json(as_struct(record, scalar_fields(folder.schema.fields)))
-        return F.struct(F.concat_ws(":", *parts).alias("key_value"), content.alias("content"))
-
-    return F.when(F.col("folder") == folder.name, F.transform("records", describe))
+def _keys_and_contents(folder: Folder) -> Column:
+    """For each record of a sound file, its key and its scalar fields, both as text."""
+    parts = ["bigint(entity_id)" if name == folder.id_column else f"r.{name}" for name in folder.key]
+    scalars = [f"r.{name}" for name in scalar_fields(folder.schema.fields)]
+    return F.expr(f"""transform(`{folder.name}`, r -> named_struct(
+        'key_value', concat_ws(':', {", ".join(parts)}),
+        'content', to_json(struct({", ".join(scalars)}))
+    ))""")
 
 
 def batch_key_conflicts(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -106,9 +102,10 @@ def batch_key_conflicts(spark: SparkSession, input_dir: str) -> DataFrame:
     variant the repeats are harmless; with more, the load has to choose.
     """
     keyed = [folder for folder in FOLDERS if folder.key]
-    files = snapshots.sound(snapshots.current_files(Warehouse(spark, input_dir), keyed), keyed)
+    files = payloads.sound(snapshots.current_files(Warehouse(spark, input_dir), keyed), keyed)
     return (
-        files.select("folder", "path", F.inline(F.coalesce(*map(_keyed_records, keyed))))
+        files.withColumns({f.name: payloads.by_folder({f: payloads.typed_records(f)}) for f in keyed})
+        .select("folder", "path", F.inline(F.coalesce(*map(_keys_and_contents, keyed))))
         .where("key_value <> ''")
         .groupBy("folder", "key_value")
         .agg(
@@ -125,7 +122,7 @@ def canonical_nested_json(spark: SparkSession, input_dir: str) -> DataFrame:
 
     Equal values give equal text, whatever their indentation, key order or escaping in the file.
     """
-    files = snapshots.parsed(snapshots.current_files(Warehouse(spark, input_dir), [MATCHES]))
+    files = payloads.parsed(snapshots.current_files(Warehouse(spark, input_dir), [MATCHES]))
     nested = F.transform("records", lambda record: F.transform_values(
         F.map_filter(record, lambda _, value: is_nested(value)), lambda _, value: canonical_json(value)
     ))
@@ -140,7 +137,7 @@ def load_metrics(spark: SparkSession, input_dir: str) -> DataFrame:
     found = snapshots.well_named(warehouse.read(STORE)).groupBy("folder").agg(
         F.count("*").alias("files"), F.count_distinct("entity_id").alias("entities")
     )
-    files = snapshots.parsed(snapshots.current_files(warehouse)).selectExpr(
+    files = payloads.parsed(snapshots.current_files(warehouse)).selectExpr(
         "folder",
         "octet_length(payload) AS bytes",
         "array_size(records) AS records",
@@ -165,7 +162,7 @@ def fetch_backlog(
     """List the active ids whose newest snapshot is 'missing', 'unreadable' or 'stale'."""
     warehouse = Warehouse(spark, input_dir)
     active = active_ids(warehouse.read("id_registry"), FOLDERS_WITH_IDS)
-    newest = snapshots.parsed(snapshots.current_files(warehouse, FOLDERS_WITH_IDS, all_if_none_active=False))
+    newest = payloads.parsed(snapshots.current_files(warehouse, FOLDERS_WITH_IDS, all_if_none_active=False))
     fetched = newest.selectExpr(
         "folder", "bigint(entity_id) AS entity_id", "file_time", "records IS NULL AS is_unreadable"
     )

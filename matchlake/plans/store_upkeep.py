@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from matchlake.folders import FOLDERS, Folder
 from matchlake.functions.json_values import is_nested, opening_character
+from matchlake.functions.records import fault_summary
 from matchlake.operators.merge import having_keys, without_keys
 from matchlake.operators.ordered import collapse_runs
-from matchlake.operators.records import fault_summary, typed_rows
+from matchlake.plans.batches import FILE_COLUMNS
 from matchlake.session import materialize, new_scratch_dir, staged
-from matchlake.sources import snapshot_files, snapshots
+from matchlake.sources import payloads, snapshot_files, snapshots
 from matchlake.sources.snapshots import STORE
 from matchlake.sources.warehouse import Merge, Replace, Warehouse
 
@@ -39,7 +40,7 @@ def record_shapes(files: DataFrame) -> DataFrame:
         F.size(F.map_filter(record, lambda _, value: is_nested(value))).alias("nested"),
     ))
     return (
-        snapshots.parsed(files)
+        payloads.parsed(files)
         .select("path", root.alias("root"), shapes.alias("shapes"))
         .selectExpr("path", "root", "posexplode_outer(shapes) AS (position, shape)")
         .selectExpr("path", "position", "root", "shape.fields", "shape.nested AS nested_fields")
@@ -68,7 +69,7 @@ def quarantine_snapshots(
     ``snapshot_faults``. A file that has no row there would load.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
-    faulty = snapshots.checked(snapshots.all_files(warehouse)).where(~snapshots.is_sound())
+    faulty = payloads.checked(snapshots.all_files(warehouse)).where(~payloads.is_sound())
     with staged(faulty.select("path", "landed_at", "payload", "faults")) as files:
         reason = fault_summary(F.col("faults")).alias("reason")
         warehouse.commit("quarantine_snapshots", {
@@ -82,32 +83,24 @@ def history_table(folder: Folder) -> str:
     return f"{folder.name.replace('-', '_')}_history"
 
 
-def checked_daily_loads(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Append each day's snapshots of a folder to that folder's history table, all or nothing.
+def _with_landed_date(files: DataFrame) -> DataFrame:
+    return files.withColumn("landed_date", F.col("landed_at").cast("date"))
 
-    One faulty file rolls back its whole batch, and no other. The verdicts are kept in
-    ``daily_loads``, which is returned. A rerun looks only at batches that are new or have grown.
-    """
-    warehouse = Warehouse(spark, input_dir, output_dir)
-    landed_date = F.col("landed_at").cast("date")
-    is_rerun = warehouse.has("daily_loads")
-    if is_rerun:
-        listing = snapshots.well_named(warehouse.read(STORE)).withColumn("landed_date", landed_date)
-        sizes = listing.groupBy(*_DAILY_BATCH).agg(F.count("*").alias("files"))
-        due = without_keys(sizes, warehouse.read("daily_loads"), [*_DAILY_BATCH, "files"])
 
-    files = snapshots.all_files(warehouse).withColumn("landed_date", landed_date)
-    if is_rerun:
+def _daily_verdicts(warehouse: Warehouse) -> DataFrame:
+    """Check the batches that have no verdict yet, or have gained files since they got one."""
+    files = _with_landed_date(snapshots.all_files(warehouse))
+    if warehouse.has("daily_loads"):
+        sizes = files.groupBy(*_DAILY_BATCH).agg(F.count("*").alias("files"))
+        due = without_keys(sizes, warehouse.read("daily_loads"), [*_DAILY_BATCH, "files"])
         files = having_keys(files, due, _DAILY_BATCH)
-    verdicts = (
-        snapshots.checked(files)
+    return (
+        payloads.checked(files)
         .groupBy(*_DAILY_BATCH)
         .agg(
             F.count("*").alias("files"),
-            F.count_if(~snapshots.is_sound()).alias("unsound_files"),
-            F.sum(F.array_size("records")).alias("records"),
+            F.count_if(~payloads.is_sound()).alias("unsound_files"),
+            F.sum(payloads.record_count()).alias("records"),
         )
         .selectExpr(
             "* EXCEPT (records)",
@@ -115,17 +108,24 @@ def checked_daily_loads(
             "if(unsound_files = 0, records, 0) AS records_loaded",
         )
     )
-    with staged(verdicts) as verdicts:
+
+
+def checked_daily_loads(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Append each day's snapshots of a folder to that folder's history table, all or nothing.
+
+    One faulty file rolls back its whole batch, and no other. The verdicts are kept in
+    ``daily_loads``, which is returned. A rerun looks only at batches that are new or have grown.
+    """
+    warehouse = Warehouse(spark, input_dir, output_dir)
+    with staged(_daily_verdicts(warehouse)) as verdicts:
         changes = {"daily_loads": Merge(verdicts, _DAILY_BATCH)}
         for folder in FOLDERS:
             judged = verdicts.where(F.col("folder") == folder.name)
-            files = snapshots.all_files(warehouse, [folder]).withColumn("landed_date", landed_date)
+            files = _with_landed_date(snapshots.all_files(warehouse, [folder]))
             accepted = having_keys(files, judged.where("committed"), ["landed_date"])
-            records = typed_rows(
-                snapshots.reshaped(accepted, [folder]),
-                folder.schema.fields,
-                carry=["landed_date", "path", "entity_id", "file_time"],
-            )
+            records = payloads.sound_rows(accepted, folder, ["landed_date", *FILE_COLUMNS])
             changes[history_table(folder)] = Merge(records, ["landed_date"], scope=judged)
         warehouse.commit("checked_daily_loads", changes)
     return warehouse.read("daily_loads")

@@ -93,19 +93,39 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _as_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    rows.write.partitionBy(*partition_by).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, as Parquet, so that Spark plans with the real size of the rows.
+
+    A checkpoint inherits the size estimate of its plan, which grows without bound in a loop.
+    """
+    return _as_table(rows, new_scratch_dir(rows.sparkSession))
+
+
 @contextmanager
 def staged(rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
     """Hold ``rows`` in a temporary Parquet table for the length of a ``with`` block.
 
     Unlike a checkpoint, the table lets each reader skip the columns that it does not need.
     """
-    spark = rows.sparkSession
-    folder = new_scratch_dir(spark)
+    folder = new_scratch_dir(rows.sparkSession)
+    try:
+        yield _as_table(rows, folder, partition_by)
+    finally:
+        FileSystem(rows.sparkSession, folder).delete(folder)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors, in their partitions, for the length of a ``with`` block."""
     try:
-        rows.write.partitionBy(*partition_by).parquet(folder)
-        yield spark.read.schema(rows.schema).parquet(folder)
+        yield rows.persist()
     finally:
-        FileSystem(spark, folder).delete(folder)
+        rows.unpersist()
 
 
 def in_parallel(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:

@@ -4,7 +4,7 @@ Loads add the ids that they find, and extracts fetch the active ones. Nothing he
 id on or off; that is left to the people who run the warehouse.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from matchlake.folders import SOURCE, Folder, IdKind
 from matchlake.operators.merge import upserted_rows
 from matchlake.operators.unions import union_all
-from matchlake.sources.warehouse import Merge, Warehouse
+from matchlake.sources.warehouse import Change, Merge, Warehouse
 
 REGISTRY_KEY = ["source", "object", "id_column_name", "id_column_value"]
 
@@ -48,12 +48,18 @@ def registry_keys(rows: DataFrame, kind: IdKind) -> DataFrame:
     )
 
 
-def register_stored_ids(warehouse: Warehouse, step: str, kinds: Sequence[IdKind]) -> None:
-    """Register all ids of the kinds' tables: new ones as active, known ones by their time only."""
-    found = [registry_keys(warehouse.read(kind.table), kind) for kind in kinds]
-    batch = union_all(found).distinct().withColumn("modified", warehouse.now)
+def registration(warehouse: Warehouse, found: Mapping[IdKind, DataFrame]) -> dict[str, Change]:
+    """The change that registers ids: new ones as active, and known ones by their time only."""
+    keys = union_all(registry_keys(rows, kind) for kind, rows in found.items())
     known = warehouse.read_or_empty("id_registry").where(
-        (F.col("source") == SOURCE) & F.col("object").isin([kind.object for kind in kinds])
+        (F.col("source") == SOURCE) & F.col("object").isin([kind.object for kind in found])
     )
-    rows = upserted_rows(known, batch, REGISTRY_KEY, on_insert={"is_active": F.lit(True)})
-    warehouse.commit(step, {"id_registry": Merge(rows, REGISTRY_KEY)})
+    touched = keys.distinct().withColumn("modified", warehouse.now)
+    rows = upserted_rows(known, touched, REGISTRY_KEY, on_insert={"is_active": F.lit(True)})
+    return {"id_registry": Merge(rows, REGISTRY_KEY, scope=keys)}
+
+
+def register_stored_ids(warehouse: Warehouse, step: str, kinds: Sequence[IdKind]) -> None:
+    """Register all ids in the tables of the given kinds."""
+    found = {kind: warehouse.read(kind.table) for kind in kinds}
+    warehouse.commit(step, registration(warehouse, found))

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.json_values import is_valid_json
+from matchlake.operators.merge import having_keys
 from matchlake.operators.ranking import top_per_key
 
 # Tasks carry this module's code with them, so executors need not have the library installed.
@@ -54,7 +55,8 @@ class RecordedService:
     lanes: int = 1
 
     def ask(self, requests: DataFrame, attempt: int, pause_seconds: float) -> DataFrame:
-        earliest = top_per_key(self.responses, ["url"], ["responded_at", "call_id"], attempt)
+        asked_for = having_keys(self.responses, requests, ["url"])
+        earliest = top_per_key(asked_for, ["url"], ["responded_at", "call_id"], attempt)
         answers = earliest.where(F.col("place") == attempt)
         return requests.join(answers.select("url", "responded_at", "status", "body"), "url", "left")
 

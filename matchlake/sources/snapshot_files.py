@@ -1,4 +1,8 @@
-"""Snapshots as real files, one per answer, for exchange with tools that keep them that way."""
+"""Snapshots as real files, one per answer, for exchange with tools that keep them that way.
+
+Spark's own file sources do not suit such folders. They list every file in one place, pass over
+empty files, and start a task for every few dozen small ones. So the tasks open the files.
+"""
 
 import posixpath
 import sys
@@ -17,43 +21,46 @@ from matchlake.sources.filesystem import FileSystem
 # Tasks carry this module's code with them, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_LISTING = "path string, landed_at timestamp_ntz"
+_BATCH_BYTES = 8 << 20
+
+Batches = Iterator[pa.RecordBatch]
+
 
-def write_files(snapshots: DataFrame, root: str) -> int:
-    """Write each row's ``payload`` to its ``path`` below ``root``, and count the files.
+def write_files(snapshots: DataFrame, root: str) -> None:
+    """Write each row's ``payload`` to its ``path`` below ``root``.
 
     A repeated task writes the same bytes to the same names, so retries are harmless.
     """
-    files = FileSystem(snapshots.sparkSession, root)
-    files.make_folder(root)
+    root = FileSystem(snapshots.sparkSession, root).qualified(root)
     contents = snapshots.select("path", F.col("payload").cast("binary"))
-    written = contents.mapInArrow(partial(_write, files.qualified(root)), "files bigint")
-    return written.agg(F.sum("files")).first()[0] or 0
+    contents.mapInArrow(partial(_write, root), "path string").write.save(format="noop", mode="append")
 
 
 def read_files(spark: SparkSession, root: str) -> DataFrame:
-    """The files in the folders of ``root`` as (path, landed_at, payload), empty ones included."""
+    """The files in the folders of ``root``, as rows of (path, landed_at, payload).
+
+    Each folder is listed by one task. The names are then spread over all tasks to be read.
+    """
     files = FileSystem(spark, root)
     root = files.qualified(root)
-    with_content = spark.read.load(root, format="binaryFile", recursiveFileLookup=True).select(
-        F.substr("path", F.lit(len(root) + 2)).alias("path"),
-        F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("landed_at"),
-        F.col("content").cast("string").alias("payload"),
-    )
-    # Spark's file sources pass over files of no bytes, but an empty snapshot still counts.
-    folders = spark.range(1).select(
-        F.explode(F.lit(files.names(root)).cast("array<string>")).alias("folder")
+    names = F.lit(files.names(root)).cast("array<string>")
+    tasks = spark.sparkContext.defaultParallelism
+    return (
+        spark.tvf.explode(names)
+        .repartition(tasks)
+        .mapInArrow(partial(_list, root), _LISTING)
+        .repartition(tasks, "path")
+        .mapInArrow(partial(_read, root), f"{_LISTING}, payload binary")
+        .withColumn("payload", F.col("payload").cast("string"))
     )
-    empty = folders.repartition("folder").mapInArrow(
-        partial(_find_empty, root), "path string, landed_at timestamp_ntz"
-    )
-    return with_content.unionByName(empty.withColumn("payload", F.lit("")))
 
 
 def _open(root: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return pyarrow.fs.FileSystem.from_uri(quote(root.replace("s3a://", "s3://", 1), safe=":/@"))
 
 
-def _write(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write(root: str, batches: Batches) -> Batches:
     files, base = _open(root)
     for batch in batches:
         paths = batch["path"].to_pylist()
@@ -64,17 +71,29 @@ def _write(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         for path, payload in zip(paths, batch["payload"]):
             with files.open_output_stream(f"{base}/{path}", compression=None) as file:
                 file.write(payload.as_buffer())
-        yield pa.record_batch({"files": [len(paths)]})
+        yield batch.select(["path"])
 
 
-def _find_empty(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _list(root: str, batches: Batches) -> Batches:
     files, base = _open(root)
-    for folder in (name for batch in batches for name in batch["folder"].to_pylist()):
-        if files.get_file_info(f"{base}/{folder}").is_file:
-            continue
-        listing = files.get_file_info(pyarrow.fs.FileSelector(f"{base}/{folder}"))
-        empty = [entry for entry in listing if entry.is_file and entry.size == 0]
-        yield pa.record_batch({
-            "path": pa.array([f"{folder}/{entry.base_name}" for entry in empty], pa.string()),
-            "landed_at": pa.array([entry.mtime for entry in empty], pa.timestamp("us")),
-        })
+    for folder in (name for batch in batches for name in batch[0].to_pylist()):
+        if not files.get_file_info(f"{base}/{folder}").is_file:
+            entries = files.get_file_info(pyarrow.fs.FileSelector(f"{base}/{folder}"))
+            found = [entry for entry in entries if entry.is_file]
+            yield pa.record_batch({
+                "path": pa.array([f"{folder}/{entry.base_name}" for entry in found], pa.string()),
+                "landed_at": pa.array([entry.mtime for entry in found], pa.timestamp("us")),
+            })
+
+
+def _read(root: str, batches: Batches) -> Batches:
+    files, base = _open(root)
+    for batch in batches:
+        contents, size = [], 0
+        for end, path in enumerate(batch["path"].to_pylist(), start=1):
+            with files.open_input_file(f"{base}/{path}") as file:
+                contents.append(file.read())
+            size += len(contents[-1])
+            if size >= _BATCH_BYTES or end == len(batch):
+                yield batch[end - len(contents) : end].append_column("payload", pa.array(contents))
+                contents, size = [], 0

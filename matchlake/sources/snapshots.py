@@ -1,6 +1,6 @@
 """The snapshot store: every answer of the service ever landed, as one table row per file.
 
-Files are chosen by their paths alone. Only the chosen payloads are parsed.
+Files are chosen by their paths alone, so that only the chosen payloads have to be parsed.
 """
 
 import operator
@@ -11,11 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.folders import FOLDERS, Folder
-from matchlake.functions.binding import with_computed
-from matchlake.functions.json_values import as_type, json_literal, parse_records
 from matchlake.functions.snapshot_names import path_entity_id, path_folder, path_time
 from matchlake.operators.merge import having_keys
-from matchlake.operators.records import with_faults
 from matchlake.sources.registry import active_ids
 from matchlake.sources.warehouse import Warehouse
 
@@ -109,47 +106,3 @@ def _spread(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     if warehouse.size(STORE) >= cores * _SMALLEST_SPLIT_BYTES:
         return files
     return files.repartition(cores, "path")
-
-
-def parsed(files: DataFrame) -> DataFrame:
-    """Add ``records``, as the service sent them. It is null if the payload is not readable."""
-    return with_computed(files, "records", parse_records(F.col("payload")))
-
-
-def reshaped(files: DataFrame, folders: Sequence[Folder] = FOLDERS) -> DataFrame:
-    """Like ``parsed``, with the records in the shape of their folder's schema."""
-    records = F.col("records")
-    for folder in folders:
-        if folder.reshape:
-            in_shape = F.transform("records", folder.reshape)
-            records = F.when(F.col("folder") == folder.name, in_shape).otherwise(records)
-    return parsed(files).withColumn("records", records)
-
-
-def checked(files: DataFrame, folders: Sequence[Folder] = FOLDERS) -> DataFrame:
-    """Like ``reshaped``, with the ``faults`` that each file has against its folder's schema."""
-    schemas = {folder.name: folder.schema for folder in folders}
-    return with_faults(reshaped(files, folders), schemas, chosen_by="folder")
-
-
-def is_sound() -> Column:
-    """Whether a ``checked`` file has no fault."""
-    return F.size("faults") == 0
-
-
-def sound(files: DataFrame, folders: Sequence[Folder] = FOLDERS) -> DataFrame:
-    """The ``checked`` files that have no fault."""
-    return checked(files, folders).where(is_sound())
-
-
-def revealed_ids(files: DataFrame, folders: Sequence[Folder]) -> DataFrame:
-    """The id that each record of the sound ``files`` names, next to its file's ``entity_id``."""
-    kinds = {folder.name: vars(folder.reveals) for folder in folders}
-    kind = json_literal(kinds, "map<string,struct<object:string,column:string>>")[F.col("folder")]
-    ids = F.transform("records", lambda record: as_type(record[kind["column"]], "bigint"))
-    return sound(files, folders).select(
-        "entity_id",
-        kind["object"].alias("object"),
-        kind["column"].alias("id_column_name"),
-        F.explode(F.array_distinct(ids)).alias("id_column_value"),
-    )

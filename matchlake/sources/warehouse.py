@@ -55,8 +55,9 @@ class Append:
 class Merge:
     """Add ``rows`` in place of all stored rows that share a ``key`` with them.
 
-    ``scope`` lists the keys to clear instead, for when a key may be left with no rows. A null key
-    matches nothing, unless ``null_safe``. Only files that hold a cleared key are rewritten.
+    ``scope`` lists the keys to clear instead, for when a key may be left with no rows or the keys
+    are known sooner than the rows. A null key matches nothing, unless ``null_safe``. Only the files
+    that hold a cleared key are rewritten.
     """
 
     rows: DataFrame
@@ -183,17 +184,20 @@ class Warehouse:
         label = uuid.uuid4().hex
         if isinstance(change, Replace):
             return {label: [self._write(table, change.rows, change.partition_by)]}
-        added = self._write(table, change.rows)
+        add = partial(self._write, table, change.rows)
         if isinstance(change, Append):
-            return {change.label or label: [added]}
+            return {change.label or label: [add()]}
         if not self.has(table):
-            return {label: [added]}
-        keys = change.scope
-        if keys is None:
-            keys = self.spark.read.schema(change.rows.schema).parquet(added)
-        return {**self._cleared(table, keys, change), label: [added]}
-
-    def _cleared(self, table: str, keys: DataFrame, merge: Merge) -> Parts:
+            return {label: [add()]}
+        clear = partial(self._cleared, table, change)
+        if change.scope is None:
+            added = add()
+            kept = clear(self.spark.read.schema(change.rows.schema).parquet(added))
+        else:
+            added, kept = in_parallel(self.spark, [add, partial(clear, change.scope)])
+        return {**kept, label: [added]}
+
+    def _cleared(self, table: str, merge: Merge, keys: DataFrame) -> Parts:
         """The parts of a table once the files that hold ``keys`` are rewritten without them."""
         stored = self.read(table)
         located = stored.select(*merge.key, "_metadata.file_path")

@@ -58,7 +58,7 @@ def score_series(warehouse: Warehouse, matches: DataFrame) -> list[Output]:
             "bigint(won IS NULL) AS undecided",
         )
         wins = batch.rows.where("won").select(*_SERIES_TEAM, "start_time", "match_id", "wins_needed")
-        if warehouse.has(scores.table):
+        if not batch.is_first:
             earlier = scores.current(keys=batch.rows)
             counts = counts.unionByName(earlier.select(*counts.columns))
             wins = wins.unionByName(earlier.select(*_SERIES_TEAM, F.inline("early_wins")))
@@ -141,7 +141,7 @@ def group_team_sessions(warehouse: Warehouse, matches: DataFrame) -> list[Output
 
     def update(batch: MicroBatch) -> None:
         stretches = batch.rows
-        if warehouse.has(table):
+        if not batch.is_first:
             stretches = stretches.unionByName(having_keys(warehouse.read(table), batch.rows, ["team_id"]))
         batch.commit({table: Merge(_merged_sessions(stretches), ["team_id"])})
 

@@ -22,16 +22,36 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in the state costs a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.stateStore.rocksdb.blockCacheSizeMB": "64",
+    # One store per partition of a join, instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
 @dataclass(frozen=True)
 class MicroBatch:
-    """The rows of one trigger. ``commit`` applies the changes that they cause; call it once."""
+    """The ``rows`` of one trigger of the stream ``name``."""
 
+    warehouse: Warehouse
+    name: str
     rows: DataFrame
     number: int
-    commit: Callable[[Mapping[str, Change]], None]
+
+    @property
+    def is_first(self) -> bool:
+        return self.number == 0
+
+    @property
+    def is_committed(self) -> bool:
+        return self.warehouse.is_done(f"stream/{self.name}", run=f"batch {self.number}")
+
+    def commit(self, changes: Mapping[str, Change]) -> None:
+        """Apply all changes that the batch causes. A stream's first batch starts its tables anew."""
+        if self.is_first:
+            changes = {table: Replace(change.rows) for table, change in changes.items()}
+        self.warehouse.commit(f"stream/{self.name}", changes, run=f"batch {self.number}")
 
 
 @dataclass(frozen=True)
@@ -66,7 +86,7 @@ class ChangeLog:
         """Record ``changed``, by default the rows of the batch."""
         rows = (batch.rows if changed is None else changed).withColumn("batch", F.lit(batch.number))
         change = Append(rows)
-        if batch.number > 0 and batch.number % self.compact_every == 0:
+        if not batch.is_first and batch.number % self.compact_every == 0:
             every = rows.unionByName(self.warehouse.read(self.table))
             change = Replace(latest_per_key(every, self.key, ["batch"]))
         batch.commit({self.table: change})
@@ -84,12 +104,12 @@ class ChangeLog:
 
 
 def _write_once(warehouse: Warehouse, output: Output, rows: DataFrame, number: int) -> None:
-    step, run = f"stream/{output.name}", f"batch {number}"
-    if warehouse.is_done(step, run):
+    batch = MicroBatch(warehouse, output.name, rows, number)
+    if batch.is_committed:
         # The stream stopped after the commit but before its checkpoint. Only its state is behind.
-        rows.write.format("noop").mode("append").save()
+        rows.write.save(format="noop", mode="append")
     else:
-        output.write(MicroBatch(rows, number, partial(warehouse.commit, step, run=run)))
+        output.write(batch)
 
 
 @contextmanager

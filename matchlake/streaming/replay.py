@@ -17,6 +17,34 @@ DEFAULT_DELIVERIES = 3
 _BYTES_PER_STATE_PARTITION = 64 << 20
 
 
+class _Feed:
+    """Rows that wait in ``folder`` and reach its inbox one delivery at a time."""
+
+    def __init__(self, rows: DataFrame, folder: str, deliveries: int):
+        spark = rows.sparkSession
+        self._files = FileSystem(spark, folder)
+        self._waiting, self._inbox = f"{folder}/waiting", f"{folder}/inbox"
+        if not self._files.exists(folder):
+            self._deal(rows, deliveries, folder)
+        self.stream = spark.readStream.schema(rows.schema).parquet(
+            self._inbox, recursiveFileLookup=True
+        )
+
+    def _deal(self, rows: DataFrame, deliveries: int, folder: str) -> None:
+        draft = f"{folder}-{uuid.uuid4().hex}"
+        dealt = rows.withColumn("delivery", F.pmod(F.xxhash64(*rows.columns), F.lit(deliveries)))
+        dealt.write.partitionBy("delivery").parquet(f"{draft}/waiting")
+        if not self._files.names(f"{draft}/waiting"):
+            # A stream needs one file, if only an empty one, to run and create its tables.
+            rows.write.parquet(f"{draft}/waiting/delivery=0")
+        self._files.make_folder(f"{draft}/inbox")
+        self._files.rename(draft, folder)
+
+    def deliver(self, number: int) -> None:
+        if self._files.exists(delivery := f"{self._waiting}/delivery={number}"):
+            self._files.rename(delivery, f"{self._inbox}/{number}")
+
+
 def replay(
     warehouse: Warehouse,
     job: Callable[..., Sequence[Output]],
@@ -25,31 +53,20 @@ def replay(
 ) -> None:
     """Run ``job(warehouse, *streams)`` over the given rows of stored ``tables``.
 
-    The rows are dealt by hash into ``deliveries`` folders, so they arrive out of order. The folders
-    are moved into the streams' inboxes one at a time. For each, the job starts from its checkpoints,
-    takes what is new and stops, as it would on a schedule. An interrupted replay can be run again.
+    The rows are dealt by hash into ``deliveries``, so they arrive out of order. For each delivery
+    the job starts from its checkpoints, takes what is new and stops, as it would on a schedule.
+    An interrupted replay can be run again.
     """
-    spark = warehouse.spark
-    files = FileSystem(spark, warehouse.output_dir)
-    feeds = {table: f"{warehouse.output_dir}/_replays/{job.__name__}/{table}" for table in tables}
-
-    def deal(table: str) -> DataFrame:
-        rows, feed = tables[table], feeds[table]
-        if not files.exists(f"{feed}/waiting"):
-            draft = f"{feed}/_{uuid.uuid4().hex}"
-            delivery = F.pmod(F.xxhash64(*rows.columns), F.lit(deliveries))
-            rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(draft)
-            files.rename(draft, f"{feed}/waiting")
-        files.make_folder(f"{feed}/inbox")
-        return spark.readStream.schema(rows.schema).parquet(f"{feed}/inbox", recursiveFileLookup=True)
-
-    outputs = job(warehouse, *in_parallel(spark, [partial(deal, table) for table in tables]))
+    spark, home = warehouse.spark, f"{warehouse.output_dir}/_replays/{job.__name__}"
+    feeds = in_parallel(
+        spark, [partial(_Feed, rows, f"{home}/{name}", deliveries) for name, rows in tables.items()]
+    )
+    outputs = job(warehouse, *(feed.stream for feed in feeds))
     size = sum(map(warehouse.size, tables))
     partitions = max(spark.sparkContext.defaultParallelism, size // _BYTES_PER_STATE_PARTITION)
     for number in range(deliveries):
-        for feed in feeds.values():
-            if files.exists(f"{feed}/waiting/delivery={number}"):
-                files.rename(f"{feed}/waiting/delivery={number}", f"{feed}/inbox/{number}")
+        for feed in feeds:
+            feed.deliver(number)
         with running(warehouse, outputs, partitions, availableNow=True) as queries:
             for query in queries:
                 query.awaitTermination()

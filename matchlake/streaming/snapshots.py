@@ -7,7 +7,8 @@ from matchlake.folders import FOLDERS, MATCHES, SOURCE
 from matchlake.operators.merge import without_keys
 from matchlake.operators.ranking import latest_per_key
 from matchlake.plans.batches import checked_batch
-from matchlake.sources.snapshots import RECORD_ORDER, STORE, in_folders, revealed_ids, well_named
+from matchlake.sources.payloads import revealed_ids
+from matchlake.sources.snapshots import RECORD_ORDER, STORE, in_folders, well_named
 from matchlake.sources.warehouse import Append, Merge, Warehouse
 from matchlake.streaming.outputs import MicroBatch, Output, appending
 from matchlake.streaming.replay import DEFAULT_DELIVERIES, replay
@@ -42,7 +43,7 @@ def upsert_matches(warehouse: Warehouse, files: DataFrame) -> list[Output]:
         with checked_batch(batch.rows, MATCHES) as documents:
             records = documents.records()
             newest = latest_per_key(records.where("match_id IS NOT NULL"), ["match_id"], RECORD_ORDER)
-            if warehouse.has(table):
+            if not batch.is_first:
                 version = F.struct(*RECORD_ORDER)
                 stored = warehouse.read(table).select("match_id", version.alias("stored"))
                 newest = (

@@ -170,8 +170,6 @@ class File:
         """The records as a load stores them."""
         rows = self.typed()
         for row in rows:
-            if self.folder == "teams-players":
-                row["is_current_team_member"] = bool(row["is_current_team_member"])
             if self.folder in ("players", "league-matches", "matches"):
                 for name, kind in FIELDS[self.folder].items():
                     if row[name] == ('""' if kind == "json" else ""):
@@ -208,6 +206,14 @@ class Tables(dict):
         files = filter(None, map(as_file, self["bronze_files"]))
         return sorted(files, key=lambda file: (file.file_time, file.path))
 
+    def land(self, outcomes):
+        """Add the good answers among the outcomes of ``fetch`` to the snapshot store."""
+        self["bronze_files"] += [
+            {"path": row["path"], "landed_at": row["responded_at"], "payload": row["body"]}
+            for row in outcomes if row["path"]
+        ]
+        vars(self).pop("_files", None)
+
     def files(self, *folders) -> list[File]:
         """The well-named files, oldest first."""
         return [file for file in self._files if file.folder in (folders or FIELDS)]
@@ -222,6 +228,12 @@ class Tables(dict):
             and (row["source"] == "statsapi" or folder == "leagues-team")
         }
 
+    def wanted_ids(self, folder):
+        """The ids that the extract of a folder asks for."""
+        if folder == "leagues-team":
+            return [row["leagueid"] for row in self["league_stag"] if row["is_etl_active"]]
+        return self.active_ids(folder) if folder in REGISTRY_OBJECTS else [None]
+
     def current(self, *folders) -> list[File]:
         chosen = []
         for folder in folders or FIELDS:
@@ -242,6 +254,8 @@ class Tables(dict):
         for record in (record for file in self.current(folder) for record in file.loaded()):
             row = rows.setdefault(identity(record), {"created": RUN_TIME, "is_etl_active": True})
             row.update(record, modified=RUN_TIME)
+            if table == "player_stag":
+                row["is_current_team_member"] = bool(row["is_current_team_member"])
         self[table] = list(rows.values())
         return self[table]
 

@@ -15,7 +15,7 @@ from matchlake.folders import ACCOUNT_IDS, MATCH_IDS
 from matchlake.plans import crawl, extracts, loads
 from matchlake.plans.fetching import Pacing
 from matchlake.sources.service import HttpGet, LiveService, RecordedService
-from tests.brute_force import REGISTRY_OBJECTS, File, Tables
+from tests.brute_force import FIELDS, File, Tables
 from tests.support import assert_rows, registered, rows_of, snapshot, tuples_of, write_tables
 
 CONFIG = [{"config_id": n, "source_api": f"{n}/{{}}", "is_active": True} for n in range(1, 8)]
@@ -44,10 +44,6 @@ def watched(spark, input_dir, lanes=1):
     return WatchedService(RecordedService(Warehouse(spark, input_dir).read("api_responses")), lanes)
 
 
-def switched_on_leagues(tables):
-    return [row["leagueid"] for row in tables["league_stag"] if row["is_etl_active"]]
-
-
 @pytest.mark.parametrize("job, folder, attempts, pause", [
     (extracts.extract_leagues, "leagues", 1, 0),
     (extracts.extract_heroes, "heroes", 1, 0),
@@ -59,20 +55,23 @@ def switched_on_leagues(tables):
 ])
 def test_good_answers_land_beside_older_snapshots(spark, input_dir, tmp_path, job, folder, attempts, pause):
     tables, service = Tables(input_dir), watched(spark, input_dir)
-    ids = tables.active_ids(folder) if folder in REGISTRY_OBJECTS else [None]
-    if folder == "leagues-team":
-        ids = switched_on_leagues(tables)
-    expected = [tables.fetch(folder, entity_id, attempts) for entity_id in ids]
+    expected = [tables.fetch(folder, wanted, attempts) for wanted in tables.wanted_ids(folder)]
 
     assert_rows(job(spark, input_dir, str(tmp_path), service=service), expected)
 
     assert service.asked == {row["url"]: row["attempts"] for row in expected}
     assert set(service.pauses) == {pause} and service.waits == [60] * (len(service.pauses) - 1)
-    landed = [
-        {"path": row["path"], "landed_at": row["responded_at"], "payload": row["body"]}
-        for row in expected if row["path"]
-    ]
-    assert_rows(Warehouse(spark, str(tmp_path)).read("bronze_files"), tables["bronze_files"] + landed)
+    tables.land(expected)
+    assert_rows(Warehouse(spark, str(tmp_path)).read("bronze_files"), tables["bronze_files"])
+
+
+def test_planned_requests_are_those_that_the_extracts_make(spark, input_dir):
+    tables = Tables(input_dir)
+    assert_rows(extracts.plan_requests(spark, input_dir), [
+        tables.fetch(folder, wanted)
+        | {"folder": folder, "pause_seconds": 40.0 * (folder in ("players", "matches"))}
+        for folder in FIELDS for wanted in tables.wanted_ids(folder)
+    ])
 
 
 def test_a_rerun_overwrites_the_same_paths(spark, tmp_path):
@@ -119,7 +118,7 @@ def test_crawl_follows_sound_answers_and_asks_each_url_once(spark, input_dir):
         files = [File(folder, "0", answer["body"]) for answer in answers if answer["path"]]
         return Counter(value for file in files for value in {row[column] for row in file.typed()})
 
-    leagues = dict.fromkeys(switched_on_leagues(tables), 0)
+    leagues = dict.fromkeys(tables.wanted_ids("leagues-team"), 0)
     teams = named("leagues-team", leagues, "team_id")
     levels = [
         ("leagues", 0, leagues),

@@ -34,12 +34,12 @@ def test_merge_equals_loading_record_by_record(spark, input_dir, tmp_path, load)
     assert_rows(
         written.read("rejected_files").select("path", "payload"), [vars(f) for f in files if f.faults]
     )
-    accepted = [record for file in files if not file.faults for record in file.records]
+    accepted = [record for file in files for record in file.loaded()]
     assert tuples_of(written.read("load_reports"), "files", "rejected_files", "records", "fields") == [(
         len(files),
         sum(bool(file.faults) for file in files),
         len(accepted),
-        len(set().union(*accepted) & load.folder.schema.fields.keys()),
+        sum(any(row[name] is not None for row in accepted) for name in load.folder.schema.fields),
     )]
     if load.table in REGISTERED:
         assert_rows(written.read("id_registry"), tables.register(load.table))

@@ -10,6 +10,8 @@ from matchlake.plans.refresh import Step, run_steps
 from tests.brute_force import CHILDREN, MERGES, REGISTERED, Tables
 from tests.support import assert_rows, tuples_of
 
+STAR_SCHEMA = ["series_fact", "play_fact", "league_series"]
+
 
 def result_of(tables, job):
     return tables.sql(equivalent_sql()[job]).to_pylist()
@@ -21,24 +23,36 @@ def merged_facts(old, new, key):
     return new + [row for values, row in identities if None in values or values not in replaced]
 
 
-def test_refresh_warehouse_writes_all_tables(spark, input_dir, tmp_path):
+def assert_whole_run(spark, job, input_dir, output_dir, fetches):
     tables = Tables(input_dir)
     before = {name: len(tables[name]) for name in [*MERGES, "id_registry", "match_stage"]}
-    for table in MERGES:
-        tables.merge(table)
+    for table, (folder, _) in {"hero_stag": ("heroes", None), **MERGES}.items():
+        if fetches:
+            attempts = 3 if folder == "players" else 1
+            tables.land(tables.fetch(folder, n, attempts) for n in tables.wanted_ids(folder))
+        if table in MERGES:
+            tables.merge(table)
         if table in REGISTERED:
             tables.register(table)
     tables["match_stage"] = result_of(tables, "refresh_match_stage")
-    tables["hero_stag"] = tables.current("heroes")[0].typed()
-    tables["hero_role_stag"] = [role for hero in tables["hero_stag"] for role in hero["roles"] or []]
+    tables["hero_stag"] = heroes = tables.current("heroes")[0].typed()
+    tables["hero_role_stag"] = [role for hero in heroes for role in hero["roles"] or []]
     tables |= {f"match_{array}_stag": tables.children(array) for array in CHILDREN}
-    tables |= {name: result_of(tables, f"build_{name}") for name in ["series_fact", "play_fact", "league_series"]}
+    tables |= {name: result_of(tables, f"build_{name}") for name in STAR_SCHEMA}
+
+    assert tuples_of(job(spark, input_dir, output_dir)) == sorted(
+        (name, before.get(name, 0), len(tables[name])) for name in refresh.TABLES
+    )
+    for name in ["id_registry", *STAR_SCHEMA]:
+        assert_rows(Warehouse(spark, output_dir).read(name), tables[name])
+
+
+def test_ids_are_fetched_in_the_run_that_discovers_them(spark, awkward_dir, tmp_path):
+    assert_whole_run(spark, refresh.extract_and_refresh, awkward_dir, str(tmp_path), fetches=True)
 
-    result = refresh.refresh_warehouse(spark, input_dir, str(tmp_path))
 
-    assert tuples_of(result) == sorted((name, before.get(name, 0), len(tables[name])) for name in refresh.TABLES)
-    for name in ["id_registry", "series_fact", "play_fact", "league_series"]:
-        assert_rows(Warehouse(spark, str(tmp_path)).read(name), tables[name])
+def test_refresh_warehouse_writes_all_tables_once(spark, input_dir, tmp_path):
+    assert_whole_run(spark, refresh.refresh_warehouse, input_dir, str(tmp_path), fetches=False)
     commits = sorted((tmp_path / "_commits").glob("*.json"))
     assert len(commits) == len(refresh.ALL_STEPS)
     refresh.refresh_warehouse(spark, input_dir, str(tmp_path))

@@ -29,7 +29,7 @@ def test_daily_batches_are_all_or_nothing(spark, input_dir, tmp_path):
         unsound = sum(bool(file.faults) for file in files)
         records = [] if unsound else [
             {**vars(file), **record, "landed_date": day, "position": position}
-            for file in files for position, record in enumerate(file.typed())
+            for file in files for position, record in enumerate(file.loaded())
         ]
         loaded += records
         verdicts.append({
