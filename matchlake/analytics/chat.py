@@ -34,7 +34,9 @@ def chat_word_counts(spark: SparkSession, input_dir: str) -> DataFrame:
         ) AS (measure, words)""")
         .selectExpr("measure", "explode(words) AS word")
         .groupBy("word")
-        .agg(*(F.expr(f"count_if(measure = '{m}') AS {m}") for m in ["uses", "messages", "matches"]))
+        .agg(
+            *(F.expr(f"count_if(measure = '{m}') AS {m}") for m in ["uses", "messages", "matches"])
+        )
     )
 
 
@@ -44,7 +46,9 @@ def league_word_clouds(spark: SparkSession, input_dir: str, *, places: int = 10)
         Warehouse(spark, input_dir)
         .read("match_details_stag")
         .where("all_word_counts IS NOT NULL")
-        .select("leagueid", F.explode(parse_object(F.col("all_word_counts"))).alias("word", "value"))
+        .select(
+            "leagueid", F.explode(parse_object(F.col("all_word_counts"))).alias("word", "value")
+        )
         .select("leagueid", "word", as_type_or_null(F.col("value"), "int").alias("uses"))
         .where("uses > 0")
         .groupBy("leagueid", "word")

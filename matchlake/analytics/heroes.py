@@ -3,6 +3,8 @@
 What is gathered into one row here is always a set of distinct heroes, which the game bounds.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from matchlake.sources.warehouse import Warehouse
 
 
 def heroes_per_side(stage: DataFrame) -> DataFrame:
-    """One row per ``match_id`` with the sorted distinct heroes of its ``radiant`` and ``dire`` side."""
+    """One row per ``match_id``, with the sorted distinct heroes of ``radiant`` and ``dire``."""
     return stage.dropna(subset=["match_id", "isradiant", "hero_id"]).groupBy("match_id").agg(
         F.expr("sort_array(collect_set(if(isradiant, hero_id, NULL))) AS radiant"),
         F.expr("sort_array(collect_set(if(isradiant, NULL, hero_id))) AS dire"),
@@ -70,17 +72,19 @@ def hero_draft_rates(spark: SparkSession, input_dir: str) -> DataFrame:
         object_elements(F.col("picks_bans"), fields),
         lambda turn: turn["hero_id"].isNotNull() & turn["is_pick"].isNotNull(),
     )
+    first_turns = F.posexplode(first_per_value(turns, "hero_id")).alias("nth", "turn")
+    picker_won = F.when(F.col("turn.is_pick"), side_won(F.col("turn.team")))
     per_hero = (
         Warehouse(spark, input_dir)
         .read("match_league_stag")
         .where("picks_bans IS NOT NULL")
-        .select(match_month(), "radiant_win", F.posexplode(first_per_value(turns, "hero_id")).alias("nth", "turn"))
+        .select(match_month(), "radiant_win", first_turns)
         .groupBy("month", "turn.hero_id")
         .agg(
             F.expr("count_if(turn.is_pick) AS picks"),
             F.expr("count_if(NOT turn.is_pick) AS bans"),
             F.expr("count_if(nth = 0) AS drafts_opened"),
-            F.avg(side_won(F.col("turn.team")).cast("int") * F.when(F.col("turn.is_pick"), 1)).alias("pick_win_rate"),
+            F.avg(picker_won.cast("int")).alias("pick_win_rate"),
         )
     )
     drafts = F.sum("drafts_opened").over(Window.partitionBy("month"))
@@ -104,12 +108,18 @@ def hero_pair_records(spark: SparkSession, input_dir: str) -> DataFrame:
         entries.selectExpr("*", "posexplode(winners_first) AS (nth, first)")
         .selectExpr("*", "posexplode(winners_first) AS (other_nth, second)")
         .where("nth < other_nth AND first <> second")
-        .groupBy("first", "second", F.expr("nth < winners AS first_won"), F.expr("other_nth < winners AS second_won"))
+        .groupBy(
+            "first",
+            "second",
+            F.expr("nth < winners AS first_won"),
+            F.expr("other_nth < winners AS second_won"),
+        )
         .count()
     )
     return (
         tallies.selectExpr(
-            "stack(2, first, second, first_won, second, first, second_won) AS (hero_id, other_hero_id, won)",
+            """stack(2, first, second, first_won,
+                        second, first, second_won) AS (hero_id, other_hero_id, won)""",
             "if(first_won = second_won, 'with', 'against') AS relation",
             "count",
         )
@@ -119,12 +129,20 @@ def hero_pair_records(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def frequent_hero_sets(spark: SparkSession, input_dir: str, *, one_side_in: int = 1000) -> DataFrame:
-    """The sets of two to five heroes fielded by at least two sides, and by one in ``one_side_in``."""
+def frequent_hero_sets(
+    spark: SparkSession, input_dir: str, *, one_side_in: int = 1000
+) -> DataFrame:
+    """Find the sets of two to five heroes that sides often field together.
+
+    A set is listed if at least two sides, and at least one side in ``one_side_in``, contain it.
+    """
     matches = heroes_per_side(Warehouse(spark, input_dir).read("match_stage"))
-    sides = materialize(matches.selectExpr("explode(array(radiant, dire)) AS items").where("size(items) > 0"))
+    sides = materialize(
+        matches.selectExpr("explode(array(radiant, dire)) AS items").where("size(items) > 0")
+    )
     total = sides.count()
-    return frequent_itemsets(sides, min_count=max(2, -(-total // one_side_in)), max_size=5).selectExpr(
+    min_count = max(2, math.ceil(total / one_side_in))
+    return frequent_itemsets(sides, min_count, max_size=5).selectExpr(
         "array_join(itemset, ',') AS heroes", "size(itemset) AS set_size", "count AS sides",
         f"count / {total} AS support",
     )

@@ -1,13 +1,14 @@
-"""A ranking of matches for integrity review. A high score is a reason to look, and proves nothing."""
+"""Matches ranked for integrity review. A high score is a reason to look, and proves nothing."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.analytics.timelines import gold_leads
 from matchlake.functions.binding import with_computed
-from matchlake.functions.matches import is_named_account, is_rated, sides
+from matchlake.functions.matches import is_named_account, is_rated, sides, wins_and_losses
+from matchlake.operators.joins import join_summary
 from matchlake.session import materialize
 from matchlake.sources.warehouse import Warehouse
 
@@ -18,31 +19,35 @@ _MIN_OTHERS = 5
 _WORSE = {"kills": -1, "gold_per_min": -1, "hero_damage": -1, "deaths": 1}
 
 
-def _with_departures(rows: DataFrame, key: Sequence[str], measures: Sequence[str]) -> DataFrame:
+def _with_departures(rows: DataFrame, key: str, measures: Sequence[str]) -> DataFrame:
     """Turn each measure into its z-score against the *other* rows of its key.
 
     Leaving a row out of its own baseline keeps an extreme value from hiding itself. The deviation
     is taken as at least 1, so that a nearly constant past does not blow up a small difference.
     """
-    usual = rows.groupBy(*key).agg(
-        *(F.expr(f"struct(count({m}) AS n, avg({m}) AS mean, var_pop({m}) AS var) AS usual_{m}") for m in measures)
+    usual = rows.groupBy(key).agg(
+        *(
+            F.expr(f"struct(count({m}) AS n, avg({m}) AS mean, var_pop({m}) AS var) AS usual_{m}")
+            for m in measures
+        )
     )
 
-    def departure(measure: str) -> str:
-        n, gap = f"usual_{measure}.n", f"({measure} - usual_{measure}.mean)"
-        variance = f"(usual_{measure}.var - {gap} * {gap} / ({n} - 1)) * {n} / ({n} - 2)"
-        return f"if({n} > {_MIN_OTHERS}, {gap} * {n} / ({n} - 1) / sqrt(greatest({variance}, 1)), NULL)"
+    def departure(measure: str) -> Column:
+        n, mean, variance = (F.col(f"usual_{measure}")[part] for part in ["n", "mean", "var"])
+        gap = F.col(measure) - mean
+        gap_to_others = gap * n / (n - 1)
+        variance_of_others = (n * variance - gap * gap_to_others) / (n - 2)
+        deviation = F.sqrt(F.greatest(variance_of_others, F.lit(1)))
+        return F.when(n > _MIN_OTHERS, gap_to_others / deviation)
 
-    return rows.join(usual, list(key)).withColumns({m: F.expr(departure(m)) for m in measures})
+    return join_summary(rows, usual, key).withColumns({m: departure(m) for m in measures})
 
 
 def _upsets(results: DataFrame) -> DataFrame:
     """The log odds against the result, from both teams' smoothed records in their other matches."""
-    records = results.groupBy("team_id").agg(
-        F.count_if("won").alias("wins"), F.expr("count_if(NOT won) AS losses")
-    )
+    records = results.groupBy("team_id").agg(*wins_and_losses())
     strength = "ln((wins - int(won) + 2) / (losses - int(NOT won) + 2))"
-    return results.join(records, "team_id").groupBy("match_id", "leagueid").agg(
+    return join_summary(results, records, "team_id").groupBy("match_id", "leagueid").agg(
         F.expr("max(team_id) FILTER (WHERE NOT won) AS loser_team_id"),
         F.expr(f"sum(if(won, -1, 1) * {strength}) AS upset"),
     )
@@ -50,7 +55,7 @@ def _upsets(results: DataFrame) -> DataFrame:
 
 def _gold_swings(matches: DataFrame) -> DataFrame:
     """The loser's worst one-minute drop in its gold lead, against that team's other matches."""
-    changes = "zip_with(slice(leads, 2, size(leads)), leads, (after, before) -> bigint(after) - before)"
+    changes = "zip_with(slice(leads, 2, size(leads)), leads, (now, was) -> bigint(now) - was)"
     drops = materialize(
         with_computed(matches.where("radiant_gold_adv IS NOT NULL"), "leads", gold_leads())
         .select("match_id", F.expr(f"{changes} AS changes"), sides())
@@ -59,17 +64,21 @@ def _gold_swings(matches: DataFrame) -> DataFrame:
             "if(isradiant, -array_min(changes), array_max(changes)) AS gold_swing",
         )
     )
-    compared = _with_departures(drops, ["team_id"], ["gold_swing"])
+    compared = _with_departures(drops, "team_id", ["gold_swing"])
     return compared.where("NOT won").select("match_id", "gold_swing")
 
 
 def _player_slumps(stage: DataFrame, results: DataFrame) -> DataFrame:
     """How much worse the losers played than they do in their other defeats, in deviations."""
     losing_sides = results.where("NOT won").select("match_id", "isradiant")
-    defeats = stage.where(is_named_account()).distinct().join(losing_sides, ["match_id", "isradiant"])
+    defeats = (
+        stage.where(is_named_account())
+        .distinct()
+        .join(losing_sides, ["match_id", "isradiant"])
+    )
     slumps = ", ".join(f"{sign} * {measure}" for measure, sign in _WORSE.items())
     return (
-        _with_departures(defeats, ["account_id"], list(_WORSE))
+        _with_departures(defeats, "account_id", list(_WORSE))
         .selectExpr("match_id", f"explode(array({slumps})) AS slump")
         .groupBy("match_id")
         .agg(F.avg("slump").alias("player_slump"))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from matchlake.functions.matches import is_named_account, map_id, match_month, play_team
+from matchlake.operators.joins import join_summary
 from matchlake.operators.ordered import ordered_window
 from matchlake.operators.ranking import top_per_key
 from matchlake.sources.warehouse import Warehouse
@@ -28,7 +29,7 @@ def player_careers(spark: SparkSession, input_dir: str) -> DataFrame:
         .agg(
             *(F.sum(name).alias(name) for name in sums),
             F.count("hero_id").alias("heroes"),
-            F.expr("min_by(hero_id, (-plays, hero_id)) FILTER (WHERE hero_id IS NOT NULL) top_hero_id"),
+            F.expr("min_by(hero_id, (hero_id IS NULL, -plays, hero_id)) AS top_hero_id"),
         )
     )
     matches = rows.groupBy("account_id").agg(F.count_distinct("match_id").alias("matches"))
@@ -44,7 +45,7 @@ def player_careers(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def league_leaderboards(spark: SparkSession, input_dir: str, *, places: int = 5) -> DataFrame:
-    """The best accounts of each league by kills, assists and hero damage; fewer plays break ties."""
+    """Each league's best accounts by kills, assists and hero damage. Fewer plays break a tie."""
     warehouse = Warehouse(spark, input_dir)
     measures = ["kills", "assists", "hero_damage"]
     leagues = warehouse.read("match_league_stag").select("match_id", "leagueid")
@@ -59,12 +60,14 @@ def league_leaderboards(spark: SparkSession, input_dir: str, *, places: int = 5)
         .select("leagueid", "measure", "account_id", "tally.*")
         .where("plays > 0")
     )
-    best = top_per_key(totals, ["leagueid", "measure"], [F.desc("total"), "plays", "account_id"], places)
+    best = top_per_key(
+        totals, ["leagueid", "measure"], [F.desc("total"), "plays", "account_id"], places
+    )
     return best.select("leagueid", "measure", "place", "account_id", "total", "plays")
 
 
 def player_rolling_form(spark: SparkSession, input_dir: str, *, matches: int = 10) -> DataFrame:
-    """Each player's form going into every match, from the ``matches`` that they played before it."""
+    """Each player's form going into every match, from their last ``matches`` before it."""
     warehouse = Warehouse(spark, input_dir)
     times = warehouse.read("match_league_stag").select("match_id", "start_time").dropna()
     appearances = (
@@ -87,15 +90,16 @@ def player_rolling_form(spark: SparkSession, input_dir: str, *, matches: int = 1
         appearances, ["account_id"], ["start_time", "match_id"],
         row_number="match_number", columns=form, look_back=matches,
     ).select(
-        "account_id", "match_id", "match_number", "rest_seconds", "form_win_rate", "form_gold_per_min"
+        "account_id", "match_id", "match_number", "rest_seconds", "form_win_rate",
+        "form_gold_per_min",
     )
 
 
 def roster_usage(spark: SparkSession, input_dir: str) -> DataFrame:
     """Compare rosters with who really played, to find stand-ins and unused members.
 
-    ``roster_status`` is 'current', 'former' or 'unlisted'. ``match_share`` is the part of the team's
-    matches in which the account played.
+    ``roster_status`` is 'current', 'former' or 'unlisted'. ``match_share`` is the part of the
+    team's matches in which the account played.
     """
     warehouse = Warehouse(spark, input_dir)
     played = warehouse.read("match_stage").select(play_team(), "account_id", "match_id").dropna()
@@ -105,13 +109,10 @@ def roster_usage(spark: SparkSession, input_dir: str) -> DataFrame:
     listed = warehouse.read("player_stag").selectExpr(
         "team_id", "account_id", "if(is_current_team_member, 'current', 'former') AS status"
     )
-    return (
-        per_account.join(listed, ["team_id", "account_id"], "full")
-        .join(per_team, "team_id", "left")
-        .selectExpr(
-            "team_id", "account_id", "nvl(status, 'unlisted') AS roster_status",
-            "nvl(matches, 0) AS matches", "nvl(matches, 0) / team_matches AS match_share",
-        )
+    pairs = per_account.join(listed, ["team_id", "account_id"], "full")
+    return join_summary(pairs, per_team, "team_id", "left").selectExpr(
+        "team_id", "account_id", "nvl(status, 'unlisted') AS roster_status",
+        "nvl(matches, 0) AS matches", "nvl(matches, 0) / team_matches AS match_share",
     )
 
 
@@ -154,5 +155,8 @@ def play_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
             *(F.sum(name).alias(name) for name in ["plays", "wins", "kills"]),
             F.expr("try_divide(sum(gold), sum(plays_with_gold)) AS avg_gold_per_min"),
         )
-        .select("level", "tier", "month", "map_id", "plays", "matches", "wins", "kills", "avg_gold_per_min")
+        .select(
+            "level", "tier", "month", "map_id", "plays", "matches", "wins", "kills",
+            "avg_gold_per_min",
+        )
     )

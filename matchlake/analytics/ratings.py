@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.functions.matches import is_rated, match_month, sides
+from matchlake.functions.matches import is_rated, match_month, sides, wins_and_losses
 from matchlake.operators.graph import connected_components, page_rank
+from matchlake.operators.joins import join_summary
 from matchlake.operators.unions import union_all
 from matchlake.session import scratch_table, staged
 from matchlake.sources.warehouse import Warehouse
@@ -28,7 +29,7 @@ def team_circuits(spark: SparkSession, input_dir: str) -> DataFrame:
     circuits = teams.join(hosted, "team_id", "left").groupBy("circuit_id").agg(
         F.count("*").alias("circuit_teams"), F.sum("count").alias("circuit_matches")
     )
-    return teams.join(circuits, "circuit_id").select("team_id", *circuits.columns)
+    return join_summary(teams, circuits, "circuit_id").select("team_id", *circuits.columns)
 
 
 def team_elo_ratings(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -76,9 +77,8 @@ def team_win_rank(
     spark: SparkSession, input_dir: str, *, iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:
     """Score teams by PageRank, with a link from loser to winner for each match."""
-    results = Warehouse(spark, input_dir).read("match_league_stag").where(is_rated()).select(sides())
+    matches = Warehouse(spark, input_dir).read("match_league_stag")
+    results = matches.where(is_rated()).select(sides())
     defeats = results.where("NOT won").selectExpr("team_id AS source", "opponent_id AS target")
-    records = results.groupBy("team_id").agg(
-        F.count_if("won").alias("wins"), F.expr("count_if(NOT won) AS losses")
-    )
+    records = results.groupBy("team_id").agg(*wins_and_losses())
     return records.join(page_rank(defeats, iterations, damping).toDF("team_id", "score"), "team_id")

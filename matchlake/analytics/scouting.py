@@ -19,7 +19,8 @@ from matchlake.session import in_parallel, materialize
 from matchlake.sources.warehouse import Warehouse
 
 STYLE_MEASURES = [
-    "kills", "deaths", "assists", "gold_per_min", "xp_per_min", "last_hits", "denies", "hero_damage",
+    "kills", "deaths", "assists", "gold_per_min", "xp_per_min", "last_hits", "denies",
+    "hero_damage",
 ]
 _MIN_PLAYS = 5
 _MIN_HEROES = 5
@@ -28,11 +29,13 @@ _KMEANS_STARTS = 3
 
 def _hero_pools(stage: DataFrame) -> DataFrame:
     played = stage.where(is_named_account() & F.col("hero_id").isNotNull())
-    return played.groupBy(F.col("account_id").alias("id")).agg(F.collect_set("hero_id").alias("items"))
+    return played.groupBy(F.col("account_id").alias("id")).agg(
+        F.collect_set("hero_id").alias("items")
+    )
 
 
 def similar_hero_pools(spark: SparkSession, input_dir: str, *, places: int = 5) -> DataFrame:
-    """For each account with at least five heroes, the accounts whose heroes overlap most with its own.
+    """For each account with five heroes or more, the accounts that play the most similar ones.
 
     ``similarity`` is the exact Jaccard value. The search is approximate; see ``nearest_sets``.
     """
@@ -44,7 +47,7 @@ def similar_hero_pools(spark: SparkSession, input_dir: str, *, places: int = 5)
 def hero_recommendations(
     spark: SparkSession, input_dir: str, *, cutoff: datetime = DEFAULT_CUTOFF, places: int = 5
 ) -> DataFrame:
-    """Recommend heroes that an account has not played, from what others played before ``cutoff``."""
+    """Recommend heroes new to an account, from what all accounts played before ``cutoff``."""
     warehouse = Warehouse(spark, input_dir)
     early = warehouse.read("match_league_stag").where(starts_before(cutoff))
     pools = _hero_pools(having_keys(warehouse.read("match_stage"), early, ["match_id"]))
@@ -54,9 +57,14 @@ def hero_recommendations(
 def _standardized(profiles: DataFrame) -> DataFrame:
     """Each measure with mean 0 and deviation 1 over the accounts, or 0 if it is constant."""
     spreads = profiles.selectExpr(
-        *(f"struct(avg({m}), if(min({m}) < max({m}), 1 / stddev_pop({m}), 0))" for m in STYLE_MEASURES)
+        *(
+            f"struct(avg({m}), if(min({m}) < max({m}), 1 / stddev_pop({m}), 0))"
+            for m in STYLE_MEASURES
+        )
     ).first()
-    scores = (f"({m} - {mean}D) * {scale}D AS {m}" for m, (mean, scale) in zip(STYLE_MEASURES, spreads))
+    scores = (
+        f"({m} - {mean}D) * {scale}D AS {m}" for m, (mean, scale) in zip(STYLE_MEASURES, spreads)
+    )
     return profiles.selectExpr("account_id", "plays", *scores)
 
 
@@ -77,12 +85,15 @@ def player_style_clusters(spark: SparkSession, input_dir: str, *, styles: int =
     if profiles.isEmpty():
         return profiles.selectExpr("account_id", "plays", "0 AS style", "0D AS distance")
 
-    points = _standardized(profiles).withColumn("features", array_to_vector(F.array(*STYLE_MEASURES)))
+    points = _standardized(profiles).withColumn(
+        "features", array_to_vector(F.array(*STYLE_MEASURES))
+    )
     starts = [KMeans(k=styles, seed=seed, predictionCol="style") for seed in range(_KMEANS_STARTS)]
     models = in_parallel(spark, [partial(start.fit, points) for start in starts])
     grouped = min(models, key=lambda model: model.summary.trainingCost).transform(points)
     centres = grouped.groupBy("style").agg(*(F.avg(m).alias(f"mean_{m}") for m in STYLE_MEASURES))
     squares = " + ".join(f"power({m} - mean_{m}, 2)" for m in STYLE_MEASURES)
-    return grouped.join(centres, "style").selectExpr(
+    # There is one centre per style, so this broadcast does not grow with the data.
+    return grouped.join(F.broadcast(centres), "style").selectExpr(
         "account_id", "plays", "style", f"sqrt({squares}) AS distance"
     )

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake import schemas
@@ -19,15 +19,17 @@ _TRACKED_MESSAGES = 10_000
 
 
 def active_accounts(summaries: DataFrame, periods: Sequence[int]) -> DataFrame:
-    """From daily summaries alone, the distinct accounts of periods of days that end with each day."""
+    """From daily summaries alone, the accounts active in ``periods`` of days up to each day."""
     counts_toward = summaries.selectExpr("*", f"explode(sequence(0, {max(periods) - 1})) AS age")
-    estimates = (
-        F.expr(f"hll_sketch_estimate(hll_union_agg(accounts) FILTER (WHERE age < {days})) accounts_{days}d")
-        for days in periods
-    )
+
+    def estimate(days: int) -> Column:
+        merged = F.hll_union_agg(F.when(F.col("age") < days, F.col("accounts")))
+        return F.hll_sketch_estimate(merged).alias(f"accounts_{days}d")
+
+    own_rows = F.expr("max(player_rows) FILTER (WHERE age = 0) AS player_rows")
     return (
         counts_toward.groupBy(F.date_add("day", "age").alias("day"))
-        .agg(F.expr("max(player_rows) FILTER (WHERE age = 0) AS player_rows"), *estimates)
+        .agg(own_rows, *map(estimate, periods))
         .where("player_rows IS NOT NULL")
     )
 
@@ -47,28 +49,29 @@ def approx_active_players(
         .where("account_id IS NOT NULL")
         .join(days, "match_id")
         .groupBy("day")
-        .agg(F.count("*").alias("player_rows"), F.hll_sketch_agg("account_id", _HLL_BITS).alias("accounts"))
+        .agg(
+            F.count("*").alias("player_rows"),
+            F.hll_sketch_agg("account_id", _HLL_BITS).alias("accounts"),
+        )
     )
     return active_accounts(warehouse.save("daily_account_sketches", summaries), periods=[1, 7, 30])
 
 
 def approx_hero_benchmarks(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Estimate each hero's 10th, 50th, 90th and 99th percentile in four measures of a performance."""
+    """Estimate each hero's 10th, 50th, 90th and 99th percentile of four measures."""
     measures = ["gold_per_min", "xp_per_min", "last_hits", "hero_damage"]
     percents = [10, 50, 90, 99]
-    summaries = (
-        F.struct(
-            F.count(measure).alias("value_count"),
-            F.percentile_approx(measure, [p / 100 for p in percents], _PERCENTILE_ACCURACY).alias("at"),
-        ).alias(measure)
-        for measure in measures
-    )
+
+    def summary(measure: str) -> Column:
+        values = F.percentile_approx(measure, [p / 100 for p in percents], _PERCENTILE_ACCURACY)
+        return F.struct(F.count(measure).alias("value_count"), values.alias("at")).alias(measure)
+
     return (
         Warehouse(spark, input_dir)
         .read("match_stage")
         .where("hero_id IS NOT NULL")
         .groupBy("hero_id")
-        .agg(*summaries)
+        .agg(*map(summary, measures))
         .unpivot("hero_id", measures, "measure", "summary")
         .selectExpr(
             "hero_id", "measure", "summary.value_count",
@@ -93,7 +96,10 @@ def approx_frequent_messages(
         .where("chat IS NOT NULL")
         .select(F.inline(lines))
         .where("key IS NOT NULL")
-        .selectExpr(f"approx_top_k(key, {int(1.1 / cut)}, {_TRACKED_MESSAGES}) AS top", "count(*) AS total_messages")
+        .selectExpr(
+            f"approx_top_k(key, {int(1.1 / cut)}, {_TRACKED_MESSAGES}) AS top",
+            "count(*) AS total_messages",
+        )
         .selectExpr("inline(top) AS (message, estimated_uses)", "total_messages")
         .where(f"estimated_uses >= {cut} * total_messages")
     )

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from matchlake.functions.matches import HIDDEN_ACCOUNT, best_of, is_rated, match_day, sides, team_on_side
+from matchlake.functions.matches import (
+    best_of, is_named_account, is_rated, match_day, sides, team_on_side, wins_and_losses,
+)
 from matchlake.operators.ordered import collapse_runs
 from matchlake.operators.ranking import top_per_key
 from matchlake.sources.warehouse import Warehouse
@@ -47,7 +49,7 @@ def league_standings(spark: SparkSession, input_dir: str) -> DataFrame:
         warehouse.read("match_league_stag")
         .select("leagueid", sides())
         .groupBy("leagueid", "team_id")
-        .agg(F.count("*").alias("matches"), F.count_if("won").alias("wins"), F.expr("count_if(NOT won) AS losses"))
+        .agg(F.count("*").alias("matches"), *wins_and_losses())
     )
     # Ranking the few distinct records, rather than the teams, keeps a huge league off one task.
     better = (
@@ -88,7 +90,9 @@ def head_to_head(spark: SparkSession, input_dir: str) -> DataFrame:
             F.count_distinct("leagueid").alias("leagues"),
             F.max(F.struct("start_time", "match_id", "winner")).alias("last"),
         )
-        .selectExpr("* EXCEPT (last)", "last.match_id AS last_match_id", "last.winner AS last_winner")
+        .selectExpr(
+            "* EXCEPT (last)", "last.match_id AS last_match_id", "last.winner AS last_winner"
+        )
     )
 
 
@@ -105,7 +109,10 @@ def team_streaks(spark: SparkSession, input_dir: str, *, min_matches: int = 3) -
         .select("team_id", "start_time", "match_id", "won")
     )
     runs = collapse_runs(
-        results, ["team_id"], ["start_time", "match_id"], lambda before, row: before["won"] == row["won"]
+        results,
+        ["team_id"],
+        ["start_time", "match_id"],
+        lambda before, row: before["won"] == row["won"],
     )
     return runs.where(F.col("length") >= min_matches).selectExpr(
         "team_id", "first.match_id AS first_match_id", "last.match_id AS last_match_id",
@@ -117,14 +124,19 @@ def lineup_records(spark: SparkSession, input_dir: str) -> DataFrame:
     """The record of every lineup of exactly five known accounts that a team has fielded."""
     warehouse = Warehouse(spark, input_dir)
     side = ["match_id", "isradiant"]
-    accounts = warehouse.read("match_stage").dropna(subset=side).select(*side, "account_id").distinct()
+    accounts = (
+        warehouse.read("match_stage")
+        .dropna(subset=side)
+        .select(*side, "account_id")
+        .distinct()
+    )
     # A sixth account already disqualifies a side, so no more than that are gathered.
     lineups = (
         top_per_key(accounts, side, ["account_id"], _SIDE_SIZE + 1)
         .groupBy(*side)
         .agg(
             F.expr("array_join(sort_array(collect_list(account_id)), ',') AS lineup"),
-            F.expr(f"count_if(account_id <> {HIDDEN_ACCOUNT}) AS known"),
+            F.count_if(is_named_account()).alias("known"),
             F.count("*").alias("accounts"),
         )
         .where(f"accounts = {_SIDE_SIZE} AND known = accounts")
@@ -136,8 +148,7 @@ def lineup_records(spark: SparkSession, input_dir: str) -> DataFrame:
         .groupBy("team_id", "lineup")
         .agg(
             F.count("*").alias("matches"),
-            F.count_if("won").alias("wins"),
-            F.expr("count_if(NOT won) AS losses"),
+            *wins_and_losses(),
             F.min("day").alias("first_day"),
             F.max("day").alias("last_day"),
         )

@@ -18,17 +18,26 @@ def gold_leads() -> Column:
 
 
 def _decided(warehouse: Warehouse, having: str) -> DataFrame:
-    return warehouse.read("match_league_stag").where(f"radiant_win IS NOT NULL AND {having} IS NOT NULL")
+    return warehouse.read("match_league_stag").where(
+        f"radiant_win IS NOT NULL AND {having} IS NOT NULL"
+    )
 
 
-def gold_lead_win_rates(spark: SparkSession, input_dir: str, *, bucket_gold: int = 2000) -> DataFrame:
+def gold_lead_win_rates(
+    spark: SparkSession, input_dir: str, *, bucket_gold: int = 2000
+) -> DataFrame:
     """How often a gold lead of a given size, at a given minute, ends in a win for the leader."""
     return (
         _decided(Warehouse(spark, input_dir), having="radiant_gold_adv")
         .select("radiant_win", F.posexplode(gold_leads()).alias("minute", "lead"))
         .where("lead <> 0")
-        .groupBy("minute", F.expr(f"abs(bigint(lead)) DIV {bucket_gold} * {bucket_gold} AS lead_bucket"))
-        .agg(F.count("*").alias("matches"), F.expr("count_if((lead > 0) = radiant_win) AS leader_wins"))
+        .groupBy(
+            "minute", F.expr(f"abs(bigint(lead)) DIV {bucket_gold} * {bucket_gold} AS lead_bucket")
+        )
+        .agg(
+            F.count("*").alias("matches"),
+            F.expr("count_if((lead > 0) = radiant_win) AS leader_wins"),
+        )
         .withColumn("win_rate", F.expr("leader_wins / matches"))
     )
 
@@ -70,7 +79,11 @@ def first_objective_impact(spark: SparkSession, input_dir: str) -> DataFrame:
         _decided(warehouse, having="objectives")
         .select("leagueid", F.inline(first_per_value(F.sort_array(complete), "objective_type")))
         .groupBy("leagueid", "objective_type")
-        .agg(F.count("*").alias("firsts"), F.count_if("won").alias("wins"), F.sum("time").alias("seconds"))
+        .agg(
+            F.count("*").alias("firsts"),
+            F.count_if("won").alias("wins"),
+            F.sum("time").alias("seconds"),
+        )
     )
     return (
         per_league.join(warehouse.read("league_stag"), "leagueid", "left")
@@ -89,7 +102,9 @@ def teamfight_conversions(
 ) -> DataFrame:
     """Count the objectives taken during each team fight or just after it, in all and by side."""
     matches = Warehouse(spark, input_dir).read("match_league_stag").where("teamfights IS NOT NULL")
-    objectives = object_elements(F.col("objectives"), schemas.only(schemas.OBJECTIVE, "time", "team"))
+    objectives = object_elements(
+        F.col("objectives"), schemas.only(schemas.OBJECTIVE, "time", "team")
+    )
 
     def conversions(fight: Column, position: Column) -> Column:
         until = fight["end"].cast("bigint") + aftermath_seconds

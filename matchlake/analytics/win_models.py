@@ -40,6 +40,10 @@ def _predict(training: DataFrame, later: DataFrame, prior_rows: float) -> DataFr
     return learner.fit(labelled).transform(later)
 
 
+def _is_early(cutoff: datetime) -> Column:
+    return starts_before(cutoff).alias("is_early")
+
+
 def _draft_terms(own: str, other: str) -> Column:
     """A draft as seen from the side ``own``."""
     return F.expr(f"""concat(
@@ -62,7 +66,8 @@ def draft_win_model(
     drafts = materialize(
         heroes_per_side(warehouse.read("match_stage"))
         .where("size(radiant) = 5 AND size(dire) = 5")
-        .join(matches.select("match_id", "radiant_win", starts_before(cutoff).alias("is_early")), "match_id")
+        .join(matches, "match_id")
+        .select("match_id", "radiant", "dire", "radiant_win", _is_early(cutoff))
     )
     early = drafts.where("is_early AND radiant_win IS NOT NULL")
     later = drafts.where("NOT is_early").select("*", _draft_terms("radiant", "dire"))
@@ -72,7 +77,8 @@ def draft_win_model(
     training = early.select(_draft_terms("radiant", "dire"), "radiant_win").union(
         early.select(_draft_terms("dire", "radiant"), ~F.col("radiant_win"))
     )
-    encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_MAX_FEATURES).fit(training)
+    vectorizer = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_MAX_FEATURES)
+    encoder = vectorizer.fit(training)
     predicted = _predict(encoder.transform(training), encoder.transform(later), prior_rows=50)
     return predicted.select("match_id", "radiant_win", _PROBABILITY)
 
@@ -83,6 +89,14 @@ def _lead_at(leads: str, minute: Column) -> Column:
     return F.asinh(F.coalesce(F.try_element_at(known, F.lit(-1)), F.lit(0)) / 5000)
 
 
+def _moment_features(minute: Column) -> Column:
+    """A constant, and three inputs in the place of the row's minute with zeros for the others."""
+    gold = _lead_at("gold", minute)
+    inputs = F.array(gold, _lead_at("xp", minute), gold - _lead_at("gold", minute - _TREND_MINUTES))
+    by_minute = (F.when(minute == m, inputs).otherwise(F.lit([0.0] * 3)) for m in _MINUTES)
+    return array_to_vector(F.concat(F.lit([1.0]), *by_minute)).alias("features")
+
+
 def live_win_model(
     spark: SparkSession, input_dir: str, *, cutoff: datetime = DEFAULT_CUTOFF
 ) -> DataFrame:
@@ -96,14 +110,11 @@ def live_win_model(
     matches = with_computed(matches, "gold", gold_leads())
     matches = with_computed(matches, "xp", scalar_elements(F.col("radiant_xp_adv"), "int"))
     minute = F.col("minute")
-    gold = _lead_at("gold", minute)
-    inputs = F.array(gold, _lead_at("xp", minute), gold - _lead_at("gold", minute - _TREND_MINUTES))
-    by_minute = [F.when(minute == m, inputs).otherwise(F.array_repeat(F.lit(0.0), 3)) for m in _MINUTES]
     moments = materialize(
         matches.withColumn("minute", F.explode(F.lit(list(_MINUTES))))
         .select(
             "match_id", "minute", F.get("gold", minute).alias("gold_lead"), "radiant_win",
-            starts_before(cutoff).alias("is_early"), array_to_vector(F.concat(F.lit([1.0]), *by_minute)).alias("features"),
+            _is_early(cutoff), _moment_features(minute),
         )
         .where("gold_lead IS NOT NULL")
     )

@@ -36,6 +36,11 @@ def sides() -> Column:
     ))""")
 
 
+def wins_and_losses() -> list[Column]:
+    """Aggregates over ``sides``. An undecided match is neither."""
+    return [F.expr("count_if(won) AS wins"), F.expr("count_if(NOT won) AS losses")]
+
+
 def team_on_side(is_radiant: Column) -> Column:
     """The radiant team for true, the dire team for false, and null for null."""
     return F.when(is_radiant, F.col("radiant_team_id")).when(~is_radiant, F.col("dire_team_id"))

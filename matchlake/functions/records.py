@@ -98,7 +98,7 @@ def _has_bad_child(value: Column, kinds: Column) -> Column:
 
 
 def fault_summary(found: Column) -> Column:
-    """The distinct ``faults`` of a file in one line, like ``required leagueid; unknown_field x``."""
+    """A file's distinct ``faults`` in one line, like ``required leagueid; unknown_field x``."""
     described = F.transform(found, lambda fault: F.concat_ws(" ", fault["rule"], fault["field"]))
     return F.array_join(F.array_sort(F.array_distinct(described)), "; ")
 
@@ -133,7 +133,7 @@ def plainly_sound_records(text: Column, schema: RecordSchema) -> Column:
 
 
 def converted_records(records: Column, schema: RecordSchema) -> Column:
-    """The typed form of ``records`` that have no ``faults``. Their values may be quoted or blank."""
+    """The typed form of ``records`` without ``faults``, whose values may be quoted or blank."""
     return F.to_variant_object(records).try_cast(struct_array_type(_struct_fields(schema)))
 
 

@@ -1,4 +1,4 @@
-"""Every job by name. A job is a function of a session and an input folder that returns a DataFrame."""
+"""Every job by name. A job takes a session and an input folder, and returns a DataFrame."""
 
 import inspect
 from collections.abc import Callable

@@ -20,11 +20,14 @@ def constraint_violations(
     of rows that share a key all but one count.
     """
     row_rules = [("not_null", name, f"`{name}` IS NULL") for name in required] + [
-        ("max_length", name, f"length(`{name}`) > {limit}") for name, limit in (max_lengths or {}).items()
+        ("max_length", name, f"length(`{name}`) > {limit}")
+        for name, limit in (max_lengths or {}).items()
     ]
     reports = [
         repeated_keys(rows, key).selectExpr(
-            "'unique' AS rule", f"'{','.join(key)}' AS columns", "nvl(sum(copies - 1), 0) AS violations"
+            "'unique' AS rule",
+            f"'{','.join(key)}' AS columns",
+            "nvl(sum(copies - 1), 0) AS violations",
         )
         for key in unique
     ]

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchlake.operators.joins import join_summary
 from matchlake.session import cached, materialize, scratch_table
 
-_NODES_PER_TASK = 1_000_000
+_LINKS_PER_TASK = 2_000_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -15,9 +16,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     MapReduce and Beyond" (2014), which shorten even a long chain geometrically. A hub's neighbours
     are never gathered: each step is a minimum per node and a join.
     """
-    pairs = materialize(
-        edges.selectExpr("greatest(source, target) AS high", "least(source, target) AS low").distinct()
-    )
+    pairs = edges.selectExpr("greatest(source, target) AS high", "least(source, target) AS low")
+    pairs = scratch_table(pairs.distinct())
     links = pairs.where("high > low")
     while not _forms_stars(links):
         links = scratch_table(_small_star(_large_star(links)))
@@ -29,47 +29,73 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link's low end on to that node's least neighbour."""
-    least = links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("least"))
-    return links.join(least, F.expr("low = node"), "left").selectExpr("high", "nvl(least, low) AS low")
+    least = links.groupBy("high").agg(F.min("low")).toDF("low", "least")
+    return join_summary(links, least, "low", "left").selectExpr("high", "nvl(least, low) AS low")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node, and all its lower neighbours, to the least of them."""
     least = links.groupBy("high").agg(F.min("low").alias("least"))
-    moved = links.join(least, "high").selectExpr("if(low = least, high, low) AS high", "least AS low")
-    return moved.distinct()
+    return (
+        join_summary(links, least, "high")
+        .selectExpr("if(low = least, high, low) AS high", "least AS low")
+        .distinct()
+    )
 
 
 def _forms_stars(links: DataFrame) -> bool:
-    """Whether every node either only has higher neighbours, or has a single lower one."""
+    """Whether every node either has only higher neighbours, or a single lower one."""
     ends = links.selectExpr("stack(2, high, 1, low, 0) AS (node, is_high)")
     roles = ends.groupBy("node").agg(F.expr("sum(is_high) + max(1 - is_high) AS roles"))
     return roles.where("roles > 1").isEmpty()
 
 
-def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
+def _sharded_links(edges: DataFrame, shard_edges: int) -> DataFrame:
+    """Each distinct link with its ``share`` of the source's edges, and the ``shard`` that holds it.
+
+    A source has one shard per ``shard_edges`` edges. ``target_shards`` counts those of the target.
+    """
+    weights = edges.groupBy("source", "target").agg(F.count("*").alias("weight"))
+    sources = edges.groupBy("source").agg(
+        F.count("*").alias("total"), F.ceil(F.count("*") / shard_edges).alias("shards")
+    )
+    targets = sources.selectExpr("source AS target", "shards AS target_shards")
+    links = join_summary(join_summary(weights, sources, "source"), targets, "target", "left")
+    return links.selectExpr(
+        "source", "target", "weight / total AS share", "pmod(xxhash64(target), shards) AS shard",
+        "nvl(target_shards, 1) AS target_shards",
+    )
+
+
+def page_rank(
+    edges: DataFrame, iterations: int, damping: float, shard_edges: int = 10_000
+) -> DataFrame:
     """The ``score`` of every ``node`` of the (source, target) edges; repeated edges weigh more.
 
     A node without outgoing edges shares its score among all nodes, so the scores add up to 1.
+    The links are partitioned once, a hub's in several shards, and only scores move after that.
     """
-    weights = edges.groupBy("source", "target").agg(F.count("*").alias("weight"))
-    totals = edges.groupBy("source").agg(F.count("*").alias("total"))
-    shares = weights.join(totals, "source").selectExpr("source", "target", "weight / total AS share")
-    shares = materialize(shares)
-    nodes = shares.selectExpr("explode(array(source, target)) AS node").distinct()
-    size = max(nodes.count(), 1)
+    links = materialize(_sharded_links(edges, shard_edges))
+    ends = links.selectExpr("explode(array(source, target)) AS node")
+    node_count, link_count = ends.selectExpr("count(DISTINCT node)", "count(*) DIV 2").first()
+    if node_count == 0:
+        return ends.withColumn("score", F.lit(0.0))
+    tasks = max(edges.sparkSession.sparkContext.defaultParallelism, link_count // _LINKS_PER_TASK)
 
     # A score is what a node received over its links, plus a base that is the same for all nodes.
-    received = nodes.limit(0).withColumn("received", F.lit(0.0))
-    base = 1 / size
-    # The links stay where they are; an iteration moves only the scores.
-    tasks = edges.sparkSession.sparkContext.defaultParallelism
-    with cached(shares.repartition(max(tasks, size // _NODES_PER_TASK), "source")) as links:
+    scores = ends.limit(0).selectExpr("node", "1L AS shards", "0D AS received")
+    base = 1 / node_count
+    with cached(links.repartition(tasks, "source", "shard")) as placed:
         for _ in range(iterations):
-            received = materialize(
-                links.join(received.hint("shuffle_hash"), F.expr("source = node"), "left")
+            sent = scores.selectExpr(
+                "node AS source", "received", "explode(sequence(0, shards - 1)) AS shard"
+            )
+            inflow = F.sum(F.col("share") * (F.expr("nvl(received, 0)") + base))
+            scores = materialize(
+                placed.join(sent.hint("shuffle_hash"), ["source", "shard"], "left")
                 .groupBy(F.expr("target AS node"))
-                .agg(F.expr(f"{damping}D * sum(share * (nvl(received, 0) + {base}D)) AS received"))
+                .agg(F.max("target_shards").alias("shards"), (damping * inflow).alias("received"))
             )
-            base = (1 - (received.agg(F.sum("received")).first()[0] or 0)) / size
-    return nodes.join(received, "node", "left").selectExpr("node", f"nvl(received, 0) + {base}D AS score")
+            base = (1 - scores.agg(F.sum("received")).first()[0]) / node_count
+    score = (F.expr("nvl(received, 0)") + base).alias("score")
+    return ends.distinct().join(scores, "node", "left").select("node", score)

@@ -20,7 +20,9 @@ def frequent_itemsets(baskets: DataFrame, min_count: int, max_size: int) -> Data
     levels = []
     for _ in range(2, max_size + 1):
         growing = _extended(growing)
-        frequent = materialize(growing.groupBy("itemset").count().where(F.col("count") >= min_count))
+        frequent = materialize(
+            growing.groupBy("itemset").count().where(F.col("count") >= min_count)
+        )
         levels.append(frequent)
         if frequent.isEmpty():
             break

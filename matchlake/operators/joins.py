@@ -1,15 +1,26 @@
-"""A join for keys that have many rows on both sides."""
+"""Joins for the two kinds of hot key that Spark's own skew handling misses."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchlake.functions.binding import with_computed
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join ``rows`` to a ``summary`` that was aggregated by ``key``.
+
+    Spark splits a hot key only if both sides come straight from a shuffle, and it would not shuffle
+    the summary again. Hiding the origin of its key makes it do so, at the cost of one row per key.
+    """
+    return rows.join(with_computed(summary, key, F.col(key)), key, how)
+
 
 def fan_out_join(left: DataFrame, right: DataFrame, key: str, spread_by: str) -> DataFrame:
     """An inner join on ``key`` whose output is spread over all tasks, even for a single key.
 
-    Spark's skew handling looks at the size of a join's input, so it misses a key that is modest on
-    both sides but multiplies. Here the left rows are salted by their ``spread_by`` column, and
-    each right row is copied only to the salts that its key really uses.
+    Spark looks at the size of a join's input, so it misses a key that is modest on both sides but
+    multiplies. Here the left rows are salted by their ``spread_by`` column, and each right row is
+    copied only to the salts that its key really uses.
     """
     tasks = left.sparkSession.sparkContext.defaultParallelism
     salted = left.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(8 * tasks)))

@@ -41,7 +41,7 @@ def ordered_window(
     row_number: str | None = None,
     columns: Callable[[WindowSpec], Mapping[str, Column]] | None = None,
     look_back: int = 0,
-    block_rows: int = 100_000,
+    block_rows: int = 10_000,
 ) -> DataFrame:
     """Add what ``Window.partitionBy(key).orderBy(order)`` would, in blocks of bounded size.
 

@@ -4,16 +4,17 @@ Spark orders and partitions the sets. Inside a task, a bounded block of them bec
 so that comparing them is one matrix product and no pairs are ever emitted but the best.
 """
 
+import itertools
+import math
 import sys
 from collections.abc import Iterator
 from functools import partial
-from itertools import count as counting
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlake.operators.ordered import with_sequence
@@ -44,15 +45,18 @@ def nearest_sets(sets: DataFrame, count: int, quality: float = 0.97) -> DataFram
     goal = quality * _total(exact)
 
     found = exact.limit(0)
-    for sweep in counting():
-        candidates = _in_signature_order(sets, sweep).mapInArrow(partial(_compare_blocks, count), _PAIRS)
-        found = materialize(_best(candidates.union(found.drop("place")).distinct(), count))
+    for sweep in itertools.count():
+        ordered = _in_signature_order(sets, sweep)
+        candidates = ordered.mapInArrow(partial(_compare_blocks, count), _PAIRS)
+        found = materialize(_best(candidates.union(found.drop("place")), count))
         if _total(found.where(is_probe)) >= goal:
             return found.select("id", "place", "other_id", "similarity")
 
 
 def _best(pairs: DataFrame, count: int) -> DataFrame:
-    return top_per_key(pairs, ["id"], [F.desc("similarity"), "other_id"], count)
+    """Each set's best ``count`` pairs. A pair that was found several times takes one place."""
+    place = F.dense_rank().over(Window.partitionBy("id").orderBy(F.desc("similarity"), "other_id"))
+    return pairs.withColumn("place", place).where(f"place <= {count}").distinct()
 
 
 def _total(pairs: DataFrame) -> float:
@@ -70,7 +74,7 @@ def _in_signature_order(sets: DataFrame, sweep: int) -> DataFrame:
 
 def _blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """``batch`` in equal slices of at most ``_BLOCK_ROWS``."""
-    cuts = np.linspace(0, len(batch), -(-len(batch) // _BLOCK_ROWS) + 1).astype(int)
+    cuts = np.linspace(0, len(batch), math.ceil(len(batch) / _BLOCK_ROWS) + 1).astype(int)
     return (batch.slice(start, stop - start) for start, stop in zip(cuts, cuts[1:]))
 
 
@@ -81,7 +85,7 @@ def _items(sets: pa.RecordBatch) -> pa.Array:
 def _matrix(sets: pa.RecordBatch, items: pa.Array) -> np.ndarray:
     """One row per set and one column per entry of ``items``, with 1 where the set has it."""
     columns = pc.index_in(pc.list_flatten(sets["items"]), items).fill_null(len(items))
-    matrix = np.zeros((len(sets), len(items) + 1))
+    matrix = np.zeros((len(sets), len(items) + 1), np.float32)
     matrix[pc.list_parent_indices(sets["items"]).to_numpy(), columns.to_numpy()] = 1
     return matrix[:, :-1]
 
@@ -90,15 +94,16 @@ def _closest(sets: pa.RecordBatch, others: pa.RecordBatch, count: int) -> pa.Rec
     items = _items(sets)
     shared = _matrix(sets, items) @ _matrix(others, items).T
     sizes, other_sizes = (pc.list_value_length(s["items"]).to_numpy() for s in (sets, others))
-    similarity = shared / (sizes[:, None] + other_sizes - shared)
+    united = np.add.outer(sizes, other_sizes, dtype=shared.dtype) - shared
     ids, other_ids = sets["id"].to_numpy(), others["id"].to_numpy()
-    similarity[ids[:, None] == other_ids] = 0
+    shared[ids[:, None] == other_ids] = 0
 
     kept = min(count, len(others))
-    columns = np.argpartition(-similarity, kept - 1)[:, :kept].ravel()
+    columns = np.argpartition(shared / united, -kept)[:, -kept:].ravel()
     rows = np.repeat(np.arange(len(sets)), kept)
-    pairs = {"id": ids[rows], "other_id": other_ids[columns], "similarity": similarity[rows, columns]}
-    return pa.record_batch(pairs).filter(pairs["similarity"] > 0)
+    similarity = np.divide(shared[rows, columns], united[rows, columns], dtype=np.float64)
+    pairs = {"id": ids[rows], "other_id": other_ids[columns], "similarity": similarity}
+    return pa.record_batch(pairs).filter(similarity > 0)
 
 
 def _compare_with(
@@ -124,7 +129,7 @@ def recommend_items(sets: DataFrame, count: int, max_shared_items: int = 2000) -
     sets = materialize(sets.select(F.col("id").cast("bigint"), "items"))
     kind = sets.schema["items"].dataType.elementType.simpleString()
     together = materialize(
-        sets.mapInArrow(_count_together, f"held {kind}, item {kind}, sets double")
+        sets.mapInArrow(_count_together, f"held {kind}, item {kind}, sets float")
         .groupBy("held", "item")
         .agg(F.sum("sets").alias("sets"))
     )
@@ -152,7 +157,9 @@ def _count_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         )
 
 
-def _recommend(model, count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _recommend(
+    model: Broadcast, count: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     items, cosines = model.value
     for block in (block for batch in batches for block in _blocks(batch)):
         held = _matrix(block, items)
@@ -177,11 +184,14 @@ def _recommend_by_joins(
     )
     related = sets.selectExpr("id", "explode(items) AS held").join(cosines, "held")
     # These are enough of the commonest items to fill up a set that has too few related ones.
-    common = sets.selectExpr("id", f"explode(sequence(0, size(items) + {count})) AS rank").join(ranked, "rank")
+    common = sets.selectExpr("id", f"explode(sequence(0, size(items) + {count})) AS rank")
     scored = (
-        related.unionByName(common, allowMissingColumns=True)
+        related.unionByName(common.join(ranked, "rank"), allowMissingColumns=True)
         .groupBy("id", "item", "rank")
-        .agg(F.expr("round(nvl(sum(score), 0), 9) AS score"), F.expr("any(held <=> item) AS is_held"))
+        .agg(
+            F.expr("round(nvl(sum(score), 0), 9) AS score"), F.expr("any(held <=> item) AS is_held")
+        )
         .where("NOT is_held")
     )
-    return top_per_key(scored, ["id"], [F.desc("score"), "rank"], count).select("id", "place", "item")
+    best = top_per_key(scored, ["id"], [F.desc("score"), "rank"], count)
+    return best.select("id", "place", "item")

@@ -1,4 +1,4 @@
-"""The step that all loads share: parse and check a set of files once, before anything is written."""
+"""What all loads share: parse and check a set of files once, before anything is written."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -78,15 +78,15 @@ class Batch:
 
 @contextmanager
 def checked_batch(files: DataFrame, folder: Folder) -> Iterator[Batch]:
-    """Check ``files``, all of ``folder``, and hold the outcome for the length of a ``with`` block."""
+    """Check ``files``, all of ``folder``, and hold the outcome during a ``with`` block."""
     rejection = F.struct(fault_summary(F.col("faults")).alias("reason"), "faults", "payload")
-    accepted = F.when(is_sound(), typed_records(folder))
+    accepted = F.posexplode_outer(F.when(is_sound(), typed_records(folder)))
     fields = record_columns("record", folder.schema, folder.empty_text_is_null)
     # The payload is left behind before the records are exploded, or each would carry a copy of it.
     rows = (
         checked(files, [folder])
         .withColumn("rejection", F.when(~is_sound(), rejection))
-        .select(*FILE_COLUMNS, "rejection", F.posexplode_outer(accepted).alias("position", "record"))
+        .select(*FILE_COLUMNS, "rejection", accepted.alias("position", "record"))
         .selectExpr("* EXCEPT (record)", *fields)
     )
     with staged(rows) as stored:

@@ -6,7 +6,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.folders import FOLDERS_WITH_IDS, LEAGUE_IDS, LEAGUE_MATCHES, LEAGUE_TEAMS, ROSTERS, Folder
+from matchlake.folders import (
+    FOLDERS_WITH_IDS, LEAGUE_IDS, LEAGUE_MATCHES, LEAGUE_TEAMS, ROSTERS, Folder,
+)
 from matchlake.operators.ordered import with_sequence
 from matchlake.operators.ranking import latest_per_key
 from matchlake.operators.unions import stack
@@ -41,13 +43,16 @@ def crawl_discovery(
     templates = url_templates(warehouse, [folder for level in _LEVELS for folder in level])
     service = service or recorded_service(warehouse)
     leagues = warehouse.read("league_stag").where("is_etl_active").selectExpr(
-        f"'{LEAGUE_IDS.object}' AS object", "leagueid AS id_column_value", "0 AS depth", "0L AS parents"
+        f"'{LEAGUE_IDS.object}' AS object",
+        "leagueid AS id_column_value",
+        "0 AS depth",
+        "0L AS parents",
     )
     registry = warehouse.save("crawl_registry", leagues)
     for depth, folders in enumerate(_LEVELS, start=1):
         requests = with_urls(_wanted(registry, folders), templates)
         answers = fetch_once(warehouse, f"crawl/depth-{depth}", requests, service)
-        landed = answers.where("path IS NOT NULL").selectExpr("folder", "entity_id", "body AS payload")
+        landed = answers.where("path IS NOT NULL").withColumnRenamed("body", "payload")
         found = (
             revealed_ids(landed, folders)
             .groupBy("object", "id_column_value", F.lit(depth).alias("depth"))
@@ -87,7 +92,8 @@ def paced_live_extract(
         for first in range(0, queue.count(), wave_size):
             steps.append(f"paced_extract/wave-{len(steps) + 1}")
             wave = queue.where(F.col("turn").between(first, first + wave_size - 1))
-            answers = fetch_once(warehouse, steps[-1], wave, service, attempt, 60 * service.lanes / rate)
+            pause_seconds = 60 * service.lanes / rate
+            answers = fetch_once(warehouse, steps[-1], wave, service, attempt, pause_seconds)
             throttled = answers.agg(F.avg(F.col("status").eqNullSafe(THROTTLED).cast("int")))
             rate = next_rate(rate, requests_per_minute, throttled.first()[0])
         pending = logged_requests(warehouse, steps).where(

@@ -1,7 +1,7 @@
 """Extracts: fetch JSON from the statistics service and land it in the snapshot store.
 
 An extract refuses to start if its endpoint is not usable. It returns one row per request, with the
-``path`` under which the answer landed, or null if it failed; a failure does not stop other requests.
+``path`` under which the answer landed, or null if it failed; a failure does not stop the others.
 Older snapshots stay, and a rerun overwrites the same paths. Without a ``service``, the recorded
 answers in ``api_responses`` are used.
 """
@@ -164,14 +164,16 @@ def extract_match_details(
 def fetch_pending_matches(
     warehouse: Warehouse, since: datetime, service: Service, pacing: Pacing
 ) -> DataFrame:
-    """Fetch the active matches that have no snapshot from ``since`` on, skipping finished passes."""
+    """Fetch the active matches without a snapshot from ``since`` on. Finished passes stand."""
     templates = url_templates(warehouse, [folders.MATCHES])
     landed = well_named(warehouse.read_or_empty(STORE), [folders.MATCHES]).where(
         F.col("file_time") >= timestamp(since)
     )
     active = _wanted(warehouse, folders.MATCHES).selectExpr("*", "string(entity_id) AS id_text")
     pending = without_keys(active, landed.selectExpr("entity_id AS id_text"), ["id_text"])
-    return fetch(warehouse, "catch_up/matches", with_urls(pending, templates), service, pacing, resume=True)
+    return fetch(
+        warehouse, "catch_up/matches", with_urls(pending, templates), service, pacing, resume=True
+    )
 
 
 def resume_match_extract(

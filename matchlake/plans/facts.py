@@ -56,7 +56,8 @@ def series_facts(matches: DataFrame, dates: DataFrame) -> DataFrame:
         .groupBy("series_id", "team_id")
         .agg(F.sum(F.col("won").cast("int")).alias("wins"), F.count("won").alias("decided"))
     )
-    return fan_out_join(tallies, days.join(repeats, "series_id"), "series_id", "team_id").selectExpr(
+    counted_days = days.join(repeats, "series_id")
+    return fan_out_join(tallies, counted_days, "series_id", spread_by="team_id").selectExpr(
         *SERIES_FACT_KEY,
         "0 AS draw_count",
         "repeats * wins AS win_count",
@@ -72,7 +73,8 @@ def play_facts(stage: DataFrame, matches: DataFrame, dates: DataFrame) -> DataFr
     """
     measures = [F.col(source).alias(name) for name, source in _PLAY_MEASURES.items()]
     facts = stage.select("account_id", "match_id", play_team(), "hero_id", map_id(), *measures)
-    kept = latest_per_known_key(facts, PLAY_FACT_KEY, ["team_id", "hero_id", "map_id", *_PLAY_MEASURES])
+    compared = ["team_id", "hero_id", "map_id", *_PLAY_MEASURES]
+    kept = latest_per_known_key(facts, PLAY_FACT_KEY, compared)
     match_dates = with_date_key(matches.select("match_id", match_day()), dates)
     return kept.join(match_dates, "match_id", "left").select(
         "account_id", "team_id", "hero_id", "date_key", "match_id", "map_id", *_PLAY_MEASURES
@@ -80,7 +82,7 @@ def play_facts(stage: DataFrame, matches: DataFrame, dates: DataFrame) -> DataFr
 
 
 def league_series(matches: DataFrame, leagues: DataFrame) -> DataFrame:
-    """One row per series, league and series type, with the league's name and tier if it is known."""
+    """One row per series, league and series type, with the league's name and tier if known."""
     series = matches.select("series_id", "leagueid", "series_type").distinct()
     return series.join(leagues, "leagueid", "left").selectExpr(
         "series_id", "name AS league_name", "tier AS league_tier", "series_type"
@@ -103,14 +105,18 @@ def write_league_series(warehouse: Warehouse, append: bool = False) -> None:
     warehouse.commit(LEAGUE_SERIES_STEP, {"league_series": change})
 
 
-def build_series_fact(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def build_series_fact(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Merge every team's series results into ``series_fact``, by series, team and date key."""
     warehouse = Warehouse(spark, input_dir, output_dir)
     merge_series_fact(warehouse)
     return warehouse.read("series_fact")
 
 
-def build_play_fact(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def build_play_fact(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Merge the staged player rows into ``play_fact``, by account and match."""
     warehouse = Warehouse(spark, input_dir, output_dir)
     merge_play_fact(warehouse)

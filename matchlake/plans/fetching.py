@@ -1,4 +1,4 @@
-"""What all extracts share: build requests, ask the service, land good answers, log every request."""
+"""What all extracts share: ask the service, land the good answers and log every request."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -49,7 +49,9 @@ def url_templates(warehouse: Warehouse, folders: Sequence[Folder]) -> dict[str,
 def with_urls(wanted: DataFrame, templates: dict[str, str]) -> DataFrame:
     """Turn (folder, entity_id) rows into requests."""
     template = json_literal(templates, "map<string,string>")[F.col("folder")]
-    return wanted.select("folder", "entity_id", request_url(template, F.col("entity_id")).alias("url"))
+    return wanted.select(
+        "folder", "entity_id", request_url(template, F.col("entity_id")).alias("url")
+    )
 
 
 def fetch_once(

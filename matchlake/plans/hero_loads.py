@@ -15,7 +15,7 @@ STEP = "load_heroes"
 
 
 def replace_heroes(warehouse: Warehouse) -> bool:
-    """Replace both tables, and tell whether that happened. A faulty list leaves them as they were."""
+    """Replace both tables, and tell whether that happened. A faulty list leaves them alone."""
     with checked_batch(current_files(warehouse, [HEROES]), HEROES) as batch:
         batch.require_a_file()
         changes = batch.log_entries(warehouse, STEP)
@@ -46,5 +46,5 @@ def load_hero_roles(
     spark: SparkSession, input_dir: str, output_dir: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Replace the heroes and their roles. Returns the roles loaded, numbered in the list's order."""
+    """Replace the heroes and their roles. Returns the roles, numbered in the list's order."""
     return _load(Warehouse(spark, input_dir, output_dir, run_time), "hero_role_stag")

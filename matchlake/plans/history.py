@@ -77,19 +77,24 @@ def match_change_feed(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     fields = schemas.scalar_fields(schemas.LEAGUE_MATCH)
     records = _all_records(Warehouse(spark, input_dir), LEAGUE_MATCHES, fields)
-    later = _last_per_file(records, "match_id").select("path", "match_id", F.struct(*fields).alias("new"))
+    later = _last_per_file(records, "match_id").select(
+        "path", "match_id", F.struct(*fields).alias("new")
+    )
     earlier = (
         later.join(_successors(records, "path").dropna(), "path")
         .selectExpr("next_path AS path", "match_id", "new AS old")
     )
-    differing = ", ".join(f"if(old.{name} <=> new.{name}, NULL, '{name}')" for name in sorted(fields))
+    differing = ", ".join(
+        f"if(old.{name} <=> new.{name}, NULL, '{name}')" for name in sorted(fields)
+    )
     return (
         later.join(earlier, ["path", "match_id"], "full")
         .where("NOT (old <=> new)")
         .selectExpr(
             "path",
             "match_id",
-            "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END change",
+            """CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed'
+                    ELSE 'changed' END AS change""",
             f"if(old IS NULL OR new IS NULL, NULL, concat_ws(',', {differing})) AS changed_fields",
         )
     )
@@ -144,9 +149,13 @@ def rating_at_match_time(spark: SparkSession, input_dir: str) -> DataFrame:
     ratings = latest_per_key(
         records.where("rating IS NOT NULL"), ["team_id", "file_time"], ["path", "position"]
     ).select(
-        "team_id", epoch_seconds(F.col("file_time")).cast("bigint").alias("time"), "rating", "file_time"
+        "team_id",
+        epoch_seconds(F.col("file_time")).cast("bigint").alias("time"),
+        "rating",
+        "file_time",
     )
-    teams = warehouse.read("match_league_stag").select("match_id", "start_time", sides()).selectExpr(
+    matches = warehouse.read("match_league_stag")
+    teams = matches.select("match_id", "start_time", sides()).selectExpr(
         "match_id", "isradiant", "team_id", "start_time AS time"
     )
     return as_of_join(teams, ratings, ["team_id"], "time").groupBy("match_id").agg(

@@ -90,7 +90,9 @@ class TableLoad:
         return warehouse.read(self.table)
 
 
-LEAGUES = TableLoad("load_leagues", folders.LEAGUES, "league_stag", on_insert={"is_etl_active": True})
+LEAGUES = TableLoad(
+    "load_leagues", folders.LEAGUES, "league_stag", on_insert={"is_etl_active": True}
+)
 TEAMS = TableLoad("load_teams", folders.LEAGUE_TEAMS, "league_team_stag")
 ROSTERS = TableLoad(
     "load_rosters", folders.ROSTERS, "player_stag", if_null={"is_current_team_member": False}

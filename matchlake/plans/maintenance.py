@@ -31,7 +31,11 @@ def switch_ids(
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
     is_chosen = (F.col("object") == kind) & F.col("id_column_value").isin(list(ids))
-    switched = warehouse.read("id_registry").where(is_chosen).withColumn("is_active", F.lit(not off))
+    switched = (
+        warehouse.read("id_registry")
+        .where(is_chosen)
+        .withColumn("is_active", F.lit(not off))
+    )
     warehouse.commit("switch_ids", {"id_registry": Merge(switched, REGISTRY_KEY)})
     return switched
 

@@ -99,7 +99,9 @@ def _with_extracts(steps: Sequence[Step], service: Service | None) -> list[Step]
     for step in steps:
         if folder := step.reads:
             name, pacing = extracts.last_step(folder), extracts.PACING[folder]
-            run = partial(extracts.extract, folder=folder, service=service, pacing=pacing, resume=True)
+            run = partial(
+                extracts.extract, folder=folder, service=service, pacing=pacing, resume=True
+            )
             extended.setdefault(name, Step(name, run, step.needs))
             step = replace(step, needs=[name])
         extended[step.name] = step
@@ -115,7 +117,8 @@ def _run_and_count(warehouse: Warehouse, steps: Sequence[Step]) -> DataFrame:
     run_steps(warehouse, steps)
     names = warehouse.spark.tvf.explode(F.lit(TABLES)).toDF("table_name")
     return union_all([*before, *rows_at("end"), names]).groupBy("table_name").agg(
-        F.expr("count_if(at = 'start') AS rows_before"), F.expr("count_if(at = 'end') AS rows_after")
+        F.expr("count_if(at = 'start') AS rows_before"),
+        F.expr("count_if(at = 'end') AS rows_after"),
     )
 
 

@@ -29,7 +29,9 @@ def list_snapshots(spark: SparkSession, input_dir: str) -> DataFrame:
     strays = named.where(~snapshots.is_well_named()).select("path")
     current = snapshots.current_paths(listing, warehouse.read_or_empty("id_registry"), FOLDERS)
     return (
-        ordered_window(listing, ["folder", "entity_id"], [F.desc("file_time")], row_number="recency")
+        ordered_window(
+            listing, ["folder", "entity_id"], [F.desc("file_time")], row_number="recency"
+        )
         .join(current.withColumn("is_current", F.lit(True)), "path", "left")
         .unionByName(strays, allowMissingColumns=True)
         .selectExpr(
@@ -46,7 +48,8 @@ def field_census(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     files = payloads.parsed(snapshots.all_files(Warehouse(spark, input_dir)))
     typed_names = F.transform(
-        "records", lambda record: F.map_entries(F.transform_values(record, lambda _, v: json_type(v)))
+        "records",
+        lambda record: F.map_entries(F.transform_values(record, lambda _, v: json_type(v))),
     )
     fields = files.select(
         "folder", "path", "file_time", F.inline(F.flatten(typed_names)).alias("field", "json_type")
@@ -69,7 +72,9 @@ def schema_drift(spark: SparkSession, input_dir: str) -> DataFrame:
     known = json_literal(known_by_folder, "map<string,array<string>>")[F.col("folder")]
 
     def labelled(names: Column, drift: str) -> Column:
-        return F.transform(names, lambda name: F.struct(name.alias("field"), F.lit(drift).alias("drift")))
+        return F.transform(
+            names, lambda name: F.struct(name.alias("field"), F.lit(drift).alias("drift"))
+        )
 
     def drifts(record: Column) -> Column:
         return F.concat(
@@ -87,7 +92,9 @@ def schema_drift(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def _keys_and_contents(folder: Folder) -> Column:
     """For each record of a sound file, its key and its scalar fields, both as text."""
-    parts = ["bigint(entity_id)" if name == folder.id_column else f"r.{name}" for name in folder.key]
+    parts = [
+        "bigint(entity_id)" if name == folder.id_column else f"r.{name}" for name in folder.key
+    ]
     scalars = [f"r.{name}" for name in scalar_fields(folder.schema.fields)]
     return F.expr(f"""transform(`{folder.name}`, r -> named_struct(
         'key_value', concat_ws(':', {", ".join(parts)}),
@@ -104,7 +111,9 @@ def batch_key_conflicts(spark: SparkSession, input_dir: str) -> DataFrame:
     keyed = [folder for folder in FOLDERS if folder.key]
     files = payloads.sound(snapshots.current_files(Warehouse(spark, input_dir), keyed), keyed)
     return (
-        files.withColumns({f.name: payloads.by_folder({f: payloads.typed_records(f)}) for f in keyed})
+        files.withColumns(
+            {f.name: payloads.by_folder({f: payloads.typed_records(f)}) for f in keyed}
+        )
         .select("folder", "path", F.inline(F.coalesce(*map(_keys_and_contents, keyed))))
         .where("key_value <> ''")
         .groupBy("folder", "key_value")
@@ -124,7 +133,8 @@ def canonical_nested_json(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     files = payloads.parsed(snapshots.current_files(Warehouse(spark, input_dir), [MATCHES]))
     nested = F.transform("records", lambda record: F.transform_values(
-        F.map_filter(record, lambda _, value: is_nested(value)), lambda _, value: canonical_json(value)
+        F.map_filter(record, lambda _, value: is_nested(value)),
+        lambda _, value: canonical_json(value),
     ))
     return files.select("path", F.posexplode(nested).alias("position", "fields")).select(
         "path", "position", F.explode("fields").alias("field", "json_text")
@@ -144,7 +154,9 @@ def load_metrics(spark: SparkSession, input_dir: str) -> DataFrame:
         "array_distinct(flatten(transform(records, record -> map_keys(record)))) AS names",
     )
     # A file is counted in its extra row without a field, so that it is parsed only once.
-    per_field = files.selectExpr("*", "explode(array_append(nvl(names, array()), string(NULL))) AS field")
+    per_field = files.selectExpr(
+        "*", "explode(array_append(nvl(names, array()), string(NULL))) AS field"
+    )
     chosen = per_field.groupBy("folder").agg(
         F.expr("count_if(field IS NULL) AS current_files"),
         F.expr("count_if(records IS NULL) AS unreadable_files"),
@@ -162,7 +174,9 @@ def fetch_backlog(
     """List the active ids whose newest snapshot is 'missing', 'unreadable' or 'stale'."""
     warehouse = Warehouse(spark, input_dir)
     active = active_ids(warehouse.read("id_registry"), FOLDERS_WITH_IDS)
-    newest = payloads.parsed(snapshots.current_files(warehouse, FOLDERS_WITH_IDS, all_if_none_active=False))
+    newest = payloads.parsed(
+        snapshots.current_files(warehouse, FOLDERS_WITH_IDS, all_if_none_active=False)
+    )
     fetched = newest.selectExpr(
         "folder", "bigint(entity_id) AS entity_id", "file_time", "records IS NULL AS is_unreadable"
     )
@@ -173,6 +187,8 @@ def fetch_backlog(
     )
     return (
         active.join(fetched, ["folder", "entity_id"], "left")
-        .select("folder", "entity_id", reason.alias("reason"), F.col("file_time").alias("last_fetched"))
+        .select(
+            "folder", "entity_id", reason.alias("reason"), F.col("file_time").alias("last_fetched")
+        )
         .where("reason IS NOT NULL")
     )

@@ -34,7 +34,7 @@ _SHARED_MATCH_FIELDS = [
 
 
 def check_constraints(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Count the rows of each merged table that break its keys, required columns or length limits."""
+    """Count the rows of each merged table that break a key, a length limit or NOT NULL."""
     warehouse = Warehouse(spark, input_dir)
     reports = {
         load.table: constraint_violations(
@@ -58,7 +58,8 @@ def orphan_references(spark: SparkSession, input_dir: str) -> DataFrame:
         for relation, (table, columns, parent) in _REFERENCES.items()
     }, "relation")
     parents = stack({
-        table: warehouse.read(table).selectExpr(f"{key} AS id") for table, key in _PARENT_KEYS.items()
+        table: warehouse.read(table).selectExpr(f"{key} AS id")
+        for table, key in _PARENT_KEYS.items()
     }, "parent")
     counted = mentions.where("id IS NOT NULL").groupBy("relation", "parent", "id").count()
     return without_keys(counted, parents, ["parent", "id"]).selectExpr(
@@ -110,5 +111,6 @@ def match_lineup_audit(spark: SparkSession, input_dir: str) -> DataFrame:
                AS wrong_results""",
         )
         .fillna(0)
-        .where("radiant_plays <> 5 OR dire_plays <> 5 OR sideless_plays + repeated_heroes + wrong_results > 0")
+        .where("""radiant_plays <> 5 OR dire_plays <> 5
+                  OR sideless_plays > 0 OR repeated_heroes > 0 OR wrong_results > 0""")
     )

@@ -90,7 +90,7 @@ MATCH_PLAYER = _fields("""
 
 _AUDIT = _fields("created timestamp_ntz, modified timestamp_ntz")
 
-# The tables with a declared schema. Those that jobs derive take the schema that they are written with.
+# The tables with a declared schema. All others keep the schema that they were written with.
 TABLES: Mapping[str, Fields] = {
     "bronze_files": _fields("path string, landed_at timestamp_ntz, payload string"),
     "api_responses": _fields(

@@ -33,7 +33,8 @@ def by_folder(choices: dict[Folder, Column], otherwise: Column | None = None) ->
 @cache
 def _reshaped_records(*folders: Folder) -> Column:
     def reshape(records: Column) -> Column:
-        return by_folder({f: F.transform(records, f.reshape) for f in folders if f.reshape}, records)
+        reshapes = {f: F.transform(records, f.reshape) for f in folders if f.reshape}
+        return by_folder(reshapes, otherwise=records)
 
     return let(_records(), reshape)
 
@@ -100,7 +101,7 @@ def typed_records(folder: Folder) -> Column:
 def sound_rows(
     files: DataFrame, folder: Folder, carry: Sequence[str] = (), keep_empty_files: bool = False
 ) -> DataFrame:
-    """One row per record of the sound ``files``: the ``carry`` columns, ``position`` and its fields.
+    """One row per record of the sound ``files``: ``carry`` columns, ``position`` and fields.
 
     With ``keep_empty_files``, a sound file without records gives one row whose position is null.
     """

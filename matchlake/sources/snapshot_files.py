@@ -34,7 +34,8 @@ def write_files(snapshots: DataFrame, root: str) -> None:
     """
     root = FileSystem(snapshots.sparkSession, root).qualified(root)
     contents = snapshots.select("path", F.col("payload").cast("binary"))
-    contents.mapInArrow(partial(_write, root), "path string").write.save(format="noop", mode="append")
+    written = contents.mapInArrow(partial(_write, root), "path string")
+    written.write.save(format="noop", mode="append")
 
 
 def read_files(spark: SparkSession, root: str) -> DataFrame:

@@ -29,7 +29,9 @@ def with_name_parts(files: DataFrame) -> DataFrame:
     """Add ``folder``, ``entity_id`` and ``file_time``, which count if ``is_well_named`` holds."""
     path = F.col("path")
     return files.withColumns({
-        "folder": path_folder(path), "entity_id": path_entity_id(path), "file_time": path_time(path),
+        "folder": path_folder(path),
+        "entity_id": path_entity_id(path),
+        "file_time": path_time(path),
     })
 
 

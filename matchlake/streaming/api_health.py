@@ -17,7 +17,7 @@ def _health(warehouse: Warehouse) -> ChangeLog:
 
 
 def watch_api_health(warehouse: Warehouse, answers: DataFrame) -> list[Output]:
-    """Keep each endpoint's calls and failures in ``api_health``, per half hour, every ten minutes."""
+    """Keep ``api_health``: each endpoint's calls in half hours that start every ten minutes."""
     calls = answers.select(
         F.regexp_replace("url", _ID_SEGMENT, "{}").alias("endpoint"),
         "responded_at",
@@ -48,5 +48,6 @@ def stream_api_health(
     Timeouts and cut-off bodies are failures too.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
-    replay(warehouse, watch_api_health, {"api_responses": warehouse.read("api_responses")}, deliveries)
+    answers = warehouse.read("api_responses")
+    replay(warehouse, watch_api_health, {"api_responses": answers}, deliveries)
     return _health(warehouse).current()

@@ -16,6 +16,7 @@ _SESSION_GAP_SECONDS = 3 * 3600
 _LATE_AFTER_SECONDS = 72 * 3600
 
 _SERIES_TEAM = ["series_id", "team_id"]
+_WIN = ["start_time", "match_id", "wins_needed"]
 # No series takes more wins than this.
 _MOST_WINS_NEEDED = 3
 
@@ -38,18 +39,20 @@ def _combined_scores(counts: DataFrame, wins: DataFrame) -> DataFrame:
     totals = counts.groupBy(*_SERIES_TEAM).agg(
         *(F.sum(name).alias(name) for name in ["wins", "losses", "undecided"])
     )
-    can_clinch = wins.withColumn("can_clinch", F.col("wins_needed").isNotNull())
-    early = (
-        top_per_key(can_clinch, [*_SERIES_TEAM, "can_clinch"], ["start_time", "match_id"], _MOST_WINS_NEEDED)
-        .groupBy(*_SERIES_TEAM)
-        .agg(F.expr("sort_array(collect_list(struct(start_time, match_id, wins_needed))) early_wins"))
+    earliest = top_per_key(
+        wins.selectExpr("*", "wins_needed IS NOT NULL AS can_clinch"),
+        key=[*_SERIES_TEAM, "can_clinch"],
+        order=["start_time", "match_id"],
+        count=_MOST_WINS_NEEDED,
     )
+    in_order = F.sort_array(F.collect_list(F.struct(*_WIN)))
+    early = earliest.groupBy(*_SERIES_TEAM).agg(in_order.alias("early_wins"))
     clinch = "get(filter(early_wins, (win, earlier) -> earlier + 1 >= win.wins_needed), 0).match_id"
     return totals.join(early, _SERIES_TEAM, "left").withColumn("clinched_match_id", F.expr(clinch))
 
 
 def score_series(warehouse: Warehouse, matches: DataFrame) -> list[Output]:
-    """Keep each team's score in every series, and the match that clinched it, in ``series_scores``."""
+    """Keep ``series_scores``: each team's score in a series, and the match that clinched it."""
     scores = _series_scores(warehouse)
 
     def update(batch: MicroBatch) -> None:
@@ -57,7 +60,7 @@ def score_series(warehouse: Warehouse, matches: DataFrame) -> list[Output]:
             *_SERIES_TEAM, "bigint(won IS TRUE) AS wins", "bigint(won IS FALSE) AS losses",
             "bigint(won IS NULL) AS undecided",
         )
-        wins = batch.rows.where("won").select(*_SERIES_TEAM, "start_time", "match_id", "wins_needed")
+        wins = batch.rows.where("won").select(*_SERIES_TEAM, *_WIN)
         if not batch.is_first:
             earlier = scores.current(keys=batch.rows)
             counts = counts.unionByName(earlier.select(*counts.columns))
@@ -80,7 +83,9 @@ def date_plays(
         "account_id", "match_id", play_team(), "hero_id", "kills", "assists",
         F.pmod(F.hash(*player_rows.columns), F.lit(salts)).alias("salt"),
     )
-    dated = with_date_key(matches.select("match_id", "leagueid", match_day()), warehouse.read("date_dimension"))
+    dated = with_date_key(
+        matches.select("match_id", "leagueid", match_day()), warehouse.read("date_dimension")
+    )
     salted = dated.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     facts = plays.join(salted, ["match_id", "salt"]).select(
         "account_id", "match_id", "team_id", "hero_id", "leagueid", "date_key", "kills", "assists"
@@ -89,9 +94,10 @@ def date_plays(
 
 
 def total_league_days(warehouse: Warehouse, matches: DataFrame) -> list[Output]:
-    """Keep daily totals per league in ``league_activity``, and undated matches in ``undated_matches``.
+    """Keep daily totals per league in ``league_activity``.
 
-    A match is late if it was loaded more than 72 hours after it began.
+    A match is late if it was loaded more than 72 hours after it began. Matches without a time are
+    set aside in ``undated_matches``.
     """
     delay = epoch_seconds(F.col("created")) - F.col("start_time")
     days = matches.where("start_time IS NOT NULL").groupBy("leagueid", match_day()).agg(
@@ -142,7 +148,8 @@ def group_team_sessions(warehouse: Warehouse, matches: DataFrame) -> list[Output
     def update(batch: MicroBatch) -> None:
         stretches = batch.rows
         if not batch.is_first:
-            stretches = stretches.unionByName(having_keys(warehouse.read(table), batch.rows, ["team_id"]))
+            stored = having_keys(warehouse.read(table), batch.rows, ["team_id"])
+            stretches = stretches.unionByName(stored)
         batch.commit({table: Merge(_merged_sessions(stretches), ["team_id"])})
 
     played = matches.where("start_time IS NOT NULL").selectExpr(
@@ -166,7 +173,7 @@ def stream_series_scores(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *,
     deliveries: int = DEFAULT_DELIVERIES,
 ) -> DataFrame:
-    """Replay the matches and keep a live score for every series, with the match that clinched it."""
+    """Replay the matches and keep a live score for every series, with its clinching match."""
     warehouse = Warehouse(spark, input_dir, output_dir)
     replay(warehouse, score_series, _stored_matches(warehouse), deliveries)
     return _series_scores(warehouse).current().drop("early_wins")
@@ -197,7 +204,7 @@ def stream_team_sessions(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *,
     deliveries: int = DEFAULT_DELIVERIES,
 ) -> DataFrame:
-    """Replay the matches and group each team's into sessions, with at most three hours between starts."""
+    """Replay the matches and group each team's into sessions of starts at most 3 hours apart."""
     warehouse = Warehouse(spark, input_dir, output_dir)
     replay(warehouse, group_team_sessions, _stored_matches(warehouse), deliveries)
     return warehouse.read("team_sessions")

@@ -48,7 +48,7 @@ class MicroBatch:
         return self.warehouse.is_done(f"stream/{self.name}", run=f"batch {self.number}")
 
     def commit(self, changes: Mapping[str, Change]) -> None:
-        """Apply all changes that the batch causes. A stream's first batch starts its tables anew."""
+        """Apply all changes that the batch causes. The first batch starts its tables anew."""
         if self.is_first:
             changes = {table: Replace(change.rows) for table, change in changes.items()}
         self.warehouse.commit(f"stream/{self.name}", changes, run=f"batch {self.number}")

@@ -32,26 +32,32 @@ def track_latest_snapshots(warehouse: Warehouse, files: DataFrame) -> list[Outpu
     return [Output("latest_snapshots", newest, upsert, mode="update")]
 
 
+def _newer_than_stored(records: DataFrame, stored: DataFrame) -> DataFrame:
+    version = F.struct(*RECORD_ORDER)
+    return (
+        records.join(stored.select("match_id", version.alias("stored")), "match_id", "left")
+        .where(F.col("stored").isNull() | (version > F.col("stored")))
+        .drop("stored")
+    )
+
+
 def upsert_matches(warehouse: Warehouse, files: DataFrame) -> list[Output]:
     """Upsert landing match documents into ``live_match_details``, unless a newer one is there.
 
-    Faulty files go to ``live_rejected_files``, and records without an id to ``live_rejected_records``.
+    Faulty files go to ``live_rejected_files``, and records without a match id go to
+    ``live_rejected_records``.
     """
     table = "live_match_details"
 
     def upsert(batch: MicroBatch) -> None:
         with checked_batch(batch.rows, MATCHES) as documents:
             records = documents.records()
-            newest = latest_per_key(records.where("match_id IS NOT NULL"), ["match_id"], RECORD_ORDER)
+            keyed = records.where("match_id IS NOT NULL")
+            newest = latest_per_key(keyed, ["match_id"], RECORD_ORDER)
             if not batch.is_first:
-                version = F.struct(*RECORD_ORDER)
-                stored = warehouse.read(table).select("match_id", version.alias("stored"))
-                newest = (
-                    newest.join(stored, "match_id", "left")
-                    .where(F.col("stored").isNull() | (version > F.col("stored")))
-                    .drop("stored")
-                )
-            keyless = records.where("match_id IS NULL").withColumn("reason", F.lit("required match_id"))
+                newest = _newer_than_stored(newest, warehouse.read(table))
+            reason = F.lit("required match_id")
+            keyless = records.where("match_id IS NULL").withColumn("reason", reason)
             batch.commit({
                 table: Merge(newest, ["match_id"]),
                 "live_rejected_files": Append(documents.rejected()),
@@ -62,7 +68,7 @@ def upsert_matches(warehouse: Warehouse, files: DataFrame) -> list[Output]:
 
 
 def discover_ids(warehouse: Warehouse, files: DataFrame) -> list[Output]:
-    """Append each id that a sound snapshot names and the registry lacks to ``fetch_queue``, once."""
+    """Append each unregistered id that a sound snapshot names to ``fetch_queue``, once."""
     key = ["object", "id_column_name", "id_column_value"]
     registered = warehouse.read_or_empty("id_registry").where(F.col("source") == SOURCE)
     named = revealed_ids(well_named(files, _REVEALING_FOLDERS), _REVEALING_FOLDERS).select(*key)
@@ -75,7 +81,8 @@ def stream_latest_snapshots(
 ) -> DataFrame:
     """Replay the store and track the newest snapshot of every id, with its number of versions."""
     warehouse = Warehouse(spark, input_dir, output_dir)
-    replay(warehouse, track_latest_snapshots, {STORE: warehouse.read(STORE).drop("payload")}, deliveries)
+    listing = warehouse.read(STORE).drop("payload")
+    replay(warehouse, track_latest_snapshots, {STORE: listing}, deliveries)
     return warehouse.read("latest_snapshots")
 
 
@@ -83,9 +90,10 @@ def stream_match_upserts(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *,
     deliveries: int = DEFAULT_DELIVERIES,
 ) -> DataFrame:
-    """Replay the match documents into a detail table that starts empty. Returns its main columns."""
+    """Replay the match documents into a new detail table, and return its main columns."""
     warehouse = Warehouse(spark, input_dir, output_dir)
-    replay(warehouse, upsert_matches, {STORE: in_folders(warehouse.read(STORE), [MATCHES])}, deliveries)
+    documents = in_folders(warehouse.read(STORE), [MATCHES])
+    replay(warehouse, upsert_matches, {STORE: documents}, deliveries)
     return warehouse.read("live_match_details").selectExpr(
         "match_id", "file_time", "leagueid", "start_time", "duration", "radiant_win",
         "positive_votes", "negative_votes", "json_array_length(players) AS player_count",
@@ -98,5 +106,6 @@ def stream_id_discovery(
 ) -> DataFrame:
     """Replay the store and announce every league, team, account and match id not yet registered."""
     warehouse = Warehouse(spark, input_dir, output_dir)
-    replay(warehouse, discover_ids, {STORE: in_folders(warehouse.read(STORE), _REVEALING_FOLDERS)}, deliveries)
+    files = in_folders(warehouse.read(STORE), _REVEALING_FOLDERS)
+    replay(warehouse, discover_ids, {STORE: files}, deliveries)
     return warehouse.read("fetch_queue")

@@ -26,8 +26,9 @@ ODD_VALUES = [
     '"1.0"', '""', '"true"', '"True"', '"NaN"', '"x"', "true", "0", "[]", '{"a":[1,null]}', "null",
 ]
 BROKEN_PAYLOADS = [
-    "", "   ", "null", "5", '"text"', "[1]", "[{}, null]", "[[{}]]", '["{}"]', "{} {}", "{},{}", "[{}]]",
-    "[{}],[{}]", "{'a': 1}", '{"a": NaN}', '[{"a": 1}', '{"a": 1,}', "﻿{}",
+    "", "   ", "null", "5", '"text"', "[1]", "[{}, null]", "[[{}]]", '["{}"]', "{} {}", "{},{}",
+    "[{}]]",
+    "[{}],[{}]", "{'a': 1}", '{"a": NaN}', '[{"a": 1}', '{"a": 1,}', "\ufeff{}",
 ]
 STRAY_PATHS = [
     "players/players-1-2023_02_30_00_00_00.json",
@@ -142,7 +143,9 @@ class Maker(random.Random):
             leads = [None, 0, -2147483648, *range(-9000, 9000, 1000), 1999]
             return self.some(lambda: odd_or(lambda: self.choice(leads)), 35)
         words = [*"abcdefghijk", "A", "é", "Ａ", "😀", 'x"y']
-        counts = [1, 2, 3, 0, -1, Raw("1.50"), Raw("25E-4"), Raw("1e21"), "2", None, {"z": 1, "a": None}]
+        counts = [
+            1, 2, 3, 0, -1, Raw("1.50"), Raw("25E-4"), Raw("1e21"), "2", None, {"z": 1, "a": None}
+        ]
         return Pairs(self.some(lambda: (self.choice(words), self.choice(counts)), 14))
 
     def folder_record(self, folder):
@@ -219,8 +222,12 @@ def _snapshots(make):
     for n, text in enumerate(ODD_VALUES):
         record = dict.fromkeys(["duration", "leagueid", "radiant_win"], Raw(text))
         files.append(snapshot("matches", 800 + n, 3, to_json({"match_id": 800 + n, **record})))
-        files.append(snapshot("matches", 700 + n, 3, to_json({"match_id": 700 + n, "league": Raw(text)})))
-        files.append(snapshot("leagues-team", 800 + n, 3, to_json({"team_id": 1, "rating": Raw(text)})))
+        files.append(
+            snapshot("matches", 700 + n, 3, to_json({"match_id": 700 + n, "league": Raw(text)}))
+        )
+        files.append(
+            snapshot("leagues-team", 800 + n, 3, to_json({"team_id": 1, "rating": Raw(text)}))
+        )
     leagues = [make.record(schemas.LEAGUE, 0, ["leagueid"]) for _ in range(20)]
     heroes = [make.record(schemas.HERO, 0) for _ in range(16)]
     return [*files, snapshot("leagues", None, 30, leagues), snapshot("heroes", None, 30, heroes)]
@@ -233,7 +240,9 @@ def _responses(make):
             for body in make.payloads(folder, make.choice([0, 1, 2, 3, 4, 4])):
                 rows.append({
                     "url": URLS[folder].format(entity_id),
-                    "responded_at": datetime(2023, 12, 31, 1, make.choice([0, 9, 10, 30]), 59, 999_999),
+                    "responded_at": datetime(
+                        2023, 12, 31, 1, make.choice([0, 9, 10, 30]), 59, 999_999
+                    ),
                     "status": make.choice([200] * 7 + [304, 404, 429, 503, None]),
                     "body": make.or_null(body, 0.05),
                 })
@@ -281,10 +290,15 @@ def awkward_tables(seed=11) -> dict[str, list[dict]]:
     matches = []
     for match_id in MATCHES:
         series_id = 0 if make.sometimes(0.3) else match_id // 3
-        teams = make.choices(TEAMS, k=2) if series_id == 0 else [series_id % 10 + 1, series_id % 7 + 1]
+        teams = make.choices(TEAMS, k=2) if series_id == 0 else [
+            series_id % 10 + 1, series_id % 7 + 1
+        ]
         make.shuffle(teams)
         matches.append(make.stored(
-            "match_league_stag", match_id=match_id, match_league_sk=3 * match_id, series_id=series_id,
+            "match_league_stag",
+            match_id=match_id,
+            match_league_sk=3 * match_id,
+            series_id=series_id,
             leagueid=make.choice([1, 1, 2, 3, 99]), radiant_team_id=teams[0], dire_team_id=teams[1],
         ))
     days = [date(2023, 1, 2) + timedelta(days=n) for n in range(120) if n != 30]
@@ -307,7 +321,12 @@ def awkward_tables(seed=11) -> dict[str, list[dict]]:
         "people_stag": [make.stored("people_stag", account_id=value) for value in ACCOUNTS[::2]],
         "match_league_stag": matches,
         "match_details_stag": [
-            make.stored("match_details_stag", match_id=match_id, match_details_sk=sk, leagueid=make.choice([1, 2, None]))
+            make.stored(
+                "match_details_stag",
+                match_id=match_id,
+                match_details_sk=sk,
+                leagueid=make.choice([1, 2, None]),
+            )
             for sk, match_id in enumerate(detail_ids, start=1)
         ],
         "match_stage": _player_rows(make, matches),

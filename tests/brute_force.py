@@ -1,4 +1,4 @@
-"""The snapshot rules and the loads once more, file by file in plain Python, to check the jobs by."""
+"""The snapshot rules and the loads once more, file by file in plain Python."""
 
 import json
 import re
@@ -29,7 +29,9 @@ REQUIRED = {
     "league-matches": ["match_id", "leagueid", "radiant_team_id", "dire_team_id", "series_id"],
 }
 LONGEST = {
-    "heroes": {"name": 255, "localized_name": 255, "primary_attr": 10, "attack_type": 10, "roles": 20},
+    "heroes": {
+        "name": 255, "localized_name": 255, "primary_attr": 10, "attack_type": 10, "roles": 20
+    },
     "teams-players": {"name": 255},
 }
 REGISTRY_OBJECTS = {
@@ -51,7 +53,9 @@ REGISTERED = {
     "player_stag": ("player", "account_id"), "match_league_stag": ("match", "match_id"),
 }
 CHILDREN = {
-    "chat": schemas.CHAT_LINE, "draft_timings": schemas.DRAFT_TIMING, "objectives": schemas.OBJECTIVE,
+    "chat": schemas.CHAT_LINE,
+    "draft_timings": schemas.DRAFT_TIMING,
+    "objectives": schemas.OBJECTIVE,
     "picks_bans": schemas.PICK_OR_BAN, "players": schemas.MATCH_PLAYER,
 }
 
@@ -238,7 +242,9 @@ class Tables(dict):
         chosen = []
         for folder in folders or FIELDS:
             files = self.files(folder)
-            wanted = set(map(str, self.active_ids(folder))) if folder in REGISTRY_OBJECTS else {None}
+            wanted = set(map(str, self.active_ids(folder))) if folder in REGISTRY_OBJECTS else {
+                None
+            }
             newest = {file.entity_id: file for file in files if file.entity_id in wanted}
             chosen += [file for file in files if not wanted or newest.get(file.entity_id) is file]
         return chosen
@@ -269,7 +275,7 @@ class Tables(dict):
         return self["id_registry"]
 
     def children(self, array) -> list[dict]:
-        """The elements of one array of the current match documents, with their parent and position."""
+        """The elements of one array of the current match documents, with parent and position."""
 
         def fits(record):
             return convert(record.get("match_id"), "bigint") not in (None, MISFIT) and all(
@@ -324,4 +330,5 @@ class Tables(dict):
 
 
 def is_good(answer) -> bool:
-    return answer["status"] is not None and answer["status"] < 400 and parse(answer["body"]) is not MISFIT
+    is_success = answer["status"] is not None and answer["status"] < 400
+    return is_success and parse(answer["body"]) is not MISFIT

@@ -13,7 +13,8 @@ from tests.support import rows_of, write_tables
 
 def test_active_players(spark, input_dir):
     days = Tables(input_dir).sql("""
-        SELECT CAST(make_timestamp(start_time * 1000000) AS DATE) AS day, list(account_id) AS accounts
+        SELECT CAST(make_timestamp(start_time * 1000000) AS DATE) AS day,
+               list(account_id) AS accounts
         FROM match_stage JOIN match_league_stag USING (match_id)
         WHERE account_id IS NOT NULL AND start_time IS NOT NULL GROUP BY day
     """)
@@ -24,17 +25,22 @@ def test_active_players(spark, input_dir):
     for row in estimates:
         assert row["player_rows"] == len(accounts[row["day"]])
         for length in (1, 7, 30):
-            exact = len(set().union(*(accounts.get(row["day"] - timedelta(n), []) for n in range(length))))
+            exact = len(
+                set().union(*(accounts.get(row["day"] - timedelta(n), []) for n in range(length)))
+            )
             assert abs(row[f"accounts_{length}d"] - exact) <= max(3, 0.05 * exact)
 
 
 def test_hero_benchmarks(spark, input_dir):
     groups = Tables(input_dir).sql("""
         SELECT hero_id, measure, list(amount) AS amounts
-        FROM match_stage UNPIVOT (amount FOR measure IN (gold_per_min, xp_per_min, last_hits, hero_damage))
+        FROM match_stage
+        UNPIVOT (amount FOR measure IN (gold_per_min, xp_per_min, last_hits, hero_damage))
         WHERE hero_id IS NOT NULL GROUP BY ALL
     """)
-    amounts = {(row["hero_id"], row["measure"]): np.array(row["amounts"]) for row in groups.to_pylist()}
+    amounts = {
+        (row["hero_id"], row["measure"]): np.array(row["amounts"]) for row in groups.to_pylist()
+    }
     for row in rows_of(sketches.approx_hero_benchmarks(spark, input_dir)):
         values = amounts.pop((row["hero_id"], row["measure"]))
         assert row["value_count"] == len(values)
@@ -48,10 +54,14 @@ def test_hero_benchmarks(spark, input_dir):
 
 
 def assert_frequent_messages(spark, input_dir):
-    messages = Tables(input_dir).sql("SELECT unnest(chat ->> '$[*].key') AS key FROM match_league_stag")
+    messages = Tables(input_dir).sql(
+        "SELECT unnest(chat ->> '$[*].key') AS key FROM match_league_stag"
+    )
     uses = Counter(messages["key"].drop_null().to_pylist())
     total = uses.total()
-    rows = {row["message"]: row for row in rows_of(sketches.approx_frequent_messages(spark, input_dir))}
+    rows = {
+        row["message"]: row for row in rows_of(sketches.approx_frequent_messages(spark, input_dir))
+    }
 
     assert rows.keys() >= {message for message, count in uses.items() if count >= 0.005 * total}
     for message, row in rows.items():
@@ -66,7 +76,8 @@ def test_frequent_messages(spark, input_dir):
 def test_frequent_messages_among_more_distinct_ones_than_are_tracked(spark, tmp_path):
     # Made-up chat: in each match, 197 messages that never come again and three that do.
     chats = (
-        [f"once {match} {n}" for n in range(197)] + ["gg", f"half {match % 2}", f"most {match % 5 > 0}"]
+        [f"once {match} {n}" for n in range(197)]
+        + ["gg", f"half {match % 2}", f"most {match % 5 > 0}"]
         for match in range(400)
     )
     matches = [{"chat": json.dumps([{"key": message} for message in chat])} for chat in chats]

@@ -53,7 +53,9 @@ def watched(spark, input_dir, lanes=1):
     (extracts.extract_league_matches, "league-matches", 1, 0),
     (extracts.extract_match_details, "matches", 1, 40),
 ])
-def test_good_answers_land_beside_older_snapshots(spark, input_dir, tmp_path, job, folder, attempts, pause):
+def test_good_answers_land_beside_older_snapshots(
+    spark, input_dir, tmp_path, job, folder, attempts, pause
+):
     tables, service = Tables(input_dir), watched(spark, input_dir)
     expected = [tables.fetch(folder, wanted, attempts) for wanted in tables.wanted_ids(folder)]
 
@@ -89,7 +91,10 @@ def test_a_rerun_overwrites_the_same_paths(spark, tmp_path):
 
 
 @pytest.mark.parametrize("config", [
-    [], [CONFIG[0] | {"is_active": False}], [CONFIG[0] | {"is_active": None}], [CONFIG[0] | {"source_api": None}],
+    [],
+    [CONFIG[0] | {"is_active": False}],
+    [CONFIG[0] | {"is_active": None}],
+    [CONFIG[0] | {"source_api": None}],
 ])
 def test_an_unusable_endpoint_is_refused_before_any_request(spark, tmp_path, config):
     source = write_tables(tmp_path, ingestion_config=config, api_responses=[])
@@ -101,7 +106,11 @@ def test_an_unusable_endpoint_is_refused_before_any_request(spark, tmp_path, con
 
 def test_resumed_extract_asks_nothing_twice(spark, input_dir):
     tables, service = Tables(input_dir), watched(spark, input_dir)
-    fresh = {file.entity_id for file in tables.files("matches") if file.file_time >= datetime(2023, 12, 1)}
+    fresh = {
+        file.entity_id
+        for file in tables.files("matches")
+        if file.file_time >= datetime(2023, 12, 1)
+    }
     expected = [
         tables.fetch("matches", match_id, attempts=3) | {"match_id": match_id}
         for match_id in tables.active_ids("matches") if str(match_id) not in fresh
@@ -140,12 +149,20 @@ def test_paced_extract_slows_down_when_throttled_and_recovers(spark, tmp_path):
         ingestion_config=CONFIG,
         id_registry=[registered(MATCH_IDS, match_id) for match_id in statuses],
         api_responses=[
-            {"call_id": n, "url": f"7/{match_id}", "responded_at": datetime(2023, 12, 1), "status": status, "body": "{}"}
+            {
+                "call_id": n,
+                "url": f"7/{match_id}",
+                "responded_at": datetime(2023, 12, 1),
+                "status": status,
+                "body": "{}",
+            }
             for match_id, answers in statuses.items() for n, status in enumerate(answers)
         ],
     )
     service = watched(spark, source, lanes=3)
-    result = crawl.paced_live_extract(spark, source, service=service, requests_per_minute=60, wave_size=2)
+    result = crawl.paced_live_extract(
+        spark, source, service=service, requests_per_minute=60, wave_size=2
+    )
 
     assert tuples_of(result, "entity_id", "attempts", "status") == [
         (1, 2, 200), (2, 1, 404), (3, 1, 200), (4, 1, 200), (5, 3, 200), (6, 3, None),
@@ -156,7 +173,9 @@ def test_paced_extract_slows_down_when_throttled_and_recovers(spark, tmp_path):
 
 def test_live_answers_land_and_load(spark, tmp_path):
     def transport(url):
-        return {"5/1": (200, '{"profile": {"account_id": 1}}'), "5/2": (None, None)}.get(url, (429, None))
+        return {
+            "5/1": (200, '{"profile": {"account_id": 1}}'), "5/2": (None, None)
+        }.get(url, (429, None))
 
     def sleep(seconds):
         with open(pauses, "a") as log:
@@ -170,7 +189,9 @@ def test_live_answers_land_and_load(spark, tmp_path):
         pacing=Pacing(attempts=2, pause_seconds=40, retry_wait_seconds=60),
     )
 
-    assert tuples_of(result, "entity_id", "attempts", "status") == [(1, 1, 200), (2, 2, None), (3, 2, 429)]
+    assert tuples_of(result, "entity_id", "attempts", "status") == [
+        (1, 1, 200), (2, 2, None), (3, 2, 429)
+    ]
     assert sorted(map(int, pauses.read_text().split())) == [40, 40, 40, 41, 41, 60]
     assert [row["account_id"] for row in rows_of(loads.load_accounts(spark, source, place))] == [1]
 

@@ -16,7 +16,9 @@ def test_backfill_equals_merging_the_files_one_by_one(spark, input_dir, tmp_path
     matches = {}
     for file in Tables(input_dir).sound_files("league-matches"):
         for record in {record["match_id"]: record for record in file.loaded()}.values():
-            row = matches.setdefault(record["match_id"], {"created": file.file_time, "snapshots": 0})
+            row = matches.setdefault(
+                record["match_id"], {"created": file.file_time, "snapshots": 0}
+            )
             row.update(record, modified=file.file_time, snapshots=row["snapshots"] + 1)
 
     assert_rows(history.backfill_league_matches(spark, input_dir, str(tmp_path)), matches.values())
@@ -87,9 +89,15 @@ def test_rating_at_match_time(spark, input_dir):
     for match in tables["match_league_stag"]:
         row = {"match_id": match["match_id"]}
         seconds = match["start_time"]
-        start = datetime.min if seconds is None else datetime(1970, 1, 1) + timedelta(seconds=seconds)
+        start = datetime.min if seconds is None else datetime(1970, 1, 1) + timedelta(
+            seconds=seconds
+        )
         for side in ("radiant", "dire"):
-            earlier = [seen[1:] for seen in observations[match[f"{side}_team_id"]] if seen[2] <= start]
-            row[f"{side}_rating"], row[f"{side}_rated_at"] = earlier[-1] if earlier else (None, None)
+            earlier = [
+                seen[1:] for seen in observations[match[f"{side}_team_id"]] if seen[2] <= start
+            ]
+            row[f"{side}_rating"], row[f"{side}_rated_at"] = earlier[-1] if earlier else (
+                None, None
+            )
         expected.append(row)
     assert_rows(history.rating_at_match_time(spark, input_dir), expected)

@@ -20,19 +20,24 @@ def applied(spark, texts, *expressions):
 def damaged_documents():
     """Made-up documents, each with up to three characters dropped, changed or added."""
     chance = random.Random(6)
-    originals = ['[{"a": 1, "b": {"c": [true, null, "x"]}}, {}]', '{"a": -1.5e3, "a": "\\n", "b": [{}]}']
+    originals = [
+        '[{"a": 1, "b": {"c": [true, null, "x"]}}, {}]', '{"a": -1.5e3, "a": "\\n", "b": [{}]}'
+    ]
     for _ in range(6000):
         text = chance.choice(originals)
         for _ in range(chance.randint(1, 3)):
             at = chance.randrange(len(text) + 1)
-            text = text[:at] + chance.choice(["", *'[]{},:"\\ 01e\'\f']) + text[at + chance.randint(0, 1):]
+            added = chance.choice(["", *'[]{},:"\\ 01e\'\f'])
+            text = text[:at] + added + text[at + chance.randint(0, 1):]
         yield text
 
 
 def test_only_whole_json_is_accepted(spark):
     text = F.col("text")
     texts = [*BROKEN_PAYLOADS, *damaged_documents(), None]
-    for given, is_valid, names in applied(spark, texts, is_valid_json(text), F.transform(parse_records(text), F.map_keys)):
+    for given, is_valid, names in applied(
+        spark, texts, is_valid_json(text), F.transform(parse_records(text), F.map_keys)
+    ):
         records = records_of(given)
         assert is_valid == (parse(given) is not MISFIT), given
         assert (names is None) == (records is None), given
@@ -42,7 +47,7 @@ def test_only_whole_json_is_accepted(spark):
 def test_canonical_text(spark):
     texts = [
         '{"z": 1, "a": null, "z": {"b": [], "B": {}}}',
-        json.dumps({"😀": 1, "Ａ": {"퟿": "퟿￿", "\U00010000": 0, "": 0}, "a": 3}),
+        json.dumps({"😀": 1, "Ａ": {"\ud7ff": "\ud7ff\uffff", "\U00010000": 0, "\ue000": 0}, "a": 3}),
         '["\\u0041\\/\\"\\\\\\b\\f\\n\\r\\t\\u0001\\u007f\\u2028", "1.0E5, 2.0]", 1e0]',
         "[1.50, 100, 1e2, 1.0E+21, -2.5e-7, 0e0, 120.0, 12345678901234567890123, 0.1, 1234567.5e1]",
     ]
@@ -53,9 +58,12 @@ def test_canonical_text(spark):
 def test_stored_elements_that_do_not_fit_are_null(spark):
     expected = {
         '[{"n": 1, "text": 5}, null]': [{"n": 1, "text": "5"}, None],
-        '[{"n": "2", "N": 3}, {"n": 2.0}, 7, "{}"]': [{"n": 2, "text": None}, {"n": None, "text": None}, None, None],
+        '[{"n": "2", "N": 3}, {"n": 2.0}, 7, "{}"]': [
+            {"n": 2, "text": None}, {"n": None, "text": None}, None, None
+        ],
         '{"n": 1}': None,
         '"[]"': None,
         "[]": [],
     }
-    assert dict(applied(spark, expected, object_elements(F.col("text"), {"n": "int", "text": "string"}))) == expected
+    elements = object_elements(F.col("text"), {"n": "int", "text": "string"})
+    assert dict(applied(spark, expected, elements)) == expected

@@ -32,10 +32,12 @@ def test_merge_equals_loading_record_by_record(spark, input_dir, tmp_path, load)
     assert_rows(result, tables.merge(load.table), [load.surrogate_key], JSON_COLUMNS)
     written = Warehouse(spark, str(tmp_path))
     assert_rows(
-        written.read("rejected_files").select("path", "payload"), [vars(f) for f in files if f.faults]
+        written.read("rejected_files").select("path", "payload"),
+        [vars(f) for f in files if f.faults],
     )
     accepted = [record for file in files for record in file.loaded()]
-    assert tuples_of(written.read("load_reports"), "files", "rejected_files", "records", "fields") == [(
+    reports = written.read("load_reports")
+    assert tuples_of(reports, "files", "rejected_files", "records", "fields") == [(
         len(files),
         sum(bool(file.faults) for file in files),
         len(accepted),
@@ -52,16 +54,27 @@ def test_merge_equals_loading_record_by_record(spark, input_dir, tmp_path, load)
 def test_second_load_keeps_keys_and_creation_times(spark, tmp_path):
     def land(day, matches):
         files.append(snapshot("league-matches", 1, day, matches))
-        return write_tables(tmp_path / "in", bronze_files=files, id_registry=[registered(LEAGUE_IDS, 1)])
+        return write_tables(
+            tmp_path / "in", bronze_files=files, id_registry=[registered(LEAGUE_IDS, 1)]
+        )
 
     files, output = [], str(tmp_path / "out")
     source = land(1, [listed_match(n, duration=10 * n) for n in (1, 2, 3)])
-    first = dict(tuples_of(loads.load_league_matches(spark, source, output, MONDAY), "match_id", "match_league_sk"))
-    source = land(2, [listed_match(1), listed_match(3, duration=30), listed_match(4, duration="40")])
+    first = dict(
+        tuples_of(
+            loads.load_league_matches(spark, source, output, MONDAY), "match_id", "match_league_sk"
+        )
+    )
+    source = land(
+        2, [listed_match(1), listed_match(3, duration=30), listed_match(4, duration="40")]
+    )
     second = loads.load_league_matches(spark, source, output, TUESDAY)
 
     assert tuples_of(second, "match_id", "duration", "created", "modified") == [
-        (1, None, MONDAY, TUESDAY), (2, 20, MONDAY, MONDAY), (3, 30, MONDAY, TUESDAY), (4, 40, TUESDAY, TUESDAY),
+        (1, None, MONDAY, TUESDAY),
+        (2, 20, MONDAY, MONDAY),
+        (3, 30, MONDAY, TUESDAY),
+        (4, 40, TUESDAY, TUESDAY),
     ]
     keys = dict(tuples_of(second, "match_id", "match_league_sk"))
     assert keys.pop(4) > max(first.values()) and keys == first
@@ -103,11 +116,14 @@ def test_heroes_and_roles_come_from_the_newest_list(spark, input_dir, tmp_path):
 
 
 def test_a_faulty_hero_list_leaves_both_tables(spark, tmp_path):
-    files, output = [snapshot("heroes", None, 1, [{"id": 1, "roles": ["Carry"]}])], str(tmp_path / "out")
-    assert hero_loads.load_heroes(spark, write_tables(tmp_path / "in", bronze_files=files), output).count() == 1
+    def load(day, hero):
+        files.append(snapshot("heroes", None, day, [hero]))
+        source = write_tables(tmp_path / "in", bronze_files=files)
+        return hero_loads.load_heroes(spark, source, output)
 
-    files.append(snapshot("heroes", None, 2, [{"id": 2, "roles": ["r" * 21]}]))
-    assert hero_loads.load_heroes(spark, write_tables(tmp_path / "in", bronze_files=files), output).isEmpty()
+    files, output = [], str(tmp_path / "out")
+    assert load(1, {"id": 1, "roles": ["Carry"]}).count() == 1
+    assert load(2, {"id": 2, "roles": ["r" * 21]}).isEmpty()
 
     warehouse = Warehouse(spark, output)
     assert tuples_of(warehouse.read("hero_stag"), "id") == [(1,)]

@@ -46,18 +46,23 @@ def test_live_model_is_close_to_later_results(spark, learnable_dir):
     """),
     (win_models.live_win_model, f"""
         SELECT match_id, minute, radiant_win,
-               TRY_CAST(regexp_extract(radiant_gold_adv ->> minute, '^-?(0|[1-9][0-9]*)$') AS INT) gold_lead
+               TRY_CAST(regexp_extract(radiant_gold_adv ->> minute, '^-?(0|[1-9][0-9]*)$') AS INT)
+                   AS gold_lead
         FROM match_league_stag, unnest([10, 20, 30]) AS minutes(minute)
         WHERE start_time >= {CUTOFF} AND gold_lead IS NOT NULL
     """),
 ], ids=["draft", "live"])
-def test_win_models_score_all_later_matches_without_looking_ahead(spark, awkward_dir, tmp_path, job, scored):
+def test_win_models_score_all_later_matches_without_looking_ahead(
+    spark, awkward_dir, tmp_path, job, scored
+):
     def with_other_ending(match):
         leads = json.loads(match["radiant_xp_adv"] or "null")
         if (match["start_time"] or 0) < CUTOFF or not isinstance(leads, list):
             return match
         leads = (leads + [None] * 31)[:31] + [50_000]
-        return match | {"radiant_win": not match["radiant_win"], "radiant_xp_adv": json.dumps(leads)}
+        return match | {
+            "radiant_win": not match["radiant_win"], "radiant_xp_adv": json.dumps(leads)
+        }
 
     predictions = job(spark, awkward_dir)
     assert_rows(predictions, Tables(awkward_dir).sql(scored).to_pylist(), ignore=[PROBABILITY])
@@ -65,7 +70,9 @@ def test_win_models_score_all_later_matches_without_looking_ahead(spark, awkward
 
     altered = write_tables(
         tmp_path,
-        match_league_stag=[with_other_ending(m) for m in read_table(awkward_dir, "match_league_stag")],
+        match_league_stag=[
+            with_other_ending(m) for m in read_table(awkward_dir, "match_league_stag")
+        ],
         match_stage=read_table(awkward_dir, "match_stage"),
     )
     assert_rows(job(spark, altered), rows_of(predictions), ignore=["radiant_win"])
@@ -81,7 +88,11 @@ def style_spread(spark, input_dir):
         GROUP BY account_id HAVING plays >= 5 ORDER BY account_id
     """).to_pandas()
     points = (profiles[measures] - profiles[measures].mean()) / profiles[measures].std(ddof=0)
-    result = scouting.player_style_clusters(spark, input_dir).toPandas().sort_values("account_id", ignore_index=True)
+    result = (
+        scouting.player_style_clusters(spark, input_dir)
+        .toPandas()
+        .sort_values("account_id", ignore_index=True)
+    )
 
     assert result[["account_id", "plays"]].equals(profiles[["account_id", "plays"]])
     assert set(result["style"]) <= set(range(5))
@@ -113,14 +124,18 @@ def test_similar_pools_are_nearly_the_best(spark, request, tables):
         return len(pools[a] & pools[b]) / len(pools[a] | pools[b])
 
     input_dir = request.getfixturevalue(tables)
-    pools = {account: pool for account, pool in hero_pools(input_dir, "true").items() if len(pool) >= 5}
+    pools = {
+        account: pool for account, pool in hero_pools(input_dir, "true").items() if len(pool) >= 5
+    }
     rows = rows_of(scouting.similar_hero_pools(spark, input_dir))
 
     for account, found in grouped(rows, lambda row: row["account_id"]).items():
         found.sort(key=lambda row: (-row["similarity"], row["other_account_id"]))
         others = {row["other_account_id"] for row in found} - {account}
         assert [row["place"] for row in found] == [1, 2, 3, 4, 5][: len(others)]
-        assert all(0 < row["similarity"] == similarity(account, row["other_account_id"]) for row in found)
+        assert all(
+            0 < row["similarity"] == similarity(account, row["other_account_id"]) for row in found
+        )
     best = sum(sum(sorted(similarity(a, b) for b in pools if b != a)[-5:]) for a in pools)
     assert sum(row["similarity"] for row in rows) >= 0.95 * best
 
@@ -128,7 +143,9 @@ def test_similar_pools_are_nearly_the_best(spark, request, tables):
 def test_recommended_heroes_are_played_later(spark, learnable_dir):
     history = hero_pools(learnable_dir, f"start_time < {CUTOFF}")
     later = hero_pools(learnable_dir, f"start_time >= {CUTOFF}")
-    rows = grouped(rows_of(scouting.hero_recommendations(spark, learnable_dir)), lambda r: r["account_id"])
+    rows = grouped(
+        rows_of(scouting.hero_recommendations(spark, learnable_dir)), lambda r: r["account_id"]
+    )
     recommended = {account: {row["hero_id"] for row in found} for account, found in rows.items()}
 
     assert rows.keys() == history.keys()
@@ -157,11 +174,17 @@ def test_a_thrown_match_is_the_most_suspicious(spark, tmp_path):
                 "match_id": match_id, "account_id": team, "isradiant": is_radiant, "kills": effort,
                 "gold_per_min": 20 * effort, "hero_damage": None, "deaths": 30 - effort,
             })
-    newcomers = {"match_id": 200, "leagueid": 1, "radiant_team_id": 8, "dire_team_id": 9, "radiant_win": True}
+    newcomers = {
+        "match_id": 200, "leagueid": 1, "radiant_team_id": 8, "dire_team_id": 9, "radiant_win": True
+    }
     undecided = newcomers | {"match_id": 201, "radiant_win": None}
-    source = write_tables(tmp_path, match_league_stag=[*matches, newcomers, undecided], match_stage=[*plays, {}])
+    source = write_tables(
+        tmp_path, match_league_stag=[*matches, newcomers, undecided], match_stage=[*plays, {}]
+    )
 
-    scores = {row["match_id"]: row for row in rows_of(integrity.suspicious_match_scores(spark, source))}
+    scores = {
+        row["match_id"]: row for row in rows_of(integrity.suspicious_match_scores(spark, source))
+    }
 
     assert sorted(scores) == list(range(201))
     assert scores[0]["score"] > 3 * max(scores[match_id]["score"] for match_id in range(1, 201))

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from matchlake.operators import set_similarity
 from matchlake.operators.constraints import constraint_violations
-from matchlake.operators.graph import connected_components
+from matchlake.operators.graph import connected_components, page_rank
 from matchlake.operators.itemsets import frequent_itemsets
-from matchlake.operators.joins import fan_out_join
+from matchlake.operators.joins import fan_out_join, join_summary
 from matchlake.operators.merge import fill_surrogate_keys, upserted_rows
 from matchlake.operators.ordered import as_of_join, collapse_runs, ordered_window, with_sequence
 from matchlake.session import overriding
@@ -22,7 +22,10 @@ from tests.support import assert_rows, rows_of, tuples_of
 
 @pytest.fixture(autouse=True)
 def many_partitions(spark):
-    settings = {"spark.sql.shuffle.partitions": "23", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    settings = {
+        "spark.sql.shuffle.partitions": "23",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
     with overriding(spark, settings):
         yield
 
@@ -33,7 +36,8 @@ def timeline(spark):
     return spark.range(600).selectExpr(
         "CASE WHEN id % 2 = 0 THEN 0 WHEN id % 7 > 0 THEN id % 31 END AS key",
         "id AS time",
-        "CASE WHEN id BETWEEN 200 AND 400 THEN 5 WHEN id % 13 > 0 THEN pmod(hash(id DIV 5), 2) END AS value",
+        """CASE WHEN id BETWEEN 200 AND 400 THEN 5
+                WHEN id % 13 > 0 THEN pmod(hash(id DIV 5), 2) END AS value""",
     )
 
 
@@ -53,7 +57,13 @@ def test_ordered_window_equals_a_plain_window(timeline, block_rows):
     window = Window.partitionBy("key").orderBy("time")
     expected = timeline.withColumns({**columns(window), "n": F.row_number().over(window)})
     result = ordered_window(
-        timeline, ["key"], ["time"], row_number="n", columns=columns, look_back=10, block_rows=block_rows
+        timeline,
+        ["key"],
+        ["time"],
+        row_number="n",
+        columns=columns,
+        look_back=10,
+        block_rows=block_rows,
     )
     assert_rows(result, rows_of(expected))
 
@@ -63,11 +73,22 @@ def test_runs_are_joined_across_partitions(timeline):
     for key, rows in grouped(rows_of(timeline), lambda row: row["key"]).items():
         runs = [list(run) for _, run in groupby(rows, lambda row: row["value"])]
         expected += [
-            {"key": key, "start": run[0]["time"], "end": run[-1]["time"], "length": len(run), "is_final": run is runs[-1]}
+            {
+                "key": key,
+                "start": run[0]["time"],
+                "end": run[-1]["time"],
+                "length": len(run),
+                "is_final": run is runs[-1],
+            }
             for run in runs
         ]
-    result = collapse_runs(timeline, ["key"], ["time"], lambda a, b: a["value"].eqNullSafe(b["value"]))
-    assert_rows(result.selectExpr("key", "first.time AS start", "last.time AS end", "length", "is_final"), expected)
+    result = collapse_runs(
+        timeline, ["key"], ["time"], lambda a, b: a["value"].eqNullSafe(b["value"])
+    )
+    assert_rows(
+        result.selectExpr("key", "first.time AS start", "last.time AS end", "length", "is_final"),
+        expected,
+    )
 
 
 def test_as_of_join_carries_observations_across_partitions(timeline):
@@ -78,7 +99,9 @@ def test_as_of_join_carries_observations_across_partitions(timeline):
     def value_at(event):
         earlier = [
             row["value"] for row in seen
-            if None not in event.values() and row["key"] == event["key"] and row["time"] <= event["time"]
+            if None not in event.values()
+            and row["key"] == event["key"]
+            and row["time"] <= event["time"]
         ]
         return earlier[-1] if earlier else None
 
@@ -96,8 +119,23 @@ def test_fan_out_join_spreads_one_key_over_the_tasks(spark):
     assert max(sizes.values()) < sizes.total() / 2
 
 
+def test_a_hot_key_is_split_when_joined_to_its_summary(spark):
+    rows = spark.range(0, 60_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id % 999) AS key", "hash(id)")
+    joined = join_summary(rows, rows.groupBy("key").count(), "key")
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    }
+    with overriding(spark, as_if_large):
+        placed = rows_of(joined.withColumn("task", F.spark_partition_id()))
+    assert len(placed) == 60_000 and max(Counter(row["task"] for row in placed).values()) < 6000
+
+
 def test_upsert_overwrites_with_null_and_keeps_stored_nulls(spark):
-    target = spark.sql("VALUES (1, 'old', false), (2, 'old', NULL), (NULL, 'old', false) AS t(key, text, flag)")
+    target = spark.sql(
+        "VALUES (1, 'old', false), (2, 'old', NULL), (NULL, 'old', false) AS t(key, text, flag)"
+    )
     batch = spark.sql("VALUES (1, NULL), (2, 'new'), (3, 'new'), (NULL, 'new') AS t(key, text)")
     assert tuples_of(upserted_rows(target, batch, ["key"], on_insert={"flag": F.lit(True)})) == [
         (None, "new", True), (1, None, False), (2, "new", None), (3, "new", True),
@@ -114,8 +152,11 @@ def test_surrogate_keys_are_distinct_and_do_not_depend_on_partitioning(spark):
 
 
 def test_constraint_violations(spark):
-    rows = spark.sql("VALUES (1, 'abc'), (1, '😀😀'), (1, NULL), (NULL, ''), (NULL, 'abcd') AS t(id, name)")
-    assert tuples_of(constraint_violations(rows, ["id", "name"], {"name": 2}, [["id"], ["id", "name"]])) == [
+    rows = spark.sql(
+        "VALUES (1, 'abc'), (1, '😀😀'), (1, NULL), (NULL, ''), (NULL, 'abcd') AS t(id, name)"
+    )
+    report = constraint_violations(rows, ["id", "name"], {"name": 2}, [["id"], ["id", "name"]])
+    assert tuples_of(report) == [
         ("max_length", "name", 2), ("not_null", "id", 2), ("not_null", "name", 1),
         ("unique", "id", 2), ("unique", "id,name", 0),
     ]
@@ -132,13 +173,25 @@ def test_components_of_long_chains_a_hub_and_a_loop(spark):
     assert tuples_of(components) == [(node, max(node // 1000 * 1000, -1)) for node in nodes]
 
 
+def test_page_rank_is_the_same_with_sharded_hubs(spark):
+    edges = spark.range(200).selectExpr("if(id < 100, 0, id % 17) AS source", "id % 41 AS target")
+    whole, sharded = (page_rank(edges, 3, 0.85, shard_edges) for shard_edges in (1000, 4))
+    assert_rows(sharded, rows_of(whole))
+
+
 def test_frequent_itemsets_survive_a_huge_basket(spark):
     chance = random.Random(3)
     small = [chance.sample(range(9), chance.randint(1, 6)) for _ in range(60)]
-    counts = Counter(s for basket in small for n in range(2, 6) for s in combinations(sorted(basket), n))
-    baskets = spark.createDataFrame([(basket,) for basket in [*small, list(range(150))]], "items array<int>")
+    counts = Counter(
+        s for basket in small for n in range(2, 6) for s in combinations(sorted(basket), n)
+    )
+    baskets = spark.createDataFrame(
+        [(basket,) for basket in [*small, list(range(150))]], "items array<int>"
+    )
 
-    found = {tuple(row["itemset"]): row["count"] for row in rows_of(frequent_itemsets(baskets, 3, 5))}
+    found = {
+        tuple(row["itemset"]): row["count"] for row in rows_of(frequent_itemsets(baskets, 3, 5))
+    }
     assert found == {itemset: count + 1 for itemset, count in counts.items() if count >= 2}
 
 
@@ -146,7 +199,9 @@ def test_nearest_sets_search_until_they_reach_their_quality(spark, monkeypatch):
     monkeypatch.setattr(set_similarity, "_BLOCK_ROWS", 8)
     chance = random.Random(4)
     sets = [set(chance.sample(range(40), 6)) for _ in range(200)] + [{50, 51}] * 100 + [{99}]
-    rows = spark.createDataFrame([(n, list(s)) for n, s in enumerate(sets)], "id bigint, items array<int>")
+    rows = spark.createDataFrame(
+        [(n, list(s)) for n, s in enumerate(sets)], "id bigint, items array<int>"
+    )
 
     found = rows_of(set_similarity.nearest_sets(rows, 3, quality=0.97))
 
@@ -159,11 +214,15 @@ def test_nearest_sets_search_until_they_reach_their_quality(spark, monkeypatch):
 
 def test_recommendations_are_the_same_by_matrix_and_by_joins(spark):
     chance = random.Random(5)
-    sets = [chance.sample(range(12), chance.randint(1, 5)) for _ in range(80)] + [[20], list(range(11))]
+    sets = [chance.sample(range(12), chance.randint(1, 5)) for _ in range(80)] + [
+        [20], list(range(11))
+    ]
     rows = spark.createDataFrame(list(enumerate(sets)), "id bigint, items array<int>")
 
     by_matrix = tuples_of(set_similarity.recommend_items(rows, 4))
 
     assert by_matrix == tuples_of(set_similarity.recommend_items(rows, 4, max_shared_items=5))
-    assert Counter(n for n, _, _ in by_matrix) == {n: min(4, 13 - len(s)) for n, s in enumerate(sets)}
+    assert Counter(n for n, _, _ in by_matrix) == {
+        n: min(4, 13 - len(s)) for n, s in enumerate(sets)
+    }
     assert not any(item in sets[n] for n, _, item in by_matrix)

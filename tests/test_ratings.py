@@ -25,15 +25,21 @@ def results(input_dir):
 
 def test_team_elo_ratings(spark, input_dir):
     rating, expected = defaultdict(lambda: 1000.0), []
-    months = grouped((result for result in results(input_dir) if result[0]), lambda result: result[0])
+    months = grouped(
+        (result for result in results(input_dir) if result[0]), lambda result: result[0]
+    )
     for month in sorted(months):
         surprises = defaultdict(list)
         for _, winner, loser in months[month]:
             for team, other, score in [(winner, loser, 1), (loser, winner, 0)]:
-                surprises[team].append(score - 1 / (1 + 10 ** ((rating[other] - rating[team]) / 400)))
+                surprises[team].append(
+                    score - 1 / (1 + 10 ** ((rating[other] - rating[team]) / 400))
+                )
         for team, values in surprises.items():
             rating[team] += 32 * sum(values) * min(1, 10 / len(values))
-            expected.append({"team_id": team, "month": month, "matches": len(values), "rating": rating[team]})
+            expected.append(
+                {"team_id": team, "month": month, "matches": len(values), "rating": rating[team]}
+            )
     assert_rows(ratings.team_elo_ratings(spark, input_dir), expected)
 
 
@@ -48,7 +54,8 @@ def test_team_win_rank(spark, input_dir):
             received[winner] += scores[loser] / losses[loser]
         scores = {team: 0.15 / len(teams) + 0.85 * received[team] for team in teams}
     assert_rows(ratings.team_win_rank(spark, input_dir), [
-        {"team_id": team, "wins": wins[team], "losses": losses[team], "score": scores[team]} for team in teams
+        {"team_id": team, "wins": wins[team], "losses": losses[team], "score": scores[team]}
+        for team in teams
     ])
 
 

@@ -66,7 +66,9 @@ def test_a_stopped_run_ends_like_an_unbroken_one(spark, awkward_dir, tmp_path, s
         tables.merge(table)
         tables.register(table)
 
-    result = refresh.resume_stopped_refresh(spark, awkward_dir, str(tmp_path), stop_after=stop_after)
+    result = refresh.resume_stopped_refresh(
+        spark, awkward_dir, str(tmp_path), stop_after=stop_after
+    )
 
     assert_rows(result, tables["id_registry"])
     assert_rows(Warehouse(spark, str(tmp_path)).read("player_stag"), tables["player_stag"])
@@ -98,7 +100,9 @@ def test_refresh_series_fact(spark, input_dir):
     tables = Tables(input_dir)
     old = result_of(tables, "build_series_fact")
     tables.merge("match_league_stag")
-    expected = merged_facts(old, result_of(tables, "build_series_fact"), ["series_id", "team_id", "date_key"])
+    expected = merged_facts(
+        old, result_of(tables, "build_series_fact"), ["series_id", "team_id", "date_key"]
+    )
     assert_rows(refresh.refresh_series_fact(spark, input_dir), expected)
 
 

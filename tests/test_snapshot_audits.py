@@ -65,7 +65,9 @@ def test_batch_key_conflicts(spark, input_dir):
     tables, expected = Tables(input_dir), []
     for folder, key in MERGES.values():
         scalars = [name for name, kind in FIELDS[folder].items() if kind != "json"]
-        records = [row | {"path": file.path} for file in tables.current(folder) for row in file.typed()]
+        records = [
+            row | {"path": file.path} for file in tables.current(folder) for row in file.typed()
+        ]
         for values, rows in grouped(records, lambda row: tuple(map(row.get, key))).items():
             if len(rows) > 1 and None not in values:
                 expected.append({
@@ -108,7 +110,9 @@ def test_fetch_backlog(spark, input_dir):
         newest = {file.entity_id: file for file in tables.files(folder)}
         for entity_id in tables.active_ids(folder):
             file = newest.get(str(entity_id))
-            row = {"folder": folder, "entity_id": entity_id, "last_fetched": file and file.file_time}
+            row = {
+                "folder": folder, "entity_id": entity_id, "last_fetched": file and file.file_time
+            }
             if file is None:
                 expected.append(row | {"reason": "missing"})
             elif file.raw_records is None:

@@ -41,7 +41,9 @@ def test_daily_batches_are_all_or_nothing(spark, input_dir, tmp_path):
     for folder in FOLDERS:
         history = Warehouse(spark, str(tmp_path)).read(store_upkeep.history_table(folder))
         nested = [name for name, kind in folder.schema.fields.items() if kind == "json"]
-        assert_rows(history, [row for row in loaded if row["folder"] == folder.name], json_columns=nested)
+        assert_rows(
+            history, [row for row in loaded if row["folder"] == folder.name], json_columns=nested
+        )
 
 
 def test_daily_loads_append_nothing_twice(spark, tmp_path):
@@ -49,7 +51,9 @@ def test_daily_loads_append_nothing_twice(spark, tmp_path):
         files.append(snapshot("players", account_id, day, payload or {"account_id": account_id}))
 
     def history():
-        store_upkeep.checked_daily_loads(spark, write_tables(tmp_path / "in", bronze_files=files), output)
+        store_upkeep.checked_daily_loads(
+            spark, write_tables(tmp_path / "in", bronze_files=files), output
+        )
         return tuples_of(Warehouse(spark, output).read("players_history"), "account_id")
 
     files, output = [], str(tmp_path / "out")
@@ -65,7 +69,9 @@ def test_daily_loads_append_nothing_twice(spark, tmp_path):
 
 def test_compaction_keeps_each_run_once(spark, input_dir, tmp_path):
     histories = grouped(Tables(input_dir).files(), lambda file: (file.folder, file.entity_id))
-    runs = [list(run) for files in histories.values() for _, run in groupby(files, lambda f: f.payload)]
+    runs = [
+        list(run) for files in histories.values() for _, run in groupby(files, lambda f: f.payload)
+    ]
     expected = [
         vars(run[0]) | {
             "first_time": run[0].file_time, "last_time": run[-1].file_time, "copies": len(run),
@@ -103,7 +109,9 @@ def test_importing_files_twice_stores_them_once(spark, tmp_path):
 
     place = str(tmp_path / "warehouse")
     for _ in range(2):
-        result = store_upkeep.import_snapshot_files(spark, place, place, files_dir=str(tmp_path / "files"))
+        result = store_upkeep.import_snapshot_files(
+            spark, place, place, files_dir=str(tmp_path / "files")
+        )
         assert tuples_of(result) == [("players", 2)]
     assert_rows(Warehouse(spark, place).read("bronze_files"), files, ignore=["landed_at"])
 

@@ -54,7 +54,8 @@ def test_a_crashed_stream_loses_and_repeats_nothing(spark, tmp_path, after_commi
 def test_latest_snapshots(spark, input_dir):
     versions = grouped(Tables(input_dir).files(), lambda file: (file.folder, file.entity_id))
     assert_rows(snapshots.stream_latest_snapshots(spark, input_dir, deliveries=4), [
-        vars(files[-1]) | {"versions": len(files), "last_landed_at": max(f.landed_at for f in files)}
+        vars(files[-1])
+        | {"versions": len(files), "last_landed_at": max(f.landed_at for f in files)}
         for files in versions.values()
     ])
 
@@ -107,3 +108,7 @@ def test_api_health(spark, input_dir):
             "failure_rate": failures / len(group),
         })
     assert_rows(api_health.stream_api_health(spark, input_dir), expected)
+
+
+def test_a_stream_without_rows_gives_an_empty_table(spark, tmp_path):
+    assert api_health.stream_api_health(spark, write_tables(tmp_path, api_responses=[])).isEmpty()

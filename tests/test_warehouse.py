@@ -46,7 +46,9 @@ def test_a_reader_keeps_the_version_that_it_opened(spark, place, rows):
 
 def test_a_merge_rewrites_only_the_files_that_hold_its_keys(spark, place, rows):
     warehouse = Warehouse(spark, place, place)
-    files = warehouse.save("a", spark.range(0, 8, 1, 4).selectExpr("int(id) AS key", "'old' AS text")).inputFiles()
+    files = warehouse.save(
+        "a", spark.range(0, 8, 1, 4).selectExpr("int(id) AS key", "'old' AS text")
+    ).inputFiles()
     for key in (0, 3):
         warehouse.commit("merge", {"a": Merge(rows((key, "new"), (9, "added")), ["key"])})
 
