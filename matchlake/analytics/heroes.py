@@ -13,6 +13,7 @@ from matchlake.folders import HEROES
 from matchlake.functions.arrays import first_per_value
 from matchlake.functions.json_values import object_elements
 from matchlake.functions.matches import match_month, side_won
+from matchlake.operators.co_occurrence import co_occurrences
 from matchlake.operators.itemsets import frequent_itemsets
 from matchlake.session import materialize
 from matchlake.sources.payloads import sound_rows
@@ -93,38 +94,26 @@ def hero_draft_rates(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def hero_pair_records(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The record of each hero 'with' and 'against' each other hero, in decided matches.
-
-    A match's heroes are paired inside its one row and tallied within the task, so that a task
-    shuffles at most one row per pair of heroes. Each pair is counted once and then mirrored.
-    """
+    """The record of each hero 'with' and 'against' each other hero, in decided matches."""
     warehouse = Warehouse(spark, input_dir)
     results = warehouse.read("match_league_stag").select("match_id", "radiant_win").dropna()
-    entries = heroes_per_side(warehouse.read("match_stage")).join(results, "match_id").selectExpr(
-        "if(radiant_win, concat(radiant, dire), concat(dire, radiant)) AS winners_first",
-        "size(if(radiant_win, radiant, dire)) AS winners",
-    )
-    tallies = (
-        entries.selectExpr("*", "posexplode(winners_first) AS (nth, first)")
-        .selectExpr("*", "posexplode(winners_first) AS (other_nth, second)")
-        .where("nth < other_nth AND first <> second")
-        .groupBy(
-            "first",
-            "second",
-            F.expr("nth < winners AS first_won"),
-            F.expr("other_nth < winners AS second_won"),
-        )
-        .count()
+    # An item is a hero with its side's result in the lowest bit. Equal results mean the same side.
+    matches = heroes_per_side(warehouse.read("match_stage")).join(results, "match_id").selectExpr(
+        """concat(transform(radiant, hero -> 2L * hero + int(radiant_win)),
+                  transform(dire, hero -> 2L * hero + int(NOT radiant_win))) AS items"""
     )
     return (
-        tallies.selectExpr(
-            """stack(2, first, second, first_won,
-                        second, first, second_won) AS (hero_id, other_hero_id, won)""",
-            "if(first_won = second_won, 'with', 'against') AS relation",
-            "count",
+        co_occurrences(matches)
+        .selectExpr(
+            "shiftright(item, 1) :: int AS hero_id",
+            "shiftright(other, 1) :: int AS other_hero_id",
+            "if(item & 1 = other & 1, 'with', 'against') AS relation",
+            "sets AS games",
+            "sets * (item & 1) AS wins",
         )
+        .where("hero_id <> other_hero_id")
         .groupBy("hero_id", "other_hero_id", "relation")
-        .agg(F.sum("count").alias("games"), F.expr("sum(if(won, count, 0)) AS wins"))
+        .agg(F.sum("games").alias("games"), F.sum("wins").alias("wins"))
         .withColumn("win_rate", F.expr("wins / games"))
     )
 

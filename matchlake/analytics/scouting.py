@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from matchlake.analytics.win_models import DEFAULT_CUTOFF
 from matchlake.functions.matches import is_named_account, starts_before
+from matchlake.operators.co_occurrence import recommend_items
 from matchlake.operators.merge import having_keys
-from matchlake.operators.set_similarity import nearest_sets, recommend_items
+from matchlake.operators.nearest_sets import nearest_sets
 from matchlake.session import in_parallel, materialize
 from matchlake.sources.warehouse import Warehouse
 

@@ -51,14 +51,14 @@ def _catalog() -> str:
 
 
 def _add_option(parser: argparse.ArgumentParser, name: str, annotation, default) -> None:
+    is_required = default is inspect.Parameter.empty
     if name in _SPECIAL_OPTIONS:
         flag, settings = _SPECIAL_OPTIONS[name]
-        parser.add_argument(flag, **settings)
+        parser.add_argument(flag, **{"required": is_required, **settings})
     elif annotation is Pacing:
         for field in fields(Pacing):
             _add_option(parser, field.name, field.type, getattr(default, field.name))
     else:
-        is_required = default is inspect.Parameter.empty
         parser.add_argument(
             "--" + name.replace("_", "-"),
             required=is_required,

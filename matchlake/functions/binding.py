@@ -1,11 +1,13 @@
-"""Ways to evaluate a costly expression once.
+"""Ways to evaluate, or to build, a costly expression only once.
 
 Spark copies an expression into every lambda and pushed-down filter that refers to it. For the
 parse of a large JSON document, each copy is another pass over the text.
 """
 
 from collections.abc import Callable
+from functools import lru_cache, wraps
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,3 +20,14 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Like ``withColumn``, but later filters read the column instead of computing it again."""
     return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def built_once(build: Callable[..., Column]) -> Callable[..., Column]:
+    """Remember the expressions that ``build`` makes, as each node of one is a call into the JVM."""
+    remembered = lru_cache(lambda _context, *arguments: build(*arguments))
+
+    @wraps(build)
+    def recall(*arguments) -> Column:
+        return remembered(SparkContext.getOrCreate(), *arguments)
+
+    return recall

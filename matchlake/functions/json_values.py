@@ -105,11 +105,10 @@ def _last_value_per_name(record: Column) -> Column:
 
 
 def json_type(value: Column) -> Column:
-    """'null', 'boolean', 'number', 'string', 'array' or 'object'."""
-    openings = {
-        "n": "null", "t": "boolean", "f": "boolean", '"': "string", "[": "array", "{": "object",
-    }
-    named = json_literal(openings, "map<string,string>")[F.substring(F.to_json(value), 1, 1)]
+    """'null', 'boolean', 'number', 'string', 'array' or 'object', from the variant's SQL type."""
+    by_prefix = {"VO": "null", "BO": "boolean", "ST": "string", "AR": "array", "OB": "object"}
+    prefix = F.substring(F.schema_of_variant(value), 1, 2)
+    named = json_literal(by_prefix, "map<string,string>")[prefix]
     return F.coalesce(named, F.lit("number"))
 
 

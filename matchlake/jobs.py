@@ -32,7 +32,8 @@ def _jobs_in(*modules: ModuleType) -> dict[str, Job]:
 JOBS_BY_TOPIC = {
     "Whole runs": _jobs_in(refresh),
     "Extracts": _jobs_in(extracts, crawl),
-    "Loads": _jobs_in(loads, hero_loads, match_children, publish),
+    "Loads": _jobs_in(loads, hero_loads, match_children),
+    "Databases": _jobs_in(publish),
     "Star schema": _jobs_in(facts),
     "Snapshot store": _jobs_in(snapshot_audits, store_upkeep, history),
     "Table checks": _jobs_in(table_audits),

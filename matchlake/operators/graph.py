@@ -1,6 +1,6 @@
 """Graph algorithms on a table of edges. Every iteration ends in the shared checkpoint folder."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.operators.joins import join_summary
@@ -53,20 +53,28 @@ def _forms_stars(links: DataFrame) -> bool:
 def _sharded_links(edges: DataFrame, shard_edges: int) -> DataFrame:
     """Each distinct link with its ``share`` of the source's edges, and the ``shard`` that holds it.
 
-    A source has one shard per ``shard_edges`` edges. ``target_shards`` counts those of the target.
+    A source has one shard per ``shard_edges`` edges; ``target_shards`` counts those of the target.
+    Every source also links to itself with no share, so that each node is the target of some link.
     """
-    weights = edges.groupBy("source", "target").agg(F.count("*").alias("weight"))
     sources = edges.groupBy("source").agg(
         F.count("*").alias("total"), F.ceil(F.count("*") / shard_edges).alias("shards")
     )
     targets = sources.selectExpr("source AS target", "shards AS target_shards")
-    links = join_summary(join_summary(weights, sources, "source"), targets, "target", "left")
+    links = edges.groupBy("source", "target").agg(F.count("*").alias("weight"))
+    links = links.unionByName(sources.selectExpr("source", "source AS target", "0 AS weight"))
+    links = join_summary(join_summary(links, sources, "source"), targets, "target", "left")
     return links.selectExpr(
         "source", "target", "weight / total AS share", "pmod(xxhash64(target), shards) AS shard",
         "nvl(target_shards, 1) AS target_shards",
     )
 
 
+def _per_target(links: DataFrame, received: Column) -> DataFrame:
+    return links.groupBy(F.expr("target AS node")).agg(
+        F.max("target_shards").alias("shards"), received.alias("received")
+    )
+
+
 def page_rank(
     edges: DataFrame, iterations: int, damping: float, shard_edges: int = 10_000
 ) -> DataFrame:
@@ -76,26 +84,20 @@ def page_rank(
     The links are partitioned once, a hub's in several shards, and only scores move after that.
     """
     links = materialize(_sharded_links(edges, shard_edges))
-    ends = links.selectExpr("explode(array(source, target)) AS node")
-    node_count, link_count = ends.selectExpr("count(DISTINCT node)", "count(*) DIV 2").first()
+    node_count, link_count = links.selectExpr("count(DISTINCT target)", "count(*)").first()
     if node_count == 0:
-        return ends.withColumn("score", F.lit(0.0))
+        return links.selectExpr("target AS node", "share AS score")
     tasks = max(edges.sparkSession.sparkContext.defaultParallelism, link_count // _LINKS_PER_TASK)
 
-    # A score is what a node received over its links, plus a base that is the same for all nodes.
-    scores = ends.limit(0).selectExpr("node", "1L AS shards", "0D AS received")
-    base = 1 / node_count
+    scores = _per_target(links, F.lit(0.0)).withColumn("score", F.lit(1 / node_count))
     with cached(links.repartition(tasks, "source", "shard")) as placed:
         for _ in range(iterations):
             sent = scores.selectExpr(
-                "node AS source", "received", "explode(sequence(0, shards - 1)) AS shard"
-            )
-            inflow = F.sum(F.col("share") * (F.expr("nvl(received, 0)") + base))
-            scores = materialize(
-                placed.join(sent.hint("shuffle_hash"), ["source", "shard"], "left")
-                .groupBy(F.expr("target AS node"))
-                .agg(F.max("target_shards").alias("shards"), (damping * inflow).alias("received"))
+                "node AS source", "score", "explode(sequence(0, shards - 1)) AS shard"
             )
-            base = (1 - scores.agg(F.sum("received")).first()[0]) / node_count
-    score = (F.expr("nvl(received, 0)") + base).alias("score")
-    return ends.distinct().join(scores, "node", "left").select("node", score)
+            flows = placed.join(sent.hint("shuffle_hash"), ["source", "shard"])
+            nodes = materialize(_per_target(flows, damping * F.expr("sum(share * score)")))
+            # Whatever did not travel over a link is shared equally.
+            left_over = 1 - nodes.agg(F.sum("received")).first()[0]
+            scores = nodes.withColumn("score", F.col("received") + left_over / node_count)
+    return scores.select("node", "score")

@@ -7,7 +7,7 @@ from matchlake.functions.matches import map_id, match_day, play_team, sides
 from matchlake.functions.times import date_key
 from matchlake.operators.joins import fan_out_join
 from matchlake.operators.ranking import latest_per_known_key
-from matchlake.sources.warehouse import Append, Merge, Replace, Warehouse
+from matchlake.sources.warehouse import Append, Change, Merge, Replace, Warehouse
 
 SERIES_FACT_STEP = "build_series_fact"
 PLAY_FACT_STEP = "build_play_fact"
@@ -89,14 +89,24 @@ def league_series(matches: DataFrame, leagues: DataFrame) -> DataFrame:
     )
 
 
-def merge_series_fact(warehouse: Warehouse) -> None:
+def series_fact_merge(warehouse: Warehouse) -> dict[str, Change]:
+    """The change that brings ``series_fact`` up to the tables as they are now."""
     facts = series_facts(*map(warehouse.read, ["match_league_stag", "date_dimension"]))
-    warehouse.commit(SERIES_FACT_STEP, {"series_fact": Merge(facts, SERIES_FACT_KEY)})
+    return {"series_fact": Merge(facts, SERIES_FACT_KEY, touches_most=True)}
 
 
-def merge_play_fact(warehouse: Warehouse) -> None:
+def play_fact_merge(warehouse: Warehouse) -> dict[str, Change]:
+    """The change that brings ``play_fact`` up to the tables as they are now."""
     facts = play_facts(*map(warehouse.read, ["match_stage", "match_league_stag", "date_dimension"]))
-    warehouse.commit(PLAY_FACT_STEP, {"play_fact": Merge(facts, PLAY_FACT_KEY)})
+    return {"play_fact": Merge(facts, PLAY_FACT_KEY, touches_most=True)}
+
+
+def merge_series_fact(warehouse: Warehouse) -> None:
+    warehouse.commit(SERIES_FACT_STEP, series_fact_merge(warehouse))
+
+
+def merge_play_fact(warehouse: Warehouse) -> None:
+    warehouse.commit(PLAY_FACT_STEP, play_fact_merge(warehouse))
 
 
 def write_league_series(warehouse: Warehouse, append: bool = False) -> None:

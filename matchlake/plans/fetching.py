@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from matchlake.errors import EndpointNotUsable
 from matchlake.folders import Folder
 from matchlake.functions.binding import with_computed
-from matchlake.functions.json_values import json_literal, parse_records
+from matchlake.functions.json_values import json_literal
 from matchlake.functions.snapshot_names import request_url, snapshot_path
 from matchlake.session import materialize
+from matchlake.sources.payloads import records_in
 from matchlake.sources.service import RecordedService, Service, is_good_answer
 from matchlake.sources.snapshots import STORE
 from matchlake.sources.warehouse import Merge, Warehouse
@@ -69,7 +70,7 @@ def fetch_once(
     otherwise call the service again for each use.
     """
     answers = service.ask(requests.select(*REQUEST_COLUMNS), attempt, pause_seconds)
-    count = F.when(F.col("status") < 400, F.array_size(parse_records(F.col("body"))))
+    count = F.when(F.col("status") < 400, F.array_size(records_in("body")))
     path = snapshot_path(F.col("folder"), F.col("entity_id"), F.col("responded_at"))
     answers = materialize(
         with_computed(answers, "records", count.cast("bigint")).withColumns({
@@ -82,7 +83,7 @@ def fetch_once(
         "path", "responded_at AS landed_at", "body AS payload"
     )
     log = warehouse.log_entry(step, answers.drop("body"))
-    warehouse.commit(step, {STORE: Merge(landed, ["path"]), "fetch_log": log})
+    warehouse.commit(step, {STORE: Merge(landed, ["path"], scope=landed), "fetch_log": log})
     return answers
 
 

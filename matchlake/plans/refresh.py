@@ -4,7 +4,7 @@ A run is a list of steps. Each step commits once, and the commit records that it
 run time. So a run that is started again carries on where it stopped.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from datetime import datetime
@@ -23,7 +23,7 @@ from matchlake.plans.match_children import (
 )
 from matchlake.session import in_parallel
 from matchlake.sources.service import Service
-from matchlake.sources.warehouse import DEFAULT_RUN_TIME, Warehouse
+from matchlake.sources.warehouse import DEFAULT_RUN_TIME, Change, Warehouse
 
 
 @dataclass(frozen=True)
@@ -79,7 +79,7 @@ def run_steps(warehouse: Warehouse, steps: Sequence[Step]) -> None:
     def run(step: Step, needs: Sequence[Future]) -> None:
         for need in needs:
             need.result()
-        if not warehouse.is_done(step.name):
+        if not warehouse.is_done(step.name, after=step.needs):
             step.run(warehouse)
 
     started: dict[str, Future] = {}
@@ -163,6 +163,16 @@ def resume_stopped_refresh(
     return restarted.read("id_registry")
 
 
+def _load_beside_first_build(
+    warehouse: Warehouse, table_loads: Sequence[loads.TableLoad], build: Mapping[str, Change]
+) -> None:
+    """Run loads and, for a fact table that is missing, its ``build`` from the rows before them."""
+    actions = [partial(load.merge, warehouse) for load in table_loads]
+    if not all(map(warehouse.has, build)):
+        actions.append(partial(warehouse.commit, "first_fact_build", build))
+    in_parallel(warehouse.spark, actions)
+
+
 def refresh_series_fact(
     spark: SparkSession, input_dir: str, output_dir: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
@@ -173,9 +183,7 @@ def refresh_series_fact(
     key matches no stored row and is added again; ``extend_date_dimension`` prevents most of those.
     """
     warehouse = Warehouse(spark, input_dir, output_dir, run_time)
-    if not warehouse.has("series_fact"):
-        facts.merge_series_fact(warehouse)
-    loads.LEAGUE_MATCHES.merge(warehouse)
+    _load_beside_first_build(warehouse, [loads.LEAGUE_MATCHES], facts.series_fact_merge(warehouse))
     facts.merge_series_fact(warehouse)
     return warehouse.read("series_fact")
 
@@ -190,10 +198,8 @@ def refresh_play_fact(
     it is. A fact that lacks its account or match matches no stored row and is added again.
     """
     warehouse = Warehouse(spark, input_dir, output_dir, run_time)
-    if not warehouse.has("play_fact"):
-        facts.merge_play_fact(warehouse)
     match_loads = [loads.LEAGUE_MATCHES, loads.MATCH_DETAILS]
-    in_parallel(spark, [partial(load.merge, warehouse) for load in match_loads])
+    _load_beside_first_build(warehouse, match_loads, facts.play_fact_merge(warehouse))
     restage_players(warehouse)
     facts.merge_play_fact(warehouse)
     return warehouse.read("play_fact")

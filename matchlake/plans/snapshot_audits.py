@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.folders import FOLDERS, FOLDERS_WITH_IDS, MATCHES, Folder
+from matchlake.functions.binding import with_computed
 from matchlake.functions.canonical_json import canonical_json
 from matchlake.functions.json_values import is_nested, json_literal, json_type
 from matchlake.functions.times import timestamp
@@ -47,18 +48,31 @@ def field_census(spark: SparkSession, input_dir: str) -> DataFrame:
     Each row tells how many records and files had the field with that type, and over what period.
     """
     files = payloads.parsed(snapshots.all_files(Warehouse(spark, input_dir)))
-    typed_names = F.transform(
-        "records",
-        lambda record: F.map_entries(F.transform_values(record, lambda _, v: json_type(v))),
-    )
-    fields = files.select(
-        "folder", "path", "file_time", F.inline(F.flatten(typed_names)).alias("field", "json_type")
-    )
-    return fields.groupBy("folder", "field", "json_type").agg(
-        F.count("*").alias("records"),
-        F.count_distinct("path").alias("files"),
-        F.min("file_time").alias("first_seen"),
-        F.max("file_time").alias("last_seen"),
+
+    def typed_names(record: Column) -> Column:
+        return F.map_values(
+            F.transform_values(record, lambda name, value: F.concat_ws(":", json_type(value), name))
+        )
+
+    # Repeats are removed inside the file's row, which turns the distinct count into a plain one.
+    return (
+        with_computed(files, "names", F.flatten(F.transform("records", typed_names)))
+        .selectExpr(
+            "folder", "file_time",
+            "stack(2, false, names, true, array_distinct(names)) AS (once_per_file, names)",
+        )
+        .withColumn("name", F.explode("names"))
+        .groupBy("folder", "name")
+        .agg(
+            F.expr("count_if(NOT once_per_file) AS records"),
+            F.expr("count_if(once_per_file) AS files"),
+            F.min("file_time").alias("first_seen"),
+            F.max("file_time").alias("last_seen"),
+        )
+        .selectExpr(
+            "folder", "split(name, ':', 2)[1] AS field", "split(name, ':', 2)[0] AS json_type",
+            "records", "files", "first_seen", "last_seen",
+        )
     )
 
 

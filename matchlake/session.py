@@ -1,5 +1,6 @@
 """Session settings, and the shared folder in which jobs keep intermediate results."""
 
+import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -7,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.errors import MatchlakeError
@@ -112,11 +113,9 @@ def staged(rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFr
 
     Unlike a checkpoint, the table lets each reader skip the columns that it does not need.
     """
-    folder = new_scratch_dir(rows.sparkSession)
-    try:
+    shared = _shared_folder(rows.sparkSession)
+    with FileSystem(rows.sparkSession, shared).temporary_folder(shared) as folder:
         yield _as_table(rows, folder, partition_by)
-    finally:
-        FileSystem(rows.sparkSession, folder).delete(folder)
 
 
 @contextmanager
@@ -128,6 +127,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def ship_with_tasks(module: str) -> None:
+    """Let tasks carry a module's code with them, so that executors need not have it installed."""
+    cloudpickle.register_pickle_by_value(sys.modules[module])
+
+
 def in_parallel(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, and return their results in order."""
     if len(actions) < 2:

@@ -1,5 +1,9 @@
 """Small metadata operations on any file system that Spark can reach."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -53,5 +57,11 @@ class FileSystem:
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not rename {source} to {target}")
 
-    def delete(self, folder: str) -> None:
-        self._fs.delete(self._path(folder), True)
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """The path of a new folder in ``parent``, which is removed when the ``with`` block ends."""
+        folder = f"{parent}/matchlake-staged-{uuid.uuid4().hex}"
+        try:
+            yield folder
+        finally:
+            self._fs.delete(self._path(folder), True)

@@ -1,25 +1,22 @@
-"""From snapshot files, as rows with a ``folder`` and a ``payload``, to checked and typed records.
-
-The expressions are large and the same for every job, so each is built once.
-"""
+"""From snapshot files, as rows with a ``folder`` and a ``payload``, to checked, typed records."""
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.folders import FOLDERS, Folder
-from matchlake.functions.binding import let, with_computed
+from matchlake.functions.binding import built_once, let, with_computed
 from matchlake.functions.json_values import json_literal, parse_records
 from matchlake.functions.records import (
     FAULTS, converted_records, faults, plainly_sound_records, record_columns,
 )
 
 
-@cache
-def _records() -> Column:
-    return parse_records(F.col("payload"))
+@built_once
+def records_in(column: str) -> Column:
+    """The records of the JSON text in a column; null if it is not readable."""
+    return parse_records(F.col(column))
 
 
 def by_folder(choices: dict[Folder, Column], otherwise: Column | None = None) -> Column:
@@ -30,18 +27,18 @@ def by_folder(choices: dict[Folder, Column], otherwise: Column | None = None) ->
     return value
 
 
-@cache
+@built_once
 def _reshaped_records(*folders: Folder) -> Column:
     def reshape(records: Column) -> Column:
         reshapes = {f: F.transform(records, f.reshape) for f in folders if f.reshape}
         return by_folder(reshapes, otherwise=records)
 
-    return let(_records(), reshape)
+    return let(records_in("payload"), reshape)
 
 
 def parsed(files: DataFrame) -> DataFrame:
     """Add ``records``, as the service sent them. It is null if the payload is not readable."""
-    return with_computed(files, "records", _records())
+    return with_computed(files, "records", records_in("payload"))
 
 
 def reshaped(files: DataFrame, folders: Sequence[Folder] = FOLDERS) -> DataFrame:
@@ -53,12 +50,12 @@ def _plain_column(folder: Folder) -> str:
     return f"_plain_{folder.endpoint}"
 
 
-@cache
+@built_once
 def _plain_records(folder: Folder) -> Column:
     return by_folder({folder: plainly_sound_records(F.col("payload"), folder.schema)})
 
 
-@cache
+@built_once
 def _faults(*folders: Folder) -> Column:
     return faults(F.col("records"), {f.name: f.schema for f in folders}, F.col("folder"))
 
@@ -91,7 +88,7 @@ def record_count(folders: Sequence[Folder] = FOLDERS) -> Column:
     return F.coalesce(*map(F.array_size, columns))
 
 
-@cache
+@built_once
 def typed_records(folder: Folder) -> Column:
     """The records of a ``sound`` file of ``folder``, as an array of structs."""
     converted = converted_records(F.col("records"), folder.schema)

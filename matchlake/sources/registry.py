@@ -19,6 +19,11 @@ REGISTRY_KEY = ["source", "object", "id_column_name", "id_column_value"]
 
 def active_ids(registry: DataFrame, folders: Sequence[Folder]) -> DataFrame:
     """The distinct (folder, entity_id) pairs that are switched on for the given folders."""
+    return active_entries(registry, folders).distinct()
+
+
+def active_entries(registry: DataFrame, folders: Sequence[Folder]) -> DataFrame:
+    """Like ``active_ids``, without removing the repeats of an id that is registered twice."""
 
     def name_if_meant(folder: Folder) -> Column:
         is_meant = F.col("object") == folder.ids.object
@@ -34,7 +39,6 @@ def active_ids(registry: DataFrame, folders: Sequence[Folder]) -> DataFrame:
             F.col("id_column_value").alias("entity_id"),
         )
         .where("folder IS NOT NULL")
-        .distinct()
     )
 
 

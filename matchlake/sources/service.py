@@ -1,7 +1,6 @@
 """The statistics service, live or as a recording. Both answer a whole table of requests at once."""
 
 import http.client
-import sys
 import time
 import urllib.error
 import urllib.request
@@ -12,16 +11,15 @@ from functools import partial
 from typing import Protocol
 
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.json_values import is_valid_json
 from matchlake.operators.merge import having_keys
 from matchlake.operators.ranking import top_per_key
+from matchlake.session import ship_with_tasks
 
-# Tasks carry this module's code with them, so executors need not have the library installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 THROTTLED = 429
 _LONGEST_BACKOFF_SECONDS = 300

@@ -5,21 +5,19 @@ empty files, and start a task for every few dozen small ones. So the tasks open
 """
 
 import posixpath
-import sys
 from collections.abc import Iterator
 from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchlake.session import ship_with_tasks
 from matchlake.sources.filesystem import FileSystem
 
-# Tasks carry this module's code with them, so executors need not have the library installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 _LISTING = "path string, landed_at timestamp_ntz"
 _BATCH_BYTES = 8 << 20

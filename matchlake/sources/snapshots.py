@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from matchlake.folders import FOLDERS, Folder
 from matchlake.functions.snapshot_names import path_entity_id, path_folder, path_time
 from matchlake.operators.merge import having_keys
-from matchlake.sources.registry import active_ids
+from matchlake.operators.unions import union_all
+from matchlake.sources.registry import active_entries
 from matchlake.sources.warehouse import Warehouse
 
 STORE = "bronze_files"
@@ -66,25 +67,22 @@ def current_paths(
     without ids. With ``all_if_none_active``, a folder in which no id is active is not filtered at
     all, which lets a warehouse with an empty registry load its whole history.
     """
-    # Within one folder and id, paths sort by their file time.
-    newest = listing.groupBy("folder", "entity_id").agg(F.max("path").alias("path"))
     with_ids = [folder for folder in folders if folder.ids]
-    if not with_ids:
-        return newest.select("path")
-
-    active = active_ids(registry, with_ids)
-    wanted = active.selectExpr("folder", "string(entity_id) AS entity_id", "true AS is_wanted")
-    chosen = (
-        newest.join(wanted, ["folder", "entity_id"], "left")
-        .where("is_wanted OR entity_id IS NULL")
-        .select("path")
-    )
-    if all_if_none_active:
-        filtered = {row.folder for row in active.select("folder").distinct().collect()}
-        unfiltered = [folder.name for folder in with_ids if folder.name not in filtered]
-        if unfiltered:
-            chosen = chosen.union(listing.where(F.col("folder").isin(unfiltered)).select("path"))
-    return chosen
+    lists = [folder for folder in folders if not folder.ids]
+    wanted = [in_folders(listing, lists)] if lists else []
+    unfiltered = []
+    if with_ids:
+        active = active_entries(registry, with_ids)
+        as_text = active.selectExpr("folder", "string(entity_id) AS entity_id")
+        wanted.append(having_keys(listing, as_text, ["folder", "entity_id"]))
+        if all_if_none_active:
+            filtered = {row.folder for row in active.select("folder").distinct().collect()}
+            unfiltered = [folder for folder in with_ids if folder.name not in filtered]
+
+    # Within one folder and id, paths sort by their file time.
+    newest = union_all(wanted).groupBy("folder", "entity_id").agg(F.max("path").alias("path"))
+    chosen = [newest, in_folders(listing, unfiltered)] if unfiltered else [newest]
+    return union_all(files.select("path") for files in chosen)
 
 
 def all_files(warehouse: Warehouse, folders: Sequence[Folder] = FOLDERS) -> DataFrame:

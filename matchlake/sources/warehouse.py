@@ -57,13 +57,14 @@ class Merge:
 
     ``scope`` lists the keys to clear instead, for when a key may be left with no rows or the keys
     are known sooner than the rows. A null key matches nothing, unless ``null_safe``. Only the files
-    that hold a cleared key are rewritten.
+    that hold a cleared key are rewritten; with ``touches_most``, the search for them is skipped.
     """
 
     rows: DataFrame
     key: Sequence[str]
     scope: DataFrame | None = None
     null_safe: bool = False
+    touches_most: bool = False
 
 
 Change = Replace | Append | Merge
@@ -87,11 +88,14 @@ class Warehouse:
         self.spark = prepare(spark)
         self.run_time = run_time
         output_dir = output_dir or new_scratch_dir(spark)
-        self._input = FileSystem(spark, input_dir)
         self._output = FileSystem(spark, output_dir)
-        self.input_dir = self._input.qualified(input_dir)
         self.output_dir = self._output.qualified(output_dir)
-        self._state = _newest_commit(self._output, self.output_dir) or self._initial_state()
+        self.input_dir = FileSystem(spark, input_dir).qualified(input_dir)
+        self._given_dir, self._inherited = _trace_inputs(spark, self.input_dir)
+        self._state = {"version": 0, "input": self.input_dir, "tables": {}, "steps": {}}
+        self._state |= _newest_commit(spark, self.output_dir)
+        if self.input_dir != self.output_dir:
+            self._state["input"] = self.input_dir
         self._state_lock = threading.Lock()
         self._table_locks = defaultdict(threading.Lock)
 
@@ -126,9 +130,15 @@ class Warehouse:
         """The columns of one of the declared tables, without rows."""
         return self._scan(table, [])
 
-    def is_done(self, step: str, run: str | None = None) -> bool:
-        """Whether the last commit of ``step`` belongs to ``run``, by default this run time."""
-        return self._state["steps"].get(step) == (run or self.run_time.isoformat())
+    def is_done(self, step: str, run: str | None = None, after: Sequence[str] = ()) -> bool:
+        """Whether ``step`` last committed in ``run``, and later than all the steps in ``after``.
+
+        A run is named by its run time unless a caller, such as a stream, names it otherwise.
+        """
+        steps = self._state["steps"]
+        if step not in steps or steps[step]["run"] != (run or self.run_time.isoformat()):
+            return False
+        return all(steps[other]["version"] < steps[step]["version"] for other in after)
 
     def commit(self, step: str, changes: Mapping[str, Change], run: str | None = None) -> None:
         """Apply ``changes`` to their tables and mark ``step`` as done, all or nothing."""
@@ -143,8 +153,10 @@ class Warehouse:
                     earlier = self._parts(table) if isinstance(change, Append) else {}
                     schema = change.rows.schema.toNullable().toDDL()
                     tables[table] = {"schema": schema, "parts": {**earlier, **parts}}
-                steps = {**self._state["steps"], step: run or self.run_time.isoformat()}
-                self._publish(tables=tables, steps=steps)
+                version = self._state["version"] + 1
+                done = {"run": run or self.run_time.isoformat(), "version": version}
+                steps = {**self._state["steps"], step: done}
+                self._publish({**self._state, "version": version, "tables": tables, "steps": steps})
 
     def save(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace one table with ``rows``, and return it as written."""
@@ -156,22 +168,21 @@ class Warehouse:
         stamped = rows.select(F.lit(step).alias("step"), self.now.alias("run_time"), "*")
         return Append(stamped, label=f"{step}@{self.run_time.isoformat()}")
 
-    def _initial_state(self) -> dict:
-        earlier = _newest_commit(self._input, self.input_dir) or {}
-        return {"given": self.input_dir, "tables": {}, **earlier, "version": 0, "steps": {}}
+    def _entry(self, table: str) -> dict | None:
+        return self._state["tables"].get(table) or self._inherited.get(table)
 
     def _parts(self, table: str) -> Parts:
-        if table in self._state["tables"]:
-            return self._state["tables"][table]["parts"]
-        given = f"{self._state['given']}/{table}.parquet"
+        if entry := self._entry(table):
+            return entry["parts"]
+        given = f"{self._given_dir}/{table}.parquet"
         return {"given": [given]} if FileSystem(self.spark, given).exists(given) else {}
 
     def _scan(self, table: str, paths: Sequence[str]) -> DataFrame:
         reader = self.spark.read
         if table in schemas.TABLES:
             reader = reader.schema(schemas.ddl(schemas.TABLES[table]))
-        elif table in self._state["tables"]:
-            reader = reader.schema(self._state["tables"][table]["schema"])
+        elif entry := self._entry(table):
+            reader = reader.schema(entry["schema"])
         return reader.parquet(*paths)
 
     def _write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
@@ -200,20 +211,16 @@ class Warehouse:
     def _cleared(self, table: str, merge: Merge, keys: DataFrame) -> Parts:
         """The parts of a table once the files that hold ``keys`` are rewritten without them."""
         stored = self.read(table)
-        located = stored.select(*merge.key, "_metadata.file_path")
-        hits = having_keys(located, keys, merge.key, merge.null_safe).select("file_path")
-        touched = {_as_path(hit.file_path) for hit in hits.distinct().collect()}
+        touched = _files(stored) if merge.touches_most else _files_holding(stored, merge, keys)
         if not touched:
             return self._parts(table)
-        untouched = {_as_path(uri) for uri in stored.inputFiles()} - touched
         kept = without_keys(self._scan(table, sorted(touched)), keys, merge.key, merge.null_safe)
         return {
-            **_without_files(self._parts(table), touched, untouched),
+            **_without_files(self._parts(table), touched, _files(stored) - touched),
             uuid.uuid4().hex: [self._write(table, kept)],
         }
 
-    def _publish(self, **updates) -> None:
-        state = {**self._state, **updates, "version": self._state["version"] + 1}
+    def _publish(self, state: dict) -> None:
         draft = f"{self.output_dir}/_commits/_{uuid.uuid4().hex}"
         self._output.write_text(draft, json.dumps(state, indent=1))
         try:
@@ -223,9 +230,19 @@ class Warehouse:
         self._state = state
 
 
-def _newest_commit(files: FileSystem, folder: str) -> dict | None:
+def _newest_commit(spark: SparkSession, folder: str) -> dict:
+    files = FileSystem(spark, folder)
     commits = files.names(f"{folder}/_commits")
-    return json.loads(files.read_text(f"{folder}/_commits/{commits[-1]}")) if commits else None
+    return json.loads(files.read_text(f"{folder}/_commits/{commits[-1]}")) if commits else {}
+
+
+def _trace_inputs(spark: SparkSession, folder: str) -> tuple[str, dict]:
+    """Follow output folders back to the plain one. Gives it, and the tables committed on top."""
+    tables, seen = {}, set()
+    while folder not in seen and (commit := _newest_commit(spark, folder)):
+        seen.add(folder)
+        folder, tables = commit["input"], {**commit["tables"], **tables}
+    return folder, tables
 
 
 def _as_path(uri: str) -> str:
@@ -233,6 +250,16 @@ def _as_path(uri: str) -> str:
     return unquote(uri).replace(":///", ":/", 1)
 
 
+def _files(stored: DataFrame) -> set[str]:
+    return set(map(_as_path, stored.inputFiles()))
+
+
+def _files_holding(stored: DataFrame, merge: Merge, keys: DataFrame) -> set[str]:
+    located = stored.select(*merge.key, "_metadata.file_path")
+    hits = having_keys(located, keys, merge.key, merge.null_safe).select("file_path").distinct()
+    return {_as_path(hit.file_path) for hit in hits.collect()}
+
+
 def _without_files(parts: Parts, dropped: set[str], others: set[str]) -> Parts:
     """``parts`` less some files. A folder that loses a file is spelled out as its other files."""
     stand_ins = {path: [] for file in dropped for path in (file, dirname(file))}

@@ -2,18 +2,19 @@
 
 import random
 from collections import Counter
-from itertools import combinations, groupby
+from itertools import combinations, groupby, product
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from matchlake.operators import set_similarity
+from matchlake.operators.co_occurrence import co_occurrences, recommend_items
 from matchlake.operators.constraints import constraint_violations
 from matchlake.operators.graph import connected_components, page_rank
 from matchlake.operators.itemsets import frequent_itemsets
 from matchlake.operators.joins import fan_out_join, join_summary
 from matchlake.operators.merge import fill_surrogate_keys, upserted_rows
+from matchlake.operators.nearest_sets import nearest_sets
 from matchlake.operators.ordered import as_of_join, collapse_runs, ordered_window, with_sequence
 from matchlake.session import overriding
 from tests.brute_force import grouped
@@ -195,15 +196,14 @@ def test_frequent_itemsets_survive_a_huge_basket(spark):
     assert found == {itemset: count + 1 for itemset, count in counts.items() if count >= 2}
 
 
-def test_nearest_sets_search_until_they_reach_their_quality(spark, monkeypatch):
-    monkeypatch.setattr(set_similarity, "_BLOCK_ROWS", 8)
+def test_nearest_sets_search_until_they_reach_their_quality(spark):
     chance = random.Random(4)
     sets = [set(chance.sample(range(40), 6)) for _ in range(200)] + [{50, 51}] * 100 + [{99}]
     rows = spark.createDataFrame(
         [(n, list(s)) for n, s in enumerate(sets)], "id bigint, items array<int>"
     )
 
-    found = rows_of(set_similarity.nearest_sets(rows, 3, quality=0.97))
+    found = rows_of(nearest_sets(rows, 3, quality=0.97, block_rows=8))
 
     best = sum(
         sum(sorted(len(a & b) / len(a | b) for m, b in enumerate(sets) if m != n)[-3:])
@@ -212,6 +212,12 @@ def test_nearest_sets_search_until_they_reach_their_quality(spark, monkeypatch):
     assert 0.97 * best <= sum(row["similarity"] for row in found) <= best + 1e-9
 
 
+def test_co_occurrences_of_more_items_than_fit_one_matrix(spark):
+    sets = spark.range(0, 2500, 1, 1).selectExpr("array(id, id + 1, -1L) AS items")
+    pairs = Counter(pair for n in range(2500) for pair in product([n, n + 1, -1], repeat=2))
+    assert tuples_of(co_occurrences(sets)) == sorted((*pair, n) for pair, n in pairs.items())
+
+
 def test_recommendations_are_the_same_by_matrix_and_by_joins(spark):
     chance = random.Random(5)
     sets = [chance.sample(range(12), chance.randint(1, 5)) for _ in range(80)] + [
@@ -219,9 +225,9 @@ def test_recommendations_are_the_same_by_matrix_and_by_joins(spark):
     ]
     rows = spark.createDataFrame(list(enumerate(sets)), "id bigint, items array<int>")
 
-    by_matrix = tuples_of(set_similarity.recommend_items(rows, 4))
+    by_matrix = tuples_of(recommend_items(rows, 4))
 
-    assert by_matrix == tuples_of(set_similarity.recommend_items(rows, 4, max_shared_items=5))
+    assert by_matrix == tuples_of(recommend_items(rows, 4, max_shared_items=5))
     assert Counter(n for n, _, _ in by_matrix) == {
         n: min(4, 13 - len(s)) for n, s in enumerate(sets)
     }

@@ -95,6 +95,11 @@ def test_a_failed_step_stops_only_the_steps_that_need_it(spark, tmp_path):
     run_steps(Warehouse(spark, str(tmp_path), str(tmp_path)), steps)
     assert ran == ["a", "d", "b", "c"]
 
+    warehouse = Warehouse(spark, str(tmp_path), str(tmp_path))
+    warehouse.commit("b", {})
+    run_steps(warehouse, steps)
+    assert ran[4:] == ["c"], "a step is redone if one that it needs has committed since"
+
 
 def test_refresh_series_fact(spark, input_dir):
     tables = Tables(input_dir)

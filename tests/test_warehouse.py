@@ -92,6 +92,11 @@ def test_an_output_folder_serves_as_the_next_input(spark, tmp_path, place, rows)
     assert tuples_of(later.read("a")) == [(1, "second")]
     assert tuples_of(Warehouse(spark, place).read("a")) == [(1, "first")]
 
+    Warehouse(spark, place, place).save("b", rows((2, "added upstream")))
+    reopened = Warehouse(spark, str(tmp_path / "later"))
+    assert tuples_of(reopened.read("b")) == [(2, "added upstream")]
+    assert reopened.has("league_stag")
+
 
 def test_staged_rows_are_removed_afterwards(spark, rows):
     with staged(rows((1, "x"))) as table:
