@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake import schemas
-from matchlake.functions.arrays import first_per_value
+from matchlake.functions.arrays import count_below, first_per_value
 from matchlake.functions.binding import let, with_computed
 from matchlake.functions.json_values import object_elements, scalar_elements
 from matchlake.functions.matches import side_won, team_on_side
@@ -102,26 +102,27 @@ def teamfight_conversions(
 ) -> DataFrame:
     """Count the objectives taken during each team fight or just after it, in all and by side."""
     matches = Warehouse(spark, input_dir).read("match_league_stag").where("teamfights IS NOT NULL")
-    objectives = object_elements(
-        F.col("objectives"), schemas.only(schemas.OBJECTIVE, "time", "team")
-    )
+    objectives = object_elements(F.col("objectives"), schemas.OBJECTIVE)
+    counts = ["objectives", "radiant_objectives", "dire_objectives"]
+
+    def sorted_times(taken: Column) -> Column:
+        by_radiant = F.filter(taken, lambda objective: objective["team"] == 0)
+        by_dire = F.filter(taken, lambda objective: objective["team"] == 1)
+        groups = F.array(taken, by_radiant, by_dire)
+        return F.transform(groups, lambda group: F.sort_array(F.array_compact(group["time"])))
 
-    def conversions(fight: Column, position: Column) -> Column:
-        until = fight["end"].cast("bigint") + aftermath_seconds
-        during = F.filter("taken", lambda taken: taken["time"].between(fight["start"], until))
-        return let(during["team"], lambda teams: F.struct(
-            position.alias("position"),
-            fight["start"].alias("fight_start"),
-            fight["end"].alias("fight_end"),
-            fight["deaths"].alias("deaths"),
-            F.size(teams).cast("bigint").alias("objectives"),
-            F.size(F.filter(teams, lambda t: t == 0)).cast("bigint").alias("radiant_objectives"),
-            F.size(F.filter(teams, lambda t: t == 1)).cast("bigint").alias("dire_objectives"),
-        ))
-
-    fights = object_elements(F.col("teamfights"), schemas.TEAMFIGHT)
+    def with_counts(fight: Column) -> Column:
+        start, stop = fight["start"], fight["end"].cast("bigint") + aftermath_seconds + 1
+        during = F.transform("times", lambda t: count_below(t, stop) - count_below(t, start))
+        return fight.withField("counts", during)
+
+    fights = F.transform(object_elements(F.col("teamfights"), schemas.TEAMFIGHT), with_counts)
     return (
-        with_computed(matches, "taken", F.coalesce(objectives, F.array()))
-        .select("match_id", F.inline(F.transform(fights, conversions)))
-        .where("fight_start <= fight_end")
+        with_computed(matches, "times", let(objectives, sorted_times))
+        .select("match_id", F.posexplode(fights).alias("position", "fight"))
+        .where("fight.start <= fight.end")
+        .selectExpr(
+            "match_id", "position", "fight.start AS fight_start", "fight.end AS fight_end",
+            "fight.deaths", *(f"bigint(fight.counts[{n}]) {name}" for n, name in enumerate(counts)),
+        )
     )

@@ -47,7 +47,7 @@ def _catalog() -> str:
     for topic, jobs in JOBS_BY_TOPIC.items():
         lines += ["", f"{topic}:"]
         lines += [f"  {name:28} {job.__doc__.splitlines()[0]}" for name, job in jobs.items()]
-    return "\n".join(lines)
+    return "\n".join(lines).replace("``", "")
 
 
 def _add_option(parser: argparse.ArgumentParser, name: str, annotation, default) -> None:

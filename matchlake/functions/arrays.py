@@ -1,4 +1,4 @@
-"""Expressions on arrays of structs."""
+"""Expressions on arrays."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,3 +16,14 @@ def first_per_value(elements: Column, field: str) -> Column:
         )
 
     return let(elements, lambda array: let(array[field], lambda values: pick(array, values)))
+
+
+def count_below(ascending: Column, limit: Column) -> Column:
+    """How many elements of a sorted array without nulls are below ``limit``, by binary search."""
+    top_bit = F.log2(F.greatest(F.array_size(ascending), F.lit(1))).cast("int")
+
+    def advance(count: Column, bit: Column) -> Column:
+        further = count + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(F.get(ascending, further - 1) < limit, further).otherwise(count)
+
+    return F.aggregate(F.sequence(top_bit, F.lit(0)), F.lit(0), advance)

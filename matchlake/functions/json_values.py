@@ -10,6 +10,7 @@ from typing import Any
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from matchlake.functions.arrays import first_per_value
 from matchlake.functions.binding import let
 from matchlake.schemas import Fields, ddl
 
@@ -54,7 +55,7 @@ def _parse_or_null(text: Column, sql_type: str) -> Column:
     )
 
 
-def _parse_objects(text: Column, array_type: str) -> Column:
+def _parse_objects(text: Column, object_type: str) -> Column:
     is_object = opening_character(text) == "{"
     as_array = F.when(is_object, F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)
     framed = F.concat(F.lit("["), as_array, F.lit(f',[{{"{_END_MARK}":true}}]]'))
@@ -68,22 +69,22 @@ def _parse_objects(text: Column, array_type: str) -> Column:
         )
         return F.when(is_readable, objects)
 
-    return let(_parse_or_null(framed, f"array<{array_type}>"), unframe)
+    return let(_parse_or_null(framed, f"array<array<{object_type}>>"), unframe)
 
 
 def parse_records(text: Column) -> Column:
     """The records of a text that is one JSON object or an array of objects; otherwise null."""
-    return F.transform(_parse_objects(text, f"array<{RECORD}>"), _last_value_per_name)
+    return F.transform(_parse_objects(text, RECORD), _last_value_per_name)
 
 
 def field_names(text: Column) -> Column:
     """The field names of all records of a text, repeats included."""
-    return F.flatten(F.transform(_parse_objects(text, f"array<{RECORD}>"), F.map_keys))
+    return F.flatten(F.transform(_parse_objects(text, RECORD), F.map_keys))
 
 
-def struct_array_type(fields: Fields) -> str:
-    """The type that ``parse_structs`` gives: ``fields``, and one more that the parsing needs."""
-    return f"array<struct<{ddl({**fields, _END_MARK: 'boolean'})}>>"
+def struct_type(fields: Fields) -> str:
+    """The element type of ``parse_structs``: ``fields``, and one more that the parsing needs."""
+    return f"struct<{ddl({**fields, _END_MARK: 'boolean'})}>"
 
 
 def parse_structs(text: Column, fields: Fields) -> Column:
@@ -91,7 +92,7 @@ def parse_structs(text: Column, fields: Fields) -> Column:
 
     The result is also null if a value is not written as its type, as with a quoted number.
     """
-    return _parse_objects(text, struct_array_type(fields))
+    return _parse_objects(text, struct_type(fields))
 
 
 def parse_object(text: Column) -> Column:
@@ -101,7 +102,8 @@ def parse_object(text: Column) -> Column:
 
 def _last_value_per_name(record: Column) -> Column:
     repeats_a_name = F.size(F.array_distinct(F.map_keys(record))) < F.size(record)
-    return F.when(repeats_a_name, F.parse_json(F.to_json(record)).cast(RECORD)).otherwise(record)
+    last_entries = first_per_value(F.reverse(F.map_entries(record)), "key")
+    return F.when(repeats_a_name, F.map_from_entries(last_entries)).otherwise(record)
 
 
 def json_type(value: Column) -> Column:

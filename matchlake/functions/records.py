@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.binding import let
 from matchlake.functions.json_values import (
-    RECORD, field_names, fits, is_blank, is_null, json_literal, parse_structs, struct_array_type,
+    RECORD, field_names, fits, is_blank, is_null, json_literal, parse_structs, struct_type,
 )
 from matchlake.schemas import Fields, ddl
 
@@ -134,7 +134,8 @@ def plainly_sound_records(text: Column, schema: RecordSchema) -> Column:
 
 def converted_records(records: Column, schema: RecordSchema) -> Column:
     """The typed form of ``records`` without ``faults``, whose values may be quoted or blank."""
-    return F.to_variant_object(records).try_cast(struct_array_type(_struct_fields(schema)))
+    typed = struct_type(_struct_fields(schema))
+    return F.transform(records, lambda record: F.to_variant_object(record).try_cast(typed))
 
 
 def record_columns(record: str, schema: RecordSchema, empty_text_is_null: bool) -> list[str]:

@@ -20,6 +20,7 @@ from matchlake.sources.filesystem import FileSystem
 ship_with_tasks(__name__)
 
 _LISTING = "path string, landed_at timestamp_ntz"
+_BATCH_NAMES = 10_000
 _BATCH_BYTES = 8 << 20
 
 Batches = Iterator[pa.RecordBatch]
@@ -79,10 +80,10 @@ def _list(root: str, batches: Batches) -> Batches:
         if not files.get_file_info(f"{base}/{folder}").is_file:
             entries = files.get_file_info(pyarrow.fs.FileSelector(f"{base}/{folder}"))
             found = [entry for entry in entries if entry.is_file]
-            yield pa.record_batch({
+            yield from pa.table({
                 "path": pa.array([f"{folder}/{entry.base_name}" for entry in found], pa.string()),
                 "landed_at": pa.array([entry.mtime for entry in found], pa.timestamp("us")),
-            })
+            }).to_batches(_BATCH_NAMES)
 
 
 def _read(root: str, batches: Batches) -> Batches:

@@ -124,11 +124,11 @@ class Warehouse:
 
     def read_or_empty(self, table: str) -> DataFrame:
         """One of the declared tables, without rows if no run has made it yet."""
-        return self._scan(table, self.paths(table))
+        return self.read(table) if self.has(table) else self.empty(table)
 
     def empty(self, table: str) -> DataFrame:
         """The columns of one of the declared tables, without rows."""
-        return self._scan(table, [])
+        return self.spark.createDataFrame([], schemas.ddl(schemas.TABLES[table])).limit(0)
 
     def is_done(self, step: str, run: str | None = None, after: Sequence[str] = ()) -> bool:
         """Whether ``step`` last committed in ``run``, and later than all the steps in ``after``.

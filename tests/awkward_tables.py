@@ -25,6 +25,8 @@ ODD_VALUES = [
     "1.0", "1e2", "-0", "2.5", "3000000000", "99999999999999999999", '"7"', '"07"', '" 7"', '"+7"',
     '"1.0"', '""', '"true"', '"True"', '"NaN"', '"x"', "true", "0", "[]", '{"a":[1,null]}', "null",
 ]
+# In a text column, a whole number with a fraction or exponent may take any of its spellings.
+ONE_SPELLING = [text for text in ODD_VALUES if text not in ("1.0", "1e2")]
 BROKEN_PAYLOADS = [
     "", "   ", "null", "5", '"text"', "[1]", "[{}, null]", "[[{}]]", '["{}"]', "{} {}", "{},{}",
     "[{}]]",
@@ -119,7 +121,7 @@ class Maker(random.Random):
         record = {}
         for name, kind in self.sample(list(fields.items()), len(fields)):
             if self.sometimes(oddness):
-                record[name] = Raw(self.choice(ODD_VALUES))
+                record[name] = Raw(self.choice(ONE_SPELLING if kind == "string" else ODD_VALUES))
             elif name in required:
                 record[name] = self.value(name, kind, oddness)
             elif not self.sometimes(0.05):
@@ -228,6 +230,7 @@ def _snapshots(make):
         files.append(
             snapshot("leagues-team", 800 + n, 3, to_json({"team_id": 1, "rating": Raw(text)}))
         )
+    files.append(snapshot("matches", 999, 3, '{"match_id": 1, "match_id": 2, "duration": 1.0}'))
     leagues = [make.record(schemas.LEAGUE, 0, ["leagueid"]) for _ in range(20)]
     heroes = [make.record(schemas.HERO, 0) for _ in range(16)]
     return [*files, snapshot("leagues", None, 30, leagues), snapshot("heroes", None, 30, heroes)]
@@ -285,7 +288,7 @@ def _player_rows(make, matches):
     return [*rows, *make.sample(rows, 60), *corrected, {}, {}]
 
 
-def awkward_tables(seed=11) -> dict[str, list[dict]]:
+def awkward_tables(seed) -> dict[str, list[dict]]:
     make = Maker(seed)
     matches = []
     for match_id in MATCHES:

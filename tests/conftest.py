@@ -14,6 +14,7 @@ def pytest_addoption(parser):
     parser.addoption(
         "--sample", default="sf0.001", help="the folder in TEST_DATA_DIR on which all jobs are run"
     )
+    parser.addoption("--seed", type=int, default=11, help="the seed of the awkward tables")
 
 
 @pytest.fixture(scope="session")
@@ -36,8 +37,9 @@ def data_dir():
 
 
 @pytest.fixture(scope="session")
-def awkward_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+def awkward_dir(tmp_path_factory, request):
+    tables = awkward_tables(request.config.getoption("--seed"))
+    return write_tables(tmp_path_factory.mktemp("awkward"), **tables)
 
 
 @pytest.fixture(scope="session", params=["awkward", "sample"])
