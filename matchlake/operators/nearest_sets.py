@@ -1,6 +1,7 @@
 """Each set's nearest neighbours by Jaccard similarity, without comparing all pairs."""
 
 import itertools
+import math
 from functools import partial
 
 import numpy as np
@@ -18,6 +19,7 @@ ship_with_tasks(__name__)
 _PAIRS = "id bigint, other_id bigint, similarity double"
 _ORDERS_PER_SWEEP = 3
 _PROBES = 256
+_BLOCKS_PER_TASK = 200
 
 
 def nearest_sets(
@@ -36,9 +38,14 @@ def nearest_sets(
     exact = _best(sets.mapInArrow(partial(_compare_with, probes, count, block_rows), _PAIRS), count)
     goal = quality * _total(exact)
 
+    # Each task needs whole blocks of rows, however many partitions the session would use.
+    block_count = math.ceil(sets.count() / block_rows)
+    cores = sets.sparkSession.sparkContext.defaultParallelism
+    tasks = max(1, min(cores, block_count), block_count // _BLOCKS_PER_TASK)
+
     found = None
     for sweep in itertools.count():
-        ordered = _in_signature_order(sets, sweep)
+        ordered = _in_signature_order(sets, sweep, tasks)
         pairs = ordered.mapInArrow(partial(_compare_blocks, count, block_rows), _PAIRS)
         found = materialize(_best(pairs.union(found.drop("place")) if found else pairs, count))
         if _total(found.where(F.array_contains(probe_ids, F.col("id")))) >= goal:
@@ -55,13 +62,13 @@ def _total(pairs: DataFrame) -> float:
     return round(pairs.agg(F.sum("similarity")).first()[0] or 0, 6)
 
 
-def _in_signature_order(sets: DataFrame, sweep: int) -> DataFrame:
+def _in_signature_order(sets: DataFrame, sweep: int, tasks: int) -> DataFrame:
     first, last = sweep * _ORDERS_PER_SWEEP + 1, (sweep + 1) * _ORDERS_PER_SWEEP
     order = ["ordering", "signature", "id"]
     return (
         sets.selectExpr("*", f"explode(sequence({first}, {last})) AS ordering")
         .selectExpr("*", "sort_array(transform(items, item -> hash(item, ordering))) AS signature")
-        .repartitionByRange(*order)
+        .repartitionByRange(tasks, *order)
         .sortWithinPartitions(*order)
         .drop("signature")
     )

@@ -1,12 +1,18 @@
-"""Checks of the stored tables against each other, to run before facts are built on them."""
+"""Checks of the stored tables, to run before they are loaded or facts are built on them."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.operators.constraints import constraint_violations
 from matchlake.operators.merge import without_keys
-from matchlake.operators.unions import stack
-from matchlake.plans.loads import TABLE_LOADS
+from matchlake.operators.unions import stack, union_all
+from matchlake.plans.batches import checked_batch
+from matchlake.plans.loads import TABLE_LOADS, TableLoad
+from matchlake.schemas import scalar_fields
+from matchlake.session import in_parallel, materialize
+from matchlake.sources.snapshots import current_files
 from matchlake.sources.warehouse import Warehouse
 
 # Each reference: the referring table, its columns, and the table that they point into.
@@ -48,6 +54,31 @@ def check_constraints(spark: SparkSession, input_dir: str) -> DataFrame:
     return stack(reports, "table_name")
 
 
+def _pending_changes(warehouse: Warehouse, load: TableLoad) -> DataFrame:
+    folder = load.folder
+    content = f"struct({', '.join(scalar_fields(folder.schema.fields))})"
+    stored = warehouse.read_or_empty(load.table).selectExpr(*folder.key, f"{content} AS old")
+    with checked_batch(current_files(warehouse, [folder]), folder) as batch:
+        incoming = load.incoming_rows(warehouse, batch).selectExpr(*folder.key, f"{content} AS new")
+        counts = incoming.join(stored, list(folder.key), "left").selectExpr(
+            f"'{load.table}' AS table_name",
+            "count_if(old IS NULL) AS inserted",
+            "count_if(old <> new) AS changed",
+            "count_if(old = new) AS unchanged",
+        )
+        return materialize(counts)
+
+
+def preview_loads(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Count the rows that each load would insert, change or leave as they are, without loading.
+
+    Each load is judged on the registry as it is now. Nested fields are not compared.
+    """
+    warehouse = Warehouse(spark, input_dir)
+    previews = [partial(_pending_changes, warehouse, load) for load in TABLE_LOADS]
+    return union_all(in_parallel(spark, previews))
+
+
 def orphan_references(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find the ids that a table refers to but their parent table lacks, with their mentions."""
     warehouse = Warehouse(spark, input_dir)

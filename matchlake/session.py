@@ -32,7 +32,9 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-        # Recording the Python call site of every expression triples the time to build a plan.
+        # A whole run has several hundred stages, many of them alike.
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        # Recording the Python call site of every expression slows the building of large plans.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.appName("matchlake").config(map={**defaults, **(conf or {})})

@@ -210,15 +210,19 @@ class Warehouse:
 
     def _cleared(self, table: str, merge: Merge, keys: DataFrame) -> Parts:
         """The parts of a table once the files that hold ``keys`` are rewritten without them."""
-        stored = self.read(table)
-        touched = _files(stored) if merge.touches_most else _files_holding(stored, merge, keys)
-        if not touched:
-            return self._parts(table)
-        kept = without_keys(self._scan(table, sorted(touched)), keys, merge.key, merge.null_safe)
-        return {
-            **_without_files(self._parts(table), touched, _files(stored) - touched),
-            uuid.uuid4().hex: [self._write(table, kept)],
-        }
+        stored, paths = self.read(table), set(self.paths(table))
+        files = set(map(_as_path, stored.inputFiles()))
+        # A file in a partition folder lacks some of its columns, so it cannot stand alone.
+        is_flat = all(file in paths or dirname(file) in paths for file in files)
+        left_alone = {}
+        if is_flat and not merge.touches_most:
+            touched = _files_holding(stored, merge, keys)
+            if not touched:
+                return self._parts(table)
+            left_alone = _without_files(self._parts(table), touched, files - touched)
+            stored = self._scan(table, sorted(touched))
+        kept = without_keys(stored, keys, merge.key, merge.null_safe)
+        return {**left_alone, uuid.uuid4().hex: [self._write(table, kept)]}
 
     def _publish(self, state: dict) -> None:
         draft = f"{self.output_dir}/_commits/_{uuid.uuid4().hex}"
@@ -250,10 +254,6 @@ def _as_path(uri: str) -> str:
     return unquote(uri).replace(":///", ":/", 1)
 
 
-def _files(stored: DataFrame) -> set[str]:
-    return set(map(_as_path, stored.inputFiles()))
-
-
 def _files_holding(stored: DataFrame, merge: Merge, keys: DataFrame) -> set[str]:
     located = stored.select(*merge.key, "_metadata.file_path")
     hits = having_keys(located, keys, merge.key, merge.null_safe).select("file_path").distinct()

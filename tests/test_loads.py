@@ -8,8 +8,8 @@ from matchlake import Warehouse, schemas
 from matchlake.errors import LoadCancelled, MissingSnapshot
 from matchlake.folders import ACCOUNT_IDS, LEAGUE_IDS, MATCH_IDS
 from matchlake.jobs import JOBS
-from matchlake.plans import hero_loads, loads, match_children
-from tests.brute_force import MERGES, REGISTERED, Tables
+from matchlake.plans import hero_loads, loads, match_children, table_audits
+from tests.brute_force import FIELDS, MERGES, REGISTERED, Tables
 from tests.support import assert_rows, registered, rows_of, snapshot, tuples_of, write_tables
 
 JSON_COLUMNS = [name for name, kind in schemas.MATCH_DETAIL.items() if kind == "json"]
@@ -51,6 +51,21 @@ def test_merge_equals_loading_record_by_record(spark, input_dir, tmp_path, load)
         assert {key: match for key, match in keys.items() if key <= max(stored_keys)} == stored_keys
 
 
+def test_preview_tells_what_the_loads_then_do(spark, input_dir):
+    tables, expected = Tables(input_dir), []
+    for table, (folder, key) in MERGES.items():
+        compared = [*key, *schemas.scalar_fields(FIELDS[folder])]
+        before = [tuple(map(row.get, compared)) for row in tables[table]]
+        listed = {tuple(map(r.get, key)) for file in tables.current(folder) for r in file.loaded()}
+        after = [tuple(map(row.get, compared)) for row in tables.merge(table)]
+        matched = [
+            old == new for old, new in zip(before, after)
+            if old[0] is not None and old[: len(key)] in listed
+        ]
+        expected.append((table, len(after) - len(before), matched.count(False), sum(matched)))
+    assert tuples_of(table_audits.preview_loads(spark, input_dir)) == sorted(expected)
+
+
 def test_second_load_keeps_keys_and_creation_times(spark, tmp_path):
     def land(day, matches):
         files.append(snapshot("league-matches", 1, day, matches))

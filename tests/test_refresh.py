@@ -8,7 +8,7 @@ from matchlake.errors import RefreshFailed
 from matchlake.plans import refresh
 from matchlake.plans.refresh import Step, run_steps
 from tests.brute_force import CHILDREN, MERGES, REGISTERED, Tables
-from tests.support import assert_rows, tuples_of
+from tests.support import assert_rows, rows_of, tuples_of
 
 STAR_SCHEMA = ["series_fact", "play_fact", "league_series"]
 
@@ -17,6 +17,15 @@ def result_of(tables, job):
     return tables.sql(equivalent_sql()[job]).to_pylist()
 
 
+def restage(tables, written):
+    """Restage from the written documents, since a load may respell the numbers inside them."""
+    details = written.read("match_details_stag")
+    players = details.select("match_id", "radiant_team_id", "dire_team_id", "players")
+    assert_rows(players, tables["match_details_stag"], json_columns=["players"])
+    tables["match_details_stag"] = rows_of(details)
+    tables["match_stage"] = result_of(tables, "refresh_match_stage")
+
+
 def merged_facts(old, new, key):
     replaced = {tuple(row[name] for name in key) for row in new}
     identities = ((tuple(row[name] for name in key), row) for row in old)
@@ -24,7 +33,8 @@ def merged_facts(old, new, key):
 
 
 def assert_whole_run(spark, job, input_dir, output_dir, fetches):
-    tables = Tables(input_dir)
+    sizes = job(spark, input_dir, output_dir)
+    tables, written = Tables(input_dir), Warehouse(spark, output_dir)
     before = {name: len(tables[name]) for name in [*MERGES, "id_registry", "match_stage"]}
     for table, (folder, _) in {"hero_stag": ("heroes", None), **MERGES}.items():
         if fetches:
@@ -34,17 +44,17 @@ def assert_whole_run(spark, job, input_dir, output_dir, fetches):
             tables.merge(table)
         if table in REGISTERED:
             tables.register(table)
-    tables["match_stage"] = result_of(tables, "refresh_match_stage")
+    restage(tables, written)
     tables["hero_stag"] = heroes = tables.current("heroes")[0].typed()
     tables["hero_role_stag"] = [role for hero in heroes for role in hero["roles"] or []]
     tables |= {f"match_{array}_stag": tables.children(array) for array in CHILDREN}
     tables |= {name: result_of(tables, f"build_{name}") for name in STAR_SCHEMA}
 
-    assert tuples_of(job(spark, input_dir, output_dir)) == sorted(
+    assert tuples_of(sizes) == sorted(
         (name, before.get(name, 0), len(tables[name])) for name in refresh.TABLES
     )
     for name in ["id_registry", *STAR_SCHEMA]:
-        assert_rows(Warehouse(spark, output_dir).read(name), tables[name])
+        assert_rows(written.read(name), tables[name])
 
 
 def test_ids_are_fetched_in_the_run_that_discovers_them(spark, awkward_dir, tmp_path):
@@ -111,11 +121,13 @@ def test_refresh_series_fact(spark, input_dir):
     assert_rows(refresh.refresh_series_fact(spark, input_dir), expected)
 
 
-def test_refresh_play_fact(spark, input_dir):
+def test_refresh_play_fact(spark, input_dir, tmp_path):
+    result = refresh.refresh_play_fact(spark, input_dir, str(tmp_path))
+
     tables = Tables(input_dir)
     old = result_of(tables, "build_play_fact")
     tables.merge("match_league_stag")
     tables.merge("match_details_stag")
-    tables["match_stage"] = result_of(tables, "refresh_match_stage")
+    restage(tables, Warehouse(spark, str(tmp_path)))
     expected = merged_facts(old, result_of(tables, "build_play_fact"), ["account_id", "match_id"])
-    assert_rows(refresh.refresh_play_fact(spark, input_dir), expected)
+    assert_rows(result, expected)

@@ -58,6 +58,13 @@ def test_a_merge_rewrites_only_the_files_that_hold_its_keys(spark, place, rows):
     ]
 
 
+def test_a_merge_keeps_the_columns_of_partition_folders(spark, place, rows):
+    warehouse = Warehouse(spark, place, place)
+    warehouse.save("a", rows((1, "x"), (2, "x"), (3, "y")), partition_by=["text"])
+    warehouse.commit("merge", {"a": Merge(rows((1, "new")), ["key"])})
+    assert tuples_of(warehouse.read("a")) == [(1, "new"), (2, "x"), (3, "y")]
+
+
 @pytest.mark.parametrize("null_safe, expected", [(False, ["new", "old"]), (True, ["new"])])
 def test_null_keys_match_only_on_request(spark, place, rows, null_safe, expected):
     warehouse = Warehouse(spark, place, place)
