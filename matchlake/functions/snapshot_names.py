@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _TIME_FORMAT = "yyyy_MM_dd_HH_mm_ss"
-_PATH = r"\A([^/]+)/\1(?:-([0-9]{1,18}))?-((?!0000)[0-9]{4}(?:_[0-9]{2}){5})\.json\z"
+_PATH = r"\A([^/]+)/\1(-[0-9]{1,18})?-(?!0000)[0-9]{4}(_[0-9]{2}){5}\.json\z"
 
 
 def snapshot_path(folder: Column, entity_id: Column, fetched_at: Column) -> Column:
@@ -18,21 +18,27 @@ def _format_without_zone(moment: Column) -> Column:
     return F.translate(F.substring(moment.cast("string"), 1, len(_TIME_FORMAT)), "- :", "___")
 
 
+def is_snapshot_path(path: Column) -> Column:
+    """Whether a path has the right form. The three functions below mean nothing for any other."""
+    return path.rlike(_PATH)
+
+
 def path_folder(path: Column) -> Column:
-    """The folder of a snapshot path, or the empty string if the path has another form."""
-    return F.regexp_extract(path, _PATH, 1)
+    return F.substring_index(path, "/", 1)
 
 
 def path_entity_id(path: Column) -> Column:
     """The id in a snapshot path, as text with its leading zeros; null if there is none."""
-    return F.nullif(F.regexp_extract(path, _PATH, 2), F.lit(""))
+    before_time = F.substring_index(F.substring_index(path, "-", -2), "-", 1)
+    return F.when(F.isnotnull(before_time.try_cast("bigint")), before_time)
 
 
 def path_time(path: Column) -> Column:
-    """The fetch time in a snapshot path; null if there is none or it is no real time."""
-    text = F.regexp_extract(path, _PATH, 3)
-    iso = F.regexp_replace(text, r"_(..)_(..)_(..)_(..)_(..)", "-$1-$2 $3:$4:$5")
-    return iso.try_cast("timestamp_ntz")
+    """The fetch time in a snapshot path; null if it is no real time."""
+    stamp = F.substring_index(path, "-", -1)
+    day = F.replace(F.substring(stamp, 1, 10), F.lit("_"), F.lit("-"))
+    time = F.replace(F.substring(stamp, 12, 8), F.lit("_"), F.lit(":"))
+    return F.concat_ws(" ", day, time).try_cast("timestamp_ntz")
 
 
 def request_url(template: Column, entity_id: Column) -> Column:

@@ -105,7 +105,7 @@ def schema_drift(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _keys_and_contents(folder: Folder) -> Column:
-    """For each record of a sound file, its key and its scalar fields, both as text."""
+    """The key and the scalar fields, both as text, of each record in the folder's own column."""
     parts = [
         "bigint(entity_id)" if name == folder.id_column else f"r.{name}" for name in folder.key
     ]
@@ -124,10 +124,9 @@ def batch_key_conflicts(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     keyed = [folder for folder in FOLDERS if folder.key]
     files = payloads.sound(snapshots.current_files(Warehouse(spark, input_dir), keyed), keyed)
+    typed = {f.name: payloads.by_folder({f: payloads.typed_records(f)}) for f in keyed}
     return (
-        files.withColumns(
-            {f.name: payloads.by_folder({f: payloads.typed_records(f)}) for f in keyed}
-        )
+        files.withColumns(typed)
         .select("folder", "path", F.inline(F.coalesce(*map(_keys_and_contents, keyed))))
         .where("key_value <> ''")
         .groupBy("folder", "key_value")

@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.folders import FOLDERS, Folder
-from matchlake.functions.snapshot_names import path_entity_id, path_folder, path_time
+from matchlake.functions.snapshot_names import (
+    is_snapshot_path, path_entity_id, path_folder, path_time,
+)
 from matchlake.operators.merge import having_keys
 from matchlake.operators.unions import union_all
 from matchlake.sources.registry import active_entries
@@ -22,8 +24,10 @@ STORE = "bronze_files"
 # Of several records with one key, the greatest in these columns is the last and counts.
 RECORD_ORDER = ["file_time", "path", "position"]
 
-# Spark gives a scan task at least this many stored bytes, which is a great deal of packed JSON.
-_SMALLEST_SPLIT_BYTES = 4 << 20
+# The stored bytes that Spark gives one scan task, once there are enough for every core.
+_SPLIT_BYTES = 128 << 20
+# So many paths take about 100 MB as a broadcast table.
+_MAX_BROADCAST_PATHS = 500_000
 
 
 def with_name_parts(files: DataFrame) -> DataFrame:
@@ -39,9 +43,10 @@ def with_name_parts(files: DataFrame) -> DataFrame:
 def is_well_named(folders: Sequence[Folder] = FOLDERS) -> Column:
     """Whether a file is in one of ``folders``, has a real time, and has an id just if it should."""
     folder = F.col("folder")
-    return F.col("file_time").isNotNull() & F.when(
-        F.col("entity_id").isNull(), folder.isin([f.name for f in folders if not f.ids])
+    is_expected = F.when(
+        F.isnull("entity_id"), folder.isin([f.name for f in folders if not f.ids])
     ).otherwise(folder.isin([f.name for f in folders if f.ids]))
+    return is_snapshot_path(F.col("path")) & F.isnotnull("file_time") & is_expected
 
 
 def in_folders(files: DataFrame, folders: Sequence[Folder]) -> DataFrame:
@@ -70,19 +75,21 @@ def current_paths(
     with_ids = [folder for folder in folders if folder.ids]
     lists = [folder for folder in folders if not folder.ids]
     wanted = [in_folders(listing, lists)] if lists else []
-    unfiltered = []
+    active_counts = {}
     if with_ids:
         active = active_entries(registry, with_ids)
+        active_counts = dict(active.groupBy("folder").count().collect())
         as_text = active.selectExpr("folder", "string(entity_id) AS entity_id")
         wanted.append(having_keys(listing, as_text, ["folder", "entity_id"]))
-        if all_if_none_active:
-            filtered = {row.folder for row in active.select("folder").distinct().collect()}
-            unfiltered = [folder for folder in with_ids if folder.name not in filtered]
 
     # Within one folder and id, paths sort by their file time.
-    newest = union_all(wanted).groupBy("folder", "entity_id").agg(F.max("path").alias("path"))
-    chosen = [newest, in_folders(listing, unfiltered)] if unfiltered else [newest]
-    return union_all(files.select("path") for files in chosen)
+    by_id = union_all(wanted).groupBy("folder", "entity_id")
+    newest = by_id.agg(F.max("path").alias("path")).select("path")
+    unfiltered = [folder for folder in with_ids if folder.name not in active_counts]
+    if unfiltered and all_if_none_active:
+        return newest.union(in_folders(listing, unfiltered).select("path"))
+    # There is at most one path per active id. A few can go to the payloads, which then stay put.
+    return F.broadcast(newest) if sum(active_counts.values()) <= _MAX_BROADCAST_PATHS else newest
 
 
 def all_files(warehouse: Warehouse, folders: Sequence[Folder] = FOLDERS) -> DataFrame:
@@ -101,8 +108,11 @@ def current_files(
 
 
 def _spread(warehouse: Warehouse, files: DataFrame) -> DataFrame:
-    """Share the parsing among all cores if the store is too small for its scan to do that."""
+    """Share the parsing among all cores while the store has too few splits to do that itself.
+
+    One folder's files may all lie in one split, and parsing a payload costs more than moving it.
+    """
     cores = warehouse.spark.sparkContext.defaultParallelism
-    if warehouse.size(STORE) >= cores * _SMALLEST_SPLIT_BYTES:
+    if warehouse.size(STORE) >= cores * _SPLIT_BYTES:
         return files
     return files.repartition(cores, "path")

@@ -44,6 +44,8 @@ STRAY_PATHS = [
     "players/players-2023_12_31_00_00_00.json",
     "leagues/leagues-1-2023_12_31_00_00_00.json",
     "leagues/leagues-team-1-2023_12_31_00_00_00.json",
+    "players/",
+    "players/players-1-0000_01_01_00_00_00.json",
     "items/items-1-2023_12_31_00_00_00.json",
     "old/heroes/heroes-2023_12_31_00_00_00.json",
 ]

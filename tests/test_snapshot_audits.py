@@ -3,7 +3,10 @@
 from datetime import datetime
 from decimal import Decimal
 
+from matchlake import Warehouse
 from matchlake.plans import snapshot_audits
+from matchlake.session import overriding
+from matchlake.sources import snapshots
 from tests.brute_force import FIELDS, MERGES, REGISTRY_OBJECTS, Tables, canonical, grouped
 from tests.support import assert_rows
 
@@ -28,6 +31,13 @@ def test_list_snapshots(spark, input_dir):
     ])
 
 
+def test_current_files_are_the_same_when_too_many_to_broadcast(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(snapshots, "_MAX_BROADCAST_PATHS", 0)
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        files = snapshots.current_files(Warehouse(spark, awkward_dir))
+        assert_rows(files, map(vars, Tables(awkward_dir).current()))
+
+
 def test_field_census(spark, input_dir):
     sightings = [
         ((file.folder, name, JSON_TYPES[type(value)]), file)
