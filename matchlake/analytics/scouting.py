@@ -69,6 +69,17 @@ def _standardized(profiles: DataFrame) -> DataFrame:
     return profiles.selectExpr("account_id", "plays", *scores)
 
 
+def _with_styles(profiles: DataFrame, styles: int) -> DataFrame:
+    """Add the ``style`` of the best of several k-means starts, numbered in order of its centre."""
+    points = profiles.withColumn("features", array_to_vector(F.array(*STYLE_MEASURES)))
+    fits = [partial(KMeans(k=styles, seed=seed).fit, points) for seed in range(_KMEANS_STARTS)]
+    models = in_parallel(profiles.sparkSession, fits)
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    centres = [tuple(centre) for centre in best.clusterCenters()]
+    numbers = F.lit([sorted(centres).index(centre) for centre in centres])
+    return best.transform(points).withColumn("style", numbers[F.col("prediction")])
+
+
 def player_style_clusters(spark: SparkSession, input_dir: str, *, styles: int = 5) -> DataFrame:
     """Group accounts into playing styles, by k-means on their standardized average statistics.
 
@@ -86,12 +97,7 @@ def player_style_clusters(spark: SparkSession, input_dir: str, *, styles: int =
     if profiles.isEmpty():
         return profiles.selectExpr("account_id", "plays", "0 AS style", "0D AS distance")
 
-    points = _standardized(profiles).withColumn(
-        "features", array_to_vector(F.array(*STYLE_MEASURES))
-    )
-    starts = [KMeans(k=styles, seed=seed, predictionCol="style") for seed in range(_KMEANS_STARTS)]
-    models = in_parallel(spark, [partial(start.fit, points) for start in starts])
-    grouped = min(models, key=lambda model: model.summary.trainingCost).transform(points)
+    grouped = _with_styles(_standardized(profiles), styles)
     centres = grouped.groupBy("style").agg(*(F.avg(m).alias(f"mean_{m}") for m in STYLE_MEASURES))
     squares = " + ".join(f"power({m} - mean_{m}, 2)" for m in STYLE_MEASURES)
     # There is one centre per style, so this broadcast does not grow with the data.

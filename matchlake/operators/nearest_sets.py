@@ -1,7 +1,6 @@
 """Each set's nearest neighbours by Jaccard similarity, without comparing all pairs."""
 
 import itertools
-import math
 from functools import partial
 
 import numpy as np
@@ -11,7 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlake.functions.json_values import json_literal
-from matchlake.operators.set_blocks import Batches, blocks, distinct_items, membership
+from matchlake.operators.ordered import with_sequence
+from matchlake.operators.set_blocks import Batches, Sets, blocks, distinct_items, membership
 from matchlake.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -19,7 +19,6 @@ ship_with_tasks(__name__)
 _PAIRS = "id bigint, other_id bigint, similarity double"
 _ORDERS_PER_SWEEP = 3
 _PROBES = 256
-_BLOCKS_PER_TASK = 200
 
 
 def nearest_sets(
@@ -38,15 +37,9 @@ def nearest_sets(
     exact = _best(sets.mapInArrow(partial(_compare_with, probes, count, block_rows), _PAIRS), count)
     goal = quality * _total(exact)
 
-    # Each task needs whole blocks of rows, however many partitions the session would use.
-    block_count = math.ceil(sets.count() / block_rows)
-    cores = sets.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(cores, block_count), block_count // _BLOCKS_PER_TASK)
-
     found = None
     for sweep in itertools.count():
-        ordered = _in_signature_order(sets, sweep, tasks)
-        pairs = ordered.mapInArrow(partial(_compare_blocks, count, block_rows), _PAIRS)
+        pairs = _sweep(sets, sweep, count, block_rows)
         found = materialize(_best(pairs.union(found.drop("place")) if found else pairs, count))
         if _total(found.where(F.array_contains(probe_ids, F.col("id")))) >= goal:
             return found.select("id", "place", "other_id", "similarity")
@@ -62,19 +55,30 @@ def _total(pairs: DataFrame) -> float:
     return round(pairs.agg(F.sum("similarity")).first()[0] or 0, 6)
 
 
-def _in_signature_order(sets: DataFrame, sweep: int, tasks: int) -> DataFrame:
+def _sweep(sets: DataFrame, sweep: int, count: int, block_rows: int) -> DataFrame:
+    """Each set's closest ones within its block, for several new orders of the sets.
+
+    Blocks are cut by row number, so they do not depend on how the rows happen to be partitioned.
+    """
+
+    def compare(block: pa.Table) -> pa.Table:
+        by_id = block.sort_by("id")
+        return pa.table(_closest(by_id, by_id, count))
+
     first, last = sweep * _ORDERS_PER_SWEEP + 1, (sweep + 1) * _ORDERS_PER_SWEEP
-    order = ["ordering", "signature", "id"]
+    signed = sets.selectExpr("*", f"explode(sequence({first}, {last})) AS ordering").selectExpr(
+        "*", "sort_array(transform(items, item -> hash(item, ordering))) AS signature"
+    )
     return (
-        sets.selectExpr("*", f"explode(sequence({first}, {last})) AS ordering")
-        .selectExpr("*", "sort_array(transform(items, item -> hash(item, ordering))) AS signature")
-        .repartitionByRange(tasks, *order)
-        .sortWithinPartitions(*order)
-        .drop("signature")
+        with_sequence(signed, ["ordering", "signature", "id"], "row")
+        .selectExpr("id", "items", "ordering", f"row DIV {block_rows} AS block")
+        .groupBy("ordering", "block")
+        .applyInArrow(compare, _PAIRS)
     )
 
 
-def _closest(sets: pa.RecordBatch, others: pa.RecordBatch, count: int) -> pa.RecordBatch:
+def _closest(sets: Sets, others: Sets, count: int) -> pa.RecordBatch:
+    """For each of ``sets``, the ``count`` closest ``others``. Of equally close ones, the first."""
     items = distinct_items(sets)
     shared = membership(sets, items) @ membership(others, items).T
     sizes, other_sizes = (pc.list_value_length(s["items"]).to_numpy() for s in (sets, others))
@@ -82,9 +86,11 @@ def _closest(sets: pa.RecordBatch, others: pa.RecordBatch, count: int) -> pa.Rec
     ids, other_ids = sets["id"].to_numpy(), others["id"].to_numpy()
     shared[ids[:, None] == other_ids] = 0
 
-    kept = min(count, len(others))
-    columns = np.argpartition(shared / united, -kept)[:, -kept:].ravel()
-    rows = np.repeat(np.arange(len(sets)), kept)
+    remaining, each, picks = shared / united, np.arange(len(sets)), []
+    for _ in range(min(count, len(others))):
+        picks.append(remaining.argmax(axis=1))
+        remaining[each, picks[-1]] = -1
+    rows, columns = np.tile(each, len(picks)), np.concatenate(picks)
     similarity = np.divide(shared[rows, columns], united[rows, columns], dtype=np.float64)
     pairs = {"id": ids[rows], "other_id": other_ids[columns], "similarity": similarity}
     return pa.record_batch(pairs).filter(similarity > 0)
@@ -94,10 +100,3 @@ def _compare_with(probes: pa.Table, count: int, block_rows: int, batches: Batche
     for batch in batches:
         for block in blocks(batch, block_rows):
             yield _closest(probes, block, count)
-
-
-def _compare_blocks(count: int, block_rows: int, batches: Batches) -> Batches:
-    for batch in batches:
-        for ordering in pc.unique(batch["ordering"]):
-            for block in blocks(batch.filter(pc.equal(batch["ordering"], ordering)), block_rows):
-                yield _closest(block, block, count)

@@ -16,6 +16,7 @@ from matchlake.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 Batches = Iterator[pa.RecordBatch]
+Sets = pa.RecordBatch | pa.Table
 
 
 def blocks(sets: pa.RecordBatch, max_rows: int) -> Batches:
@@ -24,11 +25,11 @@ def blocks(sets: pa.RecordBatch, max_rows: int) -> Batches:
     return (sets[start:stop] for start, stop in zip(cuts, cuts[1:]))
 
 
-def distinct_items(sets: pa.RecordBatch) -> pa.Array:
+def distinct_items(sets: Sets) -> pa.Array:
     return pc.unique(pc.list_flatten(sets["items"]))
 
 
-def membership(sets: pa.RecordBatch, items: pa.Array) -> np.ndarray:
+def membership(sets: Sets, items: pa.Array) -> np.ndarray:
     """One row per set and one column per entry of ``items``, with 1 where the set has it."""
     columns = pc.index_in(pc.list_flatten(sets["items"]), items).fill_null(len(items))
     matrix = np.zeros((len(sets), len(items) + 1), np.float32)

@@ -210,6 +210,7 @@ def test_nearest_sets_search_until_they_reach_their_quality(spark):
         for n, a in enumerate(sets)
     )
     assert 0.97 * best <= sum(row["similarity"] for row in found) <= best + 1e-9
+    assert_rows(nearest_sets(rows.repartition(5), 3, quality=0.97, block_rows=8), found)
 
 
 def test_co_occurrences_of_more_items_than_fit_one_matrix(spark):
