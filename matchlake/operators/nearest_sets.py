@@ -40,7 +40,9 @@ def nearest_sets(
     found = None
     for sweep in itertools.count():
         pairs = _sweep(sets, sweep, count, block_rows)
-        found = materialize(_best(pairs.union(found.drop("place")) if found else pairs, count))
+        if found is not None:
+            pairs = pairs.unionByName(found.drop("place"))
+        found = materialize(_best(pairs, count))
         if _total(found.where(F.array_contains(probe_ids, F.col("id")))) >= goal:
             return found.select("id", "place", "other_id", "similarity")
 

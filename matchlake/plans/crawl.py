@@ -1,6 +1,6 @@
 """Extracts that span several endpoints: following ids outward, and fetching under one budget."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,7 @@ from matchlake.operators.unions import stack
 from matchlake.plans.fetching import (
     REQUEST_COLUMNS, fetch_once, logged_requests, recorded_service, url_templates, with_urls,
 )
+from matchlake.session import staged
 from matchlake.sources.payloads import revealed_ids
 from matchlake.sources.registry import active_ids
 from matchlake.sources.service import THROTTLED, Service
@@ -23,6 +24,10 @@ from matchlake.sources.warehouse import DEFAULT_RUN_TIME, Append, Warehouse
 # The endpoints asked at each depth, with the ids found one level up.
 _LEVELS = [[LEAGUE_TEAMS, LEAGUE_MATCHES], [ROSTERS]]
 
+_MAY_SUCCEED_LATER = f"""
+    path IS NULL AND (status IS NULL OR status = {THROTTLED} OR status NOT BETWEEN 400 AND 499)
+"""
+
 
 def _wanted(found: DataFrame, folders: Sequence[Folder]) -> DataFrame:
     ids = found.selectExpr("object", "id_column_value AS entity_id")
@@ -63,7 +68,15 @@ def crawl_discovery(
     return registry
 
 
-def next_rate(rate: float, budget: float, throttled_share: float) -> float:
+def _waves(requests: DataFrame, size: int) -> Iterator[DataFrame]:
+    """All ``requests``, ``size`` at a time. They are stored in order, so a wave skips the rest."""
+    queue = with_sequence(requests.select(*REQUEST_COLUMNS), ["folder", "entity_id"], "turn")
+    with staged(queue) as stored:
+        for first in range(0, stored.count(), size):
+            yield stored.where(F.col("turn").between(first, first + size - 1))
+
+
+def _next_rate(rate: float, budget: float, throttled_share: float) -> float:
     """The request rate after a wave: below what got through, or else a step toward the budget."""
     if throttled_share > 0:
         return max(0.9 * rate * (1 - throttled_share), budget / 100)
@@ -79,7 +92,7 @@ def paced_live_extract(
 
     The budget is divided among the service's lanes as a pause after each request. Requests go out
     in waves. Each wave lands before the next begins, and its share of throttled answers sets the
-    rate of all lanes for the next. Timeouts, throttled requests and server errors are tried again.
+    rate of all lanes for the next. Failures other than a client error, such as 404, are retried.
     Returns each request's last attempt, with the rate that was in force.
     """
     warehouse = Warehouse(spark, input_dir, output_dir, run_time)
@@ -88,18 +101,14 @@ def paced_live_extract(
     pending = with_urls(active_ids(warehouse.read("id_registry"), FOLDERS_WITH_IDS), templates)
     rate, steps = requests_per_minute, []
     for attempt in range(1, attempts + 1):
-        queue = with_sequence(pending.select(*REQUEST_COLUMNS), ["folder", "entity_id"], "turn")
-        for first in range(0, queue.count(), wave_size):
+        for wave in _waves(pending, wave_size):
             steps.append(f"paced_extract/wave-{len(steps) + 1}")
-            wave = queue.where(F.col("turn").between(first, first + wave_size - 1))
             pause_seconds = 60 * service.lanes / rate
             answers = fetch_once(warehouse, steps[-1], wave, service, attempt, pause_seconds)
             throttled = answers.agg(F.avg(F.col("status").eqNullSafe(THROTTLED).cast("int")))
-            rate = next_rate(rate, requests_per_minute, throttled.first()[0])
-        pending = logged_requests(warehouse, steps).where(
-            f"attempts = {attempt} AND path IS NULL"
-            f" AND (status IS NULL OR status = {THROTTLED} OR status NOT BETWEEN 400 AND 499)"
-        )
+            rate = _next_rate(rate, requests_per_minute, throttled.first()[0])
+        tried = logged_requests(warehouse, steps).where(F.col("attempts") == attempt)
+        pending = tried.where(_MAY_SUCCEED_LATER)
     last = latest_per_key(logged_requests(warehouse, steps), ["folder", "entity_id"], ["attempts"])
     return last.selectExpr(
         *REQUEST_COLUMNS, "attempts", "status", "path",

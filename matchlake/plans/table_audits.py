@@ -15,8 +15,8 @@ from matchlake.session import in_parallel, materialize
 from matchlake.sources.snapshots import current_files
 from matchlake.sources.warehouse import Warehouse
 
-# Each reference: the referring table, its columns, and the table that they point into.
-_REFERENCES = {
+# Each foreign key: the referring table, its columns, and the table that they point into.
+_FOREIGN_KEYS = {
     "match_league": ("match_league_stag", ["leagueid"], "league_stag"),
     "match_team": ("match_league_stag", ["radiant_team_id", "dire_team_id"], "league_team_stag"),
     "detail_match": ("match_details_stag", ["match_id"], "match_league_stag"),
@@ -86,7 +86,7 @@ def orphan_references(spark: SparkSession, input_dir: str) -> DataFrame:
         relation: warehouse.read(table).select(
             F.lit(parent).alias("parent"), F.explode(F.array(*columns)).alias("id")
         )
-        for relation, (table, columns, parent) in _REFERENCES.items()
+        for relation, (table, columns, parent) in _FOREIGN_KEYS.items()
     }, "relation")
     parents = stack({
         table: warehouse.read(table).selectExpr(f"{key} AS id")
