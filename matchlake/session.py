@@ -8,8 +8,11 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from matchlake.errors import MatchlakeError
 from matchlake.sources.filesystem import FileSystem
@@ -96,8 +99,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def _as_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    rows.write.partitionBy(*partition_by).parquet(folder)
+def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+    """A few Python rows as a table inside the plan, which needs no Python task to be read."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
+def _as_table(
+    rows: DataFrame, folder: str, partition_by: Sequence[str] = (), compression: str | None = None
+) -> DataFrame:
+    rows.write.partitionBy(*partition_by).parquet(folder, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
@@ -110,14 +122,16 @@ def scratch_table(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staged(rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
+def staged(
+    rows: DataFrame, partition_by: Sequence[str] = (), compression: str | None = None
+) -> Iterator[DataFrame]:
     """Hold ``rows`` in a temporary Parquet table for the length of a ``with`` block.
 
     Unlike a checkpoint, the table lets each reader skip the columns that it does not need.
     """
     shared = _shared_folder(rows.sparkSession)
     with FileSystem(rows.sparkSession, shared).temporary_folder(shared) as folder:
-        yield _as_table(rows, folder, partition_by)
+        yield _as_table(rows, folder, partition_by, compression)
 
 
 @contextmanager
