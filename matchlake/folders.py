@@ -46,7 +46,6 @@ class Folder:
         reveals: The ids that its records name.
         reshape: Brings a record from the service's shape into that of ``schema``.
         empty_text_is_null: Whether its empty strings are stored as null.
-        is_bulky: Whether its files are large enough to try ``plainly_sound_records`` on first.
     """
 
     name: str
@@ -59,7 +58,6 @@ class Folder:
     reveals: IdKind | None = None
     reshape: Callable[[Column], Column] | None = None
     empty_text_is_null: bool = False
-    is_bulky: bool = False
 
 
 def _flatten_account(record: Column) -> Column:
@@ -127,7 +125,6 @@ LEAGUE_MATCHES = Folder(
     ids=LEAGUE_IDS,
     reveals=MATCH_IDS,
     empty_text_is_null=True,
-    is_bulky=True,
 )
 MATCHES = Folder(
     "matches",
@@ -136,7 +133,6 @@ MATCHES = Folder(
     key=["match_id"],
     ids=MATCH_IDS,
     empty_text_is_null=True,
-    is_bulky=True,
 )
 
 FOLDERS = (LEAGUES, HEROES, LEAGUE_TEAMS, ROSTERS, ACCOUNTS, LEAGUE_MATCHES, MATCHES)

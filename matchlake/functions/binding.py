@@ -6,11 +6,14 @@ parse of a large JSON document, each copy is another pass over the text.
 
 from collections.abc import Callable
 from functools import lru_cache, wraps
+from typing import TypeVar
 
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+T = TypeVar("T")
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` evaluated once however often ``body`` uses it."""
@@ -22,12 +25,12 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def built_once(build: Callable[..., Column]) -> Callable[..., Column]:
+def built_once(build: Callable[..., T]) -> Callable[..., T]:
     """Remember the expressions that ``build`` makes, as each node of one is a call into the JVM."""
     remembered = lru_cache(lambda _context, *arguments: build(*arguments))
 
     @wraps(build)
-    def recall(*arguments) -> Column:
+    def recall(*arguments) -> T:
         return remembered(SparkContext.getOrCreate(), *arguments)
 
     return recall

@@ -4,18 +4,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from matchlake.functions.binding import let
+from matchlake.functions.shielding import NUMBER_MARK, unshield
 
-# Cuts compact JSON into strings, unsigned numbers and the stretches between them.
-_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[0-9][0-9.]*+(?:E-?[0-9]++)?|[^"0-9]++'
-_FLOATING_POINT = r"[0-9](\.0[,\]}]|E-?[0-9])"
+# A number that would take more zeros than this keeps its exponent.
+_MOST_ZEROS = 100_000
 
 
 def canonical_json(value: Column) -> Column:
-    """A nested variant as compact JSON, with keys in code point order and plain decimals.
+    """A parsed value as compact JSON, with keys in code point order and plain decimals.
 
     Spark's own rendering is nearly that. The two corrections run only on texts that need them.
     """
-    return let(let(F.to_json(value), _keys_by_code_point), _plain_numbers)
+    return let(let(let(F.to_json(value), _keys_by_code_point), _plain_numbers), unshield)
 
 
 def _keys_by_code_point(text: Column) -> Column:
@@ -29,18 +29,24 @@ def _keys_by_code_point(text: Column) -> Column:
 
 
 def _plain_numbers(text: Column) -> Column:
-    """A number that came with an exponent is printed as a double, like ``1.0E-7`` or ``100.0``."""
-    tokens = F.transform(
-        F.regexp_extract_all(text, F.lit(_TOKEN), 0),
-        lambda token: F.when(token.rlike(r"\A[0-9]+\."), _plain_decimal(token)).otherwise(token),
-    )
-    return F.when(text.rlike(_FLOATING_POINT), F.array_join(tokens, "")).otherwise(text)
+    """Only shielded numbers still have the spelling in which they came."""
+
+    def respell(after_mark: Column, place: Column) -> Column:
+        number = F.substring_index(after_mark, '"', 1)
+        rest = F.substr(after_mark, F.instr(after_mark, '"') + 1)
+        return F.when(place > 0, F.concat(let(number, _plain_decimal), rest)).otherwise(after_mark)
+
+    respelled = F.array_join(F.transform(F.split(text, f'"{NUMBER_MARK}'), respell), "")
+    return F.when(text.contains(NUMBER_MARK), respelled).otherwise(text)
 
 
 def _plain_decimal(number: Column) -> Column:
-    digits = F.regexp_replace(number, r"\.|E.*", "")
-    exponent = F.coalesce(F.regexp_extract(number, r"E(.*)", 1).try_cast("int"), F.lit(0))
-    zeros = F.repeat(F.lit("0"), F.abs(exponent))
-    point_at = F.abs(exponent) + F.instr(number, ".") + exponent
+    digits = F.regexp_replace(number, r"[eE].*|[-.]", "")
+    exponent = F.regexp_extract(F.concat(number, F.lit("e0")), "[eE]([^e]+)", 1).try_cast("int")
+    zeros = F.repeat(F.lit("0"), F.abs(exponent) + 1)
+    point_at = F.length(zeros) + F.length(F.regexp_extract(number, "[0-9]+", 0)) + exponent + 1
     shifted = F.overlay(F.concat(zeros, digits, zeros), F.lit("."), point_at, F.lit(0))
-    return F.regexp_replace(shifted, r"\A0+(?=[0-9])|\.?0*\z", "")
+    plain = F.regexp_replace(F.rtrim(shifted, F.lit("0")), r"\A0+(?=[0-9])|\.\z", "")
+    sign = F.when(number.startswith("-") & digits.rlike("[1-9]"), "-").otherwise("")
+    is_in_reach = exponent.between(-_MOST_ZEROS, _MOST_ZEROS)
+    return F.when(is_in_reach, F.concat(sign, plain)).otherwise(number)

@@ -2,6 +2,7 @@
 
 A *record* is a JSON object held as ``map<string,variant>``. That form tells an absent field from
 a null one and ``7`` from ``"7"``, which schema checks need and a typed ``from_json`` loses.
+Its values may be shielded (see ``shielding``), which ``text_of`` and ``finished`` undo.
 """
 
 import json
@@ -12,13 +13,16 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.arrays import first_per_value
 from matchlake.functions.binding import let
+from matchlake.functions.shielding import (
+    NUMBER_MARK, parse_shielded, shield_numbers, unshield, unshield_names,
+)
 from matchlake.schemas import Fields, ddl
 
 RECORD = "map<string,variant>"
 
 # The spelling of integers and numbers in JSON.
 _INTEGER = r"\A-?(0|[1-9][0-9]*)\z"
-_NUMBER = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+_NUMBER = rf"\A({NUMBER_MARK})?-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -26,6 +30,13 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 # first element of an array, and was exactly one value if this mark is the second element.
 _END_MARK = "end_of_text_6f1d0c52a9b347e8"
 
+# For the types that can hold a shielded value: how to finish one that was cast to ``cast_type``.
+_FINISH = {
+    "string": unshield,
+    "double": lambda text: unshield(text).try_cast("double"),
+    "array<string>": lambda texts: F.transform(texts, unshield),
+}
+
 
 def json_literal(value: Any, sql_type: str) -> Column:
     """A nested Python value as a constant of the given type."""
@@ -37,9 +48,16 @@ def opening_character(text: Column) -> Column:
     return F.substring(F.ltrim(text, F.lit(" \t\r\n")), 1, 1)
 
 
+def parse_value(text: Column) -> Column:
+    """The JSON value that a text begins with, as a variant; null if there is none."""
+    in_array = F.concat(F.lit("["), text, F.lit("]"))
+    return F.try_variant_get(parse_shielded(in_array, F.try_parse_json), "$[0]", "variant")
+
+
 def is_valid_json(text: Column) -> Column:
     """Whether ``text`` is exactly one JSON value. A null text is not."""
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    framed = F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
+    parsed = parse_shielded(framed, F.try_parse_json)
     return F.try_variant_get(parsed, "$[1]", "string").eqNullSafe(_END_MARK)
 
 
@@ -55,10 +73,14 @@ def _parse_or_null(text: Column, sql_type: str) -> Column:
     )
 
 
-def _parse_objects(text: Column, object_type: str) -> Column:
+def parse_records(text: Column) -> Column:
+    """The records of a text that is one JSON object or an array of objects; otherwise null."""
     is_object = opening_character(text) == "{"
     as_array = F.when(is_object, F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)
-    framed = F.concat(F.lit("["), as_array, F.lit(f',[{{"{_END_MARK}":true}}]]'))
+
+    def parse(array: Column) -> Column:
+        framed = F.concat(F.lit("["), array, F.lit(f',[{{"{_END_MARK}":true}}]]'))
+        return _parse_or_null(framed, f"array<array<{RECORD}>>")
 
     def unframe(parts: Column) -> Column:
         objects = F.get(parts, 0)
@@ -67,43 +89,42 @@ def _parse_objects(text: Column, object_type: str) -> Column:
             & F.forall(objects, F.isnotnull)
             & ((F.size(objects) == 1) | ~is_object)
         )
-        return F.when(is_readable, objects)
-
-    return let(_parse_or_null(framed, f"array<array<{object_type}>>"), unframe)
-
-
-def parse_records(text: Column) -> Column:
-    """The records of a text that is one JSON object or an array of objects; otherwise null."""
-    return F.transform(_parse_objects(text, RECORD), _last_value_per_name)
+        return F.when(is_readable, F.transform(objects, _as_record))
 
+    return let(let(as_array, lambda array: parse_shielded(array, parse)), unframe)
 
-def field_names(text: Column) -> Column:
-    """The field names of all records of a text, repeats included."""
-    return F.flatten(F.transform(_parse_objects(text, RECORD), F.map_keys))
 
+def parse_object(text: Column) -> Column:
+    """A stored JSON object as a record. A value of any other shape gives null."""
+    return let(parse_shielded(text, lambda shielded: _parse_or_null(shielded, RECORD)), _as_record)
 
-def struct_type(fields: Fields) -> str:
-    """The element type of ``parse_structs``: ``fields``, and one more that the parsing needs."""
-    return f"struct<{ddl({**fields, _END_MARK: 'boolean'})}>"
 
+def _as_record(entries: Column) -> Column:
+    """A parsed object with each name once, in full and with its last value."""
+    repeats_a_name = F.size(F.array_distinct(F.map_keys(entries))) < F.size(entries)
+    last_entries = first_per_value(F.reverse(F.map_entries(entries)), "key")
+    record = F.when(repeats_a_name, F.map_from_entries(last_entries)).otherwise(entries)
+    return let(record, unshield_names)
 
-def parse_structs(text: Column, fields: Fields) -> Column:
-    """Like ``parse_records``, as structs of ``fields``. Other fields are skipped.
 
-    The result is also null if a value is not written as its type, as with a quoted number.
-    """
-    return _parse_objects(text, struct_type(fields))
+def text_of(value: Column) -> Column:
+    """A string as it is, and any other value as its compact JSON text."""
+    return let(value.cast("string"), unshield)
 
 
-def parse_object(text: Column) -> Column:
-    """A stored JSON object as a record. A value of any other shape gives null."""
-    return let(F.from_json(text, RECORD, _STANDARD_JSON), _last_value_per_name)
+def cast_type(fields: Fields) -> str:
+    """The struct that an object with ``fields`` is cast to before it is ``finished``."""
+    as_cast = {"json": "variant", "double": "string"}
+    return f"struct<{ddl({name: as_cast.get(kind, kind) for name, kind in fields.items()})}>"
 
 
-def _last_value_per_name(record: Column) -> Column:
-    repeats_a_name = F.size(F.array_distinct(F.map_keys(record))) < F.size(record)
-    last_entries = first_per_value(F.reverse(F.map_entries(record)), "key")
-    return F.when(repeats_a_name, F.map_from_entries(last_entries)).otherwise(record)
+def finished(struct: Column, fields: Fields) -> Column:
+    """A struct of ``cast_type`` with each field in its own type. ``json`` fields stay variants."""
+    result = struct
+    for name, kind in fields.items():
+        if kind in _FINISH:
+            result = result.withField(f"`{name}`", _FINISH[kind](struct[name]))
+    return result
 
 
 def json_type(value: Column) -> Column:
@@ -111,7 +132,8 @@ def json_type(value: Column) -> Column:
     by_prefix = {"VO": "null", "BO": "boolean", "ST": "string", "AR": "array", "OB": "object"}
     prefix = F.substring(F.schema_of_variant(value), 1, 2)
     named = json_literal(by_prefix, "map<string,string>")[prefix]
-    return F.coalesce(named, F.lit("number"))
+    is_shielded = (prefix == "ST") & value.cast("string").startswith(NUMBER_MARK)
+    return F.coalesce(F.when(~is_shielded, named), F.lit("number"))
 
 
 def is_nested(value: Column) -> Column:
@@ -149,8 +171,9 @@ def fits(value: Column, kind: Column) -> Column:
 
 
 def as_type_or_null(value: Column, kind: str) -> Column:
-    """Convert a value if it fits ``kind``, and give null if it does not."""
-    return F.when(fits(value, F.lit(kind)), value.try_cast(kind))
+    """Convert a value if it fits the scalar type ``kind``, and give null if it does not."""
+    source = text_of(value) if kind in _FINISH else value
+    return F.when(fits(value, F.lit(kind)), source.try_cast(kind))
 
 
 def scalar_elements(text: Column, kind: str) -> Column:
@@ -158,24 +181,31 @@ def scalar_elements(text: Column, kind: str) -> Column:
 
     Only a text that does not parse straight into the type is gone through value by value.
     """
-    values = F.try_parse_json(text).try_cast("array<variant>")
+    values = parse_shielded(text, F.try_parse_json).try_cast("array<variant>")
     value_by_value = F.transform(values, lambda value: as_type_or_null(value, kind))
     return F.coalesce(_parse_or_null(text, f"array<{kind}>"), value_by_value)
 
 
 def object_elements(text: Column, fields: Fields) -> Column:
-    """A stored JSON array of objects. Other elements, and fields that do not fit, are null."""
+    """A stored JSON array of objects. Other elements, and fields that do not fit, are null.
+
+    Like ``scalar_elements`` it first tries the types directly. Strings are parsed as variants either
+    way, so that a non-string in their place is always spelled alike.
+    """
     kinds = json_literal(dict(fields), "map<string,string>")
+    parsed_as = {name: "variant" if kind in _FINISH else kind for name, kind in fields.items()}
 
     def as_struct(record: Column) -> Column:
-        return F.struct(*(record[name].try_cast(kind).alias(name) for name, kind in fields.items()))
+        return F.struct(*(record[n].try_cast(kind).alias(n) for n, kind in parsed_as.items()))
 
     def convert(record: Column) -> Column:
         fitting = F.map_filter(record, lambda name, value: fits(value, kinds[name]))
         return F.when(record.isNotNull(), let(fitting, as_struct))
 
-    value_by_value = F.transform(F.try_parse_json(text).try_cast(f"array<{RECORD}>"), convert)
-    return F.coalesce(_parse_or_null(text, f"array<struct<{ddl(fields)}>>"), value_by_value)
+    records = parse_shielded(text, F.try_parse_json).try_cast(f"array<{RECORD}>")
+    direct = _parse_or_null(shield_numbers(text), f"array<struct<{ddl(parsed_as)}>>")
+    elements = F.coalesce(direct, F.transform(records, convert)).cast(f"array<{cast_type(fields)}>")
+    return F.transform(elements, lambda element: finished(element, fields))
 
 
 def hoist(record: Column, name: str) -> Column:

@@ -4,19 +4,18 @@ Everything here works inside the row of one file. So accepting or rejecting a wh
 shuffle, and the same code serves batches and streams.
 """
 
-import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from matchlake.functions.binding import let
 from matchlake.functions.json_values import (
-    RECORD, field_names, fits, is_blank, is_null, json_literal, parse_structs, struct_type,
+    RECORD, cast_type, finished, fits, is_blank, is_null, json_literal,
 )
-from matchlake.schemas import Fields, ddl
+from matchlake.functions.shielding import unshield
+from matchlake.schemas import Fields
 
 FAULTS = "array<struct<position: int, field: string, rule: string>>"
 
@@ -81,8 +80,9 @@ def faults(records: Column, schemas: Mapping[str, RecordSchema], chosen: Column)
 
 
 def _longest_text(value: Column, kind: Column) -> Column:
-    of_elements = F.array_max(F.transform(value.try_cast("array<string>"), F.length))
-    return F.when(kind == "array<string>", of_elements).otherwise(F.length(value.cast("string")))
+    texts = F.when(kind == "array<string>", value.try_cast("array<string>"))
+    texts = texts.otherwise(F.array(value.cast("string")))
+    return F.array_max(F.transform(texts, lambda text: F.length(unshield(text))))
 
 
 def _has_bad_child(value: Column, kinds: Column) -> Column:
@@ -103,51 +103,32 @@ def fault_summary(found: Column) -> Column:
     return F.array_join(F.array_sort(F.array_distinct(described)), "; ")
 
 
-def _struct_fields(schema: RecordSchema) -> Fields:
-    own = {name: "variant" if kind == "json" else kind for name, kind in schema.fields.items()}
-    return own | {name: f"array<struct<{ddl(of)}>>" for name, of in schema.children.items()}
-
-
-def plainly_sound_records(text: Column, schema: RecordSchema) -> Column:
-    """The typed records of a text that is sound and writes each value as its type; else null.
-
-    This is true of most files and takes little more than parsing them. The others need ``faults``,
-    which looks at each value in turn and is several times slower.
-    """
-    if schema.max_lengths:
-        raise ValueError("Length limits can only be checked value by value")
-
-    def is_complete(record: Column) -> Column:
-        required = [F.isnotnull(record[name]) for name in schema.required]
-        children = [~F.exists(record[name], F.isnull).eqNullSafe(True) for name in schema.children]
-        return reduce(operator.and_, required + children, F.lit(True))
+def converted_records(records: Column, schema: RecordSchema) -> Column:
+    """The typed form of ``records`` without ``faults``, whose values may be quoted or blank."""
+    arrays = {name: f"array<{cast_type(fields)}>" for name, fields in schema.children.items()}
+    typed = cast_type({**schema.fields, **arrays})
 
-    def if_sound(records: Column) -> Column:
-        is_sound = F.isnotnull(records) & F.forall(records, is_complete)
-        if schema.strict:
-            known = json_literal(list(schema.known), "array<string>")
-            is_sound &= F.size(F.array_except(field_names(text), known)) == 0
-        return F.when(is_sound, records)
+    def finish(record: Column) -> Column:
+        result = finished(record, schema.fields)
+        for name, fields in schema.children.items():
+            result = result.withField(name, _finished_elements(record[name], fields))
+        return result
 
-    return let(parse_structs(text, _struct_fields(schema)), if_sound)
+    cast = F.transform(records, lambda record: F.to_variant_object(record).try_cast(typed))
+    return F.transform(cast, finish)
 
 
-def converted_records(records: Column, schema: RecordSchema) -> Column:
-    """The typed form of ``records`` without ``faults``, whose values may be quoted or blank."""
-    typed = struct_type(_struct_fields(schema))
-    return F.transform(records, lambda record: F.to_variant_object(record).try_cast(typed))
+def _finished_elements(elements: Column, fields: Fields) -> Column:
+    return F.transform(elements, lambda element: finished(element, fields))
 
 
-def record_columns(record: str, schema: RecordSchema, empty_text_is_null: bool) -> list[str]:
-    """SQL for the columns of the typed record in the column ``record``, as a table stores them."""
+def record_columns(record: Column, schema: RecordSchema, empty_text_is_null: bool) -> list[Column]:
+    """The fields of a typed record, as a table stores them."""
 
-    def stored(value: str, kind: str | None) -> str:
+    def stored(value: Column, kind: str | None) -> Column:
         if kind == "json":
-            text = f"nullif(to_json({value}), 'null')"
-            return f"""nullif({text}, '""')""" if empty_text_is_null else text
-        return f"nullif({value}, '')" if kind == "string" and empty_text_is_null else value
-
-    return [
-        f"{stored(f'{record}.`{name}`', schema.fields.get(name))} AS `{name}`"
-        for name in schema.known
-    ]
+            means_null = ["null", '""'] if empty_text_is_null else ["null"]
+            return let(F.to_json(value), lambda text: F.when(~text.isin(means_null), unshield(text)))
+        return F.nullif(value, F.lit("")) if kind == "string" and empty_text_is_null else value
+
+    return [stored(record[name], schema.fields.get(name)).alias(name) for name in schema.known]

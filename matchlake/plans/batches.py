@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from matchlake.errors import LoadCancelled, MissingSnapshot
 from matchlake.folders import Folder
-from matchlake.functions.records import fault_summary, record_columns
+from matchlake.functions.records import fault_summary
 from matchlake.operators.merge import repeated_keys
 from matchlake.operators.ranking import latest_per_key, latest_per_known_key
 from matchlake.session import staged
-from matchlake.sources.payloads import checked, is_sound, typed_records
+from matchlake.sources.payloads import checked, is_sound, stored_fields, typed_records
 from matchlake.sources.snapshots import RECORD_ORDER
 from matchlake.sources.warehouse import Change, Warehouse
 
@@ -81,13 +81,12 @@ def checked_batch(files: DataFrame, folder: Folder) -> Iterator[Batch]:
     """Check ``files``, all of ``folder``, and hold the outcome during a ``with`` block."""
     rejection = F.struct(fault_summary(F.col("faults")).alias("reason"), "faults", "payload")
     accepted = F.posexplode_outer(F.when(is_sound(), typed_records(folder)))
-    fields = record_columns("record", folder.schema, folder.empty_text_is_null)
     # The payload is left behind before the records are exploded, or each would carry a copy of it.
     rows = (
         checked(files, [folder])
         .withColumn("rejection", F.when(~is_sound(), rejection))
         .select(*FILE_COLUMNS, "rejection", accepted.alias("position", "record"))
-        .selectExpr("* EXCEPT (record)", *fields)
+        .select(*FILE_COLUMNS, "rejection", "position", *stored_fields(folder))
     )
     with staged(rows) as stored:
         yield Batch(folder, stored)

@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 from matchlake.folders import FOLDERS, Folder
 from matchlake.functions.binding import built_once, let, with_computed
 from matchlake.functions.json_values import json_literal, parse_records
-from matchlake.functions.records import (
-    FAULTS, converted_records, faults, plainly_sound_records, record_columns,
-)
+from matchlake.functions.records import converted_records, faults, record_columns
 
 
 @built_once
@@ -46,30 +44,14 @@ def reshaped(files: DataFrame, folders: Sequence[Folder] = FOLDERS) -> DataFrame
     return with_computed(files, "records", _reshaped_records(*folders))
 
 
-def _plain_column(folder: Folder) -> str:
-    return f"_plain_{folder.endpoint}"
-
-
-@built_once
-def _plain_records(folder: Folder) -> Column:
-    return by_folder({folder: plainly_sound_records(F.col("payload"), folder.schema)})
-
-
 @built_once
 def _faults(*folders: Folder) -> Column:
     return faults(F.col("records"), {f.name: f.schema for f in folders}, F.col("folder"))
 
 
 def checked(files: DataFrame, folders: Sequence[Folder] = FOLDERS) -> DataFrame:
-    """Add the ``faults`` that each file has against the schema of its folder."""
-    needs_a_look = F.lit(True)
-    for folder in folders:
-        if folder.is_bulky:
-            files = with_computed(files, _plain_column(folder), _plain_records(folder))
-            needs_a_look &= F.isnull(_plain_column(folder))
-    files = with_computed(files, "records", F.when(needs_a_look, _reshaped_records(*folders)))
-    found = F.when(needs_a_look, _faults(*folders)).otherwise(json_literal([], FAULTS))
-    return with_computed(files, "faults", found)
+    """Parse each file once, and add the ``faults`` that it has against its folder's schema."""
+    return with_computed(reshaped(files, folders), "faults", _faults(*folders))
 
 
 def is_sound() -> Column:
@@ -82,17 +64,16 @@ def sound(files: DataFrame, folders: Sequence[Folder] = FOLDERS) -> DataFrame:
     return checked(files, folders).where(is_sound())
 
 
-def record_count(folders: Sequence[Folder] = FOLDERS) -> Column:
-    """The number of records in a ``checked`` file; null if it is not readable."""
-    columns = ["records", *(_plain_column(folder) for folder in folders if folder.is_bulky)]
-    return F.coalesce(*map(F.array_size, columns))
-
-
 @built_once
 def typed_records(folder: Folder) -> Column:
     """The records of a ``sound`` file of ``folder``, as an array of structs."""
-    converted = converted_records(F.col("records"), folder.schema)
-    return F.coalesce(_plain_column(folder), converted) if folder.is_bulky else converted
+    return converted_records(F.col("records"), folder.schema)
+
+
+@built_once
+def stored_fields(folder: Folder) -> Sequence[Column]:
+    """The table columns of one of the ``typed_records``, which stands in the column ``record``."""
+    return record_columns(F.col("record"), folder.schema, folder.empty_text_is_null)
 
 
 def sound_rows(
@@ -104,8 +85,8 @@ def sound_rows(
     """
     explode = F.posexplode_outer if keep_empty_files else F.posexplode
     records = explode(typed_records(folder)).alias("position", "record")
-    fields = record_columns("record", folder.schema, folder.empty_text_is_null)
-    return sound(files, [folder]).select(*carry, records).selectExpr(*carry, "position", *fields)
+    rows = sound(files, [folder]).select(*carry, records)
+    return rows.select(*carry, "position", *stored_fields(folder))
 
 
 def revealed_ids(files: DataFrame, folders: Sequence[Folder]) -> DataFrame:

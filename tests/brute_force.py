@@ -5,7 +5,7 @@ import re
 from collections import defaultdict
 from dataclasses import dataclass
 from datetime import datetime
-from decimal import Decimal
+from decimal import MAX_PREC, Context, Decimal
 from functools import cached_property
 
 import duckdb
@@ -87,7 +87,7 @@ def canonical(value) -> str:
     if isinstance(value, list):
         return "[" + ",".join(map(canonical, value)) + "]"
     if isinstance(value, Decimal):
-        return format(value.normalize() + 0, "f")
+        return format(value.normalize(Context(MAX_PREC)), "f") if value else "0"
     return json.dumps(value, ensure_ascii=False)
 
 

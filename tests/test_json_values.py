@@ -6,11 +6,15 @@ import random
 from pyspark.sql import functions as F
 
 from matchlake.functions.canonical_json import canonical_json
-from matchlake.functions.json_values import is_valid_json, object_elements, parse_records
+from matchlake.functions.json_values import (
+    is_valid_json, json_type, object_elements, parse_object, parse_records, parse_value,
+)
 from tests.awkward_tables import BROKEN_PAYLOADS
 from tests.brute_force import MISFIT, canonical, parse, records_of
 from tests.support import rows_of
 
+LONG_NAME = "k😀" * 30_000
+
 
 def applied(spark, texts, *expressions):
     frame = spark.createDataFrame([(text,) for text in texts], "text string")
@@ -34,7 +38,8 @@ def damaged_documents():
 
 def test_only_whole_json_is_accepted(spark):
     text = F.col("text")
-    texts = [*BROKEN_PAYLOADS, *damaged_documents(), None]
+    long_names = [f'{{"{LONG_NAME}" : 1, "{LONG_NAME}": 2}}', f'["{LONG_NAME}": 1]']
+    texts = [*BROKEN_PAYLOADS, *damaged_documents(), *long_names, "{1e5: 1}", "[01e5]", None]
     for given, is_valid, names in applied(
         spark, texts, is_valid_json(text), F.transform(parse_records(text), F.map_keys)
     ):
@@ -50,8 +55,10 @@ def test_canonical_text(spark):
         json.dumps({"😀": 1, "Ａ": {"\ud7ff": "\ud7ff\uffff", "\U00010000": 0, "\ue000": 0}, "a": 3}),
         '["\\u0041\\/\\"\\\\\\b\\f\\n\\r\\t\\u0001\\u007f\\u2028", "1.0E5, 2.0]", 1e0]',
         "[1.50, 100, 1e2, 1.0E+21, -2.5e-7, 0e0, 120.0, 12345678901234567890123, 0.1, 1234567.5e1]",
+        f'{{"a": [9007199254740993e0, {"7" * 43}, 1e400, -0e0, 0.{"1" * 1500} ], "b": "1e5, 2"}}',
+        json.dumps({"z": 1, LONG_NAME: {LONG_NAME + '"\\': [1e-7]}, "a": LONG_NAME}),
     ]
-    for given, text in applied(spark, texts, canonical_json(F.parse_json("text"))):
+    for given, text in applied(spark, texts, canonical_json(parse_value(F.col("text")))):
         assert text == canonical(parse(given))
 
 
@@ -61,9 +68,20 @@ def test_stored_elements_that_do_not_fit_are_null(spark):
         '[{"n": "2", "N": 3}, {"n": 2.0}, 7, "{}"]': [
             {"n": 2, "text": None}, {"n": None, "text": None}, None, None
         ],
+        '[{"n": 1, "text": {"b": 1.0, "a": 2}}]': [{"n": 1, "text": '{"a":2,"b":1}'}],
+        '[{"n": "1", "text": {"b": 1.0, "a": 2}}]': [{"n": 1, "text": '{"a":2,"b":1}'}],
+        '[{"n": 1, "text": 1e2}, {"text": null}]': [{"n": 1, "text": "1e2"}, {"n": None, "text": None}],
+        '[{"n": 1e2, "text": 1e2}]': [{"n": None, "text": "1e2"}],
+        f'[{{"n": 1, "{LONG_NAME}": 2}}]': [{"n": 1, "text": None}],
         '{"n": 1}': None,
         '"[]"': None,
         "[]": [],
     }
     elements = object_elements(F.col("text"), {"n": "int", "text": "string"})
     assert dict(applied(spark, expected, elements)) == expected
+
+
+def test_a_stored_object_keeps_every_name_and_type(spark):
+    types = F.transform_values(parse_object(F.col("text")), lambda _, value: json_type(value))
+    [(_, found)] = applied(spark, [json.dumps({LONG_NAME: 1e-7, "a": "1e-7", "b": None})], types)
+    assert dict(found) == {LONG_NAME: "number", "a": "string", "b": "null"}
