@@ -2,9 +2,9 @@
 
 from datetime import datetime
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,23 +21,24 @@ DEFAULT_CUTOFF = datetime(2023, 4, 1)
 _PROBABILITY = "radiant_win_probability"
 _MINUTES = (10, 20, 30)
 _TREND_MINUTES = 5
-# The most features that Spark's Newton solver takes; a draft has two for each hero of the game.
-_MAX_FEATURES = 4096
+# The largest vocabulary that Spark can be asked for, which leaves out no hero.
+_ALL_TERMS = 2**31 - 1
 
 
 def _predict(training: DataFrame, later: DataFrame, prior_rows: float) -> DataFrame:
     """Fit a logistic regression of ``radiant_win`` on ``features``, and add its probability.
 
     The weights are drawn toward 0 as if by ``prior_rows`` further rows, which matters less the more
-    data there is. Newton's method needs only a few passes, and ends at the same weights in whatever
-    order the partial sums arrive.
+    data there is. The probability is rounded, since its last digits depend on the order in which
+    partial sums arrive.
     """
     labelled = materialize(training.selectExpr("features", "double(radiant_win) AS label"))
-    learner = GeneralizedLinearRegression(
-        family="binomial", fitIntercept=False, regParam=prior_rows / labelled.count(),
-        predictionCol=_PROBABILITY,
+    learner = LogisticRegression(
+        fitIntercept=False, standardization=False, regParam=prior_rows / labelled.count()
     )
-    return learner.fit(labelled).transform(later)
+    probability = F.round(vector_to_array(F.col("probability"))[1], 9)
+    inside = F.least(F.greatest(probability, F.lit(1e-9)), F.lit(1 - 1e-9))
+    return learner.fit(labelled).transform(later).withColumn(_PROBABILITY, inside)
 
 
 def _is_early(cutoff: datetime) -> Column:
@@ -77,7 +78,7 @@ def draft_win_model(
     training = early.select(_draft_terms("radiant", "dire"), "radiant_win").union(
         early.select(_draft_terms("dire", "radiant"), ~F.col("radiant_win"))
     )
-    vectorizer = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_MAX_FEATURES)
+    vectorizer = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_ALL_TERMS)
     encoder = vectorizer.fit(training)
     predicted = _predict(encoder.transform(training), encoder.transform(later), prior_rows=50)
     return predicted.select("match_id", "radiant_win", _PROBABILITY)

@@ -1,16 +1,11 @@
 """How often items occur together in sets, and the recommendations that follow from that."""
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.operators.ordered import with_sequence
-from matchlake.operators.ranking import top_per_key
 from matchlake.operators.set_blocks import Batches, blocks, distinct_items, membership
 from matchlake.session import materialize, ship_with_tasks
 
@@ -45,62 +40,52 @@ def _count(batches: Batches) -> Batches:
         )
 
 
-def recommend_items(sets: DataFrame, count: int, max_shared_items: int = _MATRIX_SIDE) -> DataFrame:
+def recommend_items(sets: DataFrame, count: int, block_sets: int = 2000) -> DataFrame:
     """For each (id, items), the ``count`` other items that go best with it: (id, place, item).
 
     An item scores the sum of its cosine similarities to the set's items, by the sets that hold both
-    (Deshpande and Karypis, 2004). Ties go to the more common item. Up to ``max_shared_items`` items
-    the similarities are broadcast as a matrix; beyond that they are joined.
+    (Deshpande and Karypis, 2004). Ties go to the more common item. The sets are dealt into blocks
+    of about ``block_sets``, and a block is sent the similarities of only those items that it holds.
     """
+
+    def recommend(block: pa.Table, offers: pa.Table) -> pa.Table:
+        return _best_offers(block, offers, count)
+
     sets = materialize(sets.select(F.col("id").cast("bigint"), "items"))
     together = materialize(co_occurrences(sets))
     popularity = together.where("item = other").select("item", "sets")
-    if popularity.count() > max_shared_items:
-        return _recommend_by_joins(sets, together, popularity, count)
-
-    cells = together.toArrow()
-    diagonal = cells.filter(pc.equal(cells["item"], cells["other"]))
-    commonest_first = diagonal.sort_by([("sets", "descending"), ("item", "ascending")])
-    items = commonest_first["item"].combine_chunks()
-    counts = np.zeros((len(items), len(items)))
-    counts[pc.index_in(cells["other"], items), pc.index_in(cells["item"], items)] = cells["sets"]
-    cosines = counts / np.sqrt(np.outer(counts.diagonal(), counts.diagonal()))
-    model = sets.sparkSession.sparkContext.broadcast((items, cosines))
-    schema = f"id bigint, place int, item {_item_type(sets)}"
-    return sets.mapInArrow(partial(_recommend, model, count), schema)
-
-
-def _recommend(model: Broadcast, count: int, batches: Batches) -> Batches:
-    items, cosines = model.value
-    for block in (block for batch in batches for block in blocks(batch, _MATRIX_SIDE)):
-        held = membership(block, items)
-        scores = np.where(held > 0, -1, (held @ cosines).round(9))
-        best = np.argsort(-scores, kind="stable")[:, :count]
-        rows, places = (np.take_along_axis(scores, best, axis=1) >= 0).nonzero()
-        yield pa.record_batch({
-            "id": block["id"].take(rows),
-            "place": pa.array(places + 1, pa.int32()),
-            "item": items.take(best[rows, places]),
-        })
-
-
-def _recommend_by_joins(
-    sets: DataFrame, together: DataFrame, popularity: DataFrame, count: int
-) -> DataFrame:
     ranked = with_sequence(popularity, [F.desc("sets"), "item"], "rank")
     cosines = (
         together.join(ranked.selectExpr("item AS other", "sets AS other_sets"), "other")
         .join(ranked.selectExpr("item", "rank", "sets AS item_sets"), "item")
         .selectExpr("other", "item", "rank", "sets / sqrt(other_sets) / sqrt(item_sets) AS score")
     )
-    related = sets.selectExpr("id", "explode(items) AS other").join(cosines, "other")
+    block = f"pmod(xxhash64(id), {sets.count() // block_sets + 1}) AS block"
+    related = sets.selectExpr(block, "explode(items) AS other").distinct().join(cosines, "other")
     # These are enough of the commonest items to fill up a set that has too few related ones.
-    common = sets.selectExpr("id", f"explode(sequence(0, size(items) + {count})) AS rank")
-    scored = (
-        related.unionByName(common.join(ranked, "rank"), allowMissingColumns=True)
-        .groupBy("id", "item", "rank")
-        .agg(F.expr("round(nvl(sum(score), 0), 9) AS score"), F.expr("any(other <=> item) AS held"))
-        .where("NOT held")
+    common = (
+        sets.groupBy(F.expr(block))
+        .agg(F.max(F.size("items")).alias("most"))
+        .selectExpr("block", f"explode(sequence(0, most + {count})) AS rank")
+        .join(ranked.drop("sets"), "rank")
     )
-    best = top_per_key(scored, ["id"], [F.desc("score"), "rank"], count)
-    return best.select("id", "place", "item")
+    offers = related.unionByName(common, allowMissingColumns=True).groupBy("block")
+    return sets.selectExpr("*", block).groupBy("block").cogroup(offers).applyInArrow(
+        recommend, f"id bigint, place int, item {_item_type(sets)}"
+    )
+
+
+def _best_offers(sets: pa.Table, offers: pa.Table, count: int) -> pa.Table:
+    """``offers`` has the ``score`` that an ``item`` of some ``rank`` gets from an ``other`` one."""
+    _, first, columns = np.unique(offers["rank"].to_numpy(), return_index=True, return_inverse=True)
+    items, gains = offers["item"].take(first).to_pylist(), offers["score"].to_numpy()
+    offers_of = offers.select(["other"]).to_pandas(integer_object_nulls=True).groupby("other").indices
+    picks = []
+    for set_id, held in zip(sets["id"].to_pylist(), map(set, sets["items"].to_pylist())):
+        rows = np.concatenate([np.zeros(0, int), *(offers_of[item] for item in sorted(held))])
+        scores = np.bincount(columns[rows], gains[rows], len(items)).round(9)
+        best = np.argsort(-scores, kind="stable")[: len(held) + count]
+        new = [items[column] for column in best if items[column] not in held][:count]
+        picks += [{"id": set_id, "place": n, "item": item} for n, item in enumerate(new, start=1)]
+    schema = pa.schema({"id": pa.int64(), "place": pa.int32(), "item": offers["item"].type})
+    return pa.Table.from_pylist(picks, schema)

@@ -1,50 +1,45 @@
 """Each set's nearest neighbours by Jaccard similarity, without comparing all pairs."""
 
-import itertools
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchlake.functions.json_values import json_literal
 from matchlake.operators.ordered import with_sequence
-from matchlake.operators.set_blocks import Batches, Sets, blocks, distinct_items, membership
+from matchlake.operators.set_blocks import distinct_items, membership
 from matchlake.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
 _PAIRS = "id bigint, other_id bigint, similarity double"
-_ORDERS_PER_SWEEP = 3
-_PROBES = 256
 
 
 def nearest_sets(
-    sets: DataFrame, count: int, quality: float = 0.97, block_rows: int = 512
+    sets: DataFrame,
+    count: int,
+    min_gain: float = 0.004,
+    max_sweeps: int = 64,
+    block_rows: int = 1024,
 ) -> DataFrame:
     """For each (id, items), up to ``count`` overlapping sets: (id, place, other_id, similarity).
 
     Sorting sets by a MinHash signature brings similar ones close together (Bawa et al., "LSH
     Forest", 2005), and each is compared with those in its block of that order. Similarities are
-    exact, but a neighbour can be missed. So some probe sets are also compared with all others, and
-    new orders are tried until the search finds ``quality`` of the probes' best possible sum.
+    exact, but a neighbour can be missed. So each sweep tries a new order, until one raises the sum
+    of the similarities of all sets by no more than the share ``min_gain``, or for ``max_sweeps``.
     """
     sets = materialize(sets.select(F.col("id").cast("bigint"), "items"))
-    probes = sets.orderBy(F.xxhash64("id")).limit(_PROBES).toArrow()
-    probe_ids = json_literal(probes["id"].to_pylist(), "array<bigint>")
-    exact = _best(sets.mapInArrow(partial(_compare_with, probes, count, block_rows), _PAIRS), count)
-    goal = quality * _total(exact)
-
-    found = None
-    for sweep in itertools.count():
+    found, total = None, 0.0
+    for sweep in range(max_sweeps):
         pairs = _sweep(sets, sweep, count, block_rows)
         if found is not None:
             pairs = pairs.unionByName(found.drop("place"))
         found = materialize(_best(pairs, count))
-        if _total(found.where(F.array_contains(probe_ids, F.col("id")))) >= goal:
-            return found.select("id", "place", "other_id", "similarity")
+        earlier, total = total, _total(found)
+        if total - earlier <= min_gain * total:
+            break
+    return found.select("id", "place", "other_id", "similarity")
 
 
 def _best(pairs: DataFrame, count: int) -> DataFrame:
@@ -58,47 +53,36 @@ def _total(pairs: DataFrame) -> float:
 
 
 def _sweep(sets: DataFrame, sweep: int, count: int, block_rows: int) -> DataFrame:
-    """Each set's closest ones within its block, for several new orders of the sets.
+    """Each set's closest ones within its block, in a new order of the sets.
 
     Blocks are cut by row number, so they do not depend on how the rows happen to be partitioned.
     """
 
     def compare(block: pa.Table) -> pa.Table:
-        by_id = block.sort_by("id")
-        return pa.table(_closest(by_id, by_id, count))
+        return _closest(block.sort_by("id"), count)
 
-    first, last = sweep * _ORDERS_PER_SWEEP + 1, (sweep + 1) * _ORDERS_PER_SWEEP
-    signed = sets.selectExpr("*", f"explode(sequence({first}, {last})) AS ordering").selectExpr(
-        "*", "sort_array(transform(items, item -> hash(item, ordering))) AS signature"
-    )
+    signature = F.expr(f"sort_array(transform(items, item -> hash(item, {sweep})))")
     return (
-        with_sequence(signed, ["ordering", "signature", "id"], "row")
-        .selectExpr("id", "items", "ordering", f"row DIV {block_rows} AS block")
-        .groupBy("ordering", "block")
+        with_sequence(sets.withColumn("signature", signature), ["signature", "id"], "row")
+        .selectExpr("id", "items", f"row DIV {block_rows} AS block")
+        .groupBy("block")
         .applyInArrow(compare, _PAIRS)
     )
 
 
-def _closest(sets: Sets, others: Sets, count: int) -> pa.RecordBatch:
-    """For each of ``sets``, the ``count`` closest ``others``. Of equally close ones, the first."""
-    items = distinct_items(sets)
-    shared = membership(sets, items) @ membership(others, items).T
-    sizes, other_sizes = (pc.list_value_length(s["items"]).to_numpy() for s in (sets, others))
-    united = np.add.outer(sizes, other_sizes, dtype=shared.dtype) - shared
-    ids, other_ids = sets["id"].to_numpy(), others["id"].to_numpy()
-    shared[ids[:, None] == other_ids] = 0
+def _closest(sets: pa.Table, count: int) -> pa.Table:
+    """For each of ``sets``, the ``count`` closest others. Of equally close ones, the first."""
+    held = membership(sets, distinct_items(sets))
+    shared = held @ held.T
+    sizes, ids = pc.list_value_length(sets["items"]).to_numpy(), sets["id"].to_numpy()
+    united = np.add.outer(sizes, sizes, dtype=shared.dtype) - shared
+    shared[ids[:, None] == ids] = 0
 
     remaining, each, picks = shared / united, np.arange(len(sets)), []
-    for _ in range(min(count, len(others))):
+    for _ in range(min(count, len(sets))):
         picks.append(remaining.argmax(axis=1))
         remaining[each, picks[-1]] = -1
     rows, columns = np.tile(each, len(picks)), np.concatenate(picks)
     similarity = np.divide(shared[rows, columns], united[rows, columns], dtype=np.float64)
-    pairs = {"id": ids[rows], "other_id": other_ids[columns], "similarity": similarity}
-    return pa.record_batch(pairs).filter(similarity > 0)
-
-
-def _compare_with(probes: pa.Table, count: int, block_rows: int, batches: Batches) -> Batches:
-    for batch in batches:
-        for block in blocks(batch, block_rows):
-            yield _closest(probes, block, count)
+    pairs = {"id": ids[rows], "other_id": ids[columns], "similarity": similarity}
+    return pa.table(pairs).filter(similarity > 0)

@@ -32,6 +32,26 @@ def test_draft_model_ranks_later_winners_higher(spark, learnable_dir):
     assert area_under_curve >= 0.62
 
 
+def test_draft_model_learns_every_one_of_thousands_of_heroes(spark, tmp_path):
+    # Each lineup wins one early match. Later it meets heroes that were never seen.
+    matches, plays = [], []
+    for match_id in range(1200):
+        is_later, lineup = divmod(match_id, 600)
+        winner_is_radiant, loser = lineup % 2 == 0, 3000 + 5 * match_id
+        matches.append({
+            "match_id": match_id, "start_time": CUTOFF - 1 + is_later,
+            "radiant_win": winner_is_radiant,
+        })
+        plays += [
+            {"match_id": match_id, "isradiant": side, "hero_id": first + n}
+            for side, first in [(winner_is_radiant, 5 * lineup), (not winner_is_radiant, loser)]
+            for n in range(5)
+        ]
+    source = write_tables(tmp_path, match_league_stag=matches, match_stage=plays)
+    won, probability = outcomes(rows_of(win_models.draft_win_model(spark, source)))
+    assert len(won) == 600 and (np.where(won, probability, 1 - probability) > 0.505).all()
+
+
 def test_live_model_is_close_to_later_results(spark, learnable_dir):
     won, probability = outcomes(rows_of(win_models.live_win_model(spark, learnable_dir)))
     assert ((probability - won) ** 2).mean() <= 0.21
