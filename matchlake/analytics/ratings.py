@@ -7,7 +7,7 @@ from matchlake.functions.matches import is_rated, match_month, sides, wins_and_l
 from matchlake.operators.graph import connected_components, page_rank
 from matchlake.operators.joins import join_summary
 from matchlake.operators.unions import union_all
-from matchlake.session import scratch_table, staged
+from matchlake.session import materialize, staged, successive_tables
 from matchlake.sources.warehouse import Warehouse
 
 _START_RATING = 1000
@@ -46,10 +46,10 @@ def team_elo_ratings(spark: SparkSession, input_dir: str) -> DataFrame:
     )
     ratings = meetings.limit(0).selectExpr("team_id", "month", "matches", "0D AS rating")
     history = [ratings]
-    with staged(meetings, partition_by=["month"]) as by_month:
+    with staged(meetings, partition_by=["month"]) as by_month, successive_tables() as advance:
         for (month,) in sorted(by_month.select("month").distinct().collect()):
-            ratings = scratch_table(_rate_month(ratings, by_month.where(F.col("month") == month)))
-            history.append(ratings.where("matches IS NOT NULL"))
+            ratings = advance(_rate_month(ratings, by_month.where(F.col("month") == month)))
+            history.append(materialize(ratings.where("matches IS NOT NULL")))
     return union_all(history)
 
 

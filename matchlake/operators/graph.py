@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.operators.joins import join_summary
-from matchlake.session import cached, materialize, scratch_table
+from matchlake.session import cached, materialize, staged, successive_tables
 
 _LINKS_PER_TASK = 2_000_000
 
@@ -17,14 +17,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     are never gathered: each step is a minimum per node and a join.
     """
     pairs = edges.selectExpr("greatest(source, target) AS high", "least(source, target) AS low")
-    pairs = scratch_table(pairs.distinct())
-    links = pairs.where("high > low")
-    while not _forms_stars(links):
-        links = scratch_table(_small_star(_large_star(links)))
-    nodes = pairs.selectExpr("explode(array(high, low)) AS node").distinct()
-    return nodes.join(links.withColumnRenamed("high", "node"), "node", "left").selectExpr(
-        "node", "nvl(low, node) AS component"
-    )
+    with staged(pairs.distinct()) as pairs, successive_tables() as advance:
+        links = pairs.where("high > low")
+        while not _forms_stars(links):
+            links = advance(_small_star(_large_star(links)))
+        nodes = pairs.selectExpr("explode(array(high, low)) AS node")
+        reached = nodes.selectExpr("node", "node AS other").union(links.select("high", "low"))
+        return materialize(reached.groupBy("node").agg(F.min("other").alias("component")))
 
 
 def _large_star(links: DataFrame) -> DataFrame:

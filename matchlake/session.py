@@ -5,7 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -113,14 +113,6 @@ def _as_table(
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def scratch_table(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, as Parquet, so that Spark plans with the real size of the rows.
-
-    A checkpoint inherits the size estimate of its plan, which grows without bound in a loop.
-    """
-    return _as_table(rows, new_scratch_dir(rows.sparkSession))
-
-
 @contextmanager
 def staged(
     rows: DataFrame, partition_by: Sequence[str] = (), compression: str | None = None
@@ -134,6 +126,21 @@ def staged(
         yield _as_table(rows, folder, partition_by, compression)
 
 
+@contextmanager
+def successive_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """For a loop: a function that stages its next state, and then removes the one before.
+
+    A checkpoint would inherit the size estimate of its plan, which grows without bound in a loop.
+    """
+    with ExitStack() as current:
+
+        def advance(rows: DataFrame) -> DataFrame:
+            with current.pop_all():
+                return current.enter_context(staged(rows))
+
+        yield advance
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors, in their partitions, for the length of a ``with`` block."""
