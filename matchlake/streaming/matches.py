@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from matchlake.functions.digests import row_digest
 from matchlake.functions.matches import best_of, match_day, play_team, sides
 from matchlake.functions.times import epoch_seconds
-from matchlake.operators.merge import having_keys
+from matchlake.operators.merge import without_keys
 from matchlake.operators.ranking import top_per_key
 from matchlake.plans.facts import with_date_key
-from matchlake.sources.warehouse import Merge, Warehouse
+from matchlake.session import materialize, staged
+from matchlake.sources.warehouse import Append, Merge, Replace, Warehouse
 from matchlake.streaming.outputs import ChangeLog, MicroBatch, Output, appending
 from matchlake.streaming.replay import DEFAULT_DELIVERIES, replay
 
@@ -72,25 +74,45 @@ def score_series(warehouse: Warehouse, matches: DataFrame) -> list[Output]:
     return [Output(scores.table, results, update)]
 
 
-def date_plays(
-    warehouse: Warehouse, player_rows: DataFrame, matches: DataFrame, salts: int = 4
-) -> list[Output]:
+def date_plays(warehouse: Warehouse, player_rows: DataFrame, matches: DataFrame) -> list[Output]:
     """Append each distinct player row to ``dated_plays`` as soon as its match has arrived too.
 
-    Each match waits under ``salts`` keys, among which its player rows are divided.
+    A join of two streams would keep every row for ever, since none may be dropped as late. Here
+    only a digest of each play stays in the state, to recognise repeats. A play is stored in
+    ``waiting_plays`` just until its match is in ``arrived_matches``. Each batch pairs them with an
+    ordinary join, in which Spark splits a hot match.
     """
-    plays = player_rows.where("match_id IS NOT NULL").dropDuplicates().select(
-        "account_id", "match_id", play_team(), "hero_id", "kills", "assists",
-        F.pmod(F.hash(*player_rows.columns), F.lit(salts)).alias("salt"),
+    play_columns = ["account_id", "match_id", "team_id", "hero_id", "kills", "assists"]
+
+    def pair(batch: MicroBatch) -> None:
+        with staged(batch.rows) as arrivals:
+            plays = arrivals.where("is_play").select(*play_columns)
+            known = new = arrivals.where("NOT is_play").select("match_id", "leagueid", "date_key")
+            if not batch.is_first:
+                plays = plays.unionByName(warehouse.read("waiting_plays"))
+                known = new.unionByName(warehouse.read("arrived_matches"))
+            facts = plays.join(known, "match_id").select(
+                "account_id", "match_id", "team_id", "hero_id", "leagueid", "date_key", "kills",
+                "assists",
+            )
+            batch.commit({
+                "dated_plays": Append(facts),
+                "waiting_plays": Replace(without_keys(plays, known, ["match_id"])),
+                "arrived_matches": Append(new),
+            })
+
+    distinct_plays = (
+        player_rows.where("match_id IS NOT NULL")
+        .select("*", play_team(), row_digest(player_rows.columns).alias("digest"))
+        .select(*play_columns, "digest", F.lit(True).alias("is_play"))
+        .dropDuplicates(["digest"])
+        .drop("digest")
     )
     dated = with_date_key(
-        matches.select("match_id", "leagueid", match_day()), warehouse.read("date_dimension")
+        matches.select("match_id", "leagueid", match_day(), F.lit(False).alias("is_play")),
+        warehouse.read("date_dimension"),
     )
-    salted = dated.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    facts = plays.join(salted, ["match_id", "salt"]).select(
-        "account_id", "match_id", "team_id", "hero_id", "leagueid", "date_key", "kills", "assists"
-    )
-    return [appending("dated_plays", facts)]
+    return [Output("dated_plays", distinct_plays.unionByName(dated, allowMissingColumns=True), pair)]
 
 
 def total_league_days(warehouse: Warehouse, matches: DataFrame) -> list[Output]:
@@ -137,20 +159,29 @@ def _merged_sessions(stretches: DataFrame) -> DataFrame:
     return _joined_stretches(numbered, "session")
 
 
+def _in_reach(sessions: DataFrame, stretches: DataFrame) -> DataFrame:
+    """The sessions that lie in or next to the period in which their team has new ``stretches``."""
+    periods = stretches.groupBy(F.col("team_id").alias("team")).agg(
+        (F.min("first_start") - _SESSION_GAP_SECONDS).alias("earliest"),
+        (F.max("last_start") + _SESSION_GAP_SECONDS).alias("latest"),
+    )
+    overlaps = F.expr("team_id = team AND last_start >= earliest AND first_start <= latest")
+    return sessions.join(periods, overlaps, "left_semi")
+
+
 def group_team_sessions(warehouse: Warehouse, matches: DataFrame) -> list[Output]:
     """Keep each team's sessions of back-to-back play in ``team_sessions``.
 
     A late match can join two sessions. Spark's session windows cannot take back a session that they
-    have emitted, so each batch is merged with the stored sessions of its teams instead.
+    have emitted, so each batch is merged with the stored sessions within its reach instead.
     """
     table = "team_sessions"
 
     def update(batch: MicroBatch) -> None:
-        stretches = batch.rows
-        if not batch.is_first:
-            stored = having_keys(warehouse.read(table), batch.rows, ["team_id"])
-            stretches = stretches.unionByName(stored)
-        batch.commit({table: Merge(_merged_sessions(stretches), ["team_id"])})
+        stretches = materialize(batch.rows)
+        nearby = stretches.limit(0) if batch.is_first else _in_reach(warehouse.read(table), stretches)
+        sessions = _merged_sessions(stretches.unionByName(nearby))
+        batch.commit({table: Merge(sessions, ["team_id", "first_start"], scope=nearby)})
 
     played = matches.where("start_time IS NOT NULL").selectExpr(
         "explode(array_distinct(array(radiant_team_id, dire_team_id))) AS team_id",

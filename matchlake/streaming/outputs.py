@@ -25,8 +25,6 @@ _STATE_SETTINGS = {
     # Counting the rows in the state costs a lookup before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.stateStore.rocksdb.blockCacheSizeMB": "64",
-    # One store per partition of a join, instead of four.
-    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 

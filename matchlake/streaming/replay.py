@@ -2,12 +2,14 @@
 
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.session import in_parallel
+from matchlake.functions.digests import row_digest
+from matchlake.session import in_parallel, staged
 from matchlake.sources.filesystem import FileSystem
 from matchlake.sources.warehouse import Warehouse
 from matchlake.streaming.outputs import Output, running
@@ -20,29 +22,63 @@ _BYTES_PER_STATE_PARTITION = 64 << 20
 class _Feed:
     """Rows that wait in ``folder`` and reach its inbox one delivery at a time."""
 
-    def __init__(self, rows: DataFrame, folder: str, deliveries: int):
-        spark = rows.sparkSession
-        self._files = FileSystem(spark, folder)
+    def __init__(self, rows: DataFrame, folder: str):
+        self._rows, self._folder = rows, folder
+        self._files = FileSystem(rows.sparkSession, folder)
         self._waiting, self._inbox = f"{folder}/waiting", f"{folder}/inbox"
-        if not self._files.exists(folder):
-            self._deal(rows, deliveries, folder)
-        self.stream = spark.readStream.schema(rows.schema).parquet(
-            self._inbox, recursiveFileLookup=True
+
+    def stream(self) -> DataFrame:
+        self._files.make_folder(self._inbox)
+        reader = self._rows.sparkSession.readStream.schema(self._rows.schema)
+        return reader.parquet(self._inbox, recursiveFileLookup=True)
+
+    def catch_up(self, deliveries: int) -> bool:
+        """Deal the rows that were not dealt yet. False if a dealt row has since changed or gone."""
+        rows = self._rows
+        if not self._files.names(self._waiting):
+            self._deal(rows, deliveries)
+            return True
+        dealt = rows.sparkSession.read.schema(rows.schema).parquet(
+            self._folder, recursiveFileLookup=True
         )
+        digest = row_digest(rows.columns).alias("_digest")
+        balance = (
+            rows.select(digest, F.lit(1).alias("_sign"))
+            .union(dealt.select(digest, F.lit(-1)))
+            .groupBy("_digest")
+            .agg(F.sum("_sign").alias("_surplus"))
+        )
+        with staged(balance.where("_surplus != 0")) as balance:
+            if not balance.where("_surplus < 0").isEmpty():
+                return False
+            if not balance.isEmpty():
+                new = rows.select("*", digest).join(balance, "_digest").distinct()
+                copies = new.withColumn("_copy", F.expr("explode(sequence(1, _surplus))"))
+                self._deal(copies.select(*rows.columns), deliveries)
+        return True
 
-    def _deal(self, rows: DataFrame, deliveries: int, folder: str) -> None:
-        draft = f"{folder}-{uuid.uuid4().hex}"
+    def _deal(self, rows: DataFrame, deliveries: int) -> None:
+        deal = uuid.uuid4().hex
+        draft = f"{self._folder}/_{deal}"
         dealt = rows.withColumn("delivery", F.pmod(F.xxhash64(*rows.columns), F.lit(deliveries)))
-        dealt.write.partitionBy("delivery").parquet(f"{draft}/waiting")
-        if not self._files.names(f"{draft}/waiting"):
+        dealt.write.partitionBy("delivery").parquet(draft)
+        if not self._files.names(draft):
             # A stream needs one file, if only an empty one, to run and create its tables.
-            rows.write.parquet(f"{draft}/waiting/delivery=0")
-        self._files.make_folder(f"{draft}/inbox")
-        self._files.rename(draft, folder)
+            rows.write.parquet(f"{draft}/delivery=0")
+        self._files.make_folder(self._waiting)
+        self._files.rename(draft, f"{self._waiting}/{deal}")
 
-    def deliver(self, number: int) -> None:
-        if self._files.exists(delivery := f"{self._waiting}/delivery={number}"):
-            self._files.rename(delivery, f"{self._inbox}/{number}")
+    def deliver(self) -> bool:
+        """Move the next delivery, if any, to the inbox. Returns whether more are waiting."""
+        waiting = [
+            (deal, delivery)
+            for deal in self._files.names(self._waiting)
+            for delivery in self._files.names(f"{self._waiting}/{deal}")
+        ]
+        for deal, delivery in waiting[:1]:
+            number = delivery.removeprefix("delivery=")
+            self._files.rename(f"{self._waiting}/{deal}/{delivery}", f"{self._inbox}/{deal}-{number}")
+        return len(waiting) > 1
 
 
 def replay(
@@ -55,18 +91,26 @@ def replay(
 
     The rows are dealt by hash into ``deliveries``, so they arrive out of order. For each delivery
     the job starts from its checkpoints, takes what is new and stops, as it would on a schedule.
-    An interrupted replay can be run again.
+
+    Running it again finishes an interrupted replay, and delivers the rows that the tables have
+    gained. A stream cannot take a row back, so if one has changed or gone, the replay starts over
+    as a new *generation*, with new checkpoints. Either way the outcome is that of a first replay.
     """
     spark, home = warehouse.spark, f"{warehouse.output_dir}/_replays/{job.__name__}"
-    feeds = in_parallel(
-        spark, [partial(_Feed, rows, f"{home}/{name}", deliveries) for name, rows in tables.items()]
-    )
-    outputs = job(warehouse, *(feed.stream for feed in feeds))
+    latest = max(map(int, FileSystem(spark, home).names(home)), default=1)
+    for generation in (latest, latest + 1):
+        feeds = [_Feed(rows, f"{home}/{generation}/{name}") for name, rows in tables.items()]
+        if all(in_parallel(spark, [partial(feed.catch_up, deliveries) for feed in feeds])):
+            break
+    outputs = [
+        replace(output, name=f"{output.name}-{generation}")
+        for output in job(warehouse, *(feed.stream() for feed in feeds))
+    ]
     size = sum(map(warehouse.size, tables))
     partitions = max(spark.sparkContext.defaultParallelism, size // _BYTES_PER_STATE_PARTITION)
-    for number in range(deliveries):
-        for feed in feeds:
-            feed.deliver(number)
+    has_more = True
+    while has_more:
+        has_more = any([feed.deliver() for feed in feeds])
         with running(warehouse, outputs, partitions, availableNow=True) as queries:
             for query in queries:
                 query.awaitTermination()

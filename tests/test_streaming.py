@@ -7,11 +7,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from matchlake import Warehouse
+from matchlake.equivalent_sql import equivalent_sql
+from matchlake.jobs import JOBS
 from matchlake.streaming import api_health, snapshots
-from matchlake.streaming.outputs import ChangeLog, Output, appending
+from matchlake.streaming.outputs import ChangeLog, MicroBatch, Output, appending
 from matchlake.streaming.replay import replay
 from tests.brute_force import MERGES, REGISTERED, Tables, grouped, is_good, parse
-from tests.support import assert_rows, tuples_of, write_tables
+from tests.support import assert_rows, rows_of, tuples_of, write_tables
 
 
 @pytest.mark.parametrize("after_commit", [False, True])
@@ -51,6 +53,62 @@ def test_a_crashed_stream_loses_and_repeats_nothing(spark, tmp_path, after_commi
     assert tuples_of(run(copy_leagues).read("copy"), "leagueid") == [(n,) for n in range(60)]
 
 
+@pytest.mark.parametrize("name", ["stream_series_scores", "stream_dated_plays"])
+def test_a_real_stream_survives_crashes_around_its_commits(
+    spark, awkward_dir, tmp_path, monkeypatch, name
+):
+    def commit_or_crash(batch, changes):
+        if crashes[:1] != [(batch.number, "before")]:
+            commit(batch, changes)
+        if crashes and crashes[0][0] == batch.number:
+            raise OSError(f"power cut {crashes.pop(0)}")
+
+    commit, crashes = MicroBatch.commit, [(0, "after"), (1, "before")]
+    monkeypatch.setattr(MicroBatch, "commit", commit_or_crash)
+    for _ in range(2):
+        with pytest.raises(StreamingQueryException, match="power cut"):
+            JOBS[name](spark, awkward_dir, str(tmp_path))
+    expected = Tables(awkward_dir).sql(equivalent_sql()[name]).to_pylist()
+    assert_rows(JOBS[name](spark, awkward_dir, str(tmp_path)), expected)
+
+
+def test_only_plays_without_their_match_are_left_waiting(spark, awkward_dir, tmp_path):
+    tables = Tables(awkward_dir)
+    played, arrived = ({r["match_id"] for r in tables[t]} for t in ("match_stage", "match_league_stag"))
+    JOBS["stream_dated_plays"](spark, awkward_dir, str(tmp_path), deliveries=2)
+    waiting = rows_of(Warehouse(spark, str(tmp_path)).read("waiting_plays"))
+    assert {play["match_id"] for play in waiting} == played - arrived - {None}
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if name.startswith("stream_")])
+def test_a_second_run_on_grown_tables_equals_a_fresh_run(spark, awkward_dir, tmp_path, name):
+    def run(every):
+        growing = ["bronze_files", "api_responses", "match_league_stag", "match_stage"]
+        source = write_tables(
+            tmp_path / "in", **{table: tables[table][::every] for table in growing},
+            id_registry=tables["id_registry"], date_dimension=tables["date_dimension"],
+        )
+        return rows_of(JOBS[name](spark, source, str(tmp_path / "out"), deliveries=1))
+
+    tables = Tables(awkward_dir)
+    run(every=2)
+    assert_rows(JOBS[name](spark, awkward_dir, deliveries=1), run(every=1))
+    assert [path.name for path in tmp_path.glob("out/_replays/*/*")] == ["1"]
+
+
+def test_a_replay_starts_over_if_a_delivered_row_has_changed(spark, tmp_path):
+    def play_seconds(*durations):
+        source = write_tables(tmp_path / "in", match_league_stag=[
+            {"match_id": n, "leagueid": 1, "start_time": 0, "duration": duration}
+            for n, duration in enumerate(durations)
+        ])
+        days = JOBS["stream_league_activity"](spark, source, str(tmp_path / "out"), deliveries=1)
+        return tuples_of(days, "matches", "play_seconds")
+
+    assert play_seconds(10, 20) == play_seconds(10, 20) == [(2, 30)]
+    assert play_seconds(10, 25) == [(2, 35)]
+
+
 def test_latest_snapshots(spark, input_dir):
     versions = grouped(Tables(input_dir).files(), lambda file: (file.folder, file.entity_id))
     assert_rows(snapshots.stream_latest_snapshots(spark, input_dir, deliveries=4), [
