@@ -15,6 +15,7 @@ from matchlake.functions.json_values import object_elements
 from matchlake.functions.matches import match_month, side_won
 from matchlake.operators.co_occurrence import co_occurrences
 from matchlake.operators.itemsets import frequent_itemsets
+from matchlake.operators.joins import left_join_spreading_nulls
 from matchlake.session import materialize
 from matchlake.sources.payloads import sound_rows
 from matchlake.sources.snapshots import current_files
@@ -42,9 +43,7 @@ def role_performance(spark: SparkSession, input_dir: str) -> DataFrame:
     )
     months = warehouse.read("match_league_stag").select("match_id", match_month())
     per_hero = (
-        warehouse.read("match_stage")
-        .distinct()
-        .join(months, "match_id", "left")
+        left_join_spreading_nulls(warehouse.read("match_stage").distinct(), months, "match_id")
         .groupBy("hero_id", "month")
         .agg(
             F.count("*").alias("plays"),

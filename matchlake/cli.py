@@ -36,6 +36,7 @@ _BY_ANNOTATION = {
     bool: {"action": "store_true"},
     int: {"type": int},
     float: {"type": float},
+    float | None: {"type": float},
     datetime: {"type": datetime.fromisoformat},
     Sequence[int]: {"type": int, "nargs": "+"},
     Sequence[str]: {"nargs": "+"},

@@ -10,8 +10,8 @@ from matchlake.analytics import (
     chat, heroes, integrity, players, ratings, scouting, sketches, teams, timelines, win_models,
 )
 from matchlake.plans import (
-    crawl, extracts, facts, hero_loads, history, loads, maintenance, match_children, publish,
-    refresh, snapshot_audits, store_upkeep, table_audits,
+    crawl, extracts, facts, file_exchange, hero_loads, history, loads, maintenance, match_children,
+    publish, refresh, snapshot_audits, store_upkeep, table_audits,
 )
 from matchlake.streaming import api_health, matches, snapshots
 
@@ -36,6 +36,7 @@ JOBS_BY_TOPIC = {
     "Databases": _jobs_in(publish),
     "Star schema": _jobs_in(facts),
     "Snapshot store": _jobs_in(snapshot_audits, store_upkeep, history),
+    "Real files": _jobs_in(file_exchange),
     "Table checks": _jobs_in(table_audits),
     "Reports": _jobs_in(teams, players, heroes, timelines, chat, sketches),
     "Ratings and models": _jobs_in(ratings, win_models, scouting, integrity),

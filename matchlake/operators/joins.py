@@ -1,10 +1,14 @@
-"""Joins for the two kinds of hot key that Spark's own skew handling misses."""
+"""Joins for what Spark's own planning misses: two kinds of hot key, and wide rows that lose."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.binding import with_computed
 
+# A Bloom filter has a 64-bit word for every four keys, up to this many: about 100 MB as a table.
+_MAX_FILTER_WORDS = 1 << 22
+_BITS_PER_KEY = 4
+
 
 def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join ``rows`` to a ``summary`` that was aggregated by ``key``.
@@ -15,14 +19,30 @@ def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inne
     return rows.join(with_computed(summary, key, F.col(key)), key, how)
 
 
-def fan_out_join(left: DataFrame, right: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """An inner join on ``key`` whose output is spread over all tasks, even for a single key.
+def left_join_spreading_nulls(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """A left join on an integer ``key`` in which the rows without one do not meet in one task.
+
+    They are placed by a hash of their content. The result keeps that ``_place`` and ``_is_keyless``,
+    so that a following aggregation by these two and more columns needs no shuffle of its own.
+    """
+    placed = rows.withColumns({
+        "_place": F.coalesce(key, F.xxhash64(*rows.columns)), "_is_keyless": F.isnull(key),
+    })
+    offered = others.withColumn("_is_keyless", F.isnull(key)).withColumnRenamed(key, "_place")
+    return placed.join(offered, ["_place", "_is_keyless"], "left")
+
+
+def probably_having_keys(rows: DataFrame, keys: DataFrame, key: str, key_count: int) -> DataFrame:
+    """All rows whose ``key`` is among about ``key_count`` keys and a few more, without a shuffle.
 
-    Spark looks at the size of a join's input, so it misses a key that is modest on both sides but
-    multiplies. Here the left rows are salted by their ``spread_by`` column, and each right row is
-    copied only to the salts that its key really uses.
+    This goes before an exact join, so that wide rows which would lose are not moved. The keys are
+    broadcast as a Bloom filter of bounded size. It lets through 1 in 200 of the other rows up to
+    16 million keys, and gradually more beyond that.
     """
-    tasks = left.sparkSession.sparkContext.defaultParallelism
-    salted = left.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(8 * tasks)))
-    copies = salted.select(key, "_salt").distinct().join(right, key)
-    return salted.repartition(tasks, key, "_salt").join(copies, [key, "_salt"]).drop("_salt")
+    word = F.pmod(F.xxhash64(key), F.lit(min(key_count // 4 + 1, _MAX_FILTER_WORDS)))
+    bits = F.expr(" | ".join(
+        f"shiftleft(1L, (hash(`{key}`) >> {6 * part}) & 63)" for part in range(_BITS_PER_KEY)
+    ))
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), is_set, "left_semi")

@@ -10,6 +10,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchlake.functions.binding import with_computed
+from matchlake.functions.digests import row_digest
+
 # Surrogate keys are handed out by this many counters, each owning one residue class.
 _KEY_COUNTERS = 4096
 
@@ -65,16 +68,27 @@ def fill_surrogate_keys(
     """Give each row whose ``column`` is null its own number greater than ``above``.
 
     Rows are dealt to many counters by a hash of their ``identity`` columns, so no task numbers
-    them all and the same rows always get the same numbers. The numbers have gaps.
+    them all and the same rows always get the same numbers. The numbers have gaps. Rows that have a
+    number already are not moved.
     """
+    # With the filters kept above it, both branches share the shuffles that made the rows.
+    marked = with_computed(rows, "_is_new", F.isnull(column))
     counter = F.pmod(F.xxhash64(*identity), F.lit(_KEY_COUNTERS))
-    turns = Window.partitionBy("_counter").orderBy(F.col(column).asc_nulls_first(), *identity)
+    turns = Window.partitionBy("_counter").orderBy(*identity)
     number = (F.row_number().over(turns).cast("bigint") - 1) * _KEY_COUNTERS + F.col("_counter")
-    return (
-        rows.withColumn("_counter", counter)
-        .withColumn(column, F.coalesce(column, number + above + 1))
-        .drop("_counter")
-    )
+    numbered = marked.where("_is_new").withColumn("_counter", counter)
+    numbered = numbered.withColumn(column, number + above + 1).drop("_counter")
+    return marked.where("NOT _is_new").union(numbered).drop("_is_new")
+
+
+def changed_rows(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of ``batch`` that a merge has to write: all but those that ``target`` has just so.
+
+    Only the keys and a digest of the stored rows are moved. A null key matches nothing.
+    """
+    digest = row_digest([name for name in batch.columns if name not in key]).alias("_digest")
+    changed = without_keys(batch.select("*", digest), target.select(*key, digest), [*key, "_digest"])
+    return changed.drop("_digest")
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:

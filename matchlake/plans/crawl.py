@@ -1,6 +1,6 @@
 """Extracts that span several endpoints: following ids outward, and fetching under one budget."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,24 +9,21 @@ from pyspark.sql import functions as F
 from matchlake.folders import (
     FOLDERS_WITH_IDS, LEAGUE_IDS, LEAGUE_MATCHES, LEAGUE_TEAMS, ROSTERS, Folder,
 )
-from matchlake.operators.ordered import with_sequence
-from matchlake.operators.ranking import latest_per_key
 from matchlake.operators.unions import stack
 from matchlake.plans.fetching import (
-    REQUEST_COLUMNS, fetch_once, logged_requests, recorded_service, url_templates, with_urls,
+    PASSING_FAILURE, REQUEST_COLUMNS, Pacing, fetch, recorded_service, url_templates, with_urls,
 )
-from matchlake.session import staged
 from matchlake.sources.payloads import revealed_ids
 from matchlake.sources.registry import active_ids
-from matchlake.sources.service import THROTTLED, Service
+from matchlake.sources.service import Service
+from matchlake.sources.snapshots import having_paths, stored_files
 from matchlake.sources.warehouse import DEFAULT_RUN_TIME, Append, Warehouse
 
 # The endpoints asked at each depth, with the ids found one level up.
 _LEVELS = [[LEAGUE_TEAMS, LEAGUE_MATCHES], [ROSTERS]]
 
-_MAY_SUCCEED_LATER = f"""
-    path IS NULL AND (status IS NULL OR status = {THROTTLED} OR status NOT BETWEEN 400 AND 499)
-"""
+# Requests a minute that the live service allows, and at which a recording is replayed.
+_LIVE_BUDGET, _REPLAY_BUDGET = 1200, 120_000
 
 
 def _wanted(found: DataFrame, folders: Sequence[Folder]) -> DataFrame:
@@ -56,8 +53,8 @@ def crawl_discovery(
     registry = warehouse.save("crawl_registry", leagues)
     for depth, folders in enumerate(_LEVELS, start=1):
         requests = with_urls(_wanted(registry, folders), templates)
-        answers = fetch_once(warehouse, f"crawl/depth-{depth}", requests, service)
-        landed = answers.where("path IS NOT NULL").withColumnRenamed("body", "payload")
+        paths = fetch(warehouse, f"crawl/depth-{depth}", requests, service, Pacing())
+        landed = having_paths(stored_files(warehouse, folders), paths, paths.count())
         found = (
             revealed_ids(landed, folders)
             .groupBy("object", "id_column_value", F.lit(depth).alias("depth"))
@@ -68,49 +65,28 @@ def crawl_discovery(
     return registry
 
 
-def _waves(requests: DataFrame, size: int) -> Iterator[DataFrame]:
-    """All ``requests``, ``size`` at a time. They are stored in order, so a wave skips the rest."""
-    queue = with_sequence(requests.select(*REQUEST_COLUMNS), ["folder", "entity_id"], "turn")
-    with staged(queue) as stored:
-        for first in range(0, stored.count(), size):
-            yield stored.where(F.col("turn").between(first, first + size - 1))
-
-
-def _next_rate(rate: float, budget: float, throttled_share: float) -> float:
-    """The request rate after a wave: below what got through, or else a step toward the budget."""
-    if throttled_share > 0:
-        return max(0.9 * rate * (1 - throttled_share), budget / 100)
-    return min(rate + budget / 10, budget)
-
-
 def paced_live_extract(
     spark: SparkSession, input_dir: str, output_dir: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME, *, service: Service | None = None,
-    requests_per_minute: float = 1200, wave_size: int = 50_000, attempts: int = 3,
+    requests_per_minute: float | None = None, wave_seconds: float = 60, attempts: int = 3,
 ) -> DataFrame:
     """Fetch every active id of every folder under one request budget for the whole cluster.
 
-    The budget is divided among the service's lanes as a pause after each request. Requests go out
-    in waves. Each wave lands before the next begins, and its share of throttled answers sets the
-    rate of all lanes for the next. Failures other than a client error, such as 404, are retried.
-    Returns each request's last attempt, with the rate that was in force.
+    The budget is divided among the service's lanes as a pause after each request. It defaults to
+    1,200 a minute, or a hundred times that for recorded answers, which are paced just the same.
+    Requests go out in waves. Each wave lands before the next begins, and its share of throttled
+    answers sets the rate of all lanes for the next. A stopped run carries on after its last wave.
+    Failures other than a client error, such as 404, are retried. Returns each request's last
+    attempt, with the rate that was in force.
     """
     warehouse = Warehouse(spark, input_dir, output_dir, run_time)
     templates = url_templates(warehouse, FOLDERS_WITH_IDS)
-    service = service or recorded_service(warehouse)
-    pending = with_urls(active_ids(warehouse.read("id_registry"), FOLDERS_WITH_IDS), templates)
-    rate, steps = requests_per_minute, []
-    for attempt in range(1, attempts + 1):
-        for wave in _waves(pending, wave_size):
-            steps.append(f"paced_extract/wave-{len(steps) + 1}")
-            pause_seconds = 60 * service.lanes / rate
-            answers = fetch_once(warehouse, steps[-1], wave, service, attempt, pause_seconds)
-            throttled = answers.agg(F.avg(F.col("status").eqNullSafe(THROTTLED).cast("int")))
-            rate = _next_rate(rate, requests_per_minute, throttled.first()[0])
-        tried = logged_requests(warehouse, steps).where(F.col("attempts") == attempt)
-        pending = tried.where(_MAY_SUCCEED_LATER)
-    last = latest_per_key(logged_requests(warehouse, steps), ["folder", "entity_id"], ["attempts"])
+    budget = requests_per_minute or (_LIVE_BUDGET if service else _REPLAY_BUDGET)
+    service = service or recorded_service(warehouse, is_paced=True)
+    requests = with_urls(active_ids(warehouse.read("id_registry"), FOLDERS_WITH_IDS), templates)
+    pacing = Pacing(attempts, 60 * service.lanes / budget, wave_seconds=wave_seconds)
+    last = fetch(warehouse, "paced_extract", requests, service, pacing, retry_if=PASSING_FAILURE)
     return last.selectExpr(
         *REQUEST_COLUMNS, "attempts", "status", "path",
-        f"{60 * service.lanes} / pause_seconds AS requests_per_minute",
+        f"try_divide({60 * service.lanes}, pause_seconds) AS requests_per_minute",
     )

@@ -2,10 +2,12 @@
 
 An extract refuses to start if its endpoint is not usable. It returns one row per request, with the
 ``path`` under which the answer landed, or null if it failed; a failure does not stop the others.
-Older snapshots stay, and a rerun overwrites the same paths. Without a ``service``, the recorded
-answers in ``api_responses`` are used.
+Older snapshots stay, and a rerun overwrites the same paths. Live answers land in short waves, and
+an extract that was stopped carries on when it is given the same output folder and run time. Without
+a ``service``, the recorded answers in ``api_responses`` are used.
 """
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
 
@@ -18,9 +20,7 @@ from matchlake.functions.json_values import json_literal
 from matchlake.functions.times import timestamp
 from matchlake.operators.merge import without_keys
 from matchlake.operators.unions import union_all
-from matchlake.plans.fetching import (
-    Pacing, fetch, pass_steps, recorded_service, url_templates, with_urls,
-)
+from matchlake.plans.fetching import Pacing, fetch, recorded_service, url_templates, with_urls
 from matchlake.sources.registry import active_ids
 from matchlake.sources.service import Service
 from matchlake.sources.snapshots import STORE, well_named
@@ -49,6 +49,12 @@ def _wanted(warehouse: Warehouse, folder: Folder) -> DataFrame:
     return active_ids(warehouse.read("id_registry"), [folder])
 
 
+def wanted_requests(warehouse: Warehouse, of_folders: Sequence[Folder]) -> DataFrame:
+    """The requests that fetch all files of some folders. Fails unless their endpoints are usable."""
+    templates = url_templates(warehouse, of_folders)
+    return with_urls(union_all(_wanted(warehouse, folder) for folder in of_folders), templates)
+
+
 def extract(
     warehouse: Warehouse,
     folder: Folder,
@@ -57,31 +63,23 @@ def extract(
     resume: bool = False,
 ) -> DataFrame:
     """Fetch and land all files of one folder. Returns the log entry of each last attempt."""
-    templates = url_templates(warehouse, [folder])
-    requests = with_urls(_wanted(warehouse, folder), templates)
+    requests = wanted_requests(warehouse, [folder])
     service = service or recorded_service(warehouse)
-    return fetch(warehouse, _job_name(folder), requests, service, pacing, resume)
+    return fetch(warehouse, extract_step(folder), requests, service, pacing, resume)
 
 
-def _job_name(folder: Folder) -> str:
+def extract_step(folder: Folder) -> str:
+    """The step whose commit completes the extract of a folder."""
     return f"extract/{folder.name}"
 
 
-def last_step(folder: Folder) -> str:
-    """The step whose commit completes the extract of a folder, at its usual pacing."""
-    return pass_steps(_job_name(folder), PACING[folder])[-1]
-
-
 def plan_requests(spark: SparkSession, input_dir: str) -> DataFrame:
     """List every request that the next extracts would make, without making any.
 
     The sum of ``pause_seconds`` tells how long a live run over one connection waits at least.
     """
-    warehouse = Warehouse(spark, input_dir)
-    templates = url_templates(warehouse, folders.FOLDERS)
     pauses = {folder.name: pacing.pause_seconds for folder, pacing in PACING.items()}
-    wanted = union_all(_wanted(warehouse, folder) for folder in folders.FOLDERS)
-    return with_urls(wanted, templates).withColumn(
+    return wanted_requests(Warehouse(spark, input_dir), folders.FOLDERS).withColumn(
         "pause_seconds", json_literal(pauses, "map<string,double>")[F.col("folder")]
     )
 
@@ -164,16 +162,14 @@ def extract_match_details(
 def fetch_pending_matches(
     warehouse: Warehouse, since: datetime, service: Service, pacing: Pacing
 ) -> DataFrame:
-    """Fetch the active matches without a snapshot from ``since`` on. Finished passes stand."""
-    templates = url_templates(warehouse, [folders.MATCHES])
+    """Fetch the active matches without a snapshot from ``since`` on. Finished waves stand."""
+    active = wanted_requests(warehouse, [folders.MATCHES])
     landed = well_named(warehouse.read_or_empty(STORE), [folders.MATCHES]).where(
         F.col("file_time") >= timestamp(since)
     )
-    active = _wanted(warehouse, folders.MATCHES).selectExpr("*", "string(entity_id) AS id_text")
+    active = active.selectExpr("*", "string(entity_id) AS id_text")
     pending = without_keys(active, landed.selectExpr("entity_id AS id_text"), ["id_text"])
-    return fetch(
-        warehouse, "catch_up/matches", with_urls(pending, templates), service, pacing, resume=True
-    )
+    return fetch(warehouse, "catch_up/matches", pending, service, pacing, resume=True)
 
 
 def resume_match_extract(

@@ -1,12 +1,14 @@
-"""The star schema: the play and series facts, and the series and date dimensions."""
+"""The star schema: the play and series facts, and the series, player and date dimensions."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.functions.matches import map_id, match_day, play_team, sides
 from matchlake.functions.times import date_key
-from matchlake.operators.joins import fan_out_join
-from matchlake.operators.ranking import latest_per_known_key
+from matchlake.operators.joins import left_join_spreading_nulls
+from matchlake.operators.merge import changed_rows
+from matchlake.operators.unions import union_all
+from matchlake.session import materialize
 from matchlake.sources.warehouse import Append, Change, Merge, Replace, Warehouse
 
 SERIES_FACT_STEP = "build_series_fact"
@@ -33,7 +35,26 @@ _PLAY_MEASURES = {
 
 def with_date_key(rows: DataFrame, dates: DataFrame) -> DataFrame:
     """Swap the ``day`` column for its ``date_key``, which is null outside the date dimension."""
-    return rows.join(dates.selectExpr("date AS day", "date_key"), "day", "left").drop("day")
+    # The dimension has each date once, so the calendar bounds this broadcast.
+    keys = F.broadcast(dates.selectExpr("date AS day", "date_key"))
+    return rows.join(keys, "day", "left").drop("day")
+
+
+def series_summaries(matches: DataFrame, dates: DataFrame) -> DataFrame:
+    """Each series by ``series_type``, by day and by team, as ``grain`` says, in one aggregation."""
+    dated = with_date_key(matches.select("*", match_day(), match_day().alias("played_on")), dates)
+    grains = [["series_type"], ["played_on", "date_key"], ["team_id"]]
+    return (
+        dated.select("series_id", "series_type", "played_on", "date_key", sides())
+        .groupingSets([["series_id", *grain] for grain in grains], "series_id", *sum(grains, []))
+        .agg(
+            F.expr("""CASE 0 WHEN grouping(series_type) THEN 'type' WHEN grouping(team_id)
+                      THEN 'team' ELSE 'day' END AS grain"""),
+            F.count_if("isradiant").alias("matches"),
+            F.sum(F.col("won").cast("int")).alias("wins"),
+            F.count("won").alias("decided"),
+        )
+    )
 
 
 def series_facts(matches: DataFrame, dates: DataFrame) -> DataFrame:
@@ -42,22 +63,24 @@ def series_facts(matches: DataFrame, dates: DataFrame) -> DataFrame:
     Three conventions matter to anyone who sums these rows. Every day's row carries the tally of the
     whole series. A series counts once for each series type under which it has several matches, so
     two such types double it. Both counts are null if no result is known.
+
+    A series gives teams times days rows, which Spark cannot foresee from the size of the join's
+    input. So its teams are salted, and its days are copied to the salts that it really uses.
     """
-    repeats = (
-        matches.groupBy("series_id", "series_type")
-        .count()
-        .where("count > 1")
-        .groupBy("series_id")
-        .agg(F.count("*").alias("repeats"))
+    tasks = matches.sparkSession.sparkContext.defaultParallelism
+    salt = F.expr(f"CASE grain WHEN 'team' THEN pmod(xxhash64(team_id), {8 * tasks}) END")
+    summaries = materialize(series_summaries(matches, dates).withColumn("salt", salt))
+    series = summaries.groupBy("series_id").agg(
+        F.expr("count_if(grain = 'type' AND matches > 1) AS repeats"),
+        F.expr("collect_list(struct(date_key)) FILTER (WHERE grain = 'day') AS days"),
+        F.collect_set("salt").alias("salts"),
     )
-    days = with_date_key(matches.select("series_id", match_day()).distinct(), dates)
-    tallies = (
-        matches.select("series_id", sides())
-        .groupBy("series_id", "team_id")
-        .agg(F.sum(F.col("won").cast("int")).alias("wins"), F.count("won").alias("decided"))
+    copies = series.where("repeats > 0").selectExpr("* EXCEPT (salts)", "explode(salts) AS salt")
+    tallies = summaries.where("grain = 'team'").repartition(tasks, "series_id", "salt")
+    daily = tallies.join(copies.hint("merge"), ["series_id", "salt"]).selectExpr(
+        "series_id", "team_id", "repeats", "wins", "decided", "inline(days)"
     )
-    counted_days = days.join(repeats, "series_id")
-    return fan_out_join(tallies, counted_days, "series_id", spread_by="team_id").selectExpr(
+    return daily.selectExpr(
         *SERIES_FACT_KEY,
         "0 AS draw_count",
         "repeats * wins AS win_count",
@@ -70,13 +93,19 @@ def play_facts(stage: DataFrame, matches: DataFrame, dates: DataFrame) -> DataFr
 
     Of several staged rows for one account and match the greatest is kept, so that the choice never
     depends on row order. Rows that lack either id cannot be told apart from others, and all stay.
+
+    The staged rows are read once and shuffled once: the choice reuses the partitions of the join.
     """
     measures = [F.col(source).alias(name) for name, source in _PLAY_MEASURES.items()]
-    facts = stage.select("account_id", "match_id", play_team(), "hero_id", map_id(), *measures)
-    compared = ["team_id", "hero_id", "map_id", *_PLAY_MEASURES]
-    kept = latest_per_known_key(facts, PLAY_FACT_KEY, compared)
+    fact = F.struct(play_team(), "hero_id", map_id(), *measures).alias("fact")
     match_dates = with_date_key(matches.select("match_id", match_day()), dates)
-    return kept.join(match_dates, "match_id", "left").select(
+    dated = left_join_spreading_nulls(stage.select(*PLAY_FACT_KEY, fact), match_dates, "match_id")
+    lacks_an_id = F.expr("match_id IS NULL OR account_id IS NULL")
+    kept = dated.groupBy(
+        "_place", "_is_keyless", *PLAY_FACT_KEY, "date_key", F.when(lacks_an_id, F.col("fact"))
+    ).agg(F.max("fact").alias("greatest"), F.count_if(lacks_an_id).alias("copies"))
+    facts = kept.withColumn("copy", F.expr("explode(sequence(1, greatest(copies, 1)))"))
+    return facts.select(*PLAY_FACT_KEY, "date_key", "greatest.*").select(
         "account_id", "team_id", "hero_id", "date_key", "match_id", "map_id", *_PLAY_MEASURES
     )
 
@@ -89,16 +118,52 @@ def league_series(matches: DataFrame, leagues: DataFrame) -> DataFrame:
     )
 
 
+def player_dimension(
+    people: DataFrame, rosters: DataFrame, teams: DataFrame, stage: DataFrame
+) -> DataFrame:
+    """Every account that has a profile, a roster row or a play, with its profile and current team.
+
+    Of several current teams the one modified last counts, and of those the one with the least id.
+    """
+    membership = F.expr("CASE WHEN is_current_team_member THEN struct(modified, ~team_id) END")
+    mentions = union_all([
+        rosters.select("account_id", "team_id", membership.alias("membership")),
+        people.select("account_id"),
+        stage.select("account_id").distinct(),
+    ])
+    accounts = mentions.where("account_id IS NOT NULL").groupBy("account_id").agg(
+        F.count("membership").alias("current_teams"),
+        F.max_by("team_id", "membership").alias("team_id"),
+    )
+    profiled = accounts.join(people.withColumn("has_profile", F.lit(True)), "account_id", "left")
+    players = profiled.selectExpr(
+        "account_id", "has_profile IS NOT NULL AS has_profile", "personaname", "name",
+        "loccountrycode", "mmr_estimate", "rank_tier", "current_teams", "team_id",
+    )
+    names = teams.selectExpr("team_id", "name AS team_name", "tag AS team_tag")
+    named = left_join_spreading_nulls(players, names, "team_id")
+    return named.select(*players.columns, "team_name", "team_tag")
+
+
+def _fact_merge(
+    warehouse: Warehouse, table: str, facts: DataFrame, key: list[str]
+) -> dict[str, Change]:
+    """Facts that are stored just so are not written again, and their files stay in place."""
+    if warehouse.has(table):
+        facts = changed_rows(warehouse.read(table), facts, key)
+    return {table: Merge(facts, key)}
+
+
 def series_fact_merge(warehouse: Warehouse) -> dict[str, Change]:
     """The change that brings ``series_fact`` up to the tables as they are now."""
     facts = series_facts(*map(warehouse.read, ["match_league_stag", "date_dimension"]))
-    return {"series_fact": Merge(facts, SERIES_FACT_KEY, touches_most=True)}
+    return _fact_merge(warehouse, "series_fact", facts, SERIES_FACT_KEY)
 
 
 def play_fact_merge(warehouse: Warehouse) -> dict[str, Change]:
     """The change that brings ``play_fact`` up to the tables as they are now."""
     facts = play_facts(*map(warehouse.read, ["match_stage", "match_league_stag", "date_dimension"]))
-    return {"play_fact": Merge(facts, PLAY_FACT_KEY, touches_most=True)}
+    return _fact_merge(warehouse, "play_fact", facts, PLAY_FACT_KEY)
 
 
 def merge_series_fact(warehouse: Warehouse) -> None:
@@ -142,6 +207,15 @@ def build_league_series(
     return warehouse.read("league_series")
 
 
+def build_player_dimension(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Replace ``player_dimension``, which has a row for every account of the play fact."""
+    warehouse = Warehouse(spark, input_dir, output_dir)
+    tables = map(warehouse.read, ["people_stag", "player_stag", "league_team_stag", "match_stage"])
+    return warehouse.save("player_dimension", player_dimension(*tables))
+
+
 def extend_date_dimension(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -1,7 +1,8 @@
 """What all extracts share: ask the service, land the good answers and log every request."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,27 +12,75 @@ from matchlake.folders import Folder
 from matchlake.functions.binding import with_computed
 from matchlake.functions.json_values import json_literal
 from matchlake.functions.snapshot_names import request_url, snapshot_path
-from matchlake.session import materialize
+from matchlake.operators.merge import without_keys
+from matchlake.operators.ordered import with_sequence
+from matchlake.session import materialize, staged
 from matchlake.sources.payloads import records_in
-from matchlake.sources.service import RecordedService, Service, is_good_answer
-from matchlake.sources.snapshots import STORE
-from matchlake.sources.warehouse import Merge, Warehouse
+from matchlake.sources.service import THROTTLED, RecordedService, Service, is_good_answer
+from matchlake.sources.snapshots import landing
+from matchlake.sources.warehouse import Append, Warehouse
 
 REQUEST_COLUMNS = ["folder", "entity_id", "url"]
 
+# Conditions on a request's log entry, under which it is made again.
+ANY_FAILURE = "path IS NULL"
+PASSING_FAILURE = f"""
+    path IS NULL AND (status IS NULL OR status = {THROTTLED} OR status NOT BETWEEN 400 AND 499)
+"""
+
+# A lane's first wave has this many requests, so that throttling shows early. Then they double.
+_FIRST_WAVE = 16
+
+# What a request is taken to last where there is no pause, and how far throttling can stretch it.
+_REQUEST_SECONDS = 0.25
+_LONGEST_SLOWDOWN = 100
+
 
 @dataclass(frozen=True)
 class Pacing:
-    """How hard an extract may press a live service. A recording ignores both waits."""
+    """How hard an extract may press a live service. A recording ignores all but the attempts.
+
+    ``pause_seconds`` is each lane's least pause after a request. Answers land in waves that take up
+    to about ``wave_seconds``, which is also the most work that a crash can cost.
+    """
 
     attempts: int = 1
     pause_seconds: float = 0
     retry_wait_seconds: float = 0
+    wave_seconds: float = 60
+
+
+class _Pace:
+    """The pause that all lanes share and the size of their next wave, as throttling steers them."""
+
+    def __init__(self, pacing: Pacing, lanes: int):
+        self._pacing, self._lanes = pacing, lanes
+        self._speed, self._lane_requests = 1.0, _FIRST_WAVE
+
+    @property
+    def pause_seconds(self) -> float:
+        if self._pacing.pause_seconds:
+            return self._pacing.pause_seconds / self._speed
+        return _REQUEST_SECONDS * (1 / self._speed - 1)
+
+    @property
+    def wave_size(self) -> int:
+        request_seconds = (self._pacing.pause_seconds or _REQUEST_SECONDS) / self._speed
+        in_time = int(self._pacing.wave_seconds / request_seconds)
+        return self._lanes * max(min(self._lane_requests, in_time), 1)
 
+    def adjust(self, throttled_share: float) -> None:
+        """Slow down to below what got through, or else take a step back toward full speed."""
+        self._lane_requests = 2 * self.wave_size // self._lanes
+        if throttled_share:
+            self._speed = max(0.9 * self._speed * (1 - throttled_share), 1 / _LONGEST_SLOWDOWN)
+        else:
+            self._speed = min(self._speed + 0.1, 1.0)
 
-def recorded_service(warehouse: Warehouse) -> Service:
+
+def recorded_service(warehouse: Warehouse, is_paced: bool = False) -> Service:
     """The answers kept in ``api_responses``, which stand in wherever no service is given."""
-    return RecordedService(warehouse.read("api_responses"))
+    return RecordedService(warehouse.read("api_responses"), is_paced=is_paced)
 
 
 def url_templates(warehouse: Warehouse, folders: Sequence[Folder]) -> dict[str, str]:
@@ -55,47 +104,10 @@ def with_urls(wanted: DataFrame, templates: dict[str, str]) -> DataFrame:
     )
 
 
-def fetch_once(
-    warehouse: Warehouse,
-    step: str,
-    requests: DataFrame,
-    service: Service,
-    attempt: int = 1,
-    pause_seconds: float = 0,
-) -> DataFrame:
-    """Send every request once, and commit the good answers together with a log of all of them.
-
-    Returns the requests with their answers. ``path`` is null where nothing landed, so an error body
-    never becomes a snapshot. The answers are stored before they are used, since Spark would
-    otherwise call the service again for each use.
-    """
-    answers = service.ask(requests.select(*REQUEST_COLUMNS), attempt, pause_seconds)
-    count = F.when(F.col("status") < 400, F.array_size(records_in("body")))
-    path = snapshot_path(F.col("folder"), F.col("entity_id"), F.col("responded_at"))
-    answers = materialize(
-        with_computed(answers, "records", count.cast("bigint")).withColumns({
-            "path": F.when(F.col("records").isNotNull() | is_good_answer(), path),
-            "attempts": F.lit(attempt),
-            "pause_seconds": F.lit(float(pause_seconds)),
-        })
-    )
-    landed = answers.where("path IS NOT NULL").selectExpr(
-        "path", "responded_at AS landed_at", "body AS payload"
-    )
-    log = warehouse.log_entry(step, answers.drop("body"))
-    warehouse.commit(step, {STORE: Merge(landed, ["path"], scope=landed), "fetch_log": log})
-    return answers
-
-
-def logged_requests(warehouse: Warehouse, steps: Sequence[str]) -> DataFrame:
-    """What the given steps of this run asked for and got."""
-    in_run = (F.col("run_time") == warehouse.now) & F.col("step").isin(list(steps))
-    return warehouse.read_or_empty("fetch_log").where(in_run)
-
-
-def pass_steps(job: str, pacing: Pacing) -> list[str]:
-    """The steps under which ``fetch`` commits its passes."""
-    return [f"{job}/pass-{attempt}" for attempt in range(1, pacing.attempts + 1)]
+def logged_requests(warehouse: Warehouse, job: str | None = None) -> DataFrame:
+    """What one job, or every job, of this run asked for and got."""
+    log = warehouse.read_or_empty("fetch_log").where(F.col("run_time") == warehouse.now)
+    return log.where(F.col("step") == job) if job else log
 
 
 def fetch(
@@ -105,18 +117,68 @@ def fetch(
     service: Service,
     pacing: Pacing,
     resume: bool = False,
+    retry_if: str = ANY_FAILURE,
 ) -> DataFrame:
     """Fetch in passes, each repeating the requests that failed in the one before.
 
-    Returns the log entry of each request's last attempt. With ``resume``, the passes that this run
-    has already committed are not made again.
+    A paced service is asked in short waves. Each wave commits its good answers together with a log
+    of all of them, and sets the pace of the next. A fetch that was stopped carries on from that log
+    when it is started again in the same run; one that had finished starts over, unless ``resume``.
+    In the end the step ``job`` is done. Returns the log entry of each request's last attempt.
     """
-    steps = pass_steps(job, pacing)
+    wave_step, log_label = f"{job}/wave", f"{job}@{warehouse.run_time.isoformat()}"
+    is_resumed = warehouse.is_done(wave_step) and (
+        resume or not warehouse.is_done(job, after=[wave_step])
+    )
+    has_log, pace = is_resumed, _Pace(pacing, service.lanes)
     pending = requests
-    for attempt, step in enumerate(steps, start=1):
-        if not (resume and warehouse.is_done(step)):
-            if attempt > 1:
-                service.wait(pacing.retry_wait_seconds)
-            fetch_once(warehouse, step, pending, service, attempt, pacing.pause_seconds)
-        pending = logged_requests(warehouse, [step]).where("path IS NULL")
-    return logged_requests(warehouse, steps).where(f"path IS NOT NULL OR attempts = {len(steps)}")
+    for attempt in range(1, pacing.attempts + 1):
+        is_this_attempt = F.col("attempts") == attempt
+        if is_resumed:
+            made = logged_requests(warehouse, job).where(is_this_attempt)
+            pending = without_keys(pending, made, ["folder", "entity_id"], null_safe=True)
+        if attempt > 1:
+            service.wait(pacing.retry_wait_seconds)
+        pending = pending.select(*REQUEST_COLUMNS)
+        for wave in _waves(pending, pace) if service.is_paced else [pending]:
+            answers = _answers(wave, service, attempt, pace.pause_seconds)
+            entries = warehouse.log_entry(job, answers.drop("body")).rows
+            log = Append(entries, f"{log_label}/{uuid4().hex}" if has_log else log_label)
+            landed = answers.where("path IS NOT NULL").selectExpr(
+                "path", "responded_at AS landed_at", "body AS payload"
+            )
+            warehouse.commit(wave_step, {**landing(landed), "fetch_log": log})
+            has_log = True
+            if service.is_paced:
+                is_throttled = F.col("status").eqNullSafe(THROTTLED)
+                pace.adjust(answers.agg(F.avg(is_throttled.cast("int"))).first()[0])
+        pending = logged_requests(warehouse, job).where(is_this_attempt).where(retry_if)
+    warehouse.commit(job, {})
+    return logged_requests(warehouse, job).where(f"NOT ({retry_if}) OR attempts = {pacing.attempts}")
+
+
+def _waves(requests: DataFrame, pace: _Pace) -> Iterator[DataFrame]:
+    """All ``requests`` in one wave or more. They are stored in order, so a wave skips the rest."""
+    with staged(with_sequence(requests, ["folder", "entity_id"], "turn")) as queue:
+        first, count = 0, max(queue.count(), 1)
+        while first < count:
+            end = first + pace.wave_size
+            yield queue.where(F.col("turn").between(first, end - 1)).drop("turn")
+            first = end
+
+
+def _answers(requests: DataFrame, service: Service, attempt: int, pause: float) -> DataFrame:
+    """Send every request once. ``path`` is null unless the answer is good enough to land.
+
+    The answers are stored before they are used, or Spark would call the service for each use.
+    """
+    answers = service.ask(requests, attempt, pause)
+    count = F.when(F.col("status") < 400, F.array_size(records_in("body")))
+    path = snapshot_path(F.col("folder"), F.col("entity_id"), F.col("responded_at"))
+    return materialize(
+        with_computed(answers, "records", count.cast("bigint")).withColumns({
+            "path": F.when(F.col("records").isNotNull() | is_good_answer(), path),
+            "attempts": F.lit(attempt),
+            "pause_seconds": F.lit(float(pause if service.is_paced else 0)),
+        })
+    )

@@ -98,7 +98,7 @@ def _with_extracts(steps: Sequence[Step], service: Service | None) -> list[Step]
     extended: dict[str, Step] = {}
     for step in steps:
         if folder := step.reads:
-            name, pacing = extracts.last_step(folder), extracts.PACING[folder]
+            name, pacing = extracts.extract_step(folder), extracts.PACING[folder]
             run = partial(
                 extracts.extract, folder=folder, service=service, pacing=pacing, resume=True
             )
@@ -109,14 +109,14 @@ def _with_extracts(steps: Sequence[Step], service: Service | None) -> list[Step]
 
 
 def _run_and_count(warehouse: Warehouse, steps: Sequence[Step]) -> DataFrame:
-    def rows_at(moment: str) -> list[DataFrame]:
-        tables = filter(warehouse.has, TABLES)
-        return [warehouse.read(t).selectExpr(f"'{t}' table_name", f"'{moment}' at") for t in tables]
+    def rows_at(moment: str, state: Warehouse) -> list[DataFrame]:
+        tables = filter(state.has, TABLES)
+        return [state.read(t).selectExpr(f"'{t}' table_name", f"'{moment}' at") for t in tables]
 
-    before = rows_at("start")
+    before = rows_at("start", warehouse.before([step.name for step in steps]))
     run_steps(warehouse, steps)
     names = warehouse.spark.tvf.explode(F.lit(TABLES)).toDF("table_name")
-    return union_all([*before, *rows_at("end"), names]).groupBy("table_name").agg(
+    return union_all([*before, *rows_at("end", warehouse), names]).groupBy("table_name").agg(
         F.expr("count_if(at = 'start') AS rows_before"),
         F.expr("count_if(at = 'end') AS rows_after"),
     )
@@ -164,12 +164,15 @@ def resume_stopped_refresh(
 
 
 def _load_beside_first_build(
-    warehouse: Warehouse, table_loads: Sequence[loads.TableLoad], build: Mapping[str, Change]
+    warehouse: Warehouse,
+    table_loads: Sequence[loads.TableLoad],
+    table: str,
+    build: Callable[[Warehouse], Mapping[str, Change]],
 ) -> None:
-    """Run loads and, for a fact table that is missing, its ``build`` from the rows before them."""
+    """Run loads and, if the fact ``table`` is missing, its ``build`` from the rows before them."""
     actions = [partial(load.merge, warehouse) for load in table_loads]
-    if not all(map(warehouse.has, build)):
-        actions.append(partial(warehouse.commit, "first_fact_build", build))
+    if not warehouse.has(table):
+        actions.append(partial(warehouse.commit, "first_fact_build", build(warehouse)))
     in_parallel(warehouse.spark, actions)
 
 
@@ -183,7 +186,8 @@ def refresh_series_fact(
     key matches no stored row and is added again; ``extend_date_dimension`` prevents most of those.
     """
     warehouse = Warehouse(spark, input_dir, output_dir, run_time)
-    _load_beside_first_build(warehouse, [loads.LEAGUE_MATCHES], facts.series_fact_merge(warehouse))
+    match_loads = [loads.LEAGUE_MATCHES]
+    _load_beside_first_build(warehouse, match_loads, "series_fact", facts.series_fact_merge)
     facts.merge_series_fact(warehouse)
     return warehouse.read("series_fact")
 
@@ -199,7 +203,7 @@ def refresh_play_fact(
     """
     warehouse = Warehouse(spark, input_dir, output_dir, run_time)
     match_loads = [loads.LEAGUE_MATCHES, loads.MATCH_DETAILS]
-    _load_beside_first_build(warehouse, match_loads, facts.play_fact_merge(warehouse))
+    _load_beside_first_build(warehouse, match_loads, "play_fact", facts.play_fact_merge)
     restage_players(warehouse)
     facts.merge_play_fact(warehouse)
     return warehouse.read("play_fact")

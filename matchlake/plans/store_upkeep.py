@@ -1,65 +1,24 @@
 """Jobs that look after the snapshot store as a whole. None of them changes a snapshot."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.folders import FOLDERS, Folder
-from matchlake.functions.json_values import is_nested, opening_character
 from matchlake.functions.records import fault_summary
+from matchlake.functions.times import timestamp
 from matchlake.operators.merge import having_keys, without_keys
 from matchlake.operators.ordered import collapse_runs
 from matchlake.plans.batches import FILE_COLUMNS
-from matchlake.session import materialize, new_scratch_dir, staged
-from matchlake.sources import payloads, snapshot_files, snapshots
+from matchlake.session import materialize, staged
+from matchlake.sources import payloads, snapshots
 from matchlake.sources.snapshots import STORE
-from matchlake.sources.warehouse import Merge, Replace, Warehouse
+from matchlake.sources.warehouse import DEFAULT_RUN_TIME, Merge, Replace, Warehouse
 
 _DAILY_BATCH = ["folder", "landed_date"]
 
 
-def import_snapshot_files(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, files_dir: str
-) -> DataFrame:
-    """Take a folder of JSON snapshot files into the store. Returns the store's files per folder."""
-    warehouse = Warehouse(spark, input_dir, output_dir)
-    files = snapshot_files.read_files(spark, files_dir)
-    warehouse.commit("import_snapshot_files", {STORE: Merge(files, ["path"])})
-    listing = snapshots.well_named(warehouse.read(STORE))
-    return listing.groupBy("folder").agg(F.count("*").alias("files"))
-
-
-def record_shapes(files: DataFrame) -> DataFrame:
-    """One row per record with its numbers of fields, and one for each file that has no record."""
-    root = (
-        F.when(F.col("records").isNull(), "unreadable")
-        .when(opening_character(F.col("payload")) == "{", "object")
-        .otherwise("array")
-    )
-    shapes = F.transform("records", lambda record: F.struct(
-        F.size(record).alias("fields"),
-        F.size(F.map_filter(record, lambda _, value: is_nested(value))).alias("nested"),
-    ))
-    return (
-        payloads.parsed(files)
-        .select("path", root.alias("root"), shapes.alias("shapes"))
-        .selectExpr("path", "root", "posexplode_outer(shapes) AS (position, shape)")
-        .selectExpr("path", "position", "root", "shape.fields", "shape.nested AS nested_fields")
-    )
-
-
-def read_snapshot_files(
-    spark: SparkSession, input_dir: str, *, files_dir: str | None = None
-) -> DataFrame:
-    """Lay the store out as JSON files below ``files_dir``, and read their records back.
-
-    ``root`` tells whether a file is an 'object', an 'array' or 'unreadable'. The result shows what
-    a tool that is handed the files will find in them.
-    """
-    files_dir = files_dir or new_scratch_dir(spark)
-    snapshot_files.write_files(snapshots.all_files(Warehouse(spark, input_dir)), files_dir)
-    return record_shapes(snapshot_files.read_files(spark, files_dir))
-
-
 def quarantine_snapshots(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -100,7 +59,7 @@ def _daily_verdicts(warehouse: Warehouse) -> DataFrame:
         .agg(
             F.count("*").alias("files"),
             F.count_if(~payloads.is_sound()).alias("unsound_files"),
-            F.sum(payloads.record_count()).alias("records"),
+            F.sum(F.array_size("records")).alias("records"),
         )
         .selectExpr(
             "* EXCEPT (records)",
@@ -156,3 +115,41 @@ def compact_snapshots(
     payloads = store.selectExpr("path", "bigint(octet_length(payload)) AS payload_bytes", "payload")
     packed = warehouse.save("compacted_snapshots", runs.join(payloads, "path"), ["folder"])
     return packed.select(*runs.columns, "payload_bytes")
+
+
+def expire_snapshots(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME, *, retention_days: int = 90,
+) -> DataFrame:
+    """Write the store anew without the superseded files that are older than ``retention_days``.
+
+    Returns every file with the first reason to keep it, or 'expired': it is a 'stray', the next load
+    takes it ('current'), it is the 'newest' or the 'last_sound' of its id, or it is 'recent'. So no
+    load changes, and every id keeps a file to fall back on. The given files are left as they are.
+    """
+    warehouse = Warehouse(spark, input_dir, output_dir, run_time)
+    store, size = warehouse.read(STORE), F.expr("bigint(octet_length(payload)) AS payload_bytes")
+    files = materialize(payloads.checked(snapshots.all_files(warehouse)).select(
+        "path", "folder", "entity_id", "file_time", size, payloads.is_sound().alias("is_sound")
+    ))
+    current = snapshots.current_paths(files, warehouse.read_or_empty("id_registry"), FOLDERS)
+    # Within one folder and id, paths sort by their file time.
+    fallbacks = (
+        files.groupBy("folder", "entity_id")
+        .agg(F.max("path").alias("newest"), F.expr("max(path) FILTER (WHERE is_sound) AS sound"))
+        .selectExpr("stack(2, newest, 'newest', nullif(sound, newest), 'last_sound') AS (path, role)")
+        .dropna()
+    )
+    is_recent = F.col("file_time") >= timestamp(run_time - timedelta(days=retention_days))
+    verdict = F.coalesce("if_current", "role", F.when(is_recent, "recent").otherwise("expired"))
+    strays = snapshots.with_name_parts(store).where(~snapshots.is_well_named())
+    verdicts = materialize(
+        files.join(current.withColumn("if_current", F.lit("current")), "path", "left")
+        .join(fallbacks, "path", "left")
+        .select("path", verdict.alias("verdict"), "payload_bytes")
+        .union(strays.select("path", F.lit("stray"), size))
+    )
+    retained = verdicts.where("verdict != 'expired'")
+    rows = snapshots.having_paths(store, retained, retained.count())
+    warehouse.commit("expire_snapshots", {STORE: Replace(rows)})
+    return verdicts

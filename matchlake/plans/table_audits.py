@@ -2,19 +2,53 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchlake.errors import MissingTable
+from matchlake.functions.canonical_json import canonical_json
+from matchlake.functions.json_values import parse_value
 from matchlake.operators.constraints import constraint_violations
 from matchlake.operators.merge import without_keys
 from matchlake.operators.unions import stack, union_all
 from matchlake.plans.batches import checked_batch
+from matchlake.plans.facts import SERIES_FACT_KEY
 from matchlake.plans.loads import TABLE_LOADS, TableLoad
 from matchlake.schemas import scalar_fields
 from matchlake.session import in_parallel, materialize
+from matchlake.sources.registry import REGISTRY_KEY
 from matchlake.sources.snapshots import current_files
 from matchlake.sources.warehouse import Warehouse
 
+# The constraints of each table, as arguments of ``constraint_violations``.
+_CONSTRAINTS = {
+    "id_registry": {"unique": [REGISTRY_KEY]},
+    "league_stag": {"unique": [["leagueid"]]},
+    "league_team_stag": {"unique": [["team_id"]]},
+    "player_stag": {
+        "unique": [["team_id", "account_id"]],
+        "required": ["team_id", "account_id"],
+        "max_lengths": {"name": 255},
+    },
+    "people_stag": {"unique": [["account_id"]]},
+    "match_league_stag": {
+        "unique": [["match_id"], ["match_league_sk"]],
+        "required": [
+            "match_league_sk", "match_id", "leagueid", "radiant_team_id", "dire_team_id",
+            "series_id",
+        ],
+    },
+    "match_details_stag": {
+        "unique": [["match_id"], ["match_details_sk"]], "required": ["match_details_sk"],
+    },
+    "hero_stag": {
+        "max_lengths": {"name": 255, "localized_name": 255, "primary_attr": 10, "attack_type": 10},
+    },
+    "hero_role_stag": {"unique": [["sk"]], "required": ["sk"], "max_lengths": {"role": 20}},
+    "play_fact": {"unique": [["account_id", "match_id"]]},
+    "series_fact": {"unique": [SERIES_FACT_KEY]},
+}
+
 # Each foreign key: the referring table, its columns, and the table that they point into.
 _FOREIGN_KEYS = {
     "match_league": ("match_league_stag", ["leagueid"], "league_stag"),
@@ -40,39 +74,51 @@ _SHARED_MATCH_FIELDS = [
 
 
 def check_constraints(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Count the rows of each merged table that break a key, a length limit or NOT NULL."""
+    """Count the rows of each table that break a key, a length limit or NOT NULL.
+
+    Every table that is present is checked. So is ``unchecked_<table>``, as which other tools may
+    deliver rows that are meant to keep the same constraints.
+    """
     warehouse = Warehouse(spark, input_dir)
     reports = {
-        load.table: constraint_violations(
-            warehouse.read(load.table),
-            load.folder.schema.required,
-            load.folder.schema.max_lengths,
-            unique=[load.folder.key, *([[load.surrogate_key]] if load.surrogate_key else [])],
-        )
-        for load in TABLE_LOADS
+        name: constraint_violations(warehouse.read(name), **constraints)
+        for table, constraints in _CONSTRAINTS.items()
+        for name in (table, f"unchecked_{table}")
+        if warehouse.has(name)
     }
+    if not reports:
+        raise MissingTable(f"No table with constraints in {input_dir}")
     return stack(reports, "table_name")
 
 
+def _are_equal_json(one: Column, other: Column) -> Column:
+    canonical = F.transform(F.array(one, other), lambda text: canonical_json(parse_value(text)))
+    return one.eqNullSafe(other) | (F.size(F.array_distinct(canonical)) == 1)
+
+
 def _pending_changes(warehouse: Warehouse, load: TableLoad) -> DataFrame:
-    folder = load.folder
-    content = f"struct({', '.join(scalar_fields(folder.schema.fields))})"
-    stored = warehouse.read_or_empty(load.table).selectExpr(*folder.key, f"{content} AS old")
+    folder, scalars = load.folder, scalar_fields(load.folder.schema.fields)
+    nested = [name for name in folder.schema.fields if name not in scalars]
+    content = F.struct(F.struct(*scalars).alias("scalars"), F.array(*nested).alias("nested"))
+    is_same = F.col("old.scalars") == F.col("new.scalars")
+    if nested:
+        is_same &= ~F.array_contains(F.zip_with("old.nested", "new.nested", _are_equal_json), False)
+    stored = warehouse.read_or_empty(load.table).select(*folder.key, content.alias("old"))
     with checked_batch(current_files(warehouse, [folder]), folder) as batch:
-        incoming = load.incoming_rows(warehouse, batch).selectExpr(*folder.key, f"{content} AS new")
-        counts = incoming.join(stored, list(folder.key), "left").selectExpr(
+        incoming = load.incoming_rows(warehouse, batch).select(*folder.key, content.alias("new"))
+        compared = incoming.join(stored, list(folder.key), "left").select(is_same.alias("is_same"))
+        return materialize(compared.selectExpr(
             f"'{load.table}' AS table_name",
-            "count_if(old IS NULL) AS inserted",
-            "count_if(old <> new) AS changed",
-            "count_if(old = new) AS unchanged",
-        )
-        return materialize(counts)
+            "count_if(is_same IS NULL) AS inserted",
+            "count_if(NOT is_same) AS changed",
+            "count_if(is_same) AS unchanged",
+        ))
 
 
 def preview_loads(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count the rows that each load would insert, change or leave as they are, without loading.
 
-    Each load is judged on the registry as it is now. Nested fields are not compared.
+    Each load is judged on the registry as it is now. Nested fields are compared as JSON values.
     """
     warehouse = Warehouse(spark, input_dir)
     previews = [partial(_pending_changes, warehouse, load) for load in TABLE_LOADS]

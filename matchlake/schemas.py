@@ -93,6 +93,9 @@ _AUDIT = _fields("created timestamp_ntz, modified timestamp_ntz")
 # The tables with a declared schema. All others keep the schema that they were written with.
 TABLES: Mapping[str, Fields] = {
     "bronze_files": _fields("path string, landed_at timestamp_ntz, payload string"),
+    "imported_files": _fields(
+        "path string, landed_at timestamp_ntz, file_bytes bigint, payload string, import_run int"
+    ),
     "api_responses": _fields(
         "call_id bigint, url string, responded_at timestamp_ntz, status int, body string"
     ),

@@ -18,6 +18,10 @@ class FileSystem:
         """The absolute form of ``path``, with its scheme."""
         return self._fs.makeQualified(self._path(path)).toString()
 
+    def setting(self, key: str) -> str | None:
+        """A value of the session's Hadoop configuration."""
+        return self._fs.getConf().get(key)
+
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
@@ -51,7 +55,10 @@ class FileSystem:
             stream.close()
 
     def rename(self, source: str, target: str) -> None:
-        """Move ``source`` to ``target``, never replacing what is already there."""
+        """Move ``source`` to ``target``, unless that exists.
+
+        Only a store whose own rename refuses to overwrite, like HDFS, makes the check atomic.
+        """
         if self.exists(target):
             raise FileExistsError(target)
         if not self._fs.rename(self._path(source), self._path(target)):

@@ -1,6 +1,7 @@
 """The statistics service, live or as a recording. Both answer a whole table of requests at once."""
 
 import http.client
+import threading
 import time
 import urllib.error
 import urllib.request
@@ -8,16 +9,19 @@ from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from functools import partial
-from typing import Protocol
+from typing import Any, Protocol
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from matchlake.functions.binding import built_once
 from matchlake.functions.json_values import is_valid_json
 from matchlake.operators.merge import having_keys
 from matchlake.operators.ranking import top_per_key
-from matchlake.session import ship_with_tasks
+from matchlake.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -27,36 +31,89 @@ _LONGEST_BACKOFF_SECONDS = 300
 # Takes a URL and gives the status and body, or two Nones if no answer came.
 Transport = Callable[[str], tuple[int | None, str | None]]
 
+# A request's columns, with those of ``_ANSWER``.
+Answer = dict[str, Any]
+_ANSWER = {"responded_at": "timestamp_ntz", "status": "int", "body": "string"}
 
+# Called once in each lane. Gives the function that sees every answer as it arrives, and may keep it.
+Keeper = Callable[[], Callable[[Answer], bool]]
+
+
+@built_once
 def is_good_answer() -> Column:
     """Whether a row's ``status`` is no error and its ``body`` is whole JSON. Never null."""
     return F.when(F.col("status") < 400, is_valid_json(F.col("body"))).otherwise(False)
 
 
 class Service(Protocol):
-    """Something that answers requests over ``lanes`` parallel connections."""
+    """Something that answers requests over ``lanes`` connections, with pauses if ``is_paced``."""
 
     lanes: int
+    is_paced: bool
 
-    def ask(self, requests: DataFrame, attempt: int, pause_seconds: float) -> DataFrame:
-        """Request each row's ``url``, and add ``responded_at``, ``status`` and ``body``."""
+    def ask(
+        self, requests: DataFrame, attempt: int, pause_seconds: float, keeper: Keeper | None = None
+    ) -> DataFrame:
+        """Request each row's ``url``, and add ``responded_at``, ``status`` and ``body``.
+
+        With a ``keeper``, its verdict on each answer is added as ``is_kept``.
+        """
 
     def wait(self, seconds: float) -> None:
         """Give the service time to recover before requests are repeated."""
 
 
+def _one_by_one(
+    rows: DataFrame,
+    answer: Callable[[Answer], Answer],
+    pause_seconds: float,
+    sleep: Callable[[float], None],
+    longest_backoff: float,
+    keeper: Keeper | None,
+) -> DataFrame:
+    """Let each partition be a lane, which answers one row at a time and then pauses.
+
+    A lane that is throttled doubles an extra pause of its own, and halves it with any other answer.
+    """
+    columns = {**dict(rows.dtypes), **_ANSWER, **({"is_kept": "boolean"} if keeper else {})}
+    schema = StructType.fromDDL(", ".join(map(" ".join, columns.items())))
+    arrow_schema = to_arrow_schema(schema)
+
+    def run_lane(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keep, backoff = keeper() if keeper else None, 0
+        for row in map(answer, (row for batch in batches for row in batch.to_pylist())):
+            if keep:
+                row["is_kept"] = keep(row)
+            yield pa.RecordBatch.from_pylist([row], arrow_schema)
+            is_throttled = row["status"] == THROTTLED
+            backoff = min(max(2 * backoff, 1), longest_backoff) if is_throttled else backoff // 2
+            sleep(pause_seconds + backoff)
+
+    return rows.mapInArrow(run_lane, schema)
+
+
 @dataclass(frozen=True)
 class RecordedService:
-    """Replays a table of past answers: the n-th attempt at a URL gets its n-th answer, at once."""
+    """Replays a table of past answers: the n-th attempt at a URL gets its n-th answer.
+
+    The answers come at once, unless it ``is_paced``. Then they pass through lanes that really pause.
+    """
 
     responses: DataFrame
-    lanes: int = 1
+    lanes: int = 4
+    is_paced: bool = False
 
-    def ask(self, requests: DataFrame, attempt: int, pause_seconds: float) -> DataFrame:
+    def ask(
+        self, requests: DataFrame, attempt: int, pause_seconds: float, keeper: Keeper | None = None
+    ) -> DataFrame:
         asked_for = having_keys(self.responses, requests, ["url"])
         earliest = top_per_key(asked_for, ["url"], ["responded_at", "call_id"], attempt)
-        answers = earliest.where(F.col("place") == attempt)
-        return requests.join(answers.select("url", "responded_at", "status", "body"), "url", "left")
+        recorded = earliest.where(F.col("place") == attempt).select("url", *_ANSWER)
+        answers = requests.join(recorded, "url", "left")
+        if self.is_paced:
+            in_lanes = answers.repartition(self.lanes, "url")
+            return _one_by_one(in_lanes, dict, pause_seconds, time.sleep, 0, keeper)
+        return _one_by_one(answers, dict, 0, time.sleep, 0, keeper) if keeper else answers
 
     def wait(self, seconds: float) -> None:
         """A recording has nothing to recover from."""
@@ -80,35 +137,39 @@ class HttpGet:
             return None, None
 
 
+def _request(transport: Transport, request: Answer) -> Answer:
+    status, body = transport(request["url"])
+    now = datetime.now(timezone.utc).replace(tzinfo=None)
+    return {**request, "responded_at": now, "status": status, "body": body}
+
+
 @dataclass(frozen=True)
 class LiveService:
     """Calls the service from ``lanes`` tasks, each sending one request at a time.
 
-    However large the cluster, the service sees at most ``lanes`` requests per pause. A lane that is
-    throttled doubles an extra pause of its own, and halves it again with every other answer.
+    Extracts that share this object take turns, wave by wave. So however large the cluster, and
+    however many extracts run side by side, the service never sees more than ``lanes`` connections.
     """
 
     transport: Transport = HttpGet()
-    lanes: int = 1
+    lanes: int = 4
     sleep: Callable[[float], None] = time.sleep
-
-    def ask(self, requests: DataFrame, attempt: int, pause_seconds: float) -> DataFrame:
-        schema = f"{requests.schema.toDDL()}, responded_at timestamp_ntz, status int, body string"
-        in_lanes = requests.repartition(self.lanes, "url")
-        return in_lanes.mapInPandas(partial(self._run_lane, pause_seconds), schema)
+    is_paced: bool = field(default=True, init=False)
+    _turn: threading.Lock = field(default_factory=threading.Lock, init=False, repr=False)
+
+    def ask(
+        self, requests: DataFrame, attempt: int, pause_seconds: float, keeper: Keeper | None = None
+    ) -> DataFrame:
+        answers = _one_by_one(
+            requests.repartition(self.lanes),
+            partial(_request, self.transport),
+            pause_seconds,
+            self.sleep,
+            _LONGEST_BACKOFF_SECONDS,
+            keeper,
+        )
+        with self._turn:
+            return materialize(answers)
 
     def wait(self, seconds: float) -> None:
         self.sleep(seconds)
-
-    def _run_lane(self, pause: float, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        backoff = 0
-        for batch in batches:
-            for index, url in enumerate(batch["url"]):
-                status, body = self.transport(url)
-                now = datetime.now(timezone.utc).replace(tzinfo=None)
-                yield batch.iloc[[index]].assign(responded_at=now, status=status, body=body)
-                if status == THROTTLED:
-                    backoff = min(max(2 * backoff, 1), _LONGEST_BACKOFF_SECONDS)
-                else:
-                    backoff //= 2
-                self.sleep(pause + backoff)

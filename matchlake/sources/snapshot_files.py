@@ -1,12 +1,16 @@
 """Snapshots as real files, one per answer, for exchange with tools that keep them that way.
 
 Spark's own file sources do not suit such folders. They list every file in one place, pass over
-empty files, and start a task for every few dozen small ones. So the tasks open the files.
+empty files, and start a task for every few dozen small ones. So the tasks open the files. Listing
+names, looking up sizes and reading are separate steps, so that files can be chosen in between.
 """
 
+import os
 import posixpath
-from collections.abc import Iterator
-from functools import partial
+import uuid
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass, field
+from itertools import islice
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -19,81 +23,143 @@ from matchlake.sources.filesystem import FileSystem
 
 ship_with_tasks(__name__)
 
-_LISTING = "path string, landed_at timestamp_ntz"
 _BATCH_NAMES = 10_000
 _BATCH_BYTES = 8 << 20
 
+# The session's S3 settings, by the names that PyArrow has for them.
+_S3_SETTINGS = {
+    "access_key": "fs.s3a.access.key",
+    "secret_key": "fs.s3a.secret.key",
+    "session_token": "fs.s3a.session.token",
+    "endpoint_override": "fs.s3a.endpoint",
+    "region": "fs.s3a.endpoint.region",
+}
+
 Batches = Iterator[pa.RecordBatch]
 
 
+@dataclass(frozen=True)
+class FileStore:
+    """A folder of snapshot folders, as a task reaches it."""
+
+    root: str
+    s3_settings: Mapping[str, str] = field(default_factory=dict, repr=False)
+
+    def _open(self) -> tuple[pyarrow.fs.FileSystem, str]:
+        scheme, _, rest = self.root.partition("://")
+        if scheme in ("s3", "s3a"):
+            return pyarrow.fs.S3FileSystem(**self.s3_settings), rest
+        return pyarrow.fs.FileSystem.from_uri(quote(self.root, safe=":/@"))
+
+    def saver(self) -> Callable[[str, bytes], None]:
+        """A function that saves a file so that it appears whole or not at all."""
+        files, base = self._open()
+        # An object appears only when its upload is complete. Elsewhere a rename has that effect.
+        needs_draft = files.type_name in ("local", "hdfs")
+
+        def save(path: str, content: bytes) -> None:
+            if ".." in path.split("/"):
+                raise ValueError(f"A snapshot path leads out of {self.root}")
+            target = draft = f"{base}/{path}"
+            if needs_draft:
+                files.create_dir(posixpath.dirname(target))
+                draft = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}"
+            with files.open_output_stream(draft, compression=None) as file:
+                file.write(content)
+            if needs_draft:
+                files.move(draft, target)
+
+        return save
+
+    def write(self, batches: Batches) -> Batches:
+        save = self.saver()
+        for batch in batches:
+            for path, payload in zip(batch["path"].to_pylist(), batch["payload"]):
+                save(path, payload.as_buffer())
+            yield batch.select(["path"])
+
+    def list_folders(self, batches: Batches) -> Batches:
+        for folder in (name for batch in batches for name in batch[0].to_pylist()):
+            paths = (f"{folder}/{name}" for name in self._names(folder) if not name.startswith("."))
+            while some := list(islice(paths, _BATCH_NAMES)):
+                yield pa.record_batch({"path": some})
+
+    def _names(self, folder: str) -> Iterator[str]:
+        """A mounted folder is streamed. For other stores PyArrow can only list it at once."""
+        files, base = self._open()
+        place = f"{base}/{folder}"
+        if files.get_file_info(place).is_file:
+            return
+        if files.type_name == "local":
+            with os.scandir(place) as entries:
+                yield from (entry.name for entry in entries if entry.is_file())
+        else:
+            entries = files.get_file_info(pyarrow.fs.FileSelector(place))
+            yield from (entry.base_name for entry in entries if entry.is_file)
+
+    def describe(self, batches: Batches) -> Batches:
+        files, base = self._open()
+        for batch in batches:
+            found = files.get_file_info([f"{base}/{path}" for path in batch["path"].to_pylist()])
+            times = pa.array([entry.mtime_ns // 1000 for entry in found], pa.timestamp("us"))
+            sizes = pa.array([entry.size for entry in found], pa.int64())
+            yield batch.append_column("landed_at", times).append_column("file_bytes", sizes)
+
+    def read(self, batches: Batches) -> Batches:
+        files, base = self._open()
+        for batch in batches:
+            contents, size = [], 0
+            for end, path in enumerate(batch["path"].to_pylist(), start=1):
+                with files.open_input_file(f"{base}/{path}") as file:
+                    contents.append(file.read())
+                size += len(contents[-1])
+                if size >= _BATCH_BYTES or end == len(batch):
+                    rows = batch[end - len(contents) : end]
+                    yield rows.append_column("payload", pa.array(contents))
+                    contents, size = [], 0
+
+
+def file_store(spark: SparkSession, root: str) -> FileStore:
+    """The store at ``root``. On S3 it uses the keys and endpoint that the session was given."""
+    files = FileSystem(spark, root)
+    root = files.qualified(root)
+    settings = {name: files.setting(key) for name, key in _S3_SETTINGS.items()}
+    return FileStore(root, {k: v for k, v in settings.items() if v and root.startswith("s3")})
+
+
 def write_files(snapshots: DataFrame, root: str) -> None:
-    """Write each row's ``payload`` to its ``path`` below ``root``.
+    """Write each row's ``payload`` to its ``path`` below ``root``. Other files stay untouched.
 
     A repeated task writes the same bytes to the same names, so retries are harmless.
     """
-    root = FileSystem(snapshots.sparkSession, root).qualified(root)
     contents = snapshots.select("path", F.col("payload").cast("binary"))
-    written = contents.mapInArrow(partial(_write, root), "path string")
+    written = contents.mapInArrow(file_store(snapshots.sparkSession, root).write, "path string")
     written.write.save(format="noop", mode="append")
 
 
-def read_files(spark: SparkSession, root: str) -> DataFrame:
-    """The files in the folders of ``root``, as rows of (path, landed_at, payload).
-
-    Each folder is listed by one task. The names are then spread over all tasks to be read.
-    """
-    files = FileSystem(spark, root)
-    root = files.qualified(root)
-    names = F.lit(files.names(root)).cast("array<string>")
-    tasks = spark.sparkContext.defaultParallelism
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """The ``path`` of every file in the folders of ``root``. No file is opened or looked up."""
+    folders = FileSystem(spark, root).names(root)
     return (
-        spark.tvf.explode(names)
-        .repartition(tasks)
-        .mapInArrow(partial(_list, root), _LISTING)
-        .repartition(tasks, "path")
-        .mapInArrow(partial(_read, root), f"{_LISTING}, payload binary")
-        .withColumn("payload", F.col("payload").cast("string"))
+        spark.range(0, len(folders), 1, max(len(folders), 1))
+        .select(F.lit(folders).cast("array<string>")[F.col("id").cast("int")].alias("folder"))
+        .mapInArrow(file_store(spark, root).list_folders, "path string")
+    )
+
+
+def describe_files(paths: DataFrame, root: str) -> DataFrame:
+    """The ``path``, ``landed_at`` (its last change) and ``file_bytes`` of the given files."""
+    spark = paths.sparkSession
+    return paths.select("path").repartition(spark.sparkContext.defaultParallelism, "path").mapInArrow(
+        file_store(spark, root).describe, "path string, landed_at timestamp_ntz, file_bytes bigint"
     )
 
 
-def _open(root: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    return pyarrow.fs.FileSystem.from_uri(quote(root.replace("s3a://", "s3://", 1), safe=":/@"))
-
-
-def _write(root: str, batches: Batches) -> Batches:
-    files, base = _open(root)
-    for batch in batches:
-        paths = batch["path"].to_pylist()
-        if any(".." in path.split("/") for path in paths):
-            raise ValueError(f"A snapshot path leads out of {root}")
-        for folder in {posixpath.dirname(path) for path in paths}:
-            files.create_dir(f"{base}/{folder}")
-        for path, payload in zip(paths, batch["payload"]):
-            with files.open_output_stream(f"{base}/{path}", compression=None) as file:
-                file.write(payload.as_buffer())
-        yield batch.select(["path"])
-
-
-def _list(root: str, batches: Batches) -> Batches:
-    files, base = _open(root)
-    for folder in (name for batch in batches for name in batch[0].to_pylist()):
-        if not files.get_file_info(f"{base}/{folder}").is_file:
-            entries = files.get_file_info(pyarrow.fs.FileSelector(f"{base}/{folder}"))
-            found = [entry for entry in entries if entry.is_file]
-            yield from pa.table({
-                "path": pa.array([f"{folder}/{entry.base_name}" for entry in found], pa.string()),
-                "landed_at": pa.array([entry.mtime for entry in found], pa.timestamp("us")),
-            }).to_batches(_BATCH_NAMES)
-
-
-def _read(root: str, batches: Batches) -> Batches:
-    files, base = _open(root)
-    for batch in batches:
-        contents, size = [], 0
-        for end, path in enumerate(batch["path"].to_pylist(), start=1):
-            with files.open_input_file(f"{base}/{path}") as file:
-                contents.append(file.read())
-            size += len(contents[-1])
-            if size >= _BATCH_BYTES or end == len(batch):
-                yield batch[end - len(contents) : end].append_column("payload", pa.array(contents))
-                contents, size = [], 0
+def read_files(files: DataFrame, root: str) -> DataFrame:
+    """Add the ``payload`` of each row's ``path``. The files are spread over all tasks."""
+    spark = files.sparkSession
+    return (
+        files.repartition(spark.sparkContext.defaultParallelism, "path")
+        .mapInArrow(file_store(spark, root).read, f"{files.schema.toDDL()}, payload binary")
+        .withColumn("payload", F.col("payload").cast("string"))
+    )

@@ -1,6 +1,7 @@
 """The snapshot store: every answer of the service ever landed, as one table row per file.
 
-Files are chosen by their paths alone, so that only the chosen payloads have to be parsed.
+Files are chosen by their paths alone, so that only the chosen payloads are moved or parsed. Each
+folder lands in its own section of the table, which work on other folders leaves unread.
 """
 
 import operator
@@ -14,10 +15,12 @@ from matchlake.folders import FOLDERS, Folder
 from matchlake.functions.snapshot_names import (
     is_snapshot_path, path_entity_id, path_folder, path_time,
 )
+from matchlake.operators.joins import probably_having_keys
 from matchlake.operators.merge import having_keys
 from matchlake.operators.unions import union_all
+from matchlake.session import materialize
 from matchlake.sources.registry import active_entries
-from matchlake.sources.warehouse import Warehouse
+from matchlake.sources.warehouse import Change, Merge, Warehouse
 
 STORE = "bronze_files"
 
@@ -72,6 +75,14 @@ def current_paths(
     without ids. With ``all_if_none_active``, a folder in which no id is active is not filtered at
     all, which lets a warehouse with an empty registry load its whole history.
     """
+    chosen, unfiltered, _ = _newest_paths(listing, registry, folders, all_if_none_active)
+    return chosen.union(in_folders(listing, unfiltered).select("path")) if unfiltered else chosen
+
+
+def _newest_paths(
+    listing: DataFrame, registry: DataFrame, folders: Sequence[Folder], all_if_none_active: bool
+) -> tuple[DataFrame, list[Folder], int]:
+    """The newest wanted paths, the folders that are taken whole instead, and a bound on the paths."""
     with_ids = [folder for folder in folders if folder.ids]
     lists = [folder for folder in folders if not folder.ids]
     wanted = [in_folders(listing, lists)] if lists else []
@@ -85,34 +96,56 @@ def current_paths(
     # Within one folder and id, paths sort by their file time.
     by_id = union_all(wanted).groupBy("folder", "entity_id")
     newest = by_id.agg(F.max("path").alias("path")).select("path")
-    unfiltered = [folder for folder in with_ids if folder.name not in active_counts]
-    if unfiltered and all_if_none_active:
-        return newest.union(in_folders(listing, unfiltered).select("path"))
-    # There is at most one path per active id. A few can go to the payloads, which then stay put.
-    return F.broadcast(newest) if sum(active_counts.values()) <= _MAX_BROADCAST_PATHS else newest
+    unfiltered = [f for f in with_ids if all_if_none_active and f.name not in active_counts]
+    return newest, unfiltered, len(lists) + sum(active_counts.values())
+
+
+def having_paths(files: DataFrame, paths: DataFrame, most_paths: int) -> DataFrame:
+    """The ``files`` with one of at most ``most_paths`` paths. The others' payloads stay in place.
+
+    A few paths are broadcast. Of more only a Bloom filter is, and the exact join follows it.
+    """
+    if most_paths <= _MAX_BROADCAST_PATHS:
+        return having_keys(files, F.broadcast(paths), ["path"])
+    paths = materialize(paths.select("path"))
+    return having_keys(probably_having_keys(files, paths, "path", most_paths), paths, ["path"])
+
+
+def landing(files: DataFrame) -> dict[str, Change]:
+    """The change that adds (path, landed_at, payload) rows, in place of those with their paths."""
+    folder = path_folder(F.col("path"))
+    section = F.when(folder.isin([f.name for f in FOLDERS]), folder).otherwise("strays")
+    return {STORE: Merge(files, ["path"], section=section)}
+
+
+def stored_files(warehouse: Warehouse, folders: Sequence[Folder] = FOLDERS) -> DataFrame:
+    """The ``well_named`` files of ``folders``, where they lie."""
+    return well_named(warehouse.read(STORE, [folder.name for folder in folders]), folders)
 
 
 def all_files(warehouse: Warehouse, folders: Sequence[Folder] = FOLDERS) -> DataFrame:
     """Every snapshot of ``folders``, of any age, active or not."""
-    return _spread(warehouse, well_named(warehouse.read(STORE), folders))
+    return _spread(warehouse, stored_files(warehouse, folders), folders)
 
 
 def current_files(
     warehouse: Warehouse, folders: Sequence[Folder] = FOLDERS, all_if_none_active: bool = True
 ) -> DataFrame:
     """The snapshots of ``folders`` that the next load takes; see ``current_paths``."""
-    listing = well_named(warehouse.read(STORE), folders)
-    registry = warehouse.read_or_empty("id_registry")
-    paths = current_paths(listing, registry, folders, all_if_none_active)
-    return _spread(warehouse, having_keys(listing, paths, ["path"]))
+    listing, registry = stored_files(warehouse, folders), warehouse.read_or_empty("id_registry")
+    paths, unfiltered, most_paths = _newest_paths(listing, registry, folders, all_if_none_active)
+    files = having_paths(listing, paths, most_paths)
+    if unfiltered:
+        files = files.union(in_folders(listing, unfiltered))
+    return _spread(warehouse, files, folders)
 
 
-def _spread(warehouse: Warehouse, files: DataFrame) -> DataFrame:
-    """Share the parsing among all cores while the store has too few splits to do that itself.
+def _spread(warehouse: Warehouse, files: DataFrame, folders: Sequence[Folder]) -> DataFrame:
+    """Share the parsing among all cores while the folders have too few splits to do that.
 
-    One folder's files may all lie in one split, and parsing a payload costs more than moving it.
+    Their files may all lie in one split, and parsing a payload costs more than moving it.
     """
     cores = warehouse.spark.sparkContext.defaultParallelism
-    if warehouse.size(STORE) >= cores * _SPLIT_BYTES:
+    if warehouse.size(STORE, [folder.name for folder in folders]) >= cores * _SPLIT_BYTES:
         return files
     return files.repartition(cores, "path")

@@ -6,11 +6,12 @@ table is renamed into place. So readers never see half a write, a job can change
 at once, and a stopped run can tell which steps it finished. No file is ever altered or removed.
 """
 
+import copy
 import json
 import threading
 import uuid
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import datetime
@@ -34,6 +35,8 @@ DEFAULT_RUN_TIME = datetime(2024, 1, 1)
 # The files and folders of a table, grouped under the label of the write that made them.
 Parts = dict[str, list[str]]
 
+_SECTION = "table_section"
+
 
 @dataclass(frozen=True)
 class Replace:
@@ -45,7 +48,7 @@ class Replace:
 
 @dataclass(frozen=True)
 class Append:
-    """Add ``rows``. They supersede those added under the same ``label``, so retries are safe."""
+    """Add ``rows``. They supersede those added as ``label`` or ``label/...``, so retries are safe."""
 
     rows: DataFrame
     label: str | None = None
@@ -57,14 +60,17 @@ class Merge:
 
     ``scope`` lists the keys to clear instead, for when a key may be left with no rows or the keys
     are known sooner than the rows. A null key matches nothing, unless ``null_safe``. Only the files
-    that hold a cleared key are rewritten; with ``touches_most``, the search for them is skipped.
+    that hold a cleared key are rewritten.
+
+    ``section`` is a plain name that follows from a row's key. Each section's rows get files of their
+    own, which merges into other sections and readers of other sections never open.
     """
 
     rows: DataFrame
     key: Sequence[str]
     scope: DataFrame | None = None
     null_safe: bool = False
-    touches_most: bool = False
+    section: Column | None = None
 
 
 Change = Replace | Append | Merge
@@ -107,20 +113,20 @@ class Warehouse:
     def has(self, table: str) -> bool:
         return bool(self._parts(table))
 
-    def paths(self, table: str) -> list[str]:
-        """The Parquet files and folders that make up a table at present."""
-        return [path for paths in self._parts(table).values() for path in paths]
+    def paths(self, table: str, sections: Collection[str] | None = None) -> list[str]:
+        """The Parquet files and folders of a table at present, or those that ``sections`` need."""
+        paths = [path for paths in self._parts(table).values() for path in paths]
+        return paths if sections is None else [p for p in paths if _section(p) in (None, *sections)]
 
-    def size(self, table: str) -> int:
+    def size(self, table: str, sections: Collection[str] | None = None) -> int:
         """The bytes that a table takes in storage."""
-        return sum(FileSystem(self.spark, path).size(path) for path in self.paths(table))
+        return sum(FileSystem(self.spark, path).size(path) for path in self.paths(table, sections))
 
-    def read(self, table: str) -> DataFrame:
-        """A table as it is now. Later commits do not affect the result."""
-        paths = self.paths(table)
-        if not paths:
+    def read(self, table: str, sections: Collection[str] | None = None) -> DataFrame:
+        """A table as it is now, or at least some ``sections``. Later commits do not affect it."""
+        if not self.has(table):
             raise MissingTable(f"No table {table} in {self.input_dir} or {self.output_dir}")
-        return self._scan(table, paths)
+        return self._scan(table, self.paths(table, sections))
 
     def read_or_empty(self, table: str) -> DataFrame:
         """One of the declared tables, without rows if no run has made it yet."""
@@ -140,6 +146,21 @@ class Warehouse:
             return False
         return all(steps[other]["version"] < steps[step]["version"] for other in after)
 
+    def commit_count(self, step: str) -> int:
+        """How often ``step`` has committed to the output folder, in any run."""
+        return self._state["steps"].get(step, {}).get("count", 0)
+
+    def before(self, steps: Collection[str]) -> "Warehouse":
+        """The tables, for reading, as they were before this run did the first of ``steps``."""
+        entries = [self._state["steps"][step] for step in steps if self.is_done(step)]
+        done = [entry.get("first_version", entry["version"]) for entry in entries]
+        earlier = copy.copy(self)
+        if done and min(done) > 1:
+            earlier._state = json.loads(self._output.read_text(self._commit_path(min(done) - 1)))
+        elif done:
+            earlier._state = {**self._state, "version": 0, "tables": {}, "steps": {}}
+        return earlier
+
     def commit(self, step: str, changes: Mapping[str, Change], run: str | None = None) -> None:
         """Apply ``changes`` to their tables and mark ``step`` as done, all or nothing."""
         with ExitStack() as held:
@@ -150,12 +171,11 @@ class Warehouse:
             with self._state_lock:
                 tables = dict(self._state["tables"])
                 for (table, change), parts in zip(changes.items(), written):
-                    earlier = self._parts(table) if isinstance(change, Append) else {}
+                    earlier = self._outlasting(table, change) if isinstance(change, Append) else {}
                     schema = change.rows.schema.toNullable().toDDL()
                     tables[table] = {"schema": schema, "parts": {**earlier, **parts}}
                 version = self._state["version"] + 1
-                done = {"run": run or self.run_time.isoformat(), "version": version}
-                steps = {**self._state["steps"], step: done}
+                steps = {**self._state["steps"], step: self._step_entry(step, run, version)}
                 self._publish({**self._state, "version": version, "tables": tables, "steps": steps})
 
     def save(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -168,6 +188,19 @@ class Warehouse:
         stamped = rows.select(F.lit(step).alias("step"), self.now.alias("run_time"), "*")
         return Append(stamped, label=f"{step}@{self.run_time.isoformat()}")
 
+    def _outlasting(self, table: str, append: Append) -> Parts:
+        parts = self._parts(table).items()
+        return {label: paths for label, paths in parts if dirname(label) != append.label}
+
+    def _step_entry(self, step: str, run: str | None, version: int) -> dict:
+        in_this_run = self._state["steps"][step] if self.is_done(step, run) else {}
+        return {
+            "run": run or self.run_time.isoformat(),
+            "first_version": in_this_run.get("first_version", version),
+            "version": version,
+            "count": self.commit_count(step) + 1,
+        }
+
     def _entry(self, table: str) -> dict | None:
         return self._state["tables"].get(table) or self._inherited.get(table)
 
@@ -198,6 +231,8 @@ class Warehouse:
         add = partial(self._write, table, change.rows)
         if isinstance(change, Append):
             return {change.label or label: [add()]}
+        if change.section is not None:
+            return self._merge_sections(table, change, label)
         if not self.has(table):
             return {label: [add()]}
         clear = partial(self._cleared, table, change)
@@ -208,27 +243,40 @@ class Warehouse:
             added, kept = in_parallel(self.spark, [add, partial(clear, change.scope)])
         return {**kept, label: [added]}
 
-    def _cleared(self, table: str, merge: Merge, keys: DataFrame) -> Parts:
+    def _merge_sections(self, table: str, merge: Merge, label: str) -> Parts:
+        folder = self._write(table, merge.rows.withColumn(_SECTION, merge.section), [_SECTION])
+        added = [f"{folder}/{name}" for name in self._output.names(folder)]
+        if not (added and self.has(table)):
+            return self._parts(table) or {label: added}
+        keys = self.spark.read.schema(merge.rows.schema).parquet(*added)
+        return {**self._cleared(table, merge, keys, list(map(_section, added))), label: added}
+
+    def _cleared(
+        self, table: str, merge: Merge, keys: DataFrame, sections: Collection[str] | None = None
+    ) -> Parts:
         """The parts of a table once the files that hold ``keys`` are rewritten without them."""
-        stored, paths = self.read(table), set(self.paths(table))
+        stored, paths = self.read(table, sections), set(self.paths(table))
         files = set(map(_as_path, stored.inputFiles()))
         # A file in a partition folder lacks some of its columns, so it cannot stand alone.
-        is_flat = all(file in paths or dirname(file) in paths for file in files)
-        left_alone = {}
-        if is_flat and not merge.touches_most:
+        if all(file in paths or dirname(file) in paths for file in files):
             touched = _files_holding(stored, merge, keys)
             if not touched:
                 return self._parts(table)
             left_alone = _without_files(self._parts(table), touched, files - touched)
             stored = self._scan(table, sorted(touched))
-        kept = without_keys(stored, keys, merge.key, merge.null_safe)
+        else:
+            left_alone, stored = {}, self.read(table)
+        kept = _without_cleared_rows(stored, merge, keys)
         return {**left_alone, uuid.uuid4().hex: [self._write(table, kept)]}
 
+    def _commit_path(self, version: int) -> str:
+        return f"{self.output_dir}/_commits/{version:012d}.json"
+
     def _publish(self, state: dict) -> None:
         draft = f"{self.output_dir}/_commits/_{uuid.uuid4().hex}"
         self._output.write_text(draft, json.dumps(state, indent=1))
         try:
-            self._output.rename(draft, f"{self.output_dir}/_commits/{state['version']:012d}.json")
+            self._output.rename(draft, self._commit_path(state["version"]))
         except FileExistsError as error:
             raise ConcurrentWrite(f"{self.output_dir} has changed since it was opened") from error
         self._state = state
@@ -254,12 +302,26 @@ def _as_path(uri: str) -> str:
     return unquote(uri).replace(":///", ":/", 1)
 
 
+def _section(path: str) -> str | None:
+    _, found, rest = path.rpartition(f"/{_SECTION}=")
+    return rest.split("/")[0] if found else None
+
+
 def _files_holding(stored: DataFrame, merge: Merge, keys: DataFrame) -> set[str]:
-    located = stored.select(*merge.key, "_metadata.file_path")
+    located = stored.select(*merge.key, "_metadata.file_path").distinct()
     hits = having_keys(located, keys, merge.key, merge.null_safe).select("file_path").distinct()
     return {_as_path(hit.file_path) for hit in hits.collect()}
 
 
+def _without_cleared_rows(stored: DataFrame, merge: Merge, keys: DataFrame) -> DataFrame:
+    """Rows with a null key that can match nothing go around the join, not into one of its tasks."""
+    if merge.null_safe:
+        return without_keys(stored, keys, merge.key, null_safe=True)
+    is_keyless = " OR ".join(f"`{name}` IS NULL" for name in merge.key)
+    keyed = without_keys(stored.where(f"NOT ({is_keyless})"), keys, merge.key)
+    return keyed.union(stored.where(is_keyless))
+
+
 def _without_files(parts: Parts, dropped: set[str], others: set[str]) -> Parts:
     """``parts`` less some files. A folder that loses a file is spelled out as its other files."""
     stand_ins = {path: [] for file in dropped for path in (file, dirname(file))}

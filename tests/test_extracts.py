@@ -1,11 +1,14 @@
 """The extracts, on recorded answers and on a stand-in for the live service."""
 
 import io
+import time
 import urllib.error
 import urllib.request
 from collections import Counter
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import partial
+from itertools import accumulate
 
 import pytest
 
@@ -14,6 +17,7 @@ from matchlake.errors import EndpointNotUsable
 from matchlake.folders import ACCOUNT_IDS, MATCH_IDS
 from matchlake.plans import crawl, extracts, loads
 from matchlake.plans.fetching import Pacing
+from matchlake.session import in_parallel
 from matchlake.sources.service import HttpGet, LiveService, RecordedService
 from tests.brute_force import FIELDS, File, Tables
 from tests.support import assert_rows, registered, rows_of, snapshot, tuples_of, write_tables
@@ -27,6 +31,7 @@ class WatchedService:
 
     recorded: RecordedService
     lanes: int = 1
+    is_paced: bool = False
     asked: Counter = field(default_factory=Counter)
     pauses: list = field(default_factory=list)
     waits: list = field(default_factory=list)
@@ -40,8 +45,9 @@ class WatchedService:
         self.waits.append(seconds)
 
 
-def watched(spark, input_dir, lanes=1):
-    return WatchedService(RecordedService(Warehouse(spark, input_dir).read("api_responses")), lanes)
+def watched(spark, input_dir, **settings):
+    responses = Warehouse(spark, input_dir).read("api_responses")
+    return WatchedService(RecordedService(responses), **settings)
 
 
 @pytest.mark.parametrize("job, folder, attempts, pause", [
@@ -159,9 +165,9 @@ def test_paced_extract_slows_down_when_throttled_and_recovers(spark, tmp_path):
             for match_id, answers in statuses.items() for n, status in enumerate(answers)
         ],
     )
-    service = watched(spark, source, lanes=3)
+    service = watched(spark, source, lanes=3, is_paced=True)
     result = crawl.paced_live_extract(
-        spark, source, service=service, requests_per_minute=60, wave_size=2
+        spark, source, service=service, requests_per_minute=60, wave_seconds=3
     )
 
     assert tuples_of(result, "entity_id", "attempts", "status") == [
@@ -185,17 +191,79 @@ def test_live_answers_land_and_load(spark, tmp_path):
     registry = [registered(ACCOUNT_IDS, account_id) for account_id in (1, 2, 3)]
     source = write_tables(tmp_path / "in", ingestion_config=CONFIG, id_registry=registry)
     result = extracts.extract_player_accounts(
-        spark, source, place, service=LiveService(transport, lanes=2, sleep=sleep),
+        spark, source, place, service=LiveService(transport, lanes=3, sleep=sleep),
         pacing=Pacing(attempts=2, pause_seconds=40, retry_wait_seconds=60),
     )
 
     assert tuples_of(result, "entity_id", "attempts", "status") == [
         (1, 1, 200), (2, 2, None), (3, 2, 429)
     ]
-    assert sorted(map(int, pauses.read_text().split())) == [40, 40, 40, 41, 41, 60]
+    # A third of the first wave is throttled, which slows both lanes of the second to 60%.
+    waited = sorted(map(float, pauses.read_text().split()))
+    assert waited == pytest.approx([40, 40, 41, 60, 40 / 0.6, 40 / 0.6 + 1])
     assert [row["account_id"] for row in rows_of(loads.load_accounts(spark, source, place))] == [1]
 
 
+def logging_service(log, status_of, lanes=1):
+    """A live service without pauses, whose n-th request gets the status ``status_of(n)``."""
+
+    def transport(url):
+        with open(log, "a") as asked:
+            print(url, file=asked)
+        return status_of(len(log.read_text().split())), "{}"
+
+    return LiveService(transport, lanes, sleep=lambda seconds: None)
+
+
+@pytest.fixture
+def fifty_matches(tmp_path):
+    registry = [registered(MATCH_IDS, match_id) for match_id in range(50)]
+    return write_tables(tmp_path / "in", ingestion_config=CONFIG, id_registry=registry)
+
+
+@pytest.mark.parametrize("job", [
+    partial(extracts.extract_match_details, pacing=Pacing()),
+    partial(extracts.resume_match_extract, pacing=Pacing(attempts=2)),
+    crawl.paced_live_extract,
+], ids=["extract", "catch_up", "paced"])
+def test_a_failure_in_mid_pass_repeats_only_its_wave(spark, fifty_matches, tmp_path, job):
+    def status_of(number):
+        if number == 50:
+            raise RuntimeError("power cut")
+        return 200
+
+    service = logging_service(tmp_path / "asked.txt", status_of)
+    with pytest.raises(Exception, match="power cut"):
+        job(spark, fifty_matches, str(tmp_path / "out"), service=service)
+    assert Warehouse(spark, str(tmp_path / "out")).read("bronze_files").count() == 48
+
+    result = job(spark, fifty_matches, str(tmp_path / "out"), service=service)
+    assert result.where("path IS NOT NULL").count() == result.count() == 50
+    assert len((tmp_path / "asked.txt").read_text().split()) == 52
+
+
+def test_throttling_lowers_the_shared_rate_within_the_first_pass(spark, fifty_matches, tmp_path):
+    service = logging_service(tmp_path / "asked.txt", lambda number: 429 if number == 3 else 200)
+    result = crawl.paced_live_extract(spark, fifty_matches, service=service).where("attempts = 1")
+    rates = {round(rate) for (rate,) in tuples_of(result, "requests_per_minute")}
+    assert max(rates) == 1200 > min(rates)
+
+
+def test_extracts_side_by_side_share_the_lanes(spark, tmp_path):
+    def transport(url):
+        for change in (1, -1):
+            with open(log, "a") as connections:
+                print(change, file=connections)
+            time.sleep(0.1)
+        return 200, "{}"
+
+    log, service = tmp_path / "connections.txt", LiveService(transport, lanes=2)
+    ask = partial(service.ask, spark.range(0, 6, 1, 1).selectExpr("string(id) AS url"), 1, 0)
+    in_parallel(spark, [lambda: ask().collect()] * 2)
+    changes = list(map(int, log.read_text().split()))
+    assert len(changes) == 24 and max(accumulate(changes)) <= 2
+
+
 @pytest.mark.parametrize("failure, expected", [
     (None, (200, "Ü")),
     (urllib.error.HTTPError("", 429, "", {}, io.BytesIO()), (429, None)),

@@ -1,11 +1,15 @@
 """The star schema, on examples worked out by hand."""
 
+from collections import Counter
 from datetime import date, datetime, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
+from matchlake import Warehouse
+from matchlake.folders import LEAGUE_IDS
 from matchlake.plans import facts, table_audits
-from tests.support import read_table, tuples_of, write_tables
+from tests.support import read_table, registered, tuples_of, write_tables
 
 
 def match(match_id, series_id, series_type, teams, radiant_win, day, hour=12, leagueid=100):
@@ -54,6 +58,29 @@ def test_series_fact(spark, place):
     assert again == earlier + sorted(2 * undated) + doubled
 
 
+def test_a_refresh_writes_only_new_changed_and_keyless_facts(spark, place):
+    def build(*kills):
+        plays = [{"match_id": 1, "account_id": n, "kills": count} for n, count in enumerate(kills)]
+        write_tables(place, match_stage=[*plays, {"match_id": 1}])
+        return facts.build_play_fact(spark, place, place)
+
+    first, second = build(5, None), build(5, None, 7)
+    added = set(second.inputFiles()) ^ set(first.inputFiles())
+    assert tuples_of(spark.read.parquet(*added), "account_id", "kills") == [(None, None), (2, 7)]
+    changed = tuples_of(build(5, 6, 7), "account_id", "kills")
+    assert changed == [(None, None)] * 3 + [(0, 5), (1, 6), (2, 7)]
+
+
+def test_the_facts_of_one_huge_series_come_from_several_tasks(spark, place):
+    matches = spark.range(600).selectExpr(
+        "0L AS series_id", "1 AS series_type", "id % 30 * 86400 AS start_time",
+        "id % 200 AS radiant_team_id", "id % 199 AS dire_team_id", "true AS radiant_win",
+    )
+    rows = facts.series_facts(matches, Warehouse(spark, place).read("date_dimension"))
+    sizes = Counter(tuples_of(rows.select(F.spark_partition_id())))
+    assert sizes.total() == 200 * 30 and max(sizes.values()) < sizes.total() / 2
+
+
 def test_series_dimension_is_replaced_unless_appended_to(spark, place):
     for _ in range(2):
         assert tuples_of(facts.build_league_series(spark, place, place)) == [
@@ -75,3 +102,23 @@ def test_broken_constraints_are_counted(spark, awkward_dir, place):
         ("player_stag", "not_null", "account_id", 1),
         ("player_stag", "unique", "team_id,account_id", 2),
     ]
+
+
+def test_constraints_cover_the_registry_the_heroes_and_surrogate_keys(spark, tmp_path):
+    place = write_tables(
+        tmp_path,
+        player_stag=[{"account_id": 1}],
+        match_league_stag=[match(1, 10, 1, (1, 2), True, day=1)],
+        id_registry=[registered(LEAGUE_IDS, 1), registered(LEAGUE_IDS, 1, is_active=False)],
+        hero_role_stag=[{"sk": 1, "role": "r" * 21}, {"sk": 1, "role": "r" * 20}],
+    )
+    too_long = spark.sql("SELECT '' name, '' localized_name, 'intelligence' primary_attr, '' attack_type")
+    too_long.write.parquet(f"{place}/unchecked_hero_stag.parquet")
+    assert tuples_of(table_audits.check_constraints(spark, place).where("violations > 0")) == [
+        ("hero_role_stag", "max_length", "role", 1),
+        ("hero_role_stag", "unique", "sk", 1),
+        ("id_registry", "unique", "source,object,id_column_name,id_column_value", 1),
+        ("match_league_stag", "not_null", "match_league_sk", 1),
+        ("player_stag", "not_null", "team_id", 1),
+        ("unchecked_hero_stag", "max_length", "primary_attr", 1),
+    ]

@@ -8,8 +8,10 @@ from matchlake import Warehouse, schemas
 from matchlake.errors import LoadCancelled, MissingSnapshot
 from matchlake.folders import ACCOUNT_IDS, LEAGUE_IDS, MATCH_IDS
 from matchlake.jobs import JOBS
-from matchlake.plans import hero_loads, loads, match_children, table_audits
-from tests.brute_force import FIELDS, MERGES, REGISTERED, Tables
+from matchlake.plans import (
+    hero_loads, history, loads, match_children, snapshot_audits, table_audits,
+)
+from tests.brute_force import FIELDS, MERGES, REGISTERED, Tables, canonical, parse
 from tests.support import assert_rows, registered, rows_of, snapshot, tuples_of, write_tables
 
 JSON_COLUMNS = [name for name, kind in schemas.MATCH_DETAIL.items() if kind == "json"]
@@ -52,12 +54,17 @@ def test_merge_equals_loading_record_by_record(spark, input_dir, tmp_path, load)
 
 
 def test_preview_tells_what_the_loads_then_do(spark, input_dir):
+    def content(row):
+        return tuple(
+            canonical(parse(row[name])) if name in JSON_COLUMNS and row[name] else row[name]
+            for name in [*key, *FIELDS[folder]]
+        )
+
     tables, expected = Tables(input_dir), []
     for table, (folder, key) in MERGES.items():
-        compared = [*key, *schemas.scalar_fields(FIELDS[folder])]
-        before = [tuple(map(row.get, compared)) for row in tables[table]]
+        before = list(map(content, tables[table]))
         listed = {tuple(map(r.get, key)) for file in tables.current(folder) for r in file.loaded()}
-        after = [tuple(map(row.get, compared)) for row in tables.merge(table)]
+        after = list(map(content, tables.merge(table)))
         matched = [
             old == new for old, new in zip(before, after)
             if old[0] is not None and old[: len(key)] in listed
@@ -66,6 +73,47 @@ def test_preview_tells_what_the_loads_then_do(spark, input_dir):
     assert tuples_of(table_audits.preview_loads(spark, input_dir)) == sorted(expected)
 
 
+def test_preview_compares_nested_fields_as_values(spark, tmp_path):
+    lines = [[{"key": "gg", "time": 100}], [{"key": "wp", "time": 100}], None]
+    source = write_tables(
+        tmp_path,
+        bronze_files=[
+            snapshot("league-matches", 1, 1, [listed_match(n, chat=c) for n, c in enumerate(lines)])
+        ],
+        match_league_stag=[listed_match(n, chat='[{"time": 1e2, "key": "gg"}]') for n in range(3)],
+    )
+    preview = table_audits.preview_loads(spark, source).where("table_name = 'match_league_stag'")
+    assert tuples_of(preview, "inserted", "changed", "unchanged") == [(0, 2, 1)]
+
+
+def test_long_numbers_and_long_names_survive_a_load(spark, tmp_path):
+    numbers, counts = f"[9007199254740993e0,{'7' * 43},1e400]", f'{{"a":1,"{"w" * 60_000}":2}}'
+    payload = f"""{{
+        "match_id": 1, "{"u" * 60_000}": 0, "skill": 1e400,
+        "radiant_gold_adv": {numbers}, "all_word_counts": {counts}
+    }}"""
+    place = write_tables(tmp_path, bronze_files=[snapshot("matches", 1, 1, payload)])
+
+    loaded = loads.load_match_details(spark, place, place)
+
+    columns = ["skill", "radiant_gold_adv", "all_word_counts"]
+    assert tuples_of(loaded, *columns) == [("1e400", numbers, counts)]
+    clouds = JOBS["league_word_clouds"](spark, place)
+    assert tuples_of(clouds, "word", "uses") == [("a", 1), ("w" * 60_000, 2)]
+
+
+def test_a_quoted_number_changes_the_spelling_of_no_other_value(spark, tmp_path):
+    def matches(duration):
+        names = [1.0, {"b": 1, "a": 2}]
+        return [listed_match(n, radiant_team_name=v, duration=duration) for n, v in enumerate(names)]
+
+    source = write_tables(tmp_path, bronze_files=[
+        snapshot("league-matches", 1, 1, matches(7)), snapshot("league-matches", 1, 2, matches("7")),
+    ])
+    assert tuples_of(history.match_change_feed(spark, source), "change") == [("added",)] * 2
+    assert tuples_of(snapshot_audits.batch_key_conflicts(spark, source), "variants") == [(1,)] * 2
+
+
 def test_second_load_keeps_keys_and_creation_times(spark, tmp_path):
     def land(day, matches):
         files.append(snapshot("league-matches", 1, day, matches))

@@ -12,7 +12,7 @@ from matchlake.operators.co_occurrence import co_occurrences, recommend_items
 from matchlake.operators.constraints import constraint_violations
 from matchlake.operators.graph import connected_components, page_rank
 from matchlake.operators.itemsets import frequent_itemsets
-from matchlake.operators.joins import fan_out_join, join_summary
+from matchlake.operators.joins import join_summary, left_join_spreading_nulls
 from matchlake.operators.merge import fill_surrogate_keys, upserted_rows
 from matchlake.operators.nearest_sets import nearest_sets
 from matchlake.operators.ordered import as_of_join, collapse_runs, ordered_window, with_sequence
@@ -110,12 +110,12 @@ def test_as_of_join_carries_observations_across_partitions(timeline):
     assert_rows(as_of_join(events, observations, ["key"], "time"), expected)
 
 
-def test_fan_out_join_spreads_one_key_over_the_tasks(spark):
-    left = spark.range(400).selectExpr("if(id < 390, 0, id) AS key", "id AS a")
-    right = spark.range(30).selectExpr("if(id < 25, 0, 370 + id) AS key", "id AS b")
-    joined = fan_out_join(left, right, "key", spread_by="a")
+def test_rows_without_a_key_are_spread_over_the_tasks_of_a_join(spark):
+    left = spark.range(400).selectExpr("if(id < 390, NULL, id) AS key", "id AS a")
+    right = spark.range(30).selectExpr("if(id < 25, NULL, 370 + id) AS key", "id AS b")
+    joined = left_join_spreading_nulls(left, right.hint("merge"), "key")
 
-    assert tuples_of(joined) == tuples_of(left.join(right, "key"))
+    assert tuples_of(joined, "key", "a", "b") == tuples_of(left.join(right, "key", "left"))
     sizes = Counter(tuples_of(joined.select(F.spark_partition_id())))
     assert max(sizes.values()) < sizes.total() / 2
 
@@ -196,21 +196,21 @@ def test_frequent_itemsets_survive_a_huge_basket(spark):
     assert found == {itemset: count + 1 for itemset, count in counts.items() if count >= 2}
 
 
-def test_nearest_sets_search_until_they_reach_their_quality(spark):
+def test_nearest_sets_search_until_a_sweep_gains_nothing_more(spark):
     chance = random.Random(4)
     sets = [set(chance.sample(range(40), 6)) for _ in range(200)] + [{50, 51}] * 100 + [{99}]
     rows = spark.createDataFrame(
         [(n, list(s)) for n, s in enumerate(sets)], "id bigint, items array<int>"
     )
 
-    found = rows_of(nearest_sets(rows, 3, quality=0.97, block_rows=8))
+    found = rows_of(nearest_sets(rows, 3, block_rows=8))
 
     best = sum(
         sum(sorted(len(a & b) / len(a | b) for m, b in enumerate(sets) if m != n)[-3:])
         for n, a in enumerate(sets)
     )
     assert 0.97 * best <= sum(row["similarity"] for row in found) <= best + 1e-9
-    assert_rows(nearest_sets(rows.repartition(5), 3, quality=0.97, block_rows=8), found)
+    assert_rows(nearest_sets(rows.repartition(5), 3, block_rows=8), found)
 
 
 def test_co_occurrences_of_more_items_than_fit_one_matrix(spark):
@@ -219,17 +219,25 @@ def test_co_occurrences_of_more_items_than_fit_one_matrix(spark):
     assert tuples_of(co_occurrences(sets)) == sorted((*pair, n) for pair, n in pairs.items())
 
 
-def test_recommendations_are_the_same_by_matrix_and_by_joins(spark):
+def test_recommendations_equal_plain_cosine_sums_in_blocks_of_any_size(spark):
     chance = random.Random(5)
     sets = [chance.sample(range(12), chance.randint(1, 5)) for _ in range(80)] + [
         [20], list(range(11))
     ]
     rows = spark.createDataFrame(list(enumerate(sets)), "id bigint, items array<int>")
 
-    by_matrix = tuples_of(recommend_items(rows, 4))
+    together = Counter(pair for items in sets for pair in product(items, repeat=2))
 
-    assert by_matrix == tuples_of(recommend_items(rows, 4, max_shared_items=5))
-    assert Counter(n for n, _, _ in by_matrix) == {
-        n: min(4, 13 - len(s)) for n, s in enumerate(sets)
-    }
-    assert not any(item in sets[n] for n, _, item in by_matrix)
+    def worse(held, item):
+        cosines = (together[item, h] / (together[h, h] * together[item, item]) ** 0.5 for h in held)
+        return -round(sum(cosines), 9), -together[item, item], item
+
+    expected = [
+        (n, place, item)
+        for n, held in enumerate(sets)
+        for place, (*_, item) in enumerate(
+            sorted(worse(held, item) for item in {*range(12), 20} - set(held))[:4], start=1
+        )
+    ]
+    for block_sets in (1, 2000):
+        assert tuples_of(recommend_items(rows, 4, block_sets)) == expected

@@ -5,10 +5,30 @@ import re
 import pytest
 
 from matchlake import Warehouse
-from matchlake.folders import MATCHES
+from matchlake.folders import ACCOUNTS, LEAGUE_MATCHES, MATCH_IDS, MATCHES
 from matchlake.jobs import JOBS
+from matchlake.operators.merge import fill_surrogate_keys
 from matchlake.plans import facts
+from matchlake.session import overriding, small_table
 from matchlake.sources import payloads, snapshots
+from tests.support import registered, snapshot, tuples_of, write_tables
+
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+
+
+def executed_nodes(frame, name) -> list:
+    """Run a DataFrame, and give those nodes of its physical plan whose name begins so."""
+    frame.collect()
+    nodes = [frame._jdf.queryExecution().executedPlan()]
+    for node in nodes:
+        nodes += [node.children().apply(place) for place in range(node.children().size())]
+    return [node for node in nodes if node.nodeName().startswith(name)]
+
+
+def shuffled_rows(frame, column) -> list[int]:
+    """The rows that each shuffle with a column of that name has moved."""
+    shuffles = [n for n in executed_nodes(frame, "Exchange") if column in n.schema().fieldNames()]
+    return sorted(node.metrics().apply("shuffleRecordsWritten").value() for node in shuffles)
 
 
 @pytest.fixture
@@ -27,11 +47,16 @@ def warehouse(spark, awkward_dir):
 
 @pytest.mark.parametrize("name", [
     "league_standings", "team_streaks", "lineup_records", "player_careers", "league_leaderboards",
-    "roster_usage", "play_rollup", "hero_draft_rates", "hero_pair_records", "chat_word_counts",
+    "roster_usage", "play_rollup", "hero_draft_rates", "chat_word_counts",
     "teamfight_conversions", "field_census", "batch_key_conflicts", "orphan_references",
 ])
 def test_no_cross_join_single_task_or_python(spark, awkward_dir, plan_of, name):
     plan = plan_of(JOBS[name](spark, awkward_dir))
+    assert not re.findall("CartesianProduct|NestedLoop|SinglePartition|Python|Arrow|Pandas", plan)
+
+
+def test_hero_pairs_are_counted_in_arrow_batches_without_a_cross_join(spark, awkward_dir, plan_of):
+    plan = plan_of(JOBS["hero_pair_records"](spark, awkward_dir))
     assert not re.findall("CartesianProduct|NestedLoop|SinglePartition|EvalPython", plan)
 
 
@@ -43,11 +68,63 @@ def test_current_files_are_chosen_without_reading_payloads(warehouse, plan_of):
 
 def test_filters_do_not_repeat_the_parse(warehouse, plan_of):
     files = payloads.parsed(warehouse.read("bronze_files"))
-    assert plan_of(files.where("size(records) BETWEEN 1 AND 5")).count("from_json") == 1
+    filtered = plan_of(files.where("size(records) BETWEEN 1 AND 5"))
+    assert filtered.count("from_json") == plan_of(files).count("from_json")
+
+
+def test_checking_and_converting_a_file_parse_it_no_more_than_reading_it(warehouse, plan_of):
+    files = snapshots.stored_files(warehouse, [LEAGUE_MATCHES])
+    loading = plan_of(payloads.sound_rows(files, LEAGUE_MATCHES))
+    assert loading.count("from_json") == plan_of(payloads.parsed(files)).count("from_json")
+
+
+def test_a_large_load_moves_about_one_payload_for_each_active_id(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(snapshots, "_MAX_BROADCAST_PATHS", 0)
+    source = write_tables(
+        tmp_path,
+        bronze_files=[snapshot("matches", n, day, "{}") for n in range(400) for day in range(1, 21)],
+        id_registry=[registered(MATCH_IDS, n) for n in range(300)],
+    )
+    with overriding(spark, AS_IF_LARGE):
+        files = snapshots.current_files(Warehouse(spark, source), [MATCHES])
+        assert files.where("day(file_time) = 20").count() == files.count() == 300
+        assert 300 <= max(shuffled_rows(files, "payload")) < 400
+
+
+def test_landing_and_loading_leave_other_folders_unread(spark, tmp_path):
+    def land(folder, payload):
+        rows = [tuple(snapshot(folder, 1, 1, payload).values())]
+        files = small_table(spark, rows, "path string, landed_at timestamp_ntz, payload string")
+        warehouse.commit("land", snapshots.landing(files))
+
+    warehouse = Warehouse(spark, str(tmp_path), str(tmp_path))
+    land("matches", "a match")
+    for file in tmp_path.rglob("*.parquet"):
+        file.write_text("corrupted for the test, so that opening it fails")
+    land("players", "old")
+    land("players", "new")
+    assert tuples_of(snapshots.current_files(warehouse, [ACCOUNTS]), "payload") == [("new",)]
+
+
+def test_only_new_rows_are_moved_to_get_a_surrogate_key(spark):
+    rows = spark.range(1000).selectExpr("id", "if(id >= 10, id, NULL) AS sk")
+    with overriding(spark, AS_IF_LARGE):
+        assert shuffled_rows(fill_surrogate_keys(rows, "sk", 1000, ["id"]), "id") == [10]
 
 
-def test_repeated_plays_are_reduced_before_the_shuffle(warehouse, plan_of):
+def test_the_play_fact_scans_and_shuffles_each_table_once(spark, warehouse, plan_of):
     tables = map(warehouse.read, ["match_stage", "match_league_stag", "date_dimension"])
-    plan = plan_of(facts.play_facts(*tables))
-    assert "row_number(), 1, Partial" in plan
-    assert "ReadSchema: struct<match_id:bigint,start_time:bigint>" in plan
+    with overriding(spark, AS_IF_LARGE):
+        rows = facts.play_facts(*tables)
+        assert len(executed_nodes(rows, "Scan")) == 3 and len(executed_nodes(rows, "Exchange")) == 2
+    assert "partial_max" in plan_of(rows)
+    assert "ReadSchema: struct<match_id:bigint,start_time:bigint>" in plan_of(rows)
+
+
+def test_the_series_fact_scans_the_matches_once_and_then_moves_only_summaries(spark, warehouse):
+    tables = list(map(warehouse.read, ["match_league_stag", "date_dimension"]))
+    with overriding(spark, AS_IF_LARGE):
+        summaries, rows = facts.series_summaries(*tables), facts.series_facts(*tables)
+        assert len(executed_nodes(summaries, "Scan")) == 2
+        assert len(executed_nodes(summaries, "Exchange")) == 1
+        assert not executed_nodes(rows, "Scan parquet") and len(executed_nodes(rows, "Exchange")) == 3

@@ -69,6 +69,11 @@ def test_refresh_warehouse_writes_all_tables_once(spark, input_dir, tmp_path):
     assert sorted((tmp_path / "_commits").glob("*.json")) == commits
 
 
+def test_a_resumed_refresh_reports_the_sizes_at_its_first_start(spark, awkward_dir, tmp_path):
+    run_steps(Warehouse(spark, awkward_dir, str(tmp_path)), refresh.DISCOVERY_STEPS[:4])
+    assert_whole_run(spark, refresh.refresh_warehouse, awkward_dir, str(tmp_path), fetches=False)
+
+
 @pytest.mark.parametrize("stop_after", ["load_leagues/register", "load_rosters"])
 def test_a_stopped_run_ends_like_an_unbroken_one(spark, awkward_dir, tmp_path, stop_after):
     tables = Tables(awkward_dir)

@@ -1,14 +1,12 @@
-"""Quarantine, daily loads, compaction and the exchange of real files."""
+"""Quarantine, daily loads, compaction and expiry."""
 
+from datetime import timedelta
 from itertools import groupby
 
-import pytest
-
 from matchlake import Warehouse
 from matchlake.folders import FOLDERS
 from matchlake.plans import store_upkeep
-from matchlake.sources.snapshot_files import write_files
-from tests.brute_force import Tables, grouped
+from tests.brute_force import RUN_TIME, Tables, grouped
 from tests.support import assert_rows, snapshot, tuples_of, write_tables
 
 
@@ -83,41 +81,24 @@ def test_compaction_keeps_each_run_once(spark, input_dir, tmp_path):
     assert_rows(Warehouse(spark, str(tmp_path)).read("compacted_snapshots"), expected)
 
 
-def test_files_are_written_and_read_back(spark, input_dir, tmp_path):
-    files, expected = Tables(input_dir).files(), []
-    for file in files:
-        shape = "object" if file.payload.lstrip().startswith("{") else "array"
-        row = {"path": file.path, "root": "unreadable" if file.raw_records is None else shape}
-        expected += [
-            row | {
-                "position": position, "fields": len(record),
-                "nested_fields": sum(isinstance(value, (list, dict)) for value in record.values()),
-            }
-            for position, record in enumerate(file.raw_records or [])
-        ] or [row | dict.fromkeys(["position", "fields", "nested_fields"])]
-
-    root = tmp_path / "snapshot files"
-    assert_rows(store_upkeep.read_snapshot_files(spark, input_dir, files_dir=str(root)), expected)
-    assert all((root / file.path).read_bytes() == file.payload.encode() for file in files)
-
-
-def test_importing_files_twice_stores_them_once(spark, tmp_path):
-    files = [snapshot("players", 1, 1, {"name": "Ünï 😀"}), snapshot("players", 2, 1, "")]
-    (tmp_path / "files" / "players").mkdir(parents=True)
-    for file in files:
-        (tmp_path / "files" / file["path"]).write_text(file["payload"])
-
-    place = str(tmp_path / "warehouse")
-    for _ in range(2):
-        result = store_upkeep.import_snapshot_files(
-            spark, place, place, files_dir=str(tmp_path / "files")
-        )
-        assert tuples_of(result) == [("players", 2)]
-    assert_rows(Warehouse(spark, place).read("bronze_files"), files, ignore=["landed_at"])
+def test_expiry_keeps_what_loads_need_and_expires_nothing_twice(spark, input_dir, tmp_path):
+    tables = Tables(input_dir)
+    verdicts = {row["path"]: "stray" for row in tables["bronze_files"]}
+    for files in grouped(tables.files(), lambda file: (file.folder, file.entity_id)).values():
+        for file in files:
+            is_recent = RUN_TIME - file.file_time <= timedelta(days=20)
+            verdicts[file.path] = "recent" if is_recent else "expired"
+        verdicts |= {file.path: "last_sound" for file in [f for f in files if not f.faults][-1:]}
+        verdicts[files[-1].path] = "newest"
+    verdicts |= {file.path: "current" for file in tables.current()}
+    expected = [
+        row | {"verdict": verdicts[row["path"]], "payload_bytes": len(row["payload"].encode())}
+        for row in tables["bronze_files"]
+    ]
+    retained, place = [row for row in expected if row["verdict"] != "expired"], str(tmp_path)
 
+    assert_rows(store_upkeep.expire_snapshots(spark, input_dir, place, retention_days=20), expected)
 
-def test_a_path_cannot_leave_the_folder(spark, tmp_path):
-    files = spark.sql("SELECT '../escaped.json' AS path, '{}' AS payload")
-    with pytest.raises(Exception, match="leads out of"):
-        write_files(files, str(tmp_path / "root"))
-    assert not (tmp_path / "escaped.json").exists()
+    assert len(retained) < len(expected)
+    assert_rows(Warehouse(spark, place).read("bronze_files"), retained)
+    assert_rows(store_upkeep.expire_snapshots(spark, place, retention_days=20), retained)
