@@ -4,8 +4,6 @@ A stage takes the session, all that the stage before it kept, and the folder of
 but the last return documents with their columns unchanged.
 """
 
-from contextlib import ExitStack
-
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.llm.decontamination import drop_contaminated
@@ -13,7 +11,7 @@ from matchlake.llm.language_id import fit_language_model, keep_identified
 from matchlake.llm.near_duplicates import drop_near_duplicates
 from matchlake.llm.queries import SOURCE_WEIGHTS, encode_and_list, read_table
 from matchlake.llm.source_mixing import mix_sources
-from matchlake.session import staged
+from matchlake.session import successive_tables
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,8 +56,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs = read_table(spark, sf_dir, "documents")
     *filters, (_, last) = STAGES
-    with ExitStack() as current:
+    with successive_tables() as advance:
         for _, stage in filters:
-            with current.pop_all():
-                docs = current.enter_context(staged(stage(spark, docs, sf_dir)))
+            docs = advance(stage(spark, docs, sf_dir))
         return last(spark, docs, sf_dir)
