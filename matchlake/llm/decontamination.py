@@ -44,14 +44,16 @@ class LeakRule:
     The *overlap* of a question or an answer is the share of its words that lie in runs of
     ``run_words`` words found near the passage; a shorter one must be found whole. Those with at
     least ``min_overlap`` must together have ``min_words`` such words, since fewer are common by
-    chance. So a short answer alone is no leak, nor is an item of fewer words.
+    chance. So a short answer alone is no leak, nor is an item of fewer words. A quotation of
+    ``quoted_words`` words in a row is a leak whatever its share of the item.
     """
 
     stride: int = 64
-    min_score: float = 0.25
+    min_score: float = 0.15
     run_words: int = 5
     min_overlap: float = 0.5
     min_words: int = 8
+    quoted_words: int = 13
 
 
 class _Benchmark:
@@ -106,14 +108,22 @@ class _Benchmark:
 
     def _verify(self, item: int, nearby: np.ndarray) -> list[float] | None:
         """The overlaps of question and answer, if they amount to a leak."""
-        overlaps, evidence = [], 0
+        rule, overlaps, evidence = self._rule, [], 0
         for part in self._items[item]:
-            run = max(min(self._rule.run_words, len(part)), 1)
-            found = np.flatnonzero(np.isin(ngram_hashes(part, run), ngram_hashes(nearby, run)))
-            covered = int(np.minimum(np.diff(found, prepend=-run), run).sum())
+            covered = _covered_words(part, nearby, max(min(rule.run_words, len(part)), 1))
             overlaps.append(covered / max(len(part), 1))
-            evidence += covered * (overlaps[-1] >= self._rule.min_overlap)
-        return overlaps if evidence >= self._rule.min_words else None
+            evidence += covered * (overlaps[-1] >= rule.min_overlap)
+        if evidence >= rule.min_words:
+            return overlaps
+        whole = np.concatenate(self._items[item])
+        is_quoted = any(overlaps) and _covered_words(whole, nearby, rule.quoted_words)
+        return overlaps if is_quoted else None
+
+
+def _covered_words(words: np.ndarray, nearby: np.ndarray, run: int) -> int:
+    """How many of ``words`` lie in a ``run`` of words that also occurs ``nearby``."""
+    found = np.flatnonzero(np.isin(ngram_hashes(words, run), ngram_hashes(nearby, run), kind="sort"))
+    return int(np.minimum(np.diff(found, prepend=-run), run).sum())
 
 
 def find_leaks(

@@ -60,11 +60,13 @@ def test_questions_and_answers_are_verified_apart(spark):
         (4, changed(question, 15) + answer),
         (5, short + ["so", "42"]),
         (6, pairs_out_of_order),
-        (7, filler + question[:6] + ["42", "what is it yes"]),
+        (7, filler + question[:12] + ["42", "what is it yes"]),
+        (8, filler + question[-8:] + answer[:5]),
     ])
     leaks = find_leaks(docs, items_table(spark, items, "question string, answer string"))
     assert tuples_of(leaks, "doc_id", "item_id", "question_overlap", "answer_overlap") == [
         (1, 1, 1, 1), (2, 1, 1, 0), (3, 1, 0, 1), (4, 1, 29 / 30, 1), (5, 2, 1, 1),
+        (8, 1, 8 / 30, 5 / 20),
     ]
 
 
