@@ -12,7 +12,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.errors import MatchlakeError
@@ -117,9 +117,9 @@ class LanguageModel:
 def fit_language_model(docs: DataFrame, max_examples: int = 10_000) -> LanguageModel:
     """Learn from the whole ``text`` and the ``lang`` of at most ``max_examples`` documents.
 
-    The languages share that bound equally, so a rare one is learned as well as a dominant one. Each
-    gives the documents with the least hash of their id, and at least one. Every word and n-gram of
-    these examples is kept. Rows without a language or an id are ignored, and repeats count once.
+    The languages share that bound about equally, so a rare one is learned as well as a dominant
+    one. Each gives the documents with the least hash of their id. Every word and n-gram of these
+    examples is kept. Rows without a language or an id are ignored, and repeats count once.
     """
     labelled = texts_of(docs, F.col("lang").cast("string")).dropna(subset=["doc_id", "lang"])
     sizes = sorted(labelled.groupBy("lang").count().limit(max_examples + 1).collect())
@@ -134,7 +134,7 @@ def fit_language_model(docs: DataFrame, max_examples: int = 10_000) -> LanguageM
                 yield from _feature_counts(alphabet_words(texts, word_characters), language)
 
     counts = materialize(
-        _examples(labelled, sizes, max_examples // max(len(sizes), 1))
+        _examples(labelled, sizes, max_examples)
         .mapInArrow(count, "level tinyint, feature bigint, language smallint, count bigint")
         .groupBy("level", "feature", "language")
         .agg(F.sum("count").alias("count"))
@@ -148,21 +148,20 @@ def fit_language_model(docs: DataFrame, max_examples: int = 10_000) -> LanguageM
     return LanguageModel([name for name, _ in sizes], levels, word_characters)
 
 
-def _examples(labelled: DataFrame, sizes: list[tuple[str, int]], each: int) -> DataFrame:
+def _examples(labelled: DataFrame, sizes: list[tuple[str, int]], count: int) -> DataFrame:
     """The ``text`` and ``language`` number of the examples. Only ids are ranked to choose them."""
-    numbers = [(name, number) for number, (name, _) in enumerate(sizes)]
-    numbers = small_table(labelled.sparkSession, numbers, "lang string, language smallint")
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    # Ranking within salted parts first keeps a dominant language out of any single task.
-    salt = F.pmod(F.hash("doc_id"), F.lit(1 + max([0, *(size for _, size in sizes)]) // 1_000_000))
+    languages = small_table(
+        labelled.sparkSession,
+        [(number, *language) for number, language in enumerate(sizes)],
+        "language smallint, lang string, size bigint",
+    )
+    # In proportion to the place that a document can expect among those of its language.
+    expected_place = F.shiftrightunsigned(F.xxhash64("doc_id"), 1) * F.col("size").cast("double")
     chosen = (
         labelled.select("lang", "doc_id")
-        .withColumn("place", F.dense_rank().over(by_hash.partitionBy("lang", salt)))
-        .where(F.col("place") <= each)
-        .withColumn("place", F.dense_rank().over(by_hash))
-        .where(F.col("place") <= each)
-        .distinct()
-        .join(F.broadcast(numbers), "lang")
+        .join(F.broadcast(languages), "lang")
+        .orderBy(expected_place, "doc_id", "lang")
+        .limit(count)
     )
     examples = labelled.join(F.broadcast(chosen), ["lang", "doc_id"])
     return examples.select("doc_id", "language", "text").distinct().sortWithinPartitions("language")

@@ -85,7 +85,7 @@ def test_only_identified_documents_are_kept(spark, model):
 def test_a_rare_language_gets_its_share_of_the_examples(spark):
     rows = [(n, f"common {'x' * (n + 1)}", "aa") for n in range(200)] + [(200, "rare", "bb")]
     small = fit_language_model(labelled(spark, rows), max_examples=6)
-    assert len(small.levels[0].features) == 5
+    assert len(small.levels[0].features) == 1 + 6, "the common word, and one from each example"
     assert small.identify(pa.array(["rare"]))[0]["lang_pred"].as_py() == "bb"
 
 
