@@ -50,7 +50,7 @@ def _wanted(warehouse: Warehouse, folder: Folder) -> DataFrame:
 
 
 def wanted_requests(warehouse: Warehouse, of_folders: Sequence[Folder]) -> DataFrame:
-    """The requests that fetch all files of some folders. Fails unless their endpoints are usable."""
+    """The requests for all files of some folders. Fails unless their endpoints are usable."""
     templates = url_templates(warehouse, of_folders)
     return with_urls(union_all(_wanted(warehouse, folder) for folder in of_folders), templates)
 
@@ -164,9 +164,8 @@ def fetch_pending_matches(
 ) -> DataFrame:
     """Fetch the active matches without a snapshot from ``since`` on. Finished waves stand."""
     active = wanted_requests(warehouse, [folders.MATCHES])
-    landed = well_named(warehouse.read_or_empty(STORE), [folders.MATCHES]).where(
-        F.col("file_time") >= timestamp(since)
-    )
+    stored = warehouse.read_or_empty(STORE, [folders.MATCHES.name])
+    landed = well_named(stored, [folders.MATCHES]).where(F.col("file_time") >= timestamp(since))
     active = active.selectExpr("*", "string(entity_id) AS id_text")
     pending = without_keys(active, landed.selectExpr("entity_id AS id_text"), ["id_text"])
     return fetch(warehouse, "catch_up/matches", pending, service, pacing, resume=True)

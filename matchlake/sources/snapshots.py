@@ -75,39 +75,43 @@ def current_paths(
     without ids. With ``all_if_none_active``, a folder in which no id is active is not filtered at
     all, which lets a warehouse with an empty registry load its whole history.
     """
-    chosen, unfiltered, _ = _newest_paths(listing, registry, folders, all_if_none_active)
+    chosen, unfiltered = _newest(listing, registry, folders, all_if_none_active)
     return chosen.union(in_folders(listing, unfiltered).select("path")) if unfiltered else chosen
 
 
-def _newest_paths(
-    listing: DataFrame, registry: DataFrame, folders: Sequence[Folder], all_if_none_active: bool
-) -> tuple[DataFrame, list[Folder], int]:
-    """The newest wanted paths, the folders that are taken whole instead, and a bound on the paths."""
+def _newest(
+    listing: DataFrame,
+    registry: DataFrame,
+    folders: Sequence[Folder],
+    all_if_none_active: bool,
+    *carried: str,
+) -> tuple[DataFrame, list[Folder]]:
+    """The newest wanted paths with ``carried`` columns, and the folders that are taken whole."""
     with_ids = [folder for folder in folders if folder.ids]
     lists = [folder for folder in folders if not folder.ids]
-    wanted = [in_folders(listing, lists)] if lists else []
-    active_counts = {}
+    wanted, unfiltered = [in_folders(listing, lists)] if lists else [], []
     if with_ids:
         active = active_entries(registry, with_ids)
-        active_counts = dict(active.groupBy("folder").count().collect())
         as_text = active.selectExpr("folder", "string(entity_id) AS entity_id")
         wanted.append(having_keys(listing, as_text, ["folder", "entity_id"]))
+        if all_if_none_active:
+            names = active.select("folder").distinct() if len(with_ids) > 1 else active
+            filtered = {row.folder for row in names.take(len(with_ids))}
+            unfiltered = [folder for folder in with_ids if folder.name not in filtered]
 
     # Within one folder and id, paths sort by their file time.
     by_id = union_all(wanted).groupBy("folder", "entity_id")
-    newest = by_id.agg(F.max("path").alias("path")).select("path")
-    unfiltered = [f for f in with_ids if all_if_none_active and f.name not in active_counts]
-    return newest, unfiltered, len(lists) + sum(active_counts.values())
+    newest = by_id.agg(F.max(F.struct("path", *carried)).alias("newest"))
+    return newest.select("newest.*"), unfiltered
 
 
 def having_paths(files: DataFrame, paths: DataFrame, most_paths: int) -> DataFrame:
-    """The ``files`` with one of at most ``most_paths`` paths. The others' payloads stay in place.
+    """The ``files`` with one of ``most_paths`` stored paths. The others' payloads stay in place.
 
     A few paths are broadcast. Of more only a Bloom filter is, and the exact join follows it.
     """
     if most_paths <= _MAX_BROADCAST_PATHS:
         return having_keys(files, F.broadcast(paths), ["path"])
-    paths = materialize(paths.select("path"))
     return having_keys(probably_having_keys(files, paths, "path", most_paths), paths, ["path"])
 
 
@@ -131,10 +135,18 @@ def all_files(warehouse: Warehouse, folders: Sequence[Folder] = FOLDERS) -> Data
 def current_files(
     warehouse: Warehouse, folders: Sequence[Folder] = FOLDERS, all_if_none_active: bool = True
 ) -> DataFrame:
-    """The snapshots of ``folders`` that the next load takes; see ``current_paths``."""
+    """The snapshots of ``folders`` that the next load takes; see ``current_paths``.
+
+    Payloads are read only from the Parquet files that hold one of them. Since each fetch lands in
+    files of its own, most of a long history is never read.
+    """
     listing, registry = stored_files(warehouse, folders), warehouse.read_or_empty("id_registry")
-    paths, unfiltered, most_paths = _newest_paths(listing, registry, folders, all_if_none_active)
-    files = having_paths(listing, paths, most_paths)
+    located = listing.withColumn("holder", F.col("_metadata.file_path"))
+    newest, unfiltered = _newest(located, registry, folders, all_if_none_active, "holder")
+    newest = materialize(newest)
+    holders = dict(newest.groupBy("holder").count().collect())
+    candidates = well_named(warehouse.read_files(STORE, holders), folders)
+    files = having_paths(candidates, newest, sum(holders.values()))
     if unfiltered:
         files = files.union(in_folders(listing, unfiltered))
     return _spread(warehouse, files, folders)

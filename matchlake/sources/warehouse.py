@@ -48,7 +48,7 @@ class Replace:
 
 @dataclass(frozen=True)
 class Append:
-    """Add ``rows``. They supersede those added as ``label`` or ``label/...``, so retries are safe."""
+    """Add ``rows``, in place of any added as ``label`` or ``label/...``, so retries are safe."""
 
     rows: DataFrame
     label: str | None = None
@@ -62,8 +62,8 @@ class Merge:
     are known sooner than the rows. A null key matches nothing, unless ``null_safe``. Only the files
     that hold a cleared key are rewritten.
 
-    ``section`` is a plain name that follows from a row's key. Each section's rows get files of their
-    own, which merges into other sections and readers of other sections never open.
+    ``section`` is a plain name that follows from a row's key. Each section's rows get files of
+    their own, which merges into other sections and readers of other sections never open.
     """
 
     rows: DataFrame
@@ -128,9 +128,13 @@ class Warehouse:
             raise MissingTable(f"No table {table} in {self.input_dir} or {self.output_dir}")
         return self._scan(table, self.paths(table, sections))
 
-    def read_or_empty(self, table: str) -> DataFrame:
+    def read_files(self, table: str, files: Collection[str]) -> DataFrame:
+        """Only some files of a table, named as in its column ``_metadata.file_path``."""
+        return self._scan(table, sorted(map(_as_path, files)))
+
+    def read_or_empty(self, table: str, sections: Collection[str] | None = None) -> DataFrame:
         """One of the declared tables, without rows if no run has made it yet."""
-        return self.read(table) if self.has(table) else self.empty(table)
+        return self.read(table, sections) if self.has(table) else self.empty(table)
 
     def empty(self, table: str) -> DataFrame:
         """The columns of one of the declared tables, without rows."""

@@ -82,7 +82,7 @@ def test_a_large_load_moves_about_one_payload_for_each_active_id(spark, tmp_path
     monkeypatch.setattr(snapshots, "_MAX_BROADCAST_PATHS", 0)
     source = write_tables(
         tmp_path,
-        bronze_files=[snapshot("matches", n, day, "{}") for n in range(400) for day in range(1, 21)],
+        bronze_files=[snapshot("matches", n // 20, 1 + n % 20, "{}") for n in range(400 * 20)],
         id_registry=[registered(MATCH_IDS, n) for n in range(300)],
     )
     with overriding(spark, AS_IF_LARGE):
@@ -91,9 +91,9 @@ def test_a_large_load_moves_about_one_payload_for_each_active_id(spark, tmp_path
         assert 300 <= max(shuffled_rows(files, "payload")) < 400
 
 
-def test_landing_and_loading_leave_other_folders_unread(spark, tmp_path):
-    def land(folder, payload):
-        rows = [tuple(snapshot(folder, 1, 1, payload).values())]
+def test_other_folders_and_superseded_fetches_stay_unread(spark, tmp_path):
+    def land(folder, payload, day=2):
+        rows = [tuple(snapshot(folder, 1, day, payload).values())]
         files = small_table(spark, rows, "path string, landed_at timestamp_ntz, payload string")
         warehouse.commit("land", snapshots.landing(files))
 
@@ -103,7 +103,10 @@ def test_landing_and_loading_leave_other_folders_unread(spark, tmp_path):
         file.write_text("corrupted for the test, so that opening it fails")
     land("players", "old")
     land("players", "new")
-    assert tuples_of(snapshots.current_files(warehouse, [ACCOUNTS]), "payload") == [("new",)]
+    land("players", "superseded", day=1)
+    write_tables(tmp_path, id_registry=[registered(ACCOUNTS.ids, 1)])
+    current = snapshots.current_files(warehouse, [ACCOUNTS])
+    assert tuples_of(current, "payload") == [("new",)] and len(current.inputFiles()) == 1
 
 
 def test_only_new_rows_are_moved_to_get_a_surrogate_key(spark):
@@ -127,4 +130,5 @@ def test_the_series_fact_scans_the_matches_once_and_then_moves_only_summaries(sp
         summaries, rows = facts.series_summaries(*tables), facts.series_facts(*tables)
         assert len(executed_nodes(summaries, "Scan")) == 2
         assert len(executed_nodes(summaries, "Exchange")) == 1
-        assert not executed_nodes(rows, "Scan parquet") and len(executed_nodes(rows, "Exchange")) == 3
+        assert not executed_nodes(rows, "Scan parquet")
+        assert len(executed_nodes(rows, "Exchange")) == 3
