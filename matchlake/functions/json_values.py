@@ -189,8 +189,8 @@ def scalar_elements(text: Column, kind: str) -> Column:
 def object_elements(text: Column, fields: Fields) -> Column:
     """A stored JSON array of objects. Other elements, and fields that do not fit, are null.
 
-    Like ``scalar_elements`` it first tries the types directly. Strings are parsed as variants either
-    way, so that a non-string in their place is always spelled alike.
+    Like ``scalar_elements`` it first tries the types directly. Strings are parsed as variants
+    either way, so that a non-string in their place is always spelled alike.
     """
     kinds = json_literal(dict(fields), "map<string,string>")
     parsed_as = {name: "variant" if kind in _FINISH else kind for name, kind in fields.items()}

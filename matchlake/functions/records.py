@@ -127,8 +127,8 @@ def record_columns(record: Column, schema: RecordSchema, empty_text_is_null: boo
 
     def stored(value: Column, kind: str | None) -> Column:
         if kind == "json":
-            means_null = ["null", '""'] if empty_text_is_null else ["null"]
-            return let(F.to_json(value), lambda text: F.when(~text.isin(means_null), unshield(text)))
+            nulls = ["null", '""'] if empty_text_is_null else ["null"]
+            return let(F.to_json(value), lambda text: F.when(~text.isin(nulls), unshield(text)))
         return F.nullif(value, F.lit("")) if kind == "string" and empty_text_is_null else value
 
     return [stored(record[name], schema.fields.get(name)).alias(name) for name in schema.known]

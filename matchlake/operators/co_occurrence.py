@@ -79,8 +79,8 @@ def _best_offers(sets: pa.Table, offers: pa.Table, count: int) -> pa.Table:
     """``offers`` has the ``score`` that an ``item`` of some ``rank`` gets from an ``other`` one."""
     _, first, columns = np.unique(offers["rank"].to_numpy(), return_index=True, return_inverse=True)
     items, gains = offers["item"].take(first).to_pylist(), offers["score"].to_numpy()
-    offers_of = offers.select(["other"]).to_pandas(integer_object_nulls=True).groupby("other").indices
-    picks = []
+    others = offers.select(["other"]).to_pandas(integer_object_nulls=True)
+    offers_of, picks = others.groupby("other").indices, []
     for set_id, held in zip(sets["id"].to_pylist(), map(set, sets["items"].to_pylist())):
         rows = np.concatenate([np.zeros(0, int), *(offers_of[item] for item in sorted(held))])
         scores = np.bincount(columns[rows], gains[rows], len(items)).round(9)

@@ -22,7 +22,7 @@ def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inne
 def left_join_spreading_nulls(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """A left join on an integer ``key`` in which the rows without one do not meet in one task.
 
-    They are placed by a hash of their content. The result keeps that ``_place`` and ``_is_keyless``,
+    They are placed by a hash of their content. The result keeps ``_place`` and ``_is_keyless``,
     so that a following aggregation by these two and more columns needs no shuffle of its own.
     """
     placed = rows.withColumns({

@@ -87,8 +87,8 @@ def changed_rows(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> Dat
     Only the keys and a digest of the stored rows are moved. A null key matches nothing.
     """
     digest = row_digest([name for name in batch.columns if name not in key]).alias("_digest")
-    changed = without_keys(batch.select("*", digest), target.select(*key, digest), [*key, "_digest"])
-    return changed.drop("_digest")
+    stored = target.select(*key, digest)
+    return without_keys(batch.select("*", digest), stored, stored.columns).drop("_digest")
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:

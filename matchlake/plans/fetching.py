@@ -154,7 +154,8 @@ def fetch(
                 pace.adjust(answers.agg(F.avg(is_throttled.cast("int"))).first()[0])
         pending = logged_requests(warehouse, job).where(is_this_attempt).where(retry_if)
     warehouse.commit(job, {})
-    return logged_requests(warehouse, job).where(f"NOT ({retry_if}) OR attempts = {pacing.attempts}")
+    is_last = f"NOT ({retry_if}) OR attempts = {pacing.attempts}"
+    return logged_requests(warehouse, job).where(is_last)
 
 
 def _waves(requests: DataFrame, pace: _Pace) -> Iterator[DataFrame]:

@@ -104,15 +104,16 @@ def import_current_files(
     """Keep ``imported_files`` up to date with the current snapshots in a store of real files.
 
     Earlier rows stay, and a late file that is already superseded is never opened. Without
-    ``files_dir`` the job rehearses on the warehouse's own snapshots: it lays out as files those that
-    landed before ``second_delivery``, imports, lays out the rest and imports again. Returns each
-    imported file with the number of the import that added it.
+    ``files_dir`` the job rehearses on the warehouse's own snapshots: it lays out as files those
+    that landed before ``second_delivery``, imports, lays out the rest and imports again. Returns
+    each imported file with the number of the import that added it.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
     if files_dir:
         import_current(warehouse, files_dir)
     else:
-        files_dir, is_early = new_scratch_dir(spark), F.col("landed_at") < timestamp(second_delivery)
+        files_dir = new_scratch_dir(spark)
+        is_early = F.col("landed_at") < timestamp(second_delivery)
         for delivery in (is_early, ~is_early):
             write_files(snapshots.all_files(warehouse).where(delivery), files_dir)
             import_current(warehouse, files_dir)
@@ -190,7 +191,7 @@ def land_answer_files(
     An id that has a file from ``since`` on is not asked for, so a crash costs only the requests
     under way. The job shows this by stopping amid the matches and starting anew from the files.
     ``pause_seconds`` follows each live request for an account or a match. Failures are kept in
-    ``failed_requests``. Returns each file from ``since`` on with its number of records, as read back.
+    ``failed_requests``. Returns each saved file with its number of records, as read back.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
     requests = wanted_requests(warehouse, FOLDERS)
@@ -202,7 +203,8 @@ def land_answer_files(
         pacings[replace(pacing, pause_seconds=pause)].append(folder.name)
 
     fetch_into_files(requests.where(~_is_after_the_stop()), service, files_dir, since, pacings)
-    warehouse.save("failed_requests", fetch_into_files(requests, service, files_dir, since, pacings))
+    failed = fetch_into_files(requests, service, files_dir, since, pacings)
+    warehouse.save("failed_requests", failed)
 
     saved = well_named(list_files(spark, files_dir)).where(F.col("file_time") >= timestamp(since))
     return payloads.parsed(read_files(saved, files_dir)).selectExpr(

@@ -123,9 +123,9 @@ def expire_snapshots(
 ) -> DataFrame:
     """Write the store anew without the superseded files that are older than ``retention_days``.
 
-    Returns every file with the first reason to keep it, or 'expired': it is a 'stray', the next load
-    takes it ('current'), it is the 'newest' or the 'last_sound' of its id, or it is 'recent'. So no
-    load changes, and every id keeps a file to fall back on. The given files are left as they are.
+    Returns every file with the first reason to keep it, or 'expired': it is a 'stray', the next
+    load takes it ('current'), it is the 'newest' or the 'last_sound' of its id, or it is 'recent'.
+    So no load changes, and every id keeps a file to fall back on. The given files stay as they are.
     """
     warehouse = Warehouse(spark, input_dir, output_dir, run_time)
     store, size = warehouse.read(STORE), F.expr("bigint(octet_length(payload)) AS payload_bytes")
@@ -137,7 +137,8 @@ def expire_snapshots(
     fallbacks = (
         files.groupBy("folder", "entity_id")
         .agg(F.max("path").alias("newest"), F.expr("max(path) FILTER (WHERE is_sound) AS sound"))
-        .selectExpr("stack(2, newest, 'newest', nullif(sound, newest), 'last_sound') AS (path, role)")
+        .selectExpr("stack(2, newest, 'newest', nullif(sound, newest), 'last_sound')")
+        .toDF("path", "role")
         .dropna()
     )
     is_recent = F.col("file_time") >= timestamp(run_time - timedelta(days=retention_days))

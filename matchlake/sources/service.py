@@ -35,7 +35,7 @@ Transport = Callable[[str], tuple[int | None, str | None]]
 Answer = dict[str, Any]
 _ANSWER = {"responded_at": "timestamp_ntz", "status": "int", "body": "string"}
 
-# Called once in each lane. Gives the function that sees every answer as it arrives, and may keep it.
+# Called once in each lane. Gives a function that sees each answer on arrival, and may keep it.
 Keeper = Callable[[], Callable[[Answer], bool]]
 
 
@@ -96,7 +96,7 @@ def _one_by_one(
 class RecordedService:
     """Replays a table of past answers: the n-th attempt at a URL gets its n-th answer.
 
-    The answers come at once, unless it ``is_paced``. Then they pass through lanes that really pause.
+    The answers come at once, unless it ``is_paced``. Then they pass through lanes that pause.
     """
 
     responses: DataFrame

@@ -150,7 +150,8 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
 def describe_files(paths: DataFrame, root: str) -> DataFrame:
     """The ``path``, ``landed_at`` (its last change) and ``file_bytes`` of the given files."""
     spark = paths.sparkSession
-    return paths.select("path").repartition(spark.sparkContext.defaultParallelism, "path").mapInArrow(
+    spread = paths.select("path").repartition(spark.sparkContext.defaultParallelism, "path")
+    return spread.mapInArrow(
         file_store(spark, root).describe, "path string, landed_at timestamp_ntz, file_bytes bigint"
     )
 

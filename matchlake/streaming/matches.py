@@ -112,7 +112,8 @@ def date_plays(warehouse: Warehouse, player_rows: DataFrame, matches: DataFrame)
         matches.select("match_id", "leagueid", match_day(), F.lit(False).alias("is_play")),
         warehouse.read("date_dimension"),
     )
-    return [Output("dated_plays", distinct_plays.unionByName(dated, allowMissingColumns=True), pair)]
+    both = distinct_plays.unionByName(dated, allowMissingColumns=True)
+    return [Output("dated_plays", both, pair)]
 
 
 def total_league_days(warehouse: Warehouse, matches: DataFrame) -> list[Output]:
@@ -179,7 +180,8 @@ def group_team_sessions(warehouse: Warehouse, matches: DataFrame) -> list[Output
 
     def update(batch: MicroBatch) -> None:
         stretches = materialize(batch.rows)
-        nearby = stretches.limit(0) if batch.is_first else _in_reach(warehouse.read(table), stretches)
+        stored = stretches.limit(0) if batch.is_first else warehouse.read(table)
+        nearby = _in_reach(stored, stretches)
         sessions = _merged_sessions(stretches.unionByName(nearby))
         batch.commit({table: Merge(sessions, ["team_id", "first_start"], scope=nearby)})
 

@@ -76,8 +76,8 @@ class _Feed:
             for delivery in self._files.names(f"{self._waiting}/{deal}")
         ]
         for deal, delivery in waiting[:1]:
-            number = delivery.removeprefix("delivery=")
-            self._files.rename(f"{self._waiting}/{deal}/{delivery}", f"{self._inbox}/{deal}-{number}")
+            arrived = f"{self._inbox}/{deal}-{delivery.removeprefix('delivery=')}"
+            self._files.rename(f"{self._waiting}/{deal}/{delivery}", arrived)
         return len(waiting) > 1
 
 

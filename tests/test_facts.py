@@ -112,7 +112,9 @@ def test_constraints_cover_the_registry_the_heroes_and_surrogate_keys(spark, tmp
         id_registry=[registered(LEAGUE_IDS, 1), registered(LEAGUE_IDS, 1, is_active=False)],
         hero_role_stag=[{"sk": 1, "role": "r" * 21}, {"sk": 1, "role": "r" * 20}],
     )
-    too_long = spark.sql("SELECT '' name, '' localized_name, 'intelligence' primary_attr, '' attack_type")
+    too_long = spark.sql(
+        "SELECT '' name, '' localized_name, 'intelligence' primary_attr, '' attack_type"
+    )
     too_long.write.parquet(f"{place}/unchecked_hero_stag.parquet")
     assert tuples_of(table_audits.check_constraints(spark, place).where("violations > 0")) == [
         ("hero_role_stag", "max_length", "role", 1),

@@ -24,7 +24,7 @@ def lay_out(root, *files):
 
 
 def alter_unnoticeably(path):
-    """Change a file's text but neither its size nor its time, so that only opening it would tell."""
+    """Change a file's text but neither its size nor its time, so that only opening it tells."""
     before = path.stat()
     path.write_text("?" * before.st_size)
     os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
@@ -79,8 +79,8 @@ def test_a_path_cannot_leave_the_folder(spark, tmp_path):
 
 
 def test_each_delivery_imports_the_files_that_are_then_current(spark, input_dir):
-    early = Tables(input_dir)
-    early["bronze_files"] = [f for f in early["bronze_files"] if f["landed_at"] < datetime(2023, 12, 1)]
+    early, december = Tables(input_dir), datetime(2023, 12, 1)
+    early["bronze_files"] = [row for row in early["bronze_files"] if row["landed_at"] < december]
     expected = {
         file.path: vars(file) | {"import_run": run, "payload_bytes": len(file.payload.encode())}
         for run, tables in [(2, Tables(input_dir)), (1, early)] for file in tables.current()
@@ -93,8 +93,8 @@ def test_a_later_import_opens_only_new_or_changed_current_files(spark, tmp_path)
         file_exchange.import_current_files(spark, place, place, files_dir=str(root))
         return tuples_of(Warehouse(spark, place).read("imported_files"), "import_run", "payload")
 
-    root = tmp_path / "files"
-    place = write_tables(tmp_path / "in", id_registry=[registered(ACCOUNT_IDS, n) for n in (1, 2, 3)])
+    root, registry = tmp_path / "files", [registered(ACCOUNT_IDS, n) for n in (1, 2, 3)]
+    place = write_tables(tmp_path / "in", id_registry=registry)
     assert imported() == []
     lay_out(root, *(snapshot("players", n, 5, f"first {n}") for n in (1, 2, 3, 4)))
     assert imported() == [(2, "first 1"), (2, "first 2"), (2, "first 3")]
@@ -117,7 +117,7 @@ def test_an_extract_exports_just_its_new_answers(spark, awkward_dir, tmp_path):
     assert texts_below(tmp_path / "files") == {a["path"]: a["body"] for a in answers if a["path"]}
 
 
-def test_a_whole_round_lands_as_files(spark, input_dir, tmp_path):
+def test_the_answers_of_all_folders_land_as_files(spark, input_dir, tmp_path):
     tables = Tables(input_dir)
     answers = [
         tables.fetch(folder, n, 3 if folder == "players" else 1) | {"folder": folder}
@@ -144,8 +144,8 @@ def test_a_crash_costs_only_the_request_under_way(spark, tmp_path):
         return 200, json.dumps({"url": url})
 
     def land():
-        service = LiveService(transport, lanes=1)
-        return file_exchange.land_answer_files(spark, place, place, service=service, pause_seconds=0)
+        live = LiveService(transport, lanes=1)
+        return file_exchange.land_answer_files(spark, place, place, service=live, pause_seconds=0)
 
     log = tmp_path / "asked.txt"
     place = write_tables(

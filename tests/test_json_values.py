@@ -70,7 +70,9 @@ def test_stored_elements_that_do_not_fit_are_null(spark):
         ],
         '[{"n": 1, "text": {"b": 1.0, "a": 2}}]': [{"n": 1, "text": '{"a":2,"b":1}'}],
         '[{"n": "1", "text": {"b": 1.0, "a": 2}}]': [{"n": 1, "text": '{"a":2,"b":1}'}],
-        '[{"n": 1, "text": 1e2}, {"text": null}]': [{"n": 1, "text": "1e2"}, {"n": None, "text": None}],
+        '[{"n": 1, "text": 1e2}, {"text": null}]': [
+            {"n": 1, "text": "1e2"}, {"n": None, "text": None}
+        ],
         '[{"n": 1e2, "text": 1e2}]': [{"n": None, "text": "1e2"}],
         f'[{{"n": 1, "{LONG_NAME}": 2}}]': [{"n": 1, "text": None}],
         '{"n": 1}': None,

@@ -104,11 +104,12 @@ def test_long_numbers_and_long_names_survive_a_load(spark, tmp_path):
 
 def test_a_quoted_number_changes_the_spelling_of_no_other_value(spark, tmp_path):
     def matches(duration):
-        names = [1.0, {"b": 1, "a": 2}]
-        return [listed_match(n, radiant_team_name=v, duration=duration) for n, v in enumerate(names)]
+        names = enumerate([1.0, {"b": 1, "a": 2}])
+        return [listed_match(n, radiant_team_name=name, duration=duration) for n, name in names]
 
     source = write_tables(tmp_path, bronze_files=[
-        snapshot("league-matches", 1, 1, matches(7)), snapshot("league-matches", 1, 2, matches("7")),
+        snapshot("league-matches", 1, 1, matches(7)),
+        snapshot("league-matches", 1, 2, matches("7")),
     ])
     assert tuples_of(history.match_change_feed(spark, source), "change") == [("added",)] * 2
     assert tuples_of(snapshot_audits.batch_key_conflicts(spark, source), "variants") == [(1,)] * 2

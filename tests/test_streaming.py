@@ -74,7 +74,8 @@ def test_a_real_stream_survives_crashes_around_its_commits(
 
 def test_only_plays_without_their_match_are_left_waiting(spark, awkward_dir, tmp_path):
     tables = Tables(awkward_dir)
-    played, arrived = ({r["match_id"] for r in tables[t]} for t in ("match_stage", "match_league_stag"))
+    played = {play["match_id"] for play in tables["match_stage"]}
+    arrived = {match["match_id"] for match in tables["match_league_stag"]}
     JOBS["stream_dated_plays"](spark, awkward_dir, str(tmp_path), deliveries=2)
     waiting = rows_of(Warehouse(spark, str(tmp_path)).read("waiting_plays"))
     assert {play["match_id"] for play in waiting} == played - arrived - {None}

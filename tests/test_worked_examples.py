@@ -20,7 +20,7 @@ def match(match_id, teams, radiant_win, hour, series_id, **more):
         "radiant_team_id": teams[0], "dire_team_id": teams[1], "radiant_win": radiant_win,
         "start_time": None if hour is None else MIDNIGHT + hour * HOUR, "duration": 100,
         "created": datetime(2023, 9, 2, 12),
-        **{name: json.dumps(value) if isinstance(value, list) else value for name, value in more.items()},
+        **{name: json.dumps(v) if isinstance(v, list) else v for name, v in more.items()},
     }
 
 
@@ -29,11 +29,19 @@ def play(account_id, match_id, isradiant=True, **more):
     return {"account_id": account_id, "match_id": match_id, "isradiant": isradiant, **teams, **more}
 
 
+def objects(names, *rows):
+    return [dict(zip(names.split(), row)) for row in rows]
+
+
 @pytest.fixture(scope="module")
 def place(tmp_path_factory):
-    chat = [
-        {"type": "chat", "key": "GG gg wp"}, {"type": "chat", "key": "gg"}, {"type": "wheel", "key": "wp"},
-    ]
+    chat = objects("type key", ("chat", "GG gg wp"), ("chat", "gg"), ("wheel", "wp"))
+    timeline = {
+        "radiant_gold_adv": [0, -2500, None, -2500, 900],
+        "objectives": objects("time type team", (400, "tower", 0), (300, "tower", 1), (401, "", 2)),
+        "teamfights": objects("start end deaths", (9, 8, 1), (300, 340, 4), (0, 10, 0)),
+        "picks_bans": objects("is_pick hero_id team", (True, 5, 0), (False, 6, 1), (False, 5, 1)),
+    }
     return write_tables(
         tmp_path_factory.mktemp("worked"),
         date_dimension=[{"date": FIRST, "date_key": 20230901}],
@@ -41,22 +49,21 @@ def place(tmp_path_factory):
         league_stag=[{"leagueid": 7}],
         league_team_stag=[{"team_id": 1, "name": "Ants", "tag": ""}],
         people_stag=[{"account_id": 10, "personaname": "Ash"}, {"account_id": 14}],
-        player_stag=[
-            {"team_id": team, "account_id": account, "is_current_team_member": member, "modified": at}
-            for team, account, member, at in [
-                (2, 10, True, datetime(2023, 5, 1)), (1, 10, True, datetime(2023, 5, 1)),
-                (0, 10, True, None), (3, 10, None, datetime(2023, 6, 1)), (2, 13, True, None),
-            ]
-        ],
+        player_stag=objects(
+            "team_id account_id is_current_team_member modified",
+            (2, 10, True, datetime(2023, 5, 1)), (1, 10, True, datetime(2023, 5, 1)),
+            (0, 10, True, None), (3, 10, None, datetime(2023, 6, 1)), (2, 13, True, None),
+        ),
         match_league_stag=[
-            match(1, (1, 2), True, 10, 50, chat=chat),
+            match(1, (1, 2), True, 10, 50, chat=chat, **timeline),
             match(2, (2, 1), True, 13, 50, chat=chat[1:]),
             match(3, (1, 2), True, 17, 50, created=datetime(2023, 9, 9)),
             match(4, (1, 2), True, 30, 51),
             match(5, (3, 4), None, None, 52),
         ],
         match_details_stag=[{
-            "match_details_sk": 1, "match_id": 2, "radiant_team_id": 2, "dire_team_id": 1,
+            **match(2, (2, 1), None, 13, 50, duration=101),
+            "all_word_counts": json.dumps({"gg": 2, "ez": "2", "no": 0, "half": 1.5, "wp": 3}),
             "players": json.dumps([{"account_id": 15, "kills": "4", "isRadiant": False}]),
         }],
         match_stage=[
@@ -72,6 +79,7 @@ def place(tmp_path_factory):
     )
 
 
+# For each job: the columns that are compared, by default all, and their rows.
 EXPECTED = {
     "build_play_fact": ("account_id match_id team_id map_id date_key kills", [
         (None, 1, 1, 1, 20230901, 5), (None, 1, 1, 1, 20230901, 5),
@@ -89,8 +97,8 @@ EXPECTED = {
         *(("match", n, True) for n in range(1, 6)), ("player", 10, True), ("player", 13, True),
     ]),
     "refresh_match_stage": ("match_id account_id kills", [
-        (None, 12, 6), (None, 12, 6), (1, None, 5), (1, None, 5), (1, 10, 1), (1, 10, 3), (1, 10, 9),
-        (1, 11, 2), (2, 15, 4), (4, 10, 7), (99, 12, 8),
+        (None, 12, 6), (None, 12, 6), (1, None, 5), (1, None, 5), (1, 10, 1), (1, 10, 3),
+        (1, 10, 9), (1, 11, 2), (2, 15, 4), (4, 10, 7), (99, 12, 8),
     ]),
     "chat_word_counts": ("word uses messages matches", [("gg", 4, 3, 2), ("wp", 1, 1, 1)]),
     "team_circuits": ("team_id circuit_id circuit_teams circuit_matches", [
@@ -105,6 +113,33 @@ EXPECTED = {
         ("play_account", 12, 3), ("play_match", 99, 1), ("roster_account", 13, 1),
         ("roster_team", 0, 1), ("roster_team", 2, 2), ("roster_team", 3, 1),
     ]),
+    "reconcile_match_sources": ("", [
+        (2, "duration", "100", "101"), (2, "radiant_win", "true", None),
+    ]),
+    "extend_date_dimension": ("", [(FIRST, 20230901, False), (SECOND, 20230902, True)]),
+    "league_word_clouds": ("place word uses", [(1, "wp", 3), (2, "ez", 2), (3, "gg", 2)]),
+    "head_to_head": ("", [(1, 2, 4, 3, 1, 1, 4, 1), (3, 4, 1, 0, 0, 1, 5, None)]),
+    "series_outcomes": ("series_id top_wins outcome winner_team_id", [
+        (50, 2, "finished", 1), (51, 1, "unfinished", None), (52, 0, "unfinished", None),
+    ]),
+    "biggest_comebacks": ("", [(7, 1, 1, 1, 2500, 1)]),
+    "gold_lead_win_rates": ("", [(1, 2000, 1, 0, 0), (3, 2000, 1, 0, 0), (4, 0, 1, 1, 1)]),
+    "first_objective_impact": ("", [(None, "tower", 1, 0, 0, 300)]),
+    "teamfight_conversions": ("", [(1, 1, 300, 340, 4, 2, 1, 1), (1, 2, 0, 10, 0, 0, 0, 0)]),
+    "hero_draft_rates": ("", [(FIRST, 5, 1, 0, 1, 1), (FIRST, 6, 0, 1, 1, None)]),
+    "hero_pair_records": ("", [(5, 6, "against", 1, 1, 1), (6, 5, "against", 1, 0, 0)]),
+    "league_leaderboards": ("", [(7, "kills", 1, 10, 20, 4), (7, "kills", 2, 11, 2, 2)]),
+    "player_careers": ("account_id personaname plays matches heroes kills top_hero_id", [
+        (10, "Ash", 4, 2, 1, 20, 5), (11, None, 2, 2, 1, 2, 6), (12, None, 2, 1, 0, 14, None),
+    ]),
+    "player_rolling_form": ("account_id match_id match_number rest_seconds", [
+        (10, 1, 1, None), (10, 4, 2, 20 * HOUR), (11, 1, 1, None), (11, 2, 2, 3 * HOUR),
+    ]),
+    "roster_usage": ("", [
+        (0, 10, "current", 0, None), (1, 10, "current", 2, 2 / 3), (1, 12, "unlisted", 1, 1 / 3),
+        (2, 10, "current", 0, 0), (2, 11, "unlisted", 1, 1), (2, 13, "current", 0, 0),
+        (3, 10, "former", 0, None),
+    ]),
     "stream_series_scores": ("series_id team_id wins losses undecided clinched_match_id", [
         (50, 1, 2, 1, 0, 3), (50, 2, 1, 2, 0, None), (51, 1, 1, 0, 0, None), (51, 2, 0, 1, 0, None),
         (52, 3, 0, 0, 1, None), (52, 4, 0, 0, 1, None),
@@ -131,3 +166,28 @@ def test_league_activity_sets_undated_matches_aside(spark, place, tmp_path):
     days = JOBS["stream_league_activity"](spark, place, str(tmp_path))
     assert tuples_of(days) == [(7, FIRST, 3, 3, 300, 1), (7, SECOND, 1, 1, 100, 0)]
     assert tuples_of(Warehouse(spark, str(tmp_path)).read("undated_matches"), "match_id") == [(5,)]
+
+
+def test_the_rollup_tells_an_unknown_side_from_all_sides(spark, place):
+    by_side = JOBS["play_rollup"](spark, place).where("level >= 6")
+    assert tuples_of(by_side, "level", "map_id", "plays", "matches", "kills") == [
+        (6, None, 1, 1, 0), (6, 1, 7, 3, 39), (6, 2, 1, 1, 2), (7, None, 9, 4, 41),
+    ]
+
+
+def test_one_lineup_wins_three_times_and_then_loses(spark, tmp_path):
+    results = [True, True, None, True, False]
+    place = write_tables(
+        tmp_path,
+        match_league_stag=[match(n, (1, 2), won, 10 * n, n) for n, won in enumerate(results)],
+        match_stage=[
+            play(account, n, hero_id=account if account < 10 else 100 * account + n)
+            for n in range(5) for account in (8, 9, 10, 11, 12)
+        ],
+    )
+    assert tuples_of(JOBS["team_streaks"](spark, place)) == [
+        (1, 0, 3, True, 3, False), (2, 0, 3, False, 3, False),
+    ]
+    lineups = tuples_of(JOBS["lineup_records"](spark, place))
+    assert lineups == [(1, "8,9,10,11,12", 5, 3, 1, FIRST, SECOND)]
+    assert tuples_of(JOBS["frequent_hero_sets"](spark, place)) == [("8,9", 2, 5, 1)]
