@@ -34,9 +34,11 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix_sources(docs, SOURCE_WEIGHTS)
 
 
-def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def encode(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write every copy as token ids, and list where each one is."""
-    return encode_and_list(docs)
+    return encode_and_list(docs, output_dir)
 
 
 STAGES = [
@@ -48,15 +50,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``, and return the listing of the token files.
 
     Each stage's documents are written to the shared checkpoint folder and read back, so a lost
     executor never repeats an earlier stage. They are removed once the next stage's are written.
+    The token files stay, in ``output_dir`` or else in a new folder inside the checkpoint folder.
     """
     docs = read_table(spark, sf_dir, "documents")
     *filters, (_, last) = STAGES
     with successive_tables() as advance:
         for _, stage in filters:
             docs = advance(stage(spark, docs, sf_dir))
-        return last(spark, docs, sf_dir)
+        return last(spark, docs, sf_dir, output_dir)
