@@ -18,6 +18,8 @@ TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 # The tokens of a turn besides its text: two markers, the role and two line breaks.
 FRAME_TOKENS = 5
 
+_SPANS = "array<struct<start int, length int>>"
+
 
 def estimated_tokens(text: Column) -> Column:
     """Close to a BPE count: a token for each sign, and for up to four letters or three digits."""
@@ -70,7 +72,7 @@ def format_conversations(
 
 
 def _with_prefix_sums(rows: DataFrame, block_turns: int) -> DataFrame:
-    """Add the opening ``system`` turn, and each turn's ``start`` and ``end`` in the tokens after it.
+    """Add the opening ``system`` turn, and each turn's ``start`` and ``end`` in tokens after it.
 
     The sums run within blocks of turns, and then over one summary row for each block.
     """
@@ -166,7 +168,7 @@ def _render(windows: DataFrame, budget: int) -> DataFrame:
             spans.otherwise(so_far["spans"]).alias("spans"),
         )
 
-    unmasked = F.expr("CAST((0, array()) AS struct<at int, spans array<struct<start int, length int>>>)")
+    unmasked = F.expr(f"CAST((0, array()) AS struct<at int, spans {_SPANS}>)")
     lines = F.transform("written", lambda t: F.concat(t["header"], t["body"], F.lit(TURN_END)))
     n_tokens = F.expr("aggregate(turns.tokens, 0L, (total, tokens) -> total + tokens)")
     n_new = F.size(F.filter("turns", lambda turn: turn["is_new"]))

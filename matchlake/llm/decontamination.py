@@ -122,8 +122,8 @@ class _Benchmark:
 
 def _covered_words(words: np.ndarray, nearby: np.ndarray, run: int) -> int:
     """How many of ``words`` lie in a ``run`` of words that also occurs ``nearby``."""
-    found = np.flatnonzero(np.isin(ngram_hashes(words, run), ngram_hashes(nearby, run), kind="sort"))
-    return int(np.minimum(np.diff(found, prepend=-run), run).sum())
+    is_found = np.isin(ngram_hashes(words, run), ngram_hashes(nearby, run), kind="sort")
+    return int(np.minimum(np.diff(np.flatnonzero(is_found), prepend=-run), run).sum())
 
 
 def find_leaks(
@@ -182,7 +182,7 @@ def flag_contaminated(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRu
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """The rows that ``flag_contaminated`` calls clean, with all of their columns."""
-    leaking = broadcast_if_few(materialize(find_leaks(docs, items, rule).select("doc_id").distinct()))
+    leaking = materialize(find_leaks(docs, items, rule).select("doc_id").distinct())
     return docs.alias("doc").join(
-        leaking.alias("leak"), F.expr("doc.doc_id <=> leak.doc_id"), "left_anti"
+        broadcast_if_few(leaking).alias("leak"), F.expr("doc.doc_id <=> leak.doc_id"), "left_anti"
     )

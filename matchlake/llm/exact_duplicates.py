@@ -21,7 +21,7 @@ Normalizer = Callable[[Column], Column]
 
 _LEADING_BYTES = 8
 
-# For each choice of the surviving id: the order that puts it first, and the aggregate that finds it.
+# For each choice of the id that stays: the order that puts it first, and its aggregate.
 _KEEP = {"smallest": (F.asc_nulls_last, F.min), "largest": (F.desc_nulls_last, F.max)}
 
 
@@ -53,10 +53,11 @@ def exact_duplicates(
     best_first, best = _KEEP[keep]
     ranges = ranges or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     content = normalize(F.coalesce("text", F.lit(""))).cast("binary")
+    leading = F.hex(F.substring("content", 1, _LEADING_BYTES))
     rows = (
         docs.select(F.col("doc_id").cast("bigint"), content.alias("content"))
         .withColumn("text_sha256", F.sha2("content", 256))
-        .withColumn("key", F.concat(F.hex(F.substring("content", 1, _LEADING_BYTES)), "text_sha256"))
+        .withColumn("key", F.concat(leading, "text_sha256"))
     )
 
     in_order = Window.partitionBy("range").orderBy("key", "content", best_first("doc_id"))

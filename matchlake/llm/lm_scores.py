@@ -36,8 +36,8 @@ def score_documents(
 
     A text's tokens are its words, with A-Z in lower case, and then one end. For each row:
 
-    - ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (those seen in training), and the number of
-      all ``train_tokens``.
+    - ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (those seen in training), and the number
+      of all ``train_tokens``.
     - ``base_score``: the log10 probability under unigram counts with add-one smoothing.
     - ``score`` and ``bits_per_byte``: the log10 probability under the context-mixing model, and its
       code length for each byte of the words, the spaces after them and the end.
@@ -68,13 +68,14 @@ def score_documents(
             )
             known_sum = F.expr("common_sum + nvl(rare_sum, 0)") + math.log10(ends + 1)
             n_tokens = F.col("n_words") + 1
+            base_score = known_sum - n_tokens * math.log10(train_tokens + distinct + 1)
             return materialize(partial.join(rare, "row", "left").select(
                 "doc_id",
                 "held_out",
                 n_tokens.alias("n_tokens"),
                 (F.expr("n_common + nvl(n_rare, 0)") + int(ends > 0)).alias("n_known"),
                 F.lit(train_tokens).cast("bigint").alias("train_tokens"),
-                (known_sum - n_tokens * math.log10(train_tokens + distinct + 1)).alias("base_score"),
+                base_score.alias("base_score"),
                 (-F.col("bits") * math.log10(2)).alias("score"),
                 (F.col("bits") / F.col("n_bytes")).alias("bits_per_byte"),
             ))

@@ -1,4 +1,4 @@
-"""b-bit MinHash (Li and König, 2010) of word shingles, and the exact comparison that confirms it."""
+"""b-bit MinHash (Li and König, 2010) of word shingles, and the exact check that confirms it."""
 
 import math
 from dataclasses import dataclass
@@ -132,14 +132,13 @@ def _distinct(values: np.ndarray) -> np.ndarray:
 
 def _intersection_sizes(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """For every two different sets, through the incidence matrix of the shingles that recur."""
-    _, numbers, counts = np.unique(shingles, return_inverse=True, return_counts=True)
-    recurring = counts > 1
-    chosen = recurring[numbers]
-    rows, columns = owners(sizes)[chosen], (np.cumsum(recurring) - 1)[numbers[chosen]]
-    common = np.zeros((len(sizes), len(sizes)), np.int64)
-    width = int(recurring.sum())
+    order = np.argsort(shingles)
+    counts = np.unique(shingles[order], return_counts=True)[1]
+    recurring = counts[counts > 1]
+    rows, columns = owners(sizes)[order[np.repeat(counts > 1, counts)]], owners(recurring)
+    common, width = np.zeros((len(sizes), len(sizes)), np.int64), len(recurring)
     for first in range(0, width, _PRODUCT_COLUMNS):
-        inside = (columns >= first) & (columns < first + _PRODUCT_COLUMNS)
+        inside = slice(*np.searchsorted(columns, [first, first + _PRODUCT_COLUMNS]))
         incidence = np.zeros((len(sizes), min(_PRODUCT_COLUMNS, width - first)), np.float32)
         incidence[rows[inside], columns[inside] - first] = 1
         common += (incidence @ incidence.T).astype(np.int64)

@@ -43,8 +43,8 @@ def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 
     Only the ids of dropped or repeated documents are joined to the texts. Rows without an id stay.
     """
-    exceptions = verdicts.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
-    exceptions = broadcast_if_few(materialize(exceptions.where("NOT kept OR n > 1")))
+    per_id = verdicts.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
+    exceptions = broadcast_if_few(materialize(per_id.where("NOT kept OR n > 1")))
     repeated = docs.join(exceptions.where("kept"), "doc_id", "left_semi")
     kept = docs.join(exceptions, "doc_id", "left_anti").unionByName(
         repeated.dropDuplicates(["doc_id", "text"])

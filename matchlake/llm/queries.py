@@ -58,15 +58,12 @@ def encode_and_list(
 ) -> DataFrame:
     """Write token files, and list each document's place and checksum as read back from them.
 
-    Without ``output_dir``, the files go to a new folder inside ``spark.checkpoint.dir``. The column
-    ``folder`` says where they are.
+    Without ``output_dir``, the files go to a new folder inside ``spark.checkpoint.dir``.
     """
     folder = output_dir or new_scratch_dir(docs.sparkSession)
     write_token_files(docs, folder, _tokenizer_path(ENCODING_TOKENIZER, tokenizer_dir), END_ID)
-    return read_token_files(docs.sparkSession, folder).select(
-        "doc_id", "start", "n_tokens",
-        F.crc32("ids").alias("ids_crc32"), F.lit(folder).alias("folder"),
-    )
+    read_back = read_token_files(docs.sparkSession, folder)
+    return read_back.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def document_token_files(
@@ -76,8 +73,7 @@ def document_token_files(
     tokenizer_dir: str | None = None,
 ) -> DataFrame:
     """Write all documents as token files, and check each by reading it back."""
-    docs = read_table(spark, input_dir, "documents")
-    return encode_and_list(docs, output_dir, tokenizer_dir).drop("folder")
+    return encode_and_list(read_table(spark, input_dir, "documents"), output_dir, tokenizer_dir)
 
 
 def near_duplicate_documents(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -179,8 +179,9 @@ class Transducer:
 
     def input_for(self, text: str) -> str:
         """The text with one symbol for each special token, and with what lies between composed."""
+        compose = normalizers.NFC().normalize_str
         return _SPECIAL.join(
-            part if unicodedata.is_normalized("NFC", part) else normalizers.NFC().normalize_str(part)
+            part if unicodedata.is_normalized("NFC", part) else compose(part)
             for part in self._specials.split(text)
         )
 

@@ -27,14 +27,14 @@ def test_every_stage_takes_effect(spark, tmp_path, tokenizer_dir):
         pa.table({"item_id": [0], "text": [" ".join(item)]}), tmp_path / "benchmark.parquet"
     )
 
-    listing = rows_of(corpus_pipeline.run(spark, str(tmp_path)).orderBy("start"))
+    listing = rows_of(corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out").orderBy("start"))
 
     ids = [doc["doc_id"] for doc in listing]
     assert ids == sorted(ids) and max(ids) < 30
     assert Counter(doc_id % 2 for doc_id in ids) == {0: 10, 1: 20}
     assert [d["start"] for d in listing] == [0, *accumulate(d["n_tokens"] for d in listing[:-1])]
     tokenizer = Tokenizer.from_file(str(tokenizer_dir / ENCODING_TOKENIZER))
-    for doc in rows_of(read_token_files(spark, listing[0]["folder"])):
+    for doc in rows_of(read_token_files(spark, f"{tmp_path}/out")):
         *tokens, end = np.frombuffer(doc["ids"], "<u4").tolist()
         assert (tokenizer.decode(tokens), end) == (texts[doc["doc_id"]], 2)
     assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("matchlake-staged-*"))

@@ -56,8 +56,8 @@ def by_brute_force(text) -> tuple[str, float]:
 
 def test_known_words_and_backoff_equal_a_plain_version(model):
     texts = [
-        TRAINING[0][0].upper(), " ".join(prose(1, 9, LETTERS["bb"])), "zaz, zzb 12 qq", "вгдабвгд ab",
-        " ".join(prose(2, 6, "efgh") + TRAINING[9][0].split()[:2]),
+        TRAINING[0][0].upper(), " ".join(prose(1, 9, LETTERS["bb"])), "zaz, zzb 12 qq",
+        "вгдабвгд ab", " ".join(prose(2, 6, "efgh") + TRAINING[9][0].split()[:2]),
     ]
     for text, found in zip(texts, model.identify(pa.array(texts)).to_pylist()):
         name, score = by_brute_force(text)

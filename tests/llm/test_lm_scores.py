@@ -64,7 +64,8 @@ def test_learning_within_a_text_shortens_its_code(model, corpus):
 def test_a_cost_depends_on_the_words_alone_and_not_on_other_texts(model, corpus):
     text = corpus[0]["text"]
     alone, _ = model.code_lengths(pa.array([" ".join(words_of(text))]))
-    among, _ = model.code_lengths(pa.array([doc["text"] for doc in corpus[1:50]] + [f"\n {text}\t"]))
+    others = [doc["text"] for doc in corpus[1:50]]
+    among, _ = model.code_lengths(pa.array([*others, f"\n {text}\t"]))
     assert among[-1] == pytest.approx(alone[0], rel=1e-7)
 
 
@@ -78,7 +79,8 @@ def test_odd_rows_with_most_words_joined_rather_than_broadcast(spark):
 def test_held_out_texts_teach_nothing(spark):
     result = score_documents(documents(spark, [(1, "Ab  c"), (2, "ab c")]), F.lit(True), SMALL)
     for row in rows_of(result):
-        assert (row["n_tokens"], row["n_known"], row["train_tokens"], row["base_score"]) == (3, 0, 0, 0)
+        assert row["n_tokens"] == 3
+        assert row["n_known"] == row["train_tokens"] == row["base_score"] == 0
         assert row["bits_per_byte"] == pytest.approx(8)
         assert row["score"] == pytest.approx(6 * math.log10(1 / 256))
 

@@ -71,7 +71,7 @@ def test_groups_of_many_blocks_lose_no_link(spark):
 
 def test_dropping_keeps_one_row_of_each_group_with_its_columns(spark):
     words = prose("drop", 100)
-    docs = documents(spark, [(3, words), (3, words), (4, changed(words, 0)), (5, None), (None, "b")])
+    docs = documents(spark, [*[(3, words)] * 2, (4, changed(words, 0)), (5, None), (None, "b")])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert tuples_of(kept, "doc_id", "kept") == [(None, "extra"), (3, "extra"), (5, "extra")]
