@@ -1,9 +1,10 @@
 """A quality score from the votes of the most similar labelled documents.
 
-A text's terms are its words and their shapes, such as ``Aa,`` for a capitalised word before a
-comma; the words tell the topic, and the shapes the style. Latent semantic analysis of the labelled
-examples (Deerwester et al., 1990) reduces the weighted terms to a short vector. The examples'
-vectors are broadcast, and every document is compared with all of them.
+Each word of a text gives three terms: the word itself, its shape (such as ``Aa,`` for a capitalised
+word before a comma), and how long ago it last occurred. They tell topic, style and repetitiveness.
+Latent semantic analysis of the labelled examples (Deerwester et al., 1990) reduces the weighted
+terms to a short vector. The examples' vectors are broadcast, and every document is compared with
+all of them.
 """
 
 import string
@@ -18,14 +19,16 @@ from matchlake.llm.ragged import from_binary, owners, to_binary
 from matchlake.llm.tasks import per_text, share, texts_of
 from matchlake.llm.words import SPACE, Words, between_spaces, split_words, translated
 
-# Words and shapes are each hashed into this many terms.
-_TERMS = 1024
+# How many terms there are for words, for shapes and for gaps.
+_KIND_TERMS = (1024, 992, 32)
+_TERMS = sum(_KIND_TERMS)
 
 # Unit vectors are scaled by this and rounded. Their products are then exact in 32-bit floats, so
 # neither the machine nor the other texts of a block can change a neighbour.
 _UNIT = 2048
 
 _BLOCK_ROWS = 128
+_FITTING_ROWS = 1024
 _POWER_ITERATIONS = 4
 
 _SHAPE_OF = {
@@ -46,14 +49,25 @@ def _shapes(texts: pa.Array) -> Words:
     return between_spaces(symbols.take(kept), np.searchsorted(kept, offsets))
 
 
+def _gaps(words: np.ndarray, text_of_word: np.ndarray) -> np.ndarray:
+    """The bit length of the distance to each word's last occurrence in its text; 0 if it is new."""
+    keys = words + text_of_word.view(np.uint64)
+    order = np.argsort(keys, kind="stable")
+    gaps = np.zeros(len(words), np.uint64)
+    gaps[order[1:]] = np.frexp(np.diff(order) * (np.diff(keys[order]) == 0))[1]
+    return gaps
+
+
 def _term_weights(texts: pa.Array) -> np.ndarray:
-    """For each text, kind of term and term: the square root of its share of that kind."""
-    weights = np.zeros((len(texts), 2, _TERMS), np.float16)
-    for kind, words in enumerate([split_words(texts), _shapes(texts)]):
-        cells = owners(words.per_text()) * _TERMS + (words.hashes() % _TERMS).view(np.int64)
-        counts = np.bincount(cells, minlength=len(texts) * _TERMS).reshape(-1, _TERMS)
-        weights[:, kind] = np.sqrt(counts / np.maximum(words.per_text(), 1)[:, None])
-    return weights
+    """For each text and term, the square root of the share of its words that give the term."""
+    words = split_words(texts)
+    hashes, text_of_word = words.hashes(), owners(words.per_text())
+    counts = []
+    kinds = hashes, _shapes(texts).hashes(), _gaps(hashes, text_of_word)
+    for terms, width in zip(kinds, _KIND_TERMS):
+        cells = text_of_word * width + (terms % width).view(np.int64)
+        counts.append(np.bincount(cells, minlength=len(texts) * width).reshape(-1, width))
+    return np.sqrt(np.hstack(counts) / np.maximum(words.per_text(), 1)[:, None]).astype(np.float16)
 
 
 def _unit_length(vectors: np.ndarray) -> np.ndarray:
@@ -61,8 +75,9 @@ def _unit_length(vectors: np.ndarray) -> np.ndarray:
 
 
 def _weighted(terms: np.ndarray, idf: np.ndarray) -> np.ndarray:
-    """Rare terms weigh more, and both kinds of term weigh the same."""
-    return _unit_length(terms * idf).reshape(len(terms), 2 * _TERMS)
+    """Rare terms weigh more, and all kinds of term weigh the same."""
+    kinds = np.hsplit(terms * idf, np.cumsum(_KIND_TERMS[:-1]))
+    return np.hstack([_unit_length(kind) for kind in kinds])
 
 
 @dataclass(frozen=True)
@@ -117,7 +132,7 @@ def fit_quality_model(
     )
 
     def as_terms(texts: pa.Array) -> pa.Array:
-        return to_binary(_term_weights(texts).ravel(), np.arange(len(texts) + 1) * 2 * _TERMS)
+        return to_binary(_term_weights(texts).ravel(), np.arange(len(texts) + 1) * _TERMS)
 
     sample = (
         texts_of(docs).join(F.broadcast(chosen), "doc_id")
@@ -125,7 +140,7 @@ def fit_quality_model(
         .select("doc_id", "label", per_text(as_terms, "binary").alias("terms"))
         .toArrow().sort_by("doc_id")
     )
-    terms = from_binary(sample["terms"].combine_chunks())[0].view(np.float16).reshape(-1, 2, _TERMS)
+    terms = from_binary(sample["terms"].combine_chunks())[0].view(np.float16).reshape(-1, _TERMS)
     idf = 1 + np.log((1 + len(terms)) / (1 + np.count_nonzero(terms, axis=0)))
     basis = _latent_basis(terms, idf, dimensions)
     return QualityModel(idf, basis, _embed(terms, idf, basis), sample["label"].to_numpy())
@@ -133,11 +148,11 @@ def fit_quality_model(
 
 def _latent_basis(terms: np.ndarray, idf: np.ndarray, dimensions: int) -> np.ndarray:
     """The span of the leading right singular vectors of the examples, by subspace iteration."""
-    products = np.zeros((2 * _TERMS, 2 * _TERMS), np.float32)
-    for block in np.array_split(terms, len(terms) // _TERMS + 1):
+    products = np.zeros((_TERMS, _TERMS), np.float32)
+    for block in np.array_split(terms, len(terms) // _FITTING_ROWS + 1):
         rows = _weighted(block, idf).astype(np.float32)
         products += rows.T @ rows
-    basis = np.random.default_rng(0).standard_normal((2 * _TERMS, dimensions), np.float32)
+    basis = np.random.default_rng(0).standard_normal((_TERMS, dimensions), np.float32)
     for _ in range(_POWER_ITERATIONS):
         basis = np.linalg.qr(products @ basis)[0]
     return basis.astype(np.float64)

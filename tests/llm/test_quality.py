@@ -53,6 +53,14 @@ def test_odd_rows(spark, model):
     assert [scores[doc_id]["score"] for doc_id in (0, 1, 2, 100, 101)] == [0, 0, 0, 0, 1]
 
 
+def test_repetition_is_recognised_whatever_word_is_repeated(spark):
+    texts = [prose(n, 40) if n % 2 else prose(n, 2) * 20 for n in range(62)]
+    docs = documents(spark, enumerate(texts))
+    learned = fit_quality_model(docs, labels_table(spark, [(n, n % 2) for n in range(60)]))
+    scores = by_id(score_quality(docs, learned))
+    assert (scores[60]["score"], scores[61]["score"]) == (0, 1)
+
+
 def test_no_labels_and_no_rows(spark):
     docs = documents(spark, [(1, "some text")])
     untrained = fit_quality_model(docs, labels_table(spark, []))
