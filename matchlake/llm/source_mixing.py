@@ -184,18 +184,28 @@ def _rounded(cells: pd.DataFrame, max_copies: int) -> pd.DataFrame:
     it is least. A source of w words has at most sqrt(2w) different sizes, which bounds its cells.
     """
     cells = cells.sort_values("size", ascending=False)
-    words = cells["n"] * cells["size"]
-    wanted = expected = float((words * cells["rate"]).sum())
-    available, copies = max_copies * int(words.sum()), []
-    for size, n, rate in zip(*(cells[name].tolist() for name in ("size", "n", "rate"))):
-        expected -= n * size * rate
-        available -= n * size * max_copies
-        ideal = min(max((wanted - expected) / size, 0), n * max_copies) if size else n
-        choices = []
-        for count in (math.floor(ideal), math.ceil(ideal)):
-            left = wanted - count * size
-            # What the shorter texts could not make up for weighs more than being near the rate.
-            choices.append((max(-left, left - available, 0), abs(count - ideal), count))
-        copies.append(min(choices)[-1])
-        wanted -= copies[-1] * size
+    n, size, rate = (cells[name].to_numpy() for name in ("n", "size", "rate"))
+    # For a cell: its copies with rates rounded down, as they are, rounded up, and at the limit.
+    limit = np.full(len(n), max_copies)
+    counts = n[:, None] * np.column_stack([np.floor(rate), rate, np.ceil(rate), limit])
+    words = counts * size[:, None]
+    of_shorter = words.sum(axis=0) - words.cumsum(axis=0)
+    wanted, copies = words[:, 1].sum(), []
+    for length, own, shorter in zip(size.tolist(), counts.tolist(), of_shorter.tolist()):
+        copies.append(_cell_copies(wanted, length, own, shorter) if length else int(own[1]))
+        wanted -= copies[-1] * length
     return cells.drop(columns="tilt").assign(cell_copies=copies)
+
+
+def _cell_copies(wanted: float, size: int, own: list[float], shorter: list[float]) -> int:
+    """Choose so that the target stays within reach, and then so that rates are only rounded."""
+    (down, _, up, most), (rest_down, rest_expected, rest_up, rest_most) = own, shorter
+    ideal = min(max((wanted - rest_expected) / size, 0), most)
+
+    def harm(count: int) -> tuple[float, float, float]:
+        left = wanted - count * size
+        beyond = max(rest_down - left, left - rest_up, 0) + size * max(down - count, count - up, 0)
+        return max(-left, left - rest_most, 0), beyond, abs(count - ideal)
+
+    nearest = [math.floor(ideal), math.ceil(ideal)]
+    return min([*nearest, *(int(min(max(count, down), up)) for count in nearest)], key=harm)
