@@ -1,7 +1,9 @@
 """What all extracts share: ask the service, land the good answers and log every request."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import chain, count
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -73,7 +75,7 @@ class _Pace:
         """Slow down to below what got through, or else take a step back toward full speed."""
         self._lane_requests = 2 * self.wave_size // self._lanes
         if throttled_share:
-            self._speed = max(0.9 * self._speed * (1 - throttled_share), 1 / _LONGEST_SLOWDOWN)
+            self._speed = max(self._speed * (1 - throttled_share) ** 2, 1 / _LONGEST_SLOWDOWN)
         else:
             self._speed = min(self._speed + 0.1, 1.0)
 
@@ -130,7 +132,20 @@ def fetch(
     is_resumed = warehouse.is_done(wave_step) and (
         resume or not warehouse.is_done(job, after=[wave_step])
     )
-    has_log, pace = is_resumed, _Pace(pacing, service.lanes)
+    # The first wave of a new fetch supersedes the log of any earlier one.
+    later_labels = (f"{log_label}/{uuid4().hex}" for _ in count())
+    labels = later_labels if is_resumed else chain([log_label], later_labels)
+    pace = _Pace(pacing, service.lanes)
+
+    def land(wave: DataFrame, attempt: int) -> DataFrame:
+        answers = _answers(wave.select(*REQUEST_COLUMNS), service, attempt, pace.pause_seconds)
+        log = Append(warehouse.log_entry(job, answers.drop("body")).rows, next(labels))
+        landed = answers.where("path IS NOT NULL").selectExpr(
+            "path", "responded_at AS landed_at", "body AS payload"
+        )
+        warehouse.commit(wave_step, {**landing(landed), "fetch_log": log})
+        return answers
+
     pending = requests
     for attempt in range(1, pacing.attempts + 1):
         is_this_attempt = F.col("attempts") == attempt
@@ -139,32 +154,25 @@ def fetch(
             pending = without_keys(pending, made, ["folder", "entity_id"], null_safe=True)
         if attempt > 1:
             service.wait(pacing.retry_wait_seconds)
-        pending = pending.select(*REQUEST_COLUMNS)
-        for wave in _waves(pending, pace) if service.is_paced else [pending]:
-            answers = _answers(wave, service, attempt, pace.pause_seconds)
-            entries = warehouse.log_entry(job, answers.drop("body")).rows
-            log = Append(entries, f"{log_label}/{uuid4().hex}" if has_log else log_label)
-            landed = answers.where("path IS NOT NULL").selectExpr(
-                "path", "responded_at AS landed_at", "body AS payload"
-            )
-            warehouse.commit(wave_step, {**landing(landed), "fetch_log": log})
-            has_log = True
-            if service.is_paced:
-                is_throttled = F.col("status").eqNullSafe(THROTTLED)
-                pace.adjust(answers.agg(F.avg(is_throttled.cast("int"))).first()[0])
+        if service.is_paced:
+            _in_waves(pending, pace, partial(land, attempt=attempt))
+        else:
+            land(pending, attempt)
         pending = logged_requests(warehouse, job).where(is_this_attempt).where(retry_if)
     warehouse.commit(job, {})
     is_last = f"NOT ({retry_if}) OR attempts = {pacing.attempts}"
     return logged_requests(warehouse, job).where(is_last)
 
 
-def _waves(requests: DataFrame, pace: _Pace) -> Iterator[DataFrame]:
-    """All ``requests`` in one wave or more. They are stored in order, so a wave skips the rest."""
+def _in_waves(requests: DataFrame, pace: _Pace, land: Callable[[DataFrame], DataFrame]) -> None:
+    """Land ``requests`` in one wave or more. They are stored in order, so a wave skips the rest."""
+    throttled_share = F.avg(F.col("status").eqNullSafe(THROTTLED).cast("int"))
     with staged(with_sequence(requests, ["folder", "entity_id"], "turn")) as queue:
-        first, count = 0, max(queue.count(), 1)
-        while first < count:
+        first, size = 0, max(queue.count(), 1)
+        while first < size:
             end = first + pace.wave_size
-            yield queue.where(F.col("turn").between(first, end - 1)).drop("turn")
+            answers = land(queue.where(F.col("turn").between(first, end - 1)))
+            pace.adjust(answers.agg(throttled_share).first()[0])
             first = end
 
 
@@ -174,10 +182,10 @@ def _answers(requests: DataFrame, service: Service, attempt: int, pause: float)
     The answers are stored before they are used, or Spark would call the service for each use.
     """
     answers = service.ask(requests, attempt, pause)
-    count = F.when(F.col("status") < 400, F.array_size(records_in("body")))
+    records = F.when(F.col("status") < 400, F.array_size(records_in("body")))
     path = snapshot_path(F.col("folder"), F.col("entity_id"), F.col("responded_at"))
     return materialize(
-        with_computed(answers, "records", count.cast("bigint")).withColumns({
+        with_computed(answers, "records", records.cast("bigint")).withColumns({
             "path": F.when(F.col("records").isNotNull() | is_good_answer(), path),
             "attempts": F.lit(attempt),
             "pause_seconds": F.lit(float(pause if service.is_paced else 0)),

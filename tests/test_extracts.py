@@ -198,9 +198,9 @@ def test_live_answers_land_and_load(spark, tmp_path):
     assert tuples_of(result, "entity_id", "attempts", "status") == [
         (1, 1, 200), (2, 2, None), (3, 2, 429)
     ]
-    # A third of the first wave is throttled, which slows both lanes of the second to 60%.
+    # A third of the first wave is throttled, which slows both lanes of the second to 4/9.
     waited = sorted(map(float, pauses.read_text().split()))
-    assert waited == pytest.approx([40, 40, 41, 60, 40 / 0.6, 40 / 0.6 + 1])
+    assert waited == pytest.approx([40, 40, 41, 60, 90, 91])
     assert [row["account_id"] for row in rows_of(loads.load_accounts(spark, source, place))] == [1]
 
 
