@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import os
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import fields
 from datetime import datetime
 
@@ -11,12 +11,14 @@ from pyspark.sql import SparkSession
 
 from matchlake.errors import MatchlakeError
 from matchlake.functions.times import utc_now
-from matchlake.jobs import JOBS, JOBS_BY_TOPIC, Job
+from matchlake.jobs import JOBS_BY_TOPIC, Job
 from matchlake.plans.fetching import Pacing
 from matchlake.session import build_session
 from matchlake.sources.database import Database
 from matchlake.sources.service import HttpGet, LiveService
 
+Topics = Mapping[str, Mapping[str, Job]]
+
 _TOKEN_VARIABLE = "MATCHLAKE_API_TOKEN"
 _PASSWORD_VARIABLE = "MATCHLAKE_JDBC_PASSWORD"
 
@@ -43,9 +45,9 @@ _BY_ANNOTATION = {
 }
 
 
-def _catalog() -> str:
+def _catalog(topics: Topics) -> str:
     lines = []
-    for topic, jobs in JOBS_BY_TOPIC.items():
+    for topic, jobs in topics.items():
         lines += ["", f"{topic}:"]
         lines += [f"  {name:28} {job.__doc__.splitlines()[0]}" for name, job in jobs.items()]
     return "\n".join(lines).replace("``", "")
@@ -69,12 +71,14 @@ def _add_option(parser: argparse.ArgumentParser, name: str, annotation, default)
         )
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(topics: Topics) -> argparse.ArgumentParser:
     as_written = argparse.RawDescriptionHelpFormatter
-    parser = argparse.ArgumentParser("matchlake", epilog=_catalog(), formatter_class=as_written)
-    jobs = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    catalog = _catalog(topics)
+    parser = argparse.ArgumentParser("matchlake", epilog=catalog, formatter_class=as_written)
+    jobs = parser.add_subparsers(metavar="JOB", required=True)
+    for name, job in (entry for topic in topics.values() for entry in topic.items()):
         options = jobs.add_parser(name, description=inspect.getdoc(job), formatter_class=as_written)
+        options.set_defaults(job=job)
         options.add_argument("--input", dest="input_dir", required=True, help="a folder of tables")
         options.add_argument("--result", help="write the result to this new Parquet folder")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
@@ -101,11 +105,11 @@ def _run(spark: SparkSession, job: Job, options: dict) -> None:
         result.show(truncate=60)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    parser = _parser()
+def main(arguments: Sequence[str] | None = None, topics: Topics = JOBS_BY_TOPIC) -> None:
+    parser = _parser(topics)
     options = vars(parser.parse_args(arguments))
     try:
-        _run(SparkSession.getActiveSession() or build_session(), JOBS[options.pop("job")], options)
+        _run(SparkSession.getActiveSession() or build_session(), options.pop("job"), options)
     except MatchlakeError as error:
         cause = f"\n{error.__cause__}" if error.__cause__ else ""
         parser.exit(1, f"matchlake: {error}{cause}\n")

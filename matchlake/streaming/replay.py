@@ -97,7 +97,7 @@ def replay(
     as a new *generation*, with new checkpoints. Either way the outcome is that of a first replay.
     """
     spark, home = warehouse.spark, f"{warehouse.output_dir}/_replays/{job.__name__}"
-    latest = max(map(int, FileSystem(spark, home).names(home)), default=1)
+    latest = max(map(int, filter(str.isdigit, FileSystem(spark, home).names(home))), default=1)
     for generation in (latest, latest + 1):
         feeds = [_Feed(rows, f"{home}/{generation}/{name}") for name, rows in tables.items()]
         if all(in_parallel(spark, [partial(feed.catch_up, deliveries) for feed in feeds])):
