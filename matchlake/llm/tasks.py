@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.llm.ragged import portions
+from matchlake.session import prepare
 
 _PORTION_BYTES = 1 << 20
 
@@ -30,7 +31,8 @@ class _Call:
 
 def share(spark: SparkSession, model: Any) -> Broadcast:
     """Broadcast a model of bounded size with its code. A Python worker loads it once."""
-    return spark.sparkContext.broadcast(_Call(cloudpickle.loads, cloudpickle.dumps(model)))
+    with_code = _Call(cloudpickle.loads, cloudpickle.dumps(model))
+    return prepare(spark).sparkContext.broadcast(with_code)
 
 
 def per_worker(spark: SparkSession, build: Callable, *arguments: Any) -> Broadcast:
@@ -44,7 +46,8 @@ def whole_text(column: str = "text") -> Column:
 
 
 def texts_of(docs: DataFrame, *others: Column) -> DataFrame:
-    """Only ``doc_id``, ``text`` and the given columns."""
+    """Only ``doc_id``, ``text`` and the given columns, ready to be sent to Python tasks."""
+    prepare(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("bigint"), whole_text(), *others)
 
 
