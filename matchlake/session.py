@@ -26,6 +26,8 @@ _SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Split the partition of a hot join key even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Both the JVM, outside its heap, and Python hold a few copies of each batch between them.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 
