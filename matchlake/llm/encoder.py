@@ -5,28 +5,36 @@ import string
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from matchlake.llm.ragged import from_binary, offsets_of, ranges, sums, to_binary
 
 # The bytes in which the UTF-8 form of a white space character can end.
 _MAY_END_SPACE = {chr(point).encode()[-1] for point in range(0x3001) if chr(point).isspace()}
 
-# The library's result takes about 100 bytes a token, so it is asked for this many texts at a time.
-_LIBRARY_BATCH = 4096
+# The library spends more on a call than on a word, so this many new pieces share one text.
+_PIECES_PER_TEXT = 64
+_TEXTS_PER_CALL = 64
+
+# Pieces of more bytes seldom come again.
+_LONGEST_REMEMBERED = 64
 
 
 def _safe_cuts(spec: dict) -> np.ndarray | None:
     """For each byte and the byte before it, whether the tokenizer always splits between them.
 
-    A plain byte-level tokenizer splits where white space begins, and between a letter and
+    A plain byte-level BPE splits where white space begins, and between a letter and
     punctuation. Nothing is known about other tokenizers.
     """
-    splitter = spec["pre_tokenizer"] or {}
+    model, splitter = spec["model"], spec["pre_tokenizer"] or {}
     flags = ("single_word", "lstrip", "rstrip")
     if (
         spec["normalizer"]
-        or spec["model"].get("dropout")
+        or model["type"] != "BPE"
+        or any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        or not model["vocab"].keys() >= set(ByteLevel.alphabet())
         or splitter.get("type") != "ByteLevel"
         or splitter["add_prefix_space"]
         or not splitter.get("use_regex", True)
@@ -49,37 +57,52 @@ class Encoder:
     distinct pieces are remembered. For a tokenizer with unknown splits, texts are encoded uncut.
     """
 
-    def __init__(self, definition: str, max_pieces: int = 1_500_000):
+    def __init__(self, definition: str, max_pieces: int = 1_000_000):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._cuts = _safe_cuts(json.loads(definition))
         self._max_pieces = max_pieces
-        self._forget()
-
-    def _forget(self) -> None:
-        self._pieces = pa.array([], pa.binary())
-        self._ids, self._lengths = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        self._known: dict[bytes, bytes] = {}
+        # A token of the model is spelled with one character for each of its bytes.
+        widths = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
+        for number, token in self._tokenizer.get_added_tokens_decoder().items():
+            widths[number] = len(token.content.encode())
+        self._token_bytes = np.bincount(list(widths), list(widths.values())).astype(np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and how many belong to each."""
         if self._cuts is None:
             return self._ask_library(texts)
-        if len(self._pieces) > self._max_pieces or len(self._ids) > 8 * self._max_pieces:
-            self._forget()
         pieces, piece_offsets = self._cut(texts)
-        known = len(self._pieces)
-        numbered = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
-        new_ids, new_lengths = self._ask_library(numbered.dictionary[known:].cast(pa.string()))
-        self._pieces = numbered.dictionary
-        self._ids = np.concatenate([self._ids, new_ids])
-        self._lengths = np.concatenate([self._lengths, new_lengths])
-
-        numbers = numbered.indices[known:].to_numpy()
-        lengths = self._lengths.take(numbers)
-        ids = self._ids.take(ranges(offsets_of(self._lengths).take(numbers), lengths))
+        numbered = pieces.dictionary_encode()
+        id_bytes, byte_offsets = from_binary(self._look_up(numbered.dictionary))
+        numbers, offsets = numbered.indices.to_numpy(), byte_offsets // 4
+        lengths = np.diff(offsets).take(numbers)
+        ids = id_bytes.view(np.uint32).take(ranges(offsets.take(numbers), lengths))
         return ids, sums(lengths, piece_offsets)
 
+    def _look_up(self, pieces: pa.Array) -> pa.Array:
+        """The ids of each of the distinct ``pieces``, as bytes."""
+        if len(self._known) > self._max_pieces:
+            self._known.clear()
+        found = pa.array(map(self._known.get, _as_list(pieces)), pa.binary())
+        new = pieces.filter(found.is_null())
+        encoded = self._encode_pieces(new)
+        is_short = pc.less_equal(pc.binary_length(new), _LONGEST_REMEMBERED)
+        self._known.update(zip(_as_list(new.filter(is_short)), _as_list(encoded.filter(is_short))))
+        return pc.replace_with_mask(found, found.is_null(), encoded)
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        """Neighbours share a text wherever it would be cut between them anyway."""
+        data, offsets = from_binary(pieces)
+        joints = offsets[1:-1]
+        is_boundary = np.ones(len(offsets), bool)
+        is_boundary[1:-1] = ~self._cuts[data[joints], data[joints - 1]]
+        is_boundary[::_PIECES_PER_TEXT] = True
+        ids, _ = self._ask_library(to_binary(data, offsets[is_boundary]).cast(pa.string()))
+        return to_binary(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
+
     def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         data, text_offsets = from_binary(texts)
         begins = np.zeros(len(data) + 1, bool)
@@ -90,9 +113,14 @@ class Encoder:
 
     def _ask_library(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids, lengths = [], []
-        for first in range(0, len(texts), _LIBRARY_BATCH):
-            batch = texts[first:first + _LIBRARY_BATCH].to_pylist()
+        for first in range(0, len(texts), _TEXTS_PER_CALL):
+            batch = _as_list(texts[first:first + _TEXTS_PER_CALL])
             for encoding in self._tokenizer.encode_batch_fast(batch, add_special_tokens=False):
                 ids += encoding.ids
                 lengths.append(len(encoding))
         return np.array(ids, np.uint32), np.array(lengths, np.int64)
+
+
+def _as_list(values: pa.Array) -> list:
+    """Like ``to_pylist``, several times faster."""
+    return values.to_numpy(zero_copy_only=False).tolist()
