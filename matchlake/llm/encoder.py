@@ -1,6 +1,7 @@
 """Token ids from the ``tokenizers`` library, which is asked only once for each distinct word."""
 
 import json
+import os
 import string
 
 import numpy as np
@@ -57,7 +58,9 @@ class Encoder:
     distinct pieces are remembered. For a tokenizer with unknown splits, texts are encoded uncut.
     """
 
-    def __init__(self, definition: str, max_pieces: int = 1_000_000):
+    def __init__(self, definition: str, max_pieces: int = 600_000):
+        # A task has one core, and each thread of the library would hold memory of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -85,7 +88,9 @@ class Encoder:
     def _look_up(self, pieces: pa.Array) -> pa.Array:
         """The ids of each of the distinct ``pieces``, as bytes."""
         if len(self._known) > self._max_pieces:
-            self._known.clear()
+            # The pieces that took longest to turn up are the rarest.
+            for _ in range(len(self._known) - self._max_pieces * 3 // 4):
+                self._known.popitem()
         found = pa.array(map(self._known.get, _as_list(pieces)), pa.binary())
         new = pieces.filter(found.is_null())
         encoded = self._encode_pieces(new)
