@@ -46,7 +46,7 @@ def format_conversations(
     Every turn is new in exactly one window. A later window first repeats the opening system turn,
     and as many of the latest turns as fit into ``history`` tokens and the ``budget``. Columns:
 
-    - ``conv_id`` and ``position``, the tokens of the conversation before the window's new turns.
+    - ``conv_id``, ``position`` (the tokens of the conversation before its new turns), ``is_last``.
     - ``text``, ``n_tokens``, ``n_repeated`` (its leading turns that are repeats) and ``n_new``.
     - ``loss_spans``: the ``start`` (from 0) and ``length`` in code points of each new assistant
       text. Repeated turns are context only, so each target is learned once.
@@ -68,7 +68,9 @@ def format_conversations(
         (count_tokens(text) + FRAME_TOKENS).cast("bigint").alias("tokens"),
     )
     spans = _in_spans(_with_prefix_sums(rows, block_turns), budget, history)
-    return _render(_window_turns(spans), budget)
+    # A conversation of one block already lies in one task, so its text is not shuffled again.
+    short = _window_turns(spans.where("is_one_block"), "block")
+    return _render(short.union(_window_turns(spans.where("NOT is_one_block"))), budget)
 
 
 def _with_prefix_sums(rows: DataFrame, block_turns: int) -> DataFrame:
@@ -81,12 +83,14 @@ def _with_prefix_sums(rows: DataFrame, block_turns: int) -> DataFrame:
     blocks = rows.groupBy("conversation", "block").agg(
         F.sum("tokens").alias("size"), F.min(F.struct("turn", "role", system)).alias("first")
     )
-    in_order = Window.partitionBy("conversation").orderBy("block")
+    whole = Window.partitionBy("conversation")
+    in_order = whole.orderBy("block")
     blocks = blocks.select(
         "conversation",
         "block",
         (F.sum("size").over(in_order) - F.col("size")).alias("before"),
-        F.sum("size").over(Window.partitionBy("conversation")).alias("total"),
+        F.sum("size").over(whole).alias("total"),
+        (F.count("*").over(whole) == 1).alias("is_one_block"),
         F.first("first.system").over(in_order).alias("system"),
     )
     so_far = (
@@ -128,9 +132,10 @@ def _in_spans(rows: DataFrame, budget: int, history: int) -> DataFrame:
     )
 
 
-def _window_turns(spans: DataFrame) -> DataFrame:
+def _window_turns(spans: DataFrame, *placed_by: str) -> DataFrame:
     """The ``turns`` of each window. A turn has tokens, so the budget bounds their number."""
-    windows = spans.groupBy("conversation", "span", "room", "overlap", "system_tokens").agg(
+    of_conversation = ["total", "room", "overlap", "system_tokens"]
+    windows = spans.groupBy("conversation", *placed_by, "span", *of_conversation).agg(
         F.first("system").alias("system"),
         F.expr("min(start) FILTER (WHERE is_new) AS new_start"),
         F.expr("max(end) FILTER (WHERE is_new) AS new_end"),
@@ -147,6 +152,7 @@ def _window_turns(spans: DataFrame) -> DataFrame:
     return windows.where("new_start IS NOT NULL").select(
         "conversation.conv_id",
         F.expr("new_start + system_tokens AS position"),
+        F.expr("new_end + system_tokens = total AS is_last"),
         F.concat(repeated_system, fitting).alias("turns"),
     )
 
@@ -175,6 +181,7 @@ def _render(windows: DataFrame, budget: int) -> DataFrame:
     return windows.withColumn("written", F.transform("turns", write)).select(
         "conv_id",
         "position",
+        "is_last",
         F.array_join(lines, "").alias("text"),
         n_tokens.alias("n_tokens"),
         (F.size("turns") - n_new).alias("n_repeated"),

@@ -117,31 +117,30 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format the conversations, and digest each one's turns and targets as read from its windows.
 
     The digests equal those of the input if no turn was lost, altered, forged or learned twice. A
-    SHA-256 needs all of its text at once, so this check, unlike the formatting, holds each
-    conversation in one row.
+    SHA-256 needs all of its text at once, so this check, unlike the formatting, gathers the
+    windows of a conversation in one row. One that has a single window is digested where it lies.
     """
     new_turns = F.slice(parse_turns(F.col("text")), F.col("n_repeated") + 1, F.length("text"))
     windows = format_conversations(turns, CONTEXT_TOKENS).withColumn("turns", new_turns)
     lines = F.transform("turns", lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))
-    read_back = F.struct(
-        "position",
-        F.array_join(lines, "").alias("turns"),
-        F.array_join(target_texts(F.col("text"), F.col("loss_spans")), "").alias("targets"),
-    )
-    conversations = windows.groupBy("conv_id").agg(
+    targets = target_texts(F.col("text"), F.col("loss_spans"))
+    read_back = windows.withColumns({
+        "lines": F.array_join(lines, ""), "targets": F.array_join(targets, ""),
+    })
+    is_whole = (F.col("position") == 0) & F.col("is_last")
+
+    def digest(text: str) -> Column:
+        pieces = F.sort_array(F.collect_list(F.when(~is_whole, F.struct("position", text))))
+        at_once = F.max(F.when(is_whole, F.sha2(text, 256)))
+        return F.coalesce(at_once, F.sha2(F.array_join(pieces[text], ""), 256))
+
+    return read_back.groupBy("conv_id").agg(
         F.sum(F.size("turns")).alias("n_turns"),
-        F.sort_array(F.collect_list(read_back)).alias("windows"),
+        digest("lines").alias("turns_sha256"),
+        F.sum(F.length("targets")).alias("loss_chars"),
+        digest("targets").alias("loss_sha256"),
         F.sum(F.length("text")).alias("formatted_chars"),
     )
-    turn_text, target_text = F.array_join("windows.turns", ""), F.array_join("windows.targets", "")
-    return conversations.select(
-        "conv_id",
-        "n_turns",
-        F.sha2(turn_text, 256).alias("turns_sha256"),
-        F.length(target_text).cast("bigint").alias("loss_chars"),
-        F.sha2(target_text, 256).alias("loss_sha256"),
-        "formatted_chars",
-    )
 
 
 def exact_duplicate_documents(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -90,6 +90,7 @@ def test_windows_keep_the_budget_and_teach_each_target_once(spark, budget, histo
         assert not window["over_budget"] or len(new) == 1
         assert window["targets"] == [turn["text"] for turn in new if turn["role"] == "assistant"]
         before += new
+        assert window["is_last"] == (before == conversations[window["conv_id"]])
     assert seen == conversations
 
 
