@@ -113,6 +113,11 @@ FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n
 """
 
 
+def conversation_windows(spark: SparkSession, input_dir: str) -> DataFrame:
+    """All conversations as training windows that fit the context, with their loss masks."""
+    return format_conversations(read_table(spark, input_dir, "conversations"), CONTEXT_TOKENS)
+
+
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format the conversations, and digest each one's turns and targets as read from its windows.
 
