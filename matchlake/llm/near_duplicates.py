@@ -73,9 +73,10 @@ def _sketches(docs: DataFrame, minhash: MinHash) -> DataFrame:
 
 def _copies(sketches: DataFrame) -> DataFrame:
     """The documents that have the very shingle set of an ``original`` with a smaller id."""
-    sets = sketches.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("n"))
-    copies = join_summary(sketches, sets.where("n > 1"), "digest").where("doc_id != original")
-    return copies.select("doc_id", "digest", "original").distinct()
+    members = sketches.select("doc_id", "digest").distinct()
+    sets = members.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("n"))
+    copies = join_summary(members, sets.where("n > 1"), "digest").where("doc_id != original")
+    return copies.select("doc_id", "digest", "original")
 
 
 def _linked(docs: DataFrame, sketches: DataFrame, minhash: MinHash, block_docs: int) -> DataFrame:
