@@ -1,7 +1,7 @@
 """Finding which members of a group are connected, without ever listing the group's pairs.
 
 Members are compared in *tiles* of bounded size, and a tile gives back only a spanning forest: one
-link for each member. A group that fits one tile is done at once. A larger one takes two rounds:
+link for each member. A group that fits one tile is done at once. A larger one takes two passes:
 
 1. It is dealt into blocks, and a few *anchor* members join every block. The members that turn out
    connected to the most successful anchor are its *core*, and need no comparison with each other.
@@ -17,7 +17,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.llm.placement import broadcast_if_few
 from matchlake.operators.graph import connected_components
 from matchlake.operators.joins import join_summary
 from matchlake.session import staged
@@ -29,13 +28,13 @@ _ANCHORS = 12
 
 
 def components_within_groups(
-    members: DataFrame, contents: DataFrame, linked: Comparison
+    members: DataFrame, with_content: Callable[[DataFrame], DataFrame], linked: Comparison
 ) -> DataFrame:
-    """The ``component`` (least id) of each ``node`` that is linked to a member of one of its groups.
+    """The ``component`` (least id) of each ``node`` that has a link in one of its groups.
 
-    ``members`` has a ``group``, a ``doc_id`` and its ``weight``, the share of a block that it fills.
-    ``contents`` has a ``doc_id`` and its ``content``. ``linked`` takes the contents of a tile and
-    returns the symmetric matrix of their links.
+    ``members`` has a ``group``, a ``doc_id`` and its ``weight``, the share of a block it fills.
+    ``with_content`` adds to stored rows the ``content`` of their ``doc_id``. ``linked`` takes the
+    contents of a tile and returns the symmetric matrix of their links.
     """
     groups = members.groupBy("group").agg(
         F.count("*").alias("size"), F.ceil(F.sum("weight")).alias("blocks")
@@ -45,18 +44,14 @@ def components_within_groups(
         f"blocks > 1 AND pmod(xxhash64(group, doc_id), size) < {_ANCHORS} AS anchor",
     )
     with staged(dealt) as dealt:
-        tiles = _with_contents(dealt, contents).withColumn(
+        tiles = with_content(dealt).withColumn(
             "tile", F.expr("explode(if(anchor, sequence(0, blocks - 1), array(block)))")
         )
         with staged(_forests(tiles, linked)) as links, staged(_strays(dealt, links)) as strays:
             if strays.isEmpty():
                 return _components(links)
             with staged(_stray_tiles(dealt, strays)) as tiles:
-                return _components(links.union(_forests(_with_contents(tiles, contents), linked)))
-
-
-def _with_contents(places: DataFrame, contents: DataFrame) -> DataFrame:
-    return contents.join(broadcast_if_few(places), "doc_id")
+                return _components(links.union(_forests(with_content(tiles), linked)))
 
 
 def _components(links: DataFrame) -> DataFrame:
@@ -65,7 +60,7 @@ def _components(links: DataFrame) -> DataFrame:
 
 
 def _strays(dealt: DataFrame, links: DataFrame) -> DataFrame:
-    """The members of split groups that the first round did not connect to the core."""
+    """The members of split groups that the first pass did not connect to the core."""
     split = dealt.where("blocks > 1")
     links = join_summary(links, split.select("group").distinct(), "group", "left_semi")
     cores = links.groupBy("group", "root").count()
@@ -91,7 +86,7 @@ def _stray_tiles(dealt: DataFrame, strays: DataFrame) -> DataFrame:
 
 
 def _forests(tiles: DataFrame, linked: Comparison) -> DataFrame:
-    """For each member with a link in its tile, the ``root`` of its tree: an anchor if it has one."""
+    """For each member with a link in its tile, the ``root`` of its tree, if possible an anchor."""
 
     def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, starts in _whole_tiles(batches):

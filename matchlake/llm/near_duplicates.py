@@ -83,13 +83,14 @@ def _linked(docs: DataFrame, sketches: DataFrame, minhash: MinHash, block_docs:
     least_weight = F.lit(1 / block_docs)
     clusters = components_within_groups(
         sketches.select(F.explode("bands").alias("group"), "doc_id", least_weight.alias("weight")),
-        sketches.selectExpr("doc_id", "signature AS content"),
+        lambda places: places.join(sketches.selectExpr("doc_id", "signature AS content"), "doc_id"),
         minhash.may_be_linked,
     )
     suspects = clusters.toDF("doc_id", "group").join(sketches["doc_id", "n_shingles"], "doc_id")
     weight = F.greatest(least_weight, F.col("n_shingles") / _BLOCK_SHINGLES)
+    texts = texts_of(docs).toDF("doc_id", "content")
     return components_within_groups(
         suspects.select("group", "doc_id", weight.alias("weight")).distinct(),
-        texts_of(docs).toDF("doc_id", "content"),
+        lambda places: texts.join(broadcast_if_few(places), "doc_id"),
         minhash.are_linked,
     )
