@@ -7,10 +7,12 @@ link for each member. A group that fits one tile is done at once. A larger one t
    connected to the most successful anchor are its *core*, and need no comparison with each other.
 2. The remaining *strays* are compared with every block of the group, so no connection is lost.
 
-A group of copies is all core, and costs time in proportion to its size, spread over all tasks.
+A group of copies is all core, and costs time in proportion to its size, spread over all tasks. In
+a group with many strays the second pass would be quadratic, so its members are first regrouped.
 """
 
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
@@ -22,41 +24,59 @@ from matchlake.operators.joins import join_summary
 from matchlake.session import staged
 
 Comparison = Callable[[pa.Array], np.ndarray]
+Step = Callable[[DataFrame], DataFrame]
 
 # The expected number of anchors in a group of several blocks.
 _ANCHORS = 12
 
+# A group with more blocks of strays than this is regrouped.
+_MAX_STRAY_BLOCKS = 6
+
 
 def components_within_groups(
-    members: DataFrame, with_content: Callable[[DataFrame], DataFrame], linked: Comparison
+    members: DataFrame, with_content: Step, linked: Comparison, regroup: Step
 ) -> DataFrame:
     """The ``component`` (least id) of each ``node`` that has a link in one of its groups.
 
     ``members`` has a ``group``, a ``doc_id`` and its ``weight``, the share of a block it fills.
     ``with_content`` adds to stored rows the ``content`` of their ``doc_id``. ``linked`` takes the
-    contents of a tile and returns the symmetric matrix of their links.
+    contents of a tile and returns the symmetric matrix of their links. ``regroup`` gives stored ids
+    a new ``group``, and must keep together those whose link matters.
     """
+
+    def stage(rows: DataFrame) -> DataFrame:
+        return tables.enter_context(staged(rows))
+
+    def links_among(members: DataFrame, may_regroup: bool) -> DataFrame:
+        dealt = stage(_dealt(members))
+        tile = F.expr("explode(if(anchor, sequence(0, blocks - 1), array(block)))")
+        links = stage(_forests(with_content(dealt).withColumn("tile", tile), linked))
+        strays = stage(_strays(dealt, links))
+        if strays.isEmpty():
+            return links
+        unfinished = stage(_unfinished(dealt, strays))
+        is_crowded = F.col("stray_blocks") > _MAX_STRAY_BLOCKS
+        if may_regroup and not unfinished.where(is_crowded).isEmpty():
+            crowd = stage(unfinished.where(is_crowded).select("doc_id", "weight").distinct())
+            links = links.union(links_among(regroup(crowd).join(crowd, "doc_id"), False))
+            unfinished = unfinished.where(~is_crowded)
+        return links.union(_forests(_stray_tiles(with_content(unfinished)), linked))
+
+    with ExitStack() as tables:
+        links = links_among(members, may_regroup=True).where("doc_id != root")
+        return connected_components(links.selectExpr("doc_id AS source", "root AS target"))
+
+
+def _dealt(members: DataFrame) -> DataFrame:
+    """Each member's ``block``. One that its group is named after is always an anchor."""
     groups = members.groupBy("group").agg(
         F.count("*").alias("size"), F.ceil(F.sum("weight")).alias("blocks")
     )
-    dealt = join_summary(members, groups.where("size > 1"), "group").selectExpr(
-        "group", "doc_id", "blocks", "pmod(xxhash64(doc_id), blocks) AS block",
-        f"blocks > 1 AND pmod(xxhash64(group, doc_id), size) < {_ANCHORS} AS anchor",
+    is_drawn = f"pmod(xxhash64(group, doc_id), size) < {_ANCHORS}"
+    return join_summary(members, groups.where("size > 1"), "group").selectExpr(
+        "group", "doc_id", "weight", "blocks", "pmod(xxhash64(doc_id), blocks) AS block",
+        f"blocks > 1 AND (doc_id = group OR {is_drawn}) AS anchor",
     )
-    with staged(dealt) as dealt:
-        tiles = with_content(dealt).withColumn(
-            "tile", F.expr("explode(if(anchor, sequence(0, blocks - 1), array(block)))")
-        )
-        with staged(_forests(tiles, linked)) as links, staged(_strays(dealt, links)) as strays:
-            if strays.isEmpty():
-                return _components(links)
-            with staged(_stray_tiles(dealt, strays)) as tiles:
-                return _components(links.union(_forests(with_content(tiles), linked)))
-
-
-def _components(links: DataFrame) -> DataFrame:
-    edges = links.where("doc_id != root").selectExpr("doc_id AS source", "root AS target")
-    return connected_components(edges)
 
 
 def _strays(dealt: DataFrame, links: DataFrame) -> DataFrame:
@@ -69,20 +89,23 @@ def _strays(dealt: DataFrame, links: DataFrame) -> DataFrame:
     return split.join(in_core, ["group", "doc_id"], "left_anti").select("group", "doc_id")
 
 
-def _stray_tiles(dealt: DataFrame, strays: DataFrame) -> DataFrame:
-    """Tiles that bring each block of a group's strays together with each block of the group."""
+def _unfinished(dealt: DataFrame, strays: DataFrame) -> DataFrame:
+    """The members of groups with strays, and how many blocks the strays of their group fill."""
     marked = dealt.where("blocks > 1").join(
         strays.withColumn("stray", F.lit(True)), ["group", "doc_id"], "left"
     )
     shares = marked.groupBy("group").agg(
         F.expr("ceil(max(blocks) * (count(stray) / count(*))) AS stray_blocks")
     )
+    return join_summary(marked, shares.where("stray_blocks > 0"), "group")
+
+
+def _stray_tiles(unfinished: DataFrame) -> DataFrame:
+    """Tiles that bring each block of a group's strays together with each block of the group."""
     as_member = "transform(sequence(0, stray_blocks - 1), other -> other * blocks + block)"
     own_row = "pmod(xxhash64(doc_id, group), stray_blocks) * blocks"
     as_stray = f"if(stray, sequence({own_row}, {own_row} + blocks - 1), array())"
-    return join_summary(marked, shares.where("stray_blocks > 0"), "group").selectExpr(
-        "group", "doc_id", "anchor", f"explode(array_union({as_member}, {as_stray})) AS tile"
-    )
+    return unfinished.withColumn("tile", F.expr(f"explode(array_union({as_member}, {as_stray}))"))
 
 
 def _forests(tiles: DataFrame, linked: Comparison) -> DataFrame:

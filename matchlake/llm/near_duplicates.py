@@ -6,7 +6,8 @@
    whose estimated similarity could mean a link form clusters.
 3. Only the texts of such clusters are shuffled, and compared exactly.
 
-Neither comparison lists pairs, and both split large groups (see ``group_links``).
+Neither comparison lists pairs, and both split large groups (see ``group_links``). Crowds that only
+share boilerplate are taken apart first (see ``prefix_filter``).
 """
 
 from collections.abc import Iterator
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from matchlake.llm.group_links import components_within_groups
 from matchlake.llm.minhash import MinHash
 from matchlake.llm.placement import broadcast_if_few, keep_documents
+from matchlake.llm.prefix_filter import groups_by_rare_shingles
 from matchlake.llm.tasks import in_portions, texts_of
 from matchlake.operators.joins import join_summary
 from matchlake.session import materialize, staged
@@ -80,17 +82,21 @@ def _copies(sketches: DataFrame) -> DataFrame:
 
 
 def _linked(docs: DataFrame, sketches: DataFrame, minhash: MinHash, block_docs: int) -> DataFrame:
+    def with_signature(rows: DataFrame) -> DataFrame:
+        return rows.join(sketches.selectExpr("doc_id", "signature AS content"), "doc_id")
+
+    def with_text(rows: DataFrame) -> DataFrame:
+        return texts_of(docs).toDF("doc_id", "content").join(broadcast_if_few(rows), "doc_id")
+
+    def regroup(ids: DataFrame) -> DataFrame:
+        return groups_by_rare_shingles(with_text(ids).selectExpr("doc_id", "content text"), minhash)
+
     least_weight = F.lit(1 / block_docs)
-    clusters = components_within_groups(
-        sketches.select(F.explode("bands").alias("group"), "doc_id", least_weight.alias("weight")),
-        lambda places: places.join(sketches.selectExpr("doc_id", "signature AS content"), "doc_id"),
-        minhash.may_be_linked,
+    buckets = sketches.select(
+        F.explode("bands").alias("group"), "doc_id", least_weight.alias("weight")
     )
+    clusters = components_within_groups(buckets, with_signature, minhash.may_be_linked, regroup)
     suspects = clusters.toDF("doc_id", "group").join(sketches["doc_id", "n_shingles"], "doc_id")
     weight = F.greatest(least_weight, F.col("n_shingles") / _BLOCK_SHINGLES)
-    texts = texts_of(docs).toDF("doc_id", "content")
-    return components_within_groups(
-        suspects.select("group", "doc_id", weight.alias("weight")).distinct(),
-        lambda places: texts.join(broadcast_if_few(places), "doc_id"),
-        minhash.are_linked,
-    )
+    suspects = suspects.select("group", "doc_id", weight.alias("weight")).distinct()
+    return components_within_groups(suspects, with_text, minhash.are_linked, regroup)

@@ -7,7 +7,9 @@ import pytest
 
 from matchlake.llm.minhash import MinHash
 from matchlake.llm.near_duplicates import drop_near_duplicates, near_duplicates
+from matchlake.llm.prefix_filter import groups_by_rare_shingles
 from matchlake.llm.queries import NEAR_DUPLICATE_DOCUMENTS_SQL, near_duplicate_documents
+from tests.brute_force import grouped
 from tests.llm.texts import changed, documents, odd_rows, prose, words_of
 from tests.support import assert_rows, tuples_of
 
@@ -69,6 +71,29 @@ def test_groups_of_many_blocks_lose_no_link(spark):
     assert_rows(near_duplicates(documents(spark, rows), block_docs=16), expected)
 
 
+def boilerplate_crowd() -> list[tuple]:
+    """Texts that share 100 words. Only twins, and those that add very little, are linked."""
+    shared = prose("boilerplate", 100)
+    texts = [shared + prose(n, 25 + n % 10) for n in range(150)]
+    texts += [changed(words, 110) for words in texts[:10]]
+    return numbered(texts + [shared + prose(-n, own) for n, own in enumerate([0, 20, 24, 24], 1)])
+
+
+def test_rare_shingles_bring_only_linked_texts_of_a_crowd_together(spark):
+    rows = boilerplate_crowd()
+    found = tuples_of(groups_by_rare_shingles(documents(spark, rows), MinHash()))
+    groups = grouped(found, lambda member: member[1]).values()
+    expected = grouped(by_brute_force(rows, 5, 80), lambda doc: doc["component_id"]).values()
+    assert sorted([doc_id for doc_id, _ in group] for group in groups) == sorted(
+        sorted(doc["doc_id"] for doc in group) for group in expected if len(group) > 1
+    )
+
+
+def test_a_crowd_with_shared_boilerplate_loses_no_link(spark):
+    rows = boilerplate_crowd()
+    assert_rows(near_duplicates(documents(spark, rows), block_docs=4), by_brute_force(rows, 5, 80))
+
+
 def test_dropping_keeps_one_row_of_each_group_with_its_columns(spark):
     words = prose("drop", 100)
     docs = documents(spark, [*[(3, words)] * 2, (4, changed(words, 0)), (5, None), (None, "b")])
