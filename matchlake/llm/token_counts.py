@@ -5,6 +5,7 @@ takes the state in which it is entered to the state in which it is left and the
 Composing such maps is associative, so a parallel prefix scan yields the count after every chunk.
 """
 
+from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -20,6 +21,9 @@ _CHUNK_WIDTH = 256
 # The symbols before a chunk that are read to guess the state in which it is entered.
 _LOOK_BACK = 24
 
+# The entries that a map gains from its neighbour alone, before the true one is sought.
+_GUESSED_ENTRIES = 3
+
 
 def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """``doc_id``, ``n_bytes`` (UTF-8) and ``n_tokens`` for every row, in one pass with no shuffle.
@@ -60,7 +64,8 @@ def _state_maps(transducer: Transducer, chunks: np.ndarray) -> tuple[np.ndarray,
     """For each chunk and each of its entry states, the next chunk's entry and the tokens emitted.
 
     A map is needed only for the states in which the chunk before can end. Each chunk begins with
-    one guessed entry, and gains another for as long as its predecessor has an exit that it lacks.
+    one guessed entry, and gains another if its predecessor has an exit that it lacks. That settles
+    ordinary text at once. Maps that are still incomplete after a few turns get their true entry.
     """
     guesses = np.full(len(chunks), START, np.int64)
     guesses[1:] = transducer.run(guesses[1:], chunks[:-1, -_LOOK_BACK:])[0]
@@ -72,13 +77,40 @@ def _state_maps(transducer: Transducer, chunks: np.ndarray) -> tuple[np.ndarray,
         entries.append(unread)
         exits.append(left_in)
         counts.append(emitted)
+        if len(entries) > _GUESSED_ENTRIES:
+            break
         arriving = np.concatenate([[-1], left_in[:-1]])
         unread = np.where((arriving == entries).any(axis=0), -1, arriving)
+        if len(entries) == _GUESSED_ENTRIES and (unread >= 0).any():
+            unread = _missing_entries(transducer, chunks, entries, exits)
     next_entries = np.roll(np.column_stack(entries), -1, axis=0)
     leads_to = [(state[:, None] == next_entries).argmax(axis=1) for state in exits]
     return np.column_stack(leads_to), np.column_stack(counts)
 
 
+def _missing_entries(
+    transducer: Transducer, chunks: np.ndarray, entries: list[np.ndarray], exits: list[np.ndarray]
+) -> np.ndarray:
+    """The state in which each chunk is truly entered, or -1 where its map has that state.
+
+    Inside a long repetition, such as a line of dashes, the state depends on where that began, so
+    no look back can guess it. Its chunks repeat as well, and only the distinct ones are read.
+    """
+
+    @cache
+    def exit_of(state: int, chunk: bytes) -> int:
+        return transducer.run(np.array([state]), np.frombuffer(chunk, chunks.dtype)[None])[0].item()
+
+    missing, state = np.full(len(chunks), -1, np.int64), START
+    maps = zip(np.column_stack(entries).tolist(), np.column_stack(exits).tolist())
+    for number, (known, left_in) in enumerate(maps):
+        if state in known:
+            state = left_in[known.index(state)]
+        else:
+            missing[number], state = state, exit_of(state, chunks[number].tobytes())
+    return missing
+
+
 def _compose_prefixes(leads_to: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The tokens emitted up to the end of each chunk. Every step doubles what a map spans."""
     span = 1

@@ -1,3 +1,5 @@
+from unittest.mock import Mock
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -43,6 +45,14 @@ def test_a_small_table_and_few_states_change_no_count(path, library_count):
         assert scan_counts(cramped, [text], 64).tolist() == [library_count(text)]
 
 
+@pytest.mark.parametrize("unit", ["a", "-", "ha", "abc", " ", "7", "🙂"])
+def test_a_long_repetition_takes_few_passes(transducer, library_count, unit):
+    texts = [f"{lead} {unit * 30_000} end" for lead in ("b", "bb")]
+    watched = Mock(wraps=transducer)
+    assert scan_counts(watched, texts).tolist() == list(map(library_count, texts))
+    assert watched.run.call_count < 30
+
+
 def test_odd_rows(spark, path, library_count):
     assert_rows(count_tokens(documents(spark, odd_rows()), path), [
         {"doc_id": doc_id, "n_bytes": len((text or "").encode()), "n_tokens": library_count(text)}
