@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.llm.tasks import per_text, per_worker
-from matchlake.llm.transducer import START, Transducer, require_supported
+from matchlake.llm.tokenizer_rules import PAST_END, rules_for
+from matchlake.llm.transducer import START, Transducer
 
 _CHUNK_WIDTH = 256
 
@@ -28,15 +29,16 @@ _GUESSED_ENTRIES = 3
 def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """``doc_id``, ``n_bytes`` (UTF-8) and ``n_tokens`` for every row, in one pass with no shuffle.
 
-    ``tokenizer_path`` is a ``tokenizers`` file of a lower-casing BPE with word-end marks; other
-    kinds raise ``ValueError``. The count is that library's, with no token added or cut off. The
-    string of a special token counts as one token.
+    ``tokenizer_path`` is a ``tokenizers`` file of a byte-level BPE, either plain or lower-casing
+    with word-end marks; other kinds raise ``ValueError``. The count is that library's, with no
+    token added or cut off. The string of a special token counts as one token.
 
     A null or empty text has 0 bytes and 0 tokens, and a long one is counted whole. Rows are
     independent: null ids and repeated rows come back as they are, and no rows give no rows.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    require_supported(definition)
+    # An unsupported file is refused here, before any task starts.
+    rules_for(definition)
     transducer = per_worker(docs.sparkSession, Transducer, definition)
 
     def count(texts: pa.Array) -> pa.Array:
@@ -50,11 +52,11 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
 
 def scan_counts(transducer: Transducer, texts: list[str], width: int = _CHUNK_WIDTH) -> np.ndarray:
-    """The tokens of each text. Spaces fill its last chunk, and return to the start state."""
+    """The tokens of each text. The filling of its last chunk returns to the start state."""
     transducer.trim()
     texts = [transducer.input_for(text) for text in texts]
     chunk_counts = [len(text) // width + 1 for text in texts]
-    padded = "".join(text.ljust(count * width) for text, count in zip(texts, chunk_counts))
+    padded = "".join(text.ljust(n * width, PAST_END) for text, n in zip(texts, chunk_counts))
     chunks = np.frombuffer(padded.encode("utf-32-le", "surrogatepass"), "<u4").reshape(-1, width)
     emitted_so_far = _compose_prefixes(*_state_maps(transducer, chunks))
     return np.diff(emitted_so_far[np.cumsum(chunk_counts) - 1], prepend=0)

@@ -1,155 +1,23 @@
-"""A BPE tokenizer with word-end marks, compiled into a deterministic counting transducer.
+"""A BPE tokenizer, compiled into a deterministic counting transducer.
 
-The transducer reads code points. A state is the kind of piece being read, and those of its last
-bytes whose tokens can still change. A transition is annotated with the number of tokens that it
-makes final. BPE looks ahead a bounded distance, so the states are finite, but far too many to list.
-Like a lazy regular expression engine, this compiles a transition when a text first takes it.
+The transducer reads code points, and each transition is annotated with the number of tokens that it
+makes final (see ``tokenizer_rules``). BPE looks ahead a bounded distance, so the states are finite,
+but far too many to list. Like a lazy regular expression engine, this compiles a transition when a
+text first takes it.
 """
 
 import json
 import re
-import unicodedata
-from itertools import accumulate
 
 import numpy as np
-from tokenizers import Tokenizer, normalizers
 
+from matchlake.llm.tokenizer_rules import NO_PIECE, SPECIAL, rules_for
 from matchlake.llm.words import GOLDEN
 
 START = 0
 
-# The splitting rules that the transducer implements, as a tokenizer file states them.
-_CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
-_PIECES = "|".join([*_CONTRACTIONS, r"[\p{L}]+", r"[\p{N}]", r"[^\s\p{L}\p{N}]+"])
-_NORMALIZERS = [
-    {"type": "NFC"},
-    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-    {"type": "Lowercase"},
-]
-
-# The kinds of piece. A state is written as its kind, followed by its unsettled bytes.
-_NO_PIECE, _LETTERS, _DIGIT, _SIGNS, _CONTRACTION = " a0!'"
-
-# A surrogate, which no text holds, stands for a special token.
-_SPECIAL = "\ud800"
-
 _CODE_POINT_BITS = 21
 _COUNT_BITS = 16
-_NO_MERGE = 1 << 30
-
-
-def require_supported(definition: str) -> None:
-    """Raise ``ValueError`` unless the tokenizer file follows the rules that are compiled here."""
-    spec = json.loads(definition)
-    model, splitters = spec["model"], (spec["pre_tokenizer"] or {}).get("pretokenizers", [])
-    flags = ("single_word", "lstrip", "rstrip", "normalized")
-    if not (
-        model["type"] == "BPE"
-        and model["end_of_word_suffix"]
-        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges")))
-        and (spec["normalizer"] or {}).get("normalizers") == _NORMALIZERS
-        and [step["type"] for step in splitters] == ["Split", "ByteLevel"]
-        and splitters[0]["pattern"] == {"Regex": _PIECES}
-        and not (splitters[1]["use_regex"] or splitters[1]["add_prefix_space"])
-        and not any(token[flag] for token in spec["added_tokens"] for flag in flags)
-    ):
-        raise ValueError("Only a lower-casing byte BPE with word-end marks can be compiled.")
-
-
-class _Rules:
-    """The transition function, on states that are written as strings."""
-
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        model = json.loads(self._tokenizer.to_str())["model"]
-        self._word_end = model["end_of_word_suffix"]
-        self._ranks = {tuple(pair): rank for rank, pair in enumerate(model["merges"])}
-        tokens = {token.removesuffix(self._word_end) for token in model["vocab"]}
-        self._token_starts = {token[:end + 1] for token in tokens for end in range(len(token))}
-        self.forget()
-
-    def forget(self) -> None:
-        self._characters: dict[str, list[tuple[str, str]]] = {}
-        self._boundaries: dict[str, int] = {}
-
-    def step(self, state: str, character: str) -> tuple[str, int]:
-        """The next state, and the number of tokens that become final on the way."""
-        if character == _SPECIAL:
-            return _NO_PIECE, self._read(state, _NO_PIECE, "")[1] + 1
-        if character not in self._characters:
-            normalized = self._tokenizer.normalizer.normalize_str(character)
-            self._characters[character] = [self._classify(part) for part in normalized]
-        total = 0
-        for kind, spelling in self._characters[character]:
-            state, emitted = self._read(state, kind, spelling)
-            total += emitted
-        return state, total
-
-    def _classify(self, character: str) -> tuple[str, str]:
-        """A character's kind and bytes. Asking the library keeps to its version of Unicode."""
-        split = self._tokenizer.pre_tokenizer.pre_tokenize_str
-        alone = split(character)
-        if not alone:
-            return _NO_PIECE, ""
-        joined = (kind for kind in (_LETTERS, _SIGNS) if len(split(kind + character)) == 1)
-        return next(joined, _DIGIT), alone[0][0]
-
-    def _read(self, state: str, kind: str, spelling: str) -> tuple[str, int]:
-        piece, pending = state[0], state[1:]
-        if piece == _CONTRACTION:
-            return self._after_apostrophe(pending, kind, spelling)
-        if piece == kind and kind in (_LETTERS, _SIGNS):
-            return self._settle(kind, pending + spelling)
-        opened = _CONTRACTION if spelling == "'" else kind
-        return opened + spelling, self._count_to_end(pending)
-
-    def _after_apostrophe(self, pending: str, kind: str, spelling: str) -> tuple[str, int]:
-        longer = pending + spelling
-        if longer in _CONTRACTIONS:
-            return _NO_PIECE, self._count_to_end(longer)
-        if spelling and any(contraction.startswith(longer) for contraction in _CONTRACTIONS):
-            return _CONTRACTION + longer, 0
-        if pending == "'":
-            return self._read(_SIGNS + pending, kind, spelling)
-        state, emitted = self._read(_LETTERS + pending[1:], kind, spelling)
-        return state, self._count_to_end("'") + emitted
-
-    def _settle(self, kind: str, pending: str) -> tuple[str, int]:
-        """Emit the leading tokens that no continuation of the piece can change.
-
-        The token that holds the last byte begins at some cut, and BPE encodes what precedes a
-        token boundary as if nothing followed. So a boundary that all possible cuts share is final.
-        """
-        shared = -1
-        for cut in range(len(pending)):
-            if pending[cut:] in self._token_starts:
-                shared &= self._boundary_bits(pending[:cut])
-                if shared == 1:
-                    break
-        return kind + pending[shared.bit_length() - 1:], shared.bit_count() - 1
-
-    def _boundary_bits(self, text: str) -> int:
-        bits = self._boundaries.get(text)
-        if bits is None:
-            ends = accumulate(map(len, self._merge(list(text))), initial=0)
-            bits = self._boundaries[text] = sum(1 << end for end in ends)
-        return bits
-
-    def _count_to_end(self, pending: str) -> int:
-        return len(self._merge([*pending[:-1], pending[-1] + self._word_end])) if pending else 0
-
-    def _merge(self, parts: list[str]) -> list[str]:
-        rank_of = self._ranks.get
-        ranks = [rank_of(pair, _NO_MERGE) for pair in zip(parts, parts[1:])]
-        while ranks and (best := min(ranks)) != _NO_MERGE:
-            at = ranks.index(best)
-            parts[at] += parts.pop(at + 1)
-            del ranks[at]
-            if at:
-                ranks[at - 1] = rank_of((parts[at - 1], parts[at]), _NO_MERGE)
-            if at < len(ranks):
-                ranks[at] = rank_of((parts[at], parts[at + 1]), _NO_MERGE)
-        return parts
 
 
 class Transducer:
@@ -160,16 +28,16 @@ class Transducer:
     """
 
     def __init__(self, definition: str, max_states: int = 600_000, table_bits: int = 22):
-        self._rules = _Rules(definition)
+        self._rules = rules_for(definition)(definition)
         self._max_states, self._table_bits = max_states, table_bits
         specials = [token["content"] for token in json.loads(definition)["added_tokens"]]
-        longest_first = sorted([*specials, _SPECIAL], key=len, reverse=True)
+        longest_first = sorted([*specials, SPECIAL], key=len, reverse=True)
         self._specials = re.compile("|".join(map(re.escape, longest_first)))
         self._reset()
 
     def _reset(self) -> None:
         self._rules.forget()
-        self._states, self._numbers = [_NO_PIECE], {_NO_PIECE: START}
+        self._states, self._numbers = [NO_PIECE], {NO_PIECE: START}
         self._table = np.full((1 << self._table_bits, 2), -1, np.int64)
 
     def trim(self) -> None:
@@ -179,11 +47,7 @@ class Transducer:
 
     def input_for(self, text: str) -> str:
         """The text with one symbol for each special token, and with what lies between composed."""
-        compose = normalizers.NFC().normalize_str
-        return _SPECIAL.join(
-            part if unicodedata.is_normalized("NFC", part) else compose(part)
-            for part in self._specials.split(text)
-        )
+        return SPECIAL.join(map(self._rules.composed, self._specials.split(text)))
 
     def run(self, states: np.ndarray, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Read each row of code points from its state. Gives the last states and token counts."""

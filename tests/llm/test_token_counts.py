@@ -3,7 +3,7 @@ from unittest.mock import Mock
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from matchlake.llm.queries import COUNTING_TOKENIZER, ENCODING_TOKENIZER, document_token_counts
 from matchlake.llm.token_counts import count_tokens, scan_counts
@@ -11,12 +11,15 @@ from matchlake.llm.transducer import Transducer
 from tests.llm.texts import ODD_TEXTS, documents, odd_rows
 from tests.support import assert_rows
 
-FRAGMENTS = [*"'stremvld1!? \né日", "ing", "the", "́", "<|endoftext|>", "aaaaaaaaa", "....."]
+FRAGMENTS = [
+    *"'stremvld1!? \n\t\u3000é日Ġ", "ing", "the", "́", "<|endoftext|>", "aaaaaaaaa", ".....", "2023",
+    "  ", "\n\n",
+]
 
 
-@pytest.fixture(scope="module")
-def path(tokenizer_dir):
-    return tokenizer_dir / COUNTING_TOKENIZER
+@pytest.fixture(scope="module", params=[COUNTING_TOKENIZER, ENCODING_TOKENIZER])
+def path(tokenizer_dir, request):
+    return tokenizer_dir / request.param
 
 
 @pytest.fixture(scope="module")
@@ -64,13 +67,17 @@ def test_no_rows(spark, path):
     assert count_tokens(documents(spark, []), path).collect() == []
 
 
-def test_another_kind_of_tokenizer_is_refused(spark, tokenizer_dir):
+def test_another_kind_of_tokenizer_is_refused(spark, path, tmp_path):
+    tokenizer = Tokenizer.from_file(str(path))
+    tokenizer.normalizer = normalizers.NFKD()
+    tokenizer.save(str(tmp_path / "other.json"))
     with pytest.raises(ValueError):
-        count_tokens(documents(spark, []), tokenizer_dir / ENCODING_TOKENIZER)
+        count_tokens(documents(spark, []), tmp_path / "other.json")
 
 
-def test_sample_corpus(spark, corpus_dir, corpus, library_count):
-    counts = [library_count(doc["text"]) for doc in corpus]
+def test_sample_corpus(spark, corpus_dir, corpus, tokenizer_dir):
+    tokenizer = Tokenizer.from_file(str(tokenizer_dir / COUNTING_TOKENIZER))
+    counts = [len(tokenizer.encode(doc["text"], add_special_tokens=False)) for doc in corpus]
     assert_rows(document_token_counts(spark, corpus_dir), [
         {**doc, "n_bytes": len(doc["text"].encode()), "n_tokens": n, "over_limit": n > 2048}
         for doc, n in zip(corpus, counts)
