@@ -23,6 +23,7 @@ from matchlake.session import materialize, small_table
 
 UNDETERMINED = "und"
 
+_LETTER = r"\pL"
 _LONGEST_NGRAM = 5
 
 # Level 0 holds the words, and level n the n-grams.
@@ -92,7 +93,7 @@ class LanguageModel:
     def identify(self, texts: pa.Array) -> pa.Array:
         names = np.full(len(texts), UNDETERMINED, object)
         confidence = np.zeros(len(texts))
-        lettered = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+        lettered = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
         if self.languages:
             words = alphabet_words(texts.filter(lettered), self.word_characters)
             once, hashes, numbers = _distinct(words)
@@ -203,6 +204,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.3) -> DataFrame:
-    """The documents, with all their columns, whose language is found with ``min_score`` or more."""
+    """The documents, with all their columns, whose language is found with ``min_score`` or more.
+
+    Texts that are null or have no letter always go. A model that knows no language has no ground
+    to reject the others, so they stay.
+    """
+    if not model.languages:
+        return docs.where(F.col("text").rlike(_LETTER))
     found = _prediction(docs, model)
     return docs.where((found["lang_pred"] != UNDETERMINED) & (found["score"] >= min_score))

@@ -100,3 +100,8 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, corpus_dir, corpus):
     held_out = [doc for doc in corpus if found[doc["doc_id"]]["held_out"]]
     right = [found[doc["doc_id"]]["lang_pred"] == doc["lang"] for doc in held_out]
     assert len(right) > 200 and np.mean(right) > 0.97
+
+
+def test_without_labels_only_texts_without_letters_are_rejected(spark):
+    docs = labelled(spark, [(1, "ελλάς", None), (2, "12 !", None), (3, None, None)])
+    assert tuples_of(keep_identified(docs, fit_language_model(docs)), "doc_id") == [(1,)]
