@@ -5,13 +5,75 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from matchlake.llm.queries import ENCODING_TOKENIZER
 from matchlake.llm.token_files import read_token_files
-from tests.llm.texts import changed, prose
-from tests.support import rows_of
+from tests.llm.texts import changed, documents, prose
+from tests.support import rows_of, tuples_of
+
+STAGES = dict(corpus_pipeline.STAGES)
+COLUMNS = ", lang string, source string, n_chars bigint"
+
+# Made up for the tests: a null in every column, empty and very long texts, a tie and a repeat.
+ITEM, LONG = prose("item", 30), prose("long", 30_000)
+ODD_ROWS = [
+    (1, None, "en", "a", 0),
+    (2, "", "en", "a", 0),
+    (3, prose(3, 40), None, "a", None),
+    (4, prose(4, 40), "en", None, 0),
+    (None, prose("no id", 40), "en", "b", 0),
+    *[(5, prose(5, 40), "en", "b", 0)] * 2,
+    (6, prose(5, 40), "en", "b", 0),
+    (7, LONG, "en", "a", 0),
+    (8, LONG + ITEM, "en", "b", 0),
+]
+
+
+@pytest.fixture(scope="module")
+def odd_benchmark_dir(tmp_path_factory):
+    folder, item = tmp_path_factory.mktemp("odd"), " ".join(ITEM)
+    items = pa.table({"item_id": [None, 1, 1, 2, 3], "text": [item, item, item, None, ""]})
+    pq.write_table(items, folder / "benchmark.parquet")
+    return str(folder)
+
+
+def ids_of(frame) -> Counter:
+    return Counter(doc_id for doc_id, in tuples_of(frame, "doc_id"))
+
+
+@pytest.mark.parametrize("name, dropped", [
+    ("language_id", [1, 2]), ("near_duplicates", [5, 6, 8]), ("decontamination", [8]),
+])
+def test_a_filter_drops_just_the_odd_rows_that_it_should(spark, odd_benchmark_dir, name, dropped):
+    docs = documents(spark, ODD_ROWS, COLUMNS)
+    kept = STAGES[name](spark, docs, odd_benchmark_dir)
+    assert kept.dtypes == docs.dtypes
+    assert ids_of(kept) == Counter(row[0] for row in ODD_ROWS) - Counter(dropped)
+
+
+def test_odd_rows_are_mixed(spark, odd_benchmark_dir):
+    docs = documents(spark, ODD_ROWS, COLUMNS)
+    mixed = corpus_pipeline.mix(spark, docs, odd_benchmark_dir)
+    copies = ids_of(mixed)
+    assert mixed.dtypes == docs.dtypes
+    assert (copies[1], copies[2], copies[4]) == (1, 1, 3)
+    assert copies[5] in (2, 4, 6) and copies[None] in (1, 2, 3)
+
+
+def test_odd_rows_are_encoded(spark, odd_benchmark_dir):
+    listing = corpus_pipeline.encode(spark, documents(spark, ODD_ROWS, COLUMNS), odd_benchmark_dir)
+    starts, ids, sizes = zip(*tuples_of(listing, "start", "doc_id", "n_tokens"))
+    assert ids == (None, 1, 2, 3, 4, 5, 5, 6, 7, 8)
+    assert starts == (0, *accumulate(sizes[:-1]))
+    assert sizes[1] == sizes[2] == 1 and sizes[-2] > len(LONG)
+
+
+@pytest.mark.parametrize("name", STAGES)
+def test_no_rows(spark, odd_benchmark_dir, name):
+    assert STAGES[name](spark, documents(spark, [], COLUMNS), odd_benchmark_dir).collect() == []
 
 
 def test_every_stage_takes_effect(spark, tmp_path, tokenizer_dir):
