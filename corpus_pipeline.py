@@ -1,7 +1,8 @@
 """From raw documents to token files: identify, deduplicate, decontaminate, mix and encode.
 
 A stage takes the session, all that the stage before it kept, and the folder of input tables. All
-but the last return documents with their columns unchanged.
+but the last return documents with their columns unchanged, further columns of any name included.
+Every stage reads texts of any length whole, and gives no rows for no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,29 +16,50 @@ from matchlake.session import successive_tables
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose text is in none of the languages learned from the labelled ones."""
+    """Drop documents whose text is in none of the languages learned from the labelled ones.
+
+    Null and empty texts go, like all without a letter. A row with a null ``lang`` or id teaches
+    nothing but is judged like the others, and so is each repeat of a row. If no row has a label,
+    all texts with a letter stay.
+    """
     return keep_identified(docs, fit_language_model(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group that is linked by 80% of five-word shingles in common."""
+    """Keep the first of each group that is linked by 80% of five-word shingles in common.
+
+    The least id is the first, and of repeated rows one stays. Null and empty texts, and rows
+    without an id, are linked with nothing.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that leak an item of ``benchmark``."""
+    """Drop documents that leak an item of ``benchmark``.
+
+    Null and empty texts or items are no leak, so with no items all rows stay. Rows with the same
+    id, null included, stay or go together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat documents until the sources have their target shares of the words."""
+    """Drop and repeat documents until the sources have their target shares of the words.
+
+    A null source is a source of its own. A null or empty text has no words and stays once. Rows
+    with the same id and source, null included, are copied equally often. A hash of the id decides
+    between documents of equal size.
+    """
     return mix_sources(docs, SOURCE_WEIGHTS)
 
 
 def encode(
     spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write every copy as token ids, and list where each one is."""
+    """Write every copy as token ids, and list where each one is.
+
+    A null or empty text is just the end id. Null ids come first, and copies lie side by side.
+    """
     return encode_and_list(docs, output_dir)
 
 
