@@ -1,8 +1,9 @@
 """What all loads share: parse and check a set of files once, before anything is written."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +13,11 @@ from matchlake.folders import Folder
 from matchlake.functions.records import fault_summary
 from matchlake.operators.merge import repeated_keys
 from matchlake.operators.ranking import latest_per_key, latest_per_known_key
-from matchlake.session import staged
-from matchlake.sources.payloads import checked, is_sound, stored_fields, typed_records
-from matchlake.sources.snapshots import RECORD_ORDER
+from matchlake.session import in_parallel, staged
+from matchlake.sources.payloads import (
+    build_expressions, checked, is_sound, stored_fields, typed_records,
+)
+from matchlake.sources.snapshots import RECORD_ORDER, current_files
 from matchlake.sources.warehouse import Change, Warehouse
 
 FILE_COLUMNS = ["path", "entity_id", "file_time"]
@@ -90,3 +93,15 @@ def checked_batch(files: DataFrame, folder: Folder) -> Iterator[Batch]:
     )
     with staged(rows) as stored:
         yield Batch(folder, stored)
+
+
+def current_batch(warehouse: Warehouse, folder: Folder) -> AbstractContextManager[Batch]:
+    """The ``checked_batch`` of the files of ``folder`` that the next load takes.
+
+    Building the checks takes a thousand calls into the JVM, which are made while Spark chooses.
+    """
+    files, _ = in_parallel(
+        warehouse.spark,
+        [partial(current_files, warehouse, [folder]), partial(build_expressions, folder)],
+    )
+    return checked_batch(files, folder)

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from matchlake import schemas
 from matchlake.folders import HEROES
 from matchlake.operators.ordered import with_sequence
-from matchlake.plans.batches import checked_batch
-from matchlake.sources.snapshots import current_files
+from matchlake.plans.batches import current_batch
 from matchlake.sources.warehouse import DEFAULT_RUN_TIME, Replace, Warehouse
 
 STEP = "load_heroes"
@@ -16,7 +15,7 @@ STEP = "load_heroes"
 
 def replace_heroes(warehouse: Warehouse) -> bool:
     """Replace both tables, and tell whether that happened. A faulty list leaves them alone."""
-    with checked_batch(current_files(warehouse, [HEROES]), HEROES) as batch:
+    with current_batch(warehouse, HEROES) as batch:
         batch.require_a_file()
         changes = batch.log_entries(warehouse, STEP)
         is_accepted = batch.rejected().isEmpty()

@@ -17,9 +17,8 @@ from matchlake import folders
 from matchlake.folders import Folder
 from matchlake.operators.merge import fill_surrogate_keys, upserted_rows
 from matchlake.operators.unions import union_all
-from matchlake.plans.batches import Batch, checked_batch
+from matchlake.plans.batches import Batch, current_batch
 from matchlake.sources.registry import register_stored_ids, registration
-from matchlake.sources.snapshots import current_files
 from matchlake.sources.warehouse import DEFAULT_RUN_TIME, Merge, Warehouse
 
 
@@ -68,7 +67,7 @@ class TableLoad:
 
         With ``register``, the same commit registers the ids of the merged table.
         """
-        with checked_batch(current_files(warehouse, [self.folder]), self.folder) as batch:
+        with current_batch(warehouse, self.folder) as batch:
             if not self.folder.ids:
                 batch.require_a_file()
             if all_or_nothing:

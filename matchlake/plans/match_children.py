@@ -15,8 +15,7 @@ from matchlake.folders import MATCHES
 from matchlake.functions.json_values import object_elements, opening_character
 from matchlake.functions.records import RecordSchema
 from matchlake.operators.unions import stack
-from matchlake.plans.batches import checked_batch
-from matchlake.sources.snapshots import current_files
+from matchlake.plans.batches import current_batch
 from matchlake.sources.warehouse import DEFAULT_RUN_TIME, Merge, Warehouse
 
 SPLIT_STEP = "load_match_children"
@@ -65,7 +64,7 @@ def _child_rows(matches: DataFrame, array: str) -> DataFrame:
 
 def split_matches(warehouse: Warehouse, all_or_nothing: bool = False) -> None:
     """Load all five child tables from the current match documents, in one commit."""
-    with checked_batch(current_files(warehouse, [_DOCUMENTS]), _DOCUMENTS) as batch:
+    with current_batch(warehouse, _DOCUMENTS) as batch:
         if all_or_nothing:
             batch.require_clean()
         matches = batch.last_records()

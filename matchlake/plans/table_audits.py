@@ -11,13 +11,12 @@ from matchlake.functions.json_values import parse_value
 from matchlake.operators.constraints import constraint_violations
 from matchlake.operators.merge import without_keys
 from matchlake.operators.unions import stack, union_all
-from matchlake.plans.batches import checked_batch
+from matchlake.plans.batches import current_batch
 from matchlake.plans.facts import SERIES_FACT_KEY
 from matchlake.plans.loads import TABLE_LOADS, TableLoad
 from matchlake.schemas import scalar_fields
 from matchlake.session import in_parallel, materialize
 from matchlake.sources.registry import REGISTRY_KEY
-from matchlake.sources.snapshots import current_files
 from matchlake.sources.warehouse import Warehouse
 
 # The constraints of each table, as arguments of ``constraint_violations``.
@@ -104,7 +103,7 @@ def _pending_changes(warehouse: Warehouse, load: TableLoad) -> DataFrame:
     if nested:
         is_same &= ~F.array_contains(F.zip_with("old.nested", "new.nested", _are_equal_json), False)
     stored = warehouse.read_or_empty(load.table).select(*folder.key, content.alias("old"))
-    with checked_batch(current_files(warehouse, [folder]), folder) as batch:
+    with current_batch(warehouse, folder) as batch:
         incoming = load.incoming_rows(warehouse, batch).select(*folder.key, content.alias("new"))
         compared = incoming.join(stored, list(folder.key), "left").select(is_same.alias("is_same"))
         return materialize(compared.selectExpr(

@@ -76,6 +76,12 @@ def stored_fields(folder: Folder) -> Sequence[Column]:
     return record_columns(F.col("record"), folder.schema, folder.empty_text_is_null)
 
 
+def build_expressions(folder: Folder) -> None:
+    """Build ahead of their use the expressions that check and convert the files of ``folder``."""
+    for build in (_reshaped_records, _faults, typed_records, stored_fields):
+        build(folder)
+
+
 def sound_rows(
     files: DataFrame, folder: Folder, carry: Sequence[str] = (), keep_empty_files: bool = False
 ) -> DataFrame:
