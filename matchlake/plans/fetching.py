@@ -58,6 +58,7 @@ class _Pace:
     def __init__(self, pacing: Pacing, lanes: int):
         self._pacing, self._lanes = pacing, lanes
         self._speed, self._lane_requests = 1.0, _FIRST_WAVE
+        self._was_throttled = False
 
     @property
     def pause_seconds(self) -> float:
@@ -72,12 +73,18 @@ class _Pace:
         return self._lanes * max(min(self._lane_requests, in_time), 1)
 
     def adjust(self, throttled_share: float) -> None:
-        """Slow down to below what got through, or else take a step back toward full speed."""
+        """Slow down to below what got through, or else take a step back toward full speed.
+
+        Throttling that outlasts a slowdown gets both the step and the cut. So a service that
+        refuses a share of the requests at any rate settles the pace, the lower the greater that
+        share, where cuts alone would add up to the longest slowdown.
+        """
         self._lane_requests = 2 * self.wave_size // self._lanes
+        if self._was_throttled or not throttled_share:
+            self._speed = min(self._speed + 0.1, 1.0)
         if throttled_share:
             self._speed = max(self._speed * (1 - throttled_share) ** 2, 1 / _LONGEST_SLOWDOWN)
-        else:
-            self._speed = min(self._speed + 0.1, 1.0)
+        self._was_throttled = bool(throttled_share)
 
 
 def recorded_service(warehouse: Warehouse, is_paced: bool = False) -> Service:
@@ -138,7 +145,7 @@ def fetch(
     pace = _Pace(pacing, service.lanes)
 
     def land(wave: DataFrame, attempt: int) -> DataFrame:
-        answers = _answers(wave.select(*REQUEST_COLUMNS), service, attempt, pace.pause_seconds)
+        answers = _answers(wave, service, attempt, pace.pause_seconds)
         log = Append(warehouse.log_entry(job, answers.drop("body")).rows, next(labels))
         landed = answers.where("path IS NOT NULL").selectExpr(
             "path", "responded_at AS landed_at", "body AS payload"
@@ -154,8 +161,9 @@ def fetch(
             pending = without_keys(pending, made, ["folder", "entity_id"], null_safe=True)
         if attempt > 1:
             service.wait(pacing.retry_wait_seconds)
+        pending = pending.select(*REQUEST_COLUMNS)
         if service.is_paced:
-            _in_waves(pending, pace, partial(land, attempt=attempt))
+            _in_waves(_in_turn(pending, service, attempt), pace, partial(land, attempt=attempt))
         else:
             land(pending, attempt)
         pending = logged_requests(warehouse, job).where(is_this_attempt).where(retry_if)
@@ -164,14 +172,22 @@ def fetch(
     return logged_requests(warehouse, job).where(is_last)
 
 
+def _in_turn(requests: DataFrame, service: Service, attempt: int) -> DataFrame:
+    """``requests`` in the order of their ``turn``. A recording is searched once for all of them."""
+    numbered = with_sequence(requests, ["folder", "entity_id"], "turn")
+    if isinstance(service, RecordedService):
+        return service.looked_up(numbered, attempt).orderBy("turn")
+    return numbered
+
+
 def _in_waves(requests: DataFrame, pace: _Pace, land: Callable[[DataFrame], DataFrame]) -> None:
     """Land ``requests`` in one wave or more. They are stored in order, so a wave skips the rest."""
     throttled_share = F.avg(F.col("status").eqNullSafe(THROTTLED).cast("int"))
-    with staged(with_sequence(requests, ["folder", "entity_id"], "turn")) as queue:
+    with staged(requests) as queue:
         first, size = 0, max(queue.count(), 1)
         while first < size:
             end = first + pace.wave_size
-            answers = land(queue.where(F.col("turn").between(first, end - 1)))
+            answers = land(queue.where(F.col("turn").between(first, end - 1)).drop("turn"))
             pace.adjust(answers.agg(throttled_share).first()[0])
             first = end
 

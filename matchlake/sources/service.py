@@ -35,6 +35,9 @@ Transport = Callable[[str], tuple[int | None, str | None]]
 Answer = dict[str, Any]
 _ANSWER = {"responded_at": "timestamp_ntz", "status": "int", "body": "string"}
 
+# The column in which a request carries its recorded answer until it is made.
+_RECORDED = "_recorded_answer"
+
 # Called once in each lane. Gives a function that sees each answer on arrival, and may keep it.
 Keeper = Callable[[], Callable[[Answer], bool]]
 
@@ -103,13 +106,20 @@ class RecordedService:
     lanes: int = 4
     is_paced: bool = False
 
+    def looked_up(self, requests: DataFrame, attempt: int) -> DataFrame:
+        """``requests`` with their answers attached, so that ``ask`` need not search for them."""
+        asked_for = having_keys(self.responses, requests, ["url"])
+        earliest = top_per_key(asked_for, ["url"], ["responded_at", "call_id"], attempt)
+        answer = F.struct(*_ANSWER).alias(_RECORDED)
+        recorded = earliest.where(F.col("place") == attempt).select("url", answer)
+        return requests.join(recorded, "url", "left")
+
     def ask(
         self, requests: DataFrame, attempt: int, pause_seconds: float, keeper: Keeper | None = None
     ) -> DataFrame:
-        asked_for = having_keys(self.responses, requests, ["url"])
-        earliest = top_per_key(asked_for, ["url"], ["responded_at", "call_id"], attempt)
-        recorded = earliest.where(F.col("place") == attempt).select("url", *_ANSWER)
-        answers = requests.join(recorded, "url", "left")
+        if _RECORDED not in requests.columns:
+            requests = self.looked_up(requests, attempt)
+        answers = requests.select("*", f"{_RECORDED}.*").drop(_RECORDED)
         if self.is_paced:
             in_lanes = answers.repartition(self.lanes, "url")
             return _one_by_one(in_lanes, dict, pause_seconds, time.sleep, 0, keeper)

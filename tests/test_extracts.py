@@ -11,12 +11,13 @@ from functools import partial
 from itertools import accumulate
 
 import pytest
+from pyspark.sql import functions as F
 
 from matchlake import Warehouse
 from matchlake.errors import EndpointNotUsable
 from matchlake.folders import ACCOUNT_IDS, MATCH_IDS
 from matchlake.plans import crawl, extracts, loads
-from matchlake.plans.fetching import Pacing
+from matchlake.plans.fetching import Pacing, _Pace
 from matchlake.session import in_parallel
 from matchlake.sources.service import HttpGet, LiveService, RecordedService
 from tests.brute_force import FIELDS, File, Tables
@@ -249,6 +250,37 @@ def test_throttling_lowers_the_shared_rate_within_the_first_pass(spark, fifty_ma
     assert max(rates) == 1200 > min(rates)
 
 
+def settled_pause(throttled_share):
+    """The pause, at first one second, after 200 waves that were all throttled alike."""
+    pace = _Pace(Pacing(pause_seconds=1), lanes=4)
+    for _ in range(200):
+        pace.adjust(throttled_share)
+    return pace.pause_seconds
+
+
+def test_steady_throttling_settles_the_pace_by_its_share():
+    light, heavy, total = map(settled_pause, [0.02, 0.3, 1])
+    assert 1 < light < 1.1 and 5 < heavy < 20 and total == 100
+
+
+def test_a_paced_recording_is_read_no_more_for_more_waves(spark, fifty_matches):
+    def rows_read(lanes):
+        read = spark.sparkContext.accumulator(0)
+        counted = F.udf(lambda match_id: read.add(1) or f"7/{match_id}").asNondeterministic()
+        responses = spark.range(50).withColumn("url", counted("id")).selectExpr(
+            "id call_id", "url", "timestamp_ntz'2023-12-01' responded_at", "200 status", "'{}' body"
+        )
+        result = crawl.paced_live_extract(
+            spark, fifty_matches, service=RecordedService(responses, lanes, is_paced=True),
+            requests_per_minute=60_000, attempts=1,
+        )
+        assert result.where("path IS NOT NULL").count() == 50
+        return read.value
+
+    # One lane takes three waves for these requests, and four lanes take one.
+    assert rows_read(lanes=1) == rows_read(lanes=4)
+
+
 def test_extracts_side_by_side_share_the_lanes(spark, tmp_path):
     def transport(url):
         for change in (1, -1):
