@@ -30,6 +30,9 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 # first element of an array, and was exactly one value if this mark is the second element.
 _END_MARK = "end_of_text_6f1d0c52a9b347e8"
 
+# No value in a text of up to so many bytes can exceed the size limits of strings and variants.
+_MAX_DIRECT_BYTES = 16 << 20
+
 # For the types that can hold a shielded value: how to finish one that was cast to ``cast_type``.
 _FINISH = {
     "string": unshield,
@@ -83,17 +86,53 @@ def parse_records(text: Column) -> Column:
         return _parse_or_null(framed, f"array<array<{RECORD}>>")
 
     def unframe(parts: Column) -> Column:
-        objects = F.get(parts, 0)
-        is_readable = (
-            F.isnotnull(F.get(F.get(parts, 1), 0)[_END_MARK])
-            & F.forall(objects, F.isnotnull)
-            & ((F.size(objects) == 1) | ~is_object)
-        )
-        return F.when(is_readable, F.transform(objects, _as_record))
+        return F.when(_is_readable(parts, is_object), F.transform(F.get(parts, 0), _as_record))
 
     return let(let(as_array, lambda array: parse_shielded(array, parse)), unframe)
 
 
+def parse_structs(text: Column, columns: Fields) -> Column:
+    """The objects of a text, parsed straight into ``columns``, which skips all other fields.
+
+    This is several times faster than ``parse_records``, and reads no text which that refuses. It
+    also gives null for a value of another JSON type than its column, and for a very long text.
+    """
+    marked = _parse_directly(text, f"struct<{ddl(columns)}, {_END_MARK} string>")
+    return F.transform(marked, lambda struct: struct.dropFields(_END_MARK))
+
+
+def count_objects(text: Column) -> Column:
+    """How many objects a text has, skipping their values. May be null like ``parse_structs``."""
+    return F.array_size(_parse_directly(text, f"struct<{_END_MARK} string>"))
+
+
+def field_names(text: Column) -> Column:
+    """The names in all objects of a text, with repeats. It may be null like ``parse_structs``."""
+    return F.flatten(F.transform(_parse_directly(text, RECORD), F.map_keys))
+
+
+def _parse_directly(text: Column, object_type: str) -> Column:
+    is_object = opening_character(text) == "{"
+    as_array = F.when(is_object, F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)
+    framed = F.concat(F.lit("["), as_array, F.lit(f',[{{"{_END_MARK}":"end"}}]]'))
+
+    def unframe(parts: Column) -> Column:
+        return F.when(_is_readable(parts, is_object), F.get(parts, 0))
+
+    objects = let(_parse_or_null(framed, f"array<array<{object_type}>>"), unframe)
+    return F.when(F.octet_length(text) <= _MAX_DIRECT_BYTES, objects)
+
+
+def _is_readable(parts: Column, is_object: Column) -> Column:
+    """Whether a text that was parsed together with the end mark is one object or array of them."""
+    objects = F.get(parts, 0)
+    return (
+        F.isnotnull(F.get(F.get(parts, 1), 0)[_END_MARK])
+        & F.forall(objects, F.isnotnull)
+        & ((F.size(objects) == 1) | ~is_object)
+    )
+
+
 def parse_object(text: Column) -> Column:
     """A stored JSON object as a record. A value of any other shape gives null."""
     return let(parse_shielded(text, lambda shielded: _parse_or_null(shielded, RECORD)), _as_record)

@@ -4,18 +4,20 @@ Everything here works inside the row of one file. So accepting or rejecting a wh
 shuffle, and the same code serves batches and streams.
 """
 
+import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial, reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from matchlake.functions.binding import let
 from matchlake.functions.json_values import (
-    RECORD, cast_type, finished, fits, is_blank, is_null, json_literal,
+    RECORD, cast_type, field_names, finished, fits, is_blank, is_null, json_literal, parse_structs,
 )
-from matchlake.functions.shielding import unshield
-from matchlake.schemas import Fields
+from matchlake.functions.shielding import shield_numbers, unshield
+from matchlake.schemas import Fields, ddl
 
 FAULTS = "array<struct<position: int, field: string, rule: string>>"
 
@@ -24,6 +26,9 @@ _RULES = """struct<
     strict: boolean, children: map<string,map<string,string>>
 >"""
 
+# The parser takes a value of these types only in its own JSON spelling and range, as ``fits`` does.
+_PARSED_EXACTLY = ("int", "bigint", "boolean")
+
 
 @dataclass(frozen=True)
 class RecordSchema:
@@ -105,17 +110,65 @@ def fault_summary(found: Column) -> Column:
 
 def converted_records(records: Column, schema: RecordSchema) -> Column:
     """The typed form of ``records`` without ``faults``, whose values may be quoted or blank."""
+    typed = _record_type(schema)
+    cast = F.transform(records, lambda record: F.to_variant_object(record).try_cast(typed))
+    return _finished_records(cast, schema)
+
+
+def plain_records(text: Column, schema: RecordSchema) -> Column:
+    """The ``converted_records`` of a plain text, at a fraction of the cost; otherwise null.
+
+    A text is plain if it has no fault and none of its integers or booleans is quoted or blank. The
+    parser then checks and converts those itself. Only ``faults`` can judge any other text.
+    """
+    arrays = {n: f"array<struct<{ddl(_parsed_as(f))}>>" for n, f in schema.children.items()}
+    columns = {**_parsed_as(schema.fields), **arrays}
+
+    def convert(records: Column) -> Column:
+        is_plain = F.forall(records, partial(_keeps_the_rules, schema))
+        if schema.strict:
+            known = json_literal(list(schema.known), "array<string>")
+            is_plain &= F.array_size(F.array_except(field_names(text), known)) == 0
+        typed = _finished_records(records.try_cast(f"array<{_record_type(schema)}>"), schema)
+        return F.when(records.isNotNull() & is_plain, typed)
+
+    return let(let(shield_numbers(text), lambda safe: parse_structs(safe, columns)), convert)
+
+
+def _parsed_as(fields: Fields) -> Fields:
+    return {name: kind if kind in _PARSED_EXACTLY else "variant" for name, kind in fields.items()}
+
+
+def _keeps_the_rules(schema: RecordSchema, record: Column) -> Column:
+    """Whether a struct of the types ``_parsed_as`` passes the checks that the parser leaves."""
+    rules = [record.isNotNull()]
+    for name, kind in schema.fields.items():
+        if name in schema.required:
+            rules.append(~(F.isnull if kind in _PARSED_EXACTLY else is_null)(record[name]))
+        if kind not in (*_PARSED_EXACTLY, "string", "json"):
+            rules.append(is_null(record[name]) | fits(record[name], F.lit(kind)))
+        if name in schema.max_lengths:
+            longest = F.coalesce(_longest_text(record[name], F.lit(kind)), F.lit(0))
+            rules.append(longest <= schema.max_lengths[name])
+    for name, fields in schema.children.items():
+        is_sound = partial(_keeps_the_rules, RecordSchema(fields))
+        rules.append(record[name].isNull() | F.forall(record[name], is_sound))
+    return reduce(operator.and_, rules)
+
+
+def _record_type(schema: RecordSchema) -> str:
     arrays = {name: f"array<{cast_type(fields)}>" for name, fields in schema.children.items()}
-    typed = cast_type({**schema.fields, **arrays})
+    return cast_type({**schema.fields, **arrays})
 
+
+def _finished_records(records: Column, schema: RecordSchema) -> Column:
     def finish(record: Column) -> Column:
         result = finished(record, schema.fields)
         for name, fields in schema.children.items():
             result = result.withField(name, _finished_elements(record[name], fields))
         return result
 
-    cast = F.transform(records, lambda record: F.to_variant_object(record).try_cast(typed))
-    return F.transform(cast, finish)
+    return F.transform(records, finish)
 
 
 def _finished_elements(elements: Column, fields: Fields) -> Column:

@@ -14,9 +14,7 @@ from matchlake.functions.records import fault_summary
 from matchlake.operators.merge import repeated_keys
 from matchlake.operators.ranking import latest_per_key, latest_per_known_key
 from matchlake.session import in_parallel, staged
-from matchlake.sources.payloads import (
-    build_expressions, checked, is_sound, stored_fields, typed_records,
-)
+from matchlake.sources.payloads import build_expressions, converted, is_sound, stored_fields
 from matchlake.sources.snapshots import RECORD_ORDER, current_files
 from matchlake.sources.warehouse import Change, Warehouse
 
@@ -83,10 +81,10 @@ class Batch:
 def checked_batch(files: DataFrame, folder: Folder) -> Iterator[Batch]:
     """Check ``files``, all of ``folder``, and hold the outcome during a ``with`` block."""
     rejection = F.struct(fault_summary(F.col("faults")).alias("reason"), "faults", "payload")
-    accepted = F.posexplode_outer(F.when(is_sound(), typed_records(folder)))
+    accepted = F.posexplode_outer("typed")
     # The payload is left behind before the records are exploded, or each would carry a copy of it.
     rows = (
-        checked(files, [folder])
+        converted(files, folder)
         .withColumn("rejection", F.when(~is_sound(), rejection))
         .select(*FILE_COLUMNS, "rejection", accepted.alias("position", "record"))
         .select(*FILE_COLUMNS, "rejection", "position", *stored_fields(folder))

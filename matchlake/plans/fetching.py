@@ -17,7 +17,7 @@ from matchlake.functions.snapshot_names import request_url, snapshot_path
 from matchlake.operators.merge import without_keys
 from matchlake.operators.ordered import with_sequence
 from matchlake.session import materialize, staged
-from matchlake.sources.payloads import records_in
+from matchlake.sources.payloads import record_count
 from matchlake.sources.service import THROTTLED, RecordedService, Service, is_good_answer
 from matchlake.sources.snapshots import landing
 from matchlake.sources.warehouse import Append, Warehouse
@@ -198,7 +198,7 @@ def _answers(requests: DataFrame, service: Service, attempt: int, pause: float)
     The answers are stored before they are used, or Spark would call the service for each use.
     """
     answers = service.ask(requests, attempt, pause)
-    records = F.when(F.col("status") < 400, F.array_size(records_in("body")))
+    records = F.when(F.col("status") < 400, record_count("body"))
     path = snapshot_path(F.col("folder"), F.col("entity_id"), F.col("responded_at"))
     return materialize(
         with_computed(answers, "records", records.cast("bigint")).withColumns({

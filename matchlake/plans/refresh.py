@@ -110,15 +110,17 @@ def _with_extracts(steps: Sequence[Step], service: Service | None) -> list[Step]
 
 def _run_and_count(warehouse: Warehouse, steps: Sequence[Step]) -> DataFrame:
     def rows_at(moment: str, state: Warehouse) -> list[DataFrame]:
-        tables = filter(state.has, TABLES)
-        return [state.read(t).selectExpr(f"'{t}' table_name", f"'{moment}' at") for t in tables]
+        tables, size = filter(state.has, TABLES), f"count(*) AS at_{moment}"
+        return [state.read(table).selectExpr(f"'{table}' table_name", size) for table in tables]
 
     before = rows_at("start", warehouse.before([step.name for step in steps]))
     run_steps(warehouse, steps)
-    names = warehouse.spark.tvf.explode(F.lit(TABLES)).toDF("table_name")
+    names = warehouse.spark.tvf.explode(F.lit(TABLES)).selectExpr(
+        "col AS table_name", "0L AS at_start", "0L AS at_end"
+    )
     return union_all([*before, *rows_at("end", warehouse), names]).groupBy("table_name").agg(
-        F.expr("count_if(at = 'start') AS rows_before"),
-        F.expr("count_if(at = 'end') AS rows_after"),
+        F.expr("coalesce(sum(at_start), 0) AS rows_before"),
+        F.expr("coalesce(sum(at_end), 0) AS rows_after"),
     )
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from matchlake.folders import FOLDERS, Folder
 from matchlake.functions.binding import built_once, let, with_computed
-from matchlake.functions.json_values import json_literal, parse_records
-from matchlake.functions.records import converted_records, faults, record_columns
+from matchlake.functions.json_values import count_objects, json_literal, parse_records
+from matchlake.functions.records import converted_records, faults, plain_records, record_columns
 
 
 @built_once
@@ -17,6 +17,12 @@ def records_in(column: str) -> Column:
     return parse_records(F.col(column))
 
 
+@built_once
+def record_count(column: str) -> Column:
+    """The number of ``records_in`` a column. Their values are built only where skipping fails."""
+    return F.coalesce(count_objects(F.col(column)), F.array_size(records_in(column)))
+
+
 def by_folder(choices: dict[Folder, Column], otherwise: Column | None = None) -> Column:
     """For each file, the value that ``choices`` gives for its folder."""
     value = otherwise
@@ -70,6 +76,23 @@ def typed_records(folder: Folder) -> Column:
     return converted_records(F.col("records"), folder.schema)
 
 
+@built_once
+def _plain_records(folder: Folder) -> Column:
+    return F.lit(None) if folder.reshape else plain_records(F.col("payload"), folder.schema)
+
+
+def converted(files: DataFrame, folder: Folder) -> DataFrame:
+    """Add each file's ``faults`` and, if it has none, its ``typed_records`` as ``typed``.
+
+    Plain files are parsed straight into their types. They go through the checks of single values
+    as an empty list, so the ``payload`` stays whole only in the others, such as those with faults.
+    """
+    plain = with_computed(files, "typed", _plain_records(folder))
+    left_to_check = F.when(F.isnull("typed"), F.col("payload")).otherwise("[]")
+    typed = F.coalesce("typed", F.when(is_sound(), typed_records(folder)))
+    return checked(plain.withColumn("payload", left_to_check), [folder]).withColumn("typed", typed)
+
+
 @built_once
 def stored_fields(folder: Folder) -> Sequence[Column]:
     """The table columns of one of the ``typed_records``, which stands in the column ``record``."""
@@ -78,7 +101,7 @@ def stored_fields(folder: Folder) -> Sequence[Column]:
 
 def build_expressions(folder: Folder) -> None:
     """Build ahead of their use the expressions that check and convert the files of ``folder``."""
-    for build in (_reshaped_records, _faults, typed_records, stored_fields):
+    for build in (_plain_records, _reshaped_records, _faults, typed_records, stored_fields):
         build(folder)
 
 

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.canonical_json import canonical_json
 from matchlake.functions.json_values import (
-    is_valid_json, json_type, object_elements, parse_object, parse_records, parse_value,
+    count_objects, is_valid_json, json_type, object_elements, parse_object, parse_records,
+    parse_value,
 )
+from matchlake.sources.payloads import record_count
 from tests.awkward_tables import BROKEN_PAYLOADS
 from tests.brute_force import MISFIT, canonical, parse, records_of
 from tests.support import rows_of
@@ -49,6 +51,16 @@ def test_only_whole_json_is_accepted(spark):
         assert list(map(sorted, names or [])) == list(map(sorted, records or [])), given
 
 
+def test_records_are_counted_without_their_values_unless_they_need_shielding(spark):
+    shielded = [f'{{"{LONG_NAME}": 1}}', f'[{{"a": {"7" * 1500}}}, {{}}]']
+    texts = [*BROKEN_PAYLOADS, *damaged_documents(), *shielded, "[]", "[null]", "{},{}", None]
+    counts = count_objects(F.col("text")), record_count("text")
+    for given, by_skipping, count in applied(spark, texts, *counts):
+        records = records_of(given)
+        assert count == (None if records is None else len(records)), given
+        assert by_skipping == count or given in shielded, given
+
+
 def test_canonical_text(spark):
     texts = [
         '{"z": 1, "a": null, "z": {"b": [], "B": {}}}',

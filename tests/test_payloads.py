@@ -1,12 +1,18 @@
 """The checks and conversions of a load, on many generated files of each folder."""
 
+from dataclasses import replace
+
 import pytest
+from pyspark.sql import functions as F
 
-from matchlake.folders import FOLDERS
+from matchlake.folders import FOLDERS, MATCHES
+from matchlake.functions.records import RecordSchema, plain_records
+from matchlake.plans.batches import checked_batch
+from matchlake.session import small_table
 from matchlake.sources import payloads
 from tests.awkward_tables import Maker
 from tests.brute_force import File
-from tests.support import assert_rows
+from tests.support import assert_rows, tuples_of
 
 
 @pytest.mark.parametrize("folder", FOLDERS, ids=lambda folder: folder.name)
@@ -29,3 +35,39 @@ def test_faults_and_typed_records(spark, request, folder):
     ]
     nested = [name for name, kind in folder.schema.fields.items() if kind == "json"]
     assert_rows(payloads.sound_rows(frame, folder, ["path"]), records, json_columns=nested)
+
+
+@pytest.mark.parametrize("strict", [False, True])
+def test_plain_files_skip_the_checks_of_single_values_and_load_alike(spark, strict):
+    fields = {"n": "int", "id": "bigint", "on": "boolean", "x": "double", "text": "string"}
+    schema = RecordSchema(
+        {**fields, "tags": "array<string>", "nested": "json"}, required=["id"],
+        max_lengths={"text": 4, "tags": 4}, strict=strict, children={"parts": fields},
+    )
+    # Made up for the test: every spelling in every field, whether it fits there or not.
+    values = [
+        "7", "-0", "7.0", "1e2", "2147483648", "9" * 19, "9" * 43, "07", "NaN", "true", "null",
+        '"7"', '"true"', '"NaN"', '""', '"longer"', "[]", "{}", '["a", 1, null]', '["longer"]',
+        "[null]", '[""]', "[[]]", '[{"n": 1}]', '{"b": 1.50, "a": 1, "a": 1e400}',
+    ]
+    shapes = ['{"id": 1, %s}', '[{"id": 1}, {%s, "id": 2, "n": 3}]', '{"id": 1, "parts": [{%s}]}']
+    entries = [f'"{name}": {value}' for name in [*schema.known, "N"] for value in values]
+    plain = ["[]", '{"id": 1, "x": 1e2, "text": 5, "nested": [1], "parts": [{"on": true}, {}]}']
+    others = ['{"id": "1"}', "{}", '{"id": 1} x', '{"id": 1},{"id": 2}', '[{"id": 1}, null]', ""]
+    texts = [*plain, *others, *(shape % entry for shape in shapes for entry in entries)]
+    folder = replace(MATCHES, schema=schema)
+    files = small_table(spark, [(text,) for text in texts], "payload string").selectExpr(
+        "payload", "payload AS path", "'matches' AS folder", "'1' AS entity_id", "0 AS file_time"
+    )
+
+    parsed_directly = files.where(plain_records(F.col("payload"), schema).isNotNull())
+    assert {row.path for row in parsed_directly.collect()} & {*plain, *others} == set(plain)
+    sound = payloads.sound_rows(files, folder, ["path"])
+    faulty = payloads.checked(files, [folder]).where(~payloads.is_sound())
+    with checked_batch(files, folder) as batch:
+        for found, expected, columns in [
+            (batch.records(), sound, sound.columns),
+            (batch.rejected(), faulty, ["path", "faults", "payload"]),
+        ]:
+            row = F.to_json(F.struct(*columns)).alias("row")
+            assert tuples_of(found.select(row)) == tuples_of(expected.select(row))
